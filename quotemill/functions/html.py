@@ -37,7 +37,8 @@ def span_content(html: Column, span_id: str) -> Column:
     id_name = r"[\s/]*+(?i:id)(?![^\s/>=])"
     id_value = rf"""\s*+=\s*+(?:"{wanted}"|'{wanted}'|{wanted}(?![^\s>]))"""
     opening = rf"{_SPAN_START}(?:(?!{id_name}){_ATTRIBUTE})*+{id_name}{id_value}{_TAG_REST}"
-    pattern = rf"\A(?:(?!{opening}){_TOKEN})*+{opening}({_UP_TO_SPAN_TAG}(?:{_SPAN_START})?)(?s:.*)"
+    earlier = rf"\A(?:[^<]++|(?!{opening}){_TOKEN})*+"
+    pattern = rf"{earlier}{opening}({_UP_TO_SPAN_TAG}(?:{_SPAN_START})?)"
     return F.get(F.regexp_extract_all(html, F.lit(pattern)), 0)
 
 

@@ -19,7 +19,9 @@ UNPADDED_DISPLAY_FORMAT = "d/M/yyyy H:m"
 
 def normalize_stamp(text: Column) -> Column:
     """Drop dashes, colons and spaces, so that both spellings of a stamp compare equal."""
-    return F.translate(text, "-: ", "")
+    for separator in "-: ":
+        text = F.replace(text, F.lit(separator))
+    return text
 
 
 def parse_stamp(text: Column) -> Column:

@@ -36,7 +36,9 @@ def send_outbox(warehouse: Warehouse, sender: Sender, clock: datetime) -> DataFr
     return deliver_alerts(table("alert_outbox"), table("delivery_log"), sender, clock)
 
 
-def _notify(messages: DataFrame, warehouse: Warehouse, sender: Sender, clock: datetime) -> DataFrame:
+def _notify(
+    messages: DataFrame, warehouse: Warehouse, sender: Sender, clock: datetime
+) -> DataFrame:
     """Queue and send messages. Returns them with whether each has been `delivered` by now."""
     outbox, log = warehouse.ensure_table("alert_outbox"), warehouse.ensure_table("delivery_log")
     messages = materialize(messages)

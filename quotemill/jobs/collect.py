@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.names import base_name
 from quotemill.jobs.progress import unprocessed
+from quotemill.operators.rows import last_per_key
 from quotemill.sinks.archive import archive_dataset, land_snapshots, not_yet_landed
 from quotemill.sinks.warehouse import Warehouse
+from quotemill.sources.feeds import read_snapshot_files
 from quotemill.sources.transport import Transport, fetch_feeds
 
 
@@ -16,14 +18,21 @@ def land_feeds(polls: DataFrame, transport: Transport, warehouse: Warehouse) ->
     land_snapshots(fetch_feeds(not_yet_landed(polls, landing), transport), landing)
 
 
+def land_snapshot_files(folder: str, feed_id: int, warehouse: Warehouse) -> DataFrame:
+    """Land one feed's `...<stamp>.json` files that have not landed yet. Returns what landed."""
+    landing = warehouse.ensure_table("landing")
+    files = read_snapshot_files(warehouse.spark, folder, feed_id)
+    return landing.read_commits([land_snapshots(not_yet_landed(files, landing), landing)])
+
+
 def archive_feeds(warehouse: Warehouse, archive: Warehouse) -> DataFrame:
-    """Copy newly landed payloads to the archive and note each feed's newest. Returns the archive."""
+    """Archive newly landed payloads and note each feed's newest. Returns the archive."""
     payloads = archive.ensure_table("feed_archive")
     newest = archive.ensure_table("newest_snapshots")
     for label, landed in unprocessed(warehouse, "landing", done_in=newest):
         payloads.upsert(landed, label)
         times = newest.read().unionByName(landed.select("feed_id", "captured_at"))
-        newest.replace(times.groupBy("feed_id").agg(F.max("captured_at").alias("captured_at")), label)
+        newest.replace(last_per_key(times, ["feed_id"], ["captured_at"]), label)
     latest = newest.read().withColumnRenamed("captured_at", "newest_at")
     is_latest = (F.col("captured_at") == F.col("newest_at")).alias("is_latest")
     return (

@@ -29,7 +29,7 @@ from quotemill.sources.transport import RetryRule, Transport, fetch_pages
 
 
 def _insert_absent(rows: DataFrame, legacy: Table, label: str = "") -> Commit:
-    absent = materialize(insert_if_absent(rows, legacy.read(near=rows)))
+    absent = materialize(insert_if_absent(rows, legacy.read_same_hours(rows)))
     order = ["ts", "instrument", "sell_price", "buy_price"]
     return append_numbered(legacy, absent, "legacy_id", order, label)
 
@@ -58,7 +58,7 @@ def store_pages(
 ) -> DataFrame:
     """Fetch the pages that were not fetched before, and store every outcome and body unparsed."""
     stored = warehouse.ensure_table("pages")
-    due = pages.join(stored.read(near=pages), "fetch_id", "left_anti")
+    due = pages.join(stored.read_same_hours(pages), "fetch_id", "left_anti")
     return stored.read_commits([stored.append(fetch_pages(due, transport, retry))])
 
 

@@ -15,7 +15,7 @@ from quotemill.operators.cleaning import (
     reject_where,
     rejected,
 )
-from quotemill.operators.incremental import new_quotes
+from quotemill.operators.incremental import loaded_keys, new_quotes
 from quotemill.operators.rows import QUOTE_KEY, SERIES, first_per_key, last_per_key
 from quotemill.operators.series import with_row_number
 from quotemill.session import materialize
@@ -30,7 +30,8 @@ def _unstored(checked: DataFrame, arrival: str, quotes: Table) -> DataFrame:
     """One accepted row per instrument and time that `quotes` lacks: the first to arrive."""
     order = [arrival, "buy", "sell"]
     valid = accepted(checked).select(*QUOTE_KEY, *order)
-    return materialize(new_quotes(first_per_key(valid, QUOTE_KEY, order), quotes.read(near=valid)))
+    loaded = loaded_keys(quotes.read_same_hours(valid))
+    return materialize(new_quotes(first_per_key(valid, QUOTE_KEY, order), loaded))
 
 
 def run_etl(instruments: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -71,7 +72,8 @@ def bulk_append(
     quotes = warehouse.ensure_table(table)
     logs = files.where(F.col("layout") == "clean")
     records = read_quote_csv(last_per_key(logs, ["path"], ["modified_at", "file_id"]))
-    checked = check_quotes(records, ts=parse_stamp(F.col("stamp")), parse=parse_decimal)
+    compact_stamp = parse_stamp(F.col("stamp"))
+    checked = check_quotes(records, compact_stamp, parse_decimal, prices_required=False)
     bad_code = F.isnull("instrument") | (F.length("instrument") > TEXT_LIMITS["instrument"])
     checked = reject_where(checked, bad_code, "bad_instrument")
     checked = reject_where(checked, F.col("n_fields") != len(LAYOUTS["clean"]), "bad_field_count")

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from quotemill.session import spread
 from quotemill.sinks.table import Commit, Table
 from quotemill.sinks.warehouse import Warehouse
 
@@ -26,4 +27,4 @@ def unprocessed(
     for commit in table.commits():
         label = label_of(source, commit)
         if label not in done:
-            yield label, table.read_commits([commit])
+            yield label, spread(table.read_commits([commit]))

@@ -32,7 +32,10 @@ def route_by_instrument(rows: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def check_quotes(
-    rows: DataFrame, ts: Column | None = None, parse: Callable[[Column], Column] = parse_price
+    rows: DataFrame,
+    ts: Column | None = None,
+    parse: Callable[[Column], Column] = parse_price,
+    prices_required: bool = True,
 ) -> DataFrame:
     """Parse text `buy`, `sell` and `stamp` into `buy`, `sell` and `ts`, with a `reject_reason`.
 
@@ -43,11 +46,10 @@ def check_quotes(
         ts = parse_stamp(normalize_stamp(F.col("stamp")))
     texts = rows.withColumns({f"raw_{name}": F.col(name) for name in ("buy", "sell", "stamp")})
     parsed = with_parsed(texts, ts=ts, buy=parse(F.col("buy")), sell=parse(F.col("sell")))
-    reason = (
-        F.when(F.col("ts").isNull(), "bad_stamp")
-        .when(F.col("buy").isNull(), "bad_buy")
-        .when(F.col("sell").isNull(), "bad_sell")
-    )
+    reason = F.when(F.col("ts").isNull(), "bad_stamp")
+    for side in ("buy", "sell"):
+        expected = F.col(f"raw_{side}").isNotNull() | prices_required
+        reason = reason.when(expected & F.col(side).isNull(), f"bad_{side}")
     return parsed.drop("stamp").withColumn("reject_reason", reason)
 
 

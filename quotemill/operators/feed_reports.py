@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.times import DAY_SECONDS, parse_local_time, seconds_between
 from quotemill.operators.rows import with_parsed
 from quotemill.operators.series import collapse_runs
-from quotemill.sources.feeds import feed_records, with_records
+from quotemill.sources.feeds import feed_records, json_type, with_records
 from quotemill.sources.transport import answered
 
 
@@ -50,16 +50,11 @@ def feed_outages(polls: DataFrame) -> DataFrame:
 
 def feed_schema_drift(polls: DataFrame) -> DataFrame:
     """Per day, the top-level keys that the feeds sent and the JSON types of their values."""
-    type_name = F.substring_index(F.schema_of_variant(F.col("value")), "<", 1)
-    json_type = (
-        F.when(F.col("value").isNull() | (type_name == "VOID"), "null")
-        .when(type_name.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(type_name))
-        .otherwise("number")
-    )
     return (
         feed_records(polls, "map<string, variant>")
         .select("feed_id", "captured_at", F.explode("record").alias("field", "value"))
-        .groupBy(F.to_date("captured_at").alias("poll_date"), "field", json_type.alias("json_type"))
+        .withColumn("json_type", json_type(F.col("value")))
+        .groupBy(F.to_date("captured_at").alias("poll_date"), "field", "json_type")
         .agg(
             F.count("*").alias("n_records"),
             F.count_distinct("feed_id").alias("n_feeds"),
@@ -72,7 +67,7 @@ def feed_staleness(polls: DataFrame, stale_seconds: int = DAY_SECONDS) -> DataFr
     """Per feed and instrument, how old the prices were, by the feed's own update time."""
     code = F.col("record.GoldType")
     records = feed_records(polls, "struct<GoldType variant, TimeUpdate string>")
-    named = records.where(F.schema_of_variant(code) == "STRING")
+    named = records.where(json_type(code) == "string")
     age = seconds_between(parse_local_time(F.col("record.TimeUpdate")), "captured_at")
     return (
         with_parsed(named, age=age)

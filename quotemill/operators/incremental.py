@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.operators.rows import QUOTE_KEY, for_skewed_join
-from quotemill.operators.series import WHOLE_SERIES, Running, with_row_number, with_running
+from quotemill.operators.rows import QUOTE_KEY, SERIES
+from quotemill.operators.series import with_neighbours, with_row_number
 
 WHOLE_QUOTE = ["instrument", "ts", "sell_price", "buy_price"]
 
@@ -16,9 +16,9 @@ def loaded_keys(stored: DataFrame, keys: Sequence[str] = tuple(QUOTE_KEY)) -> Da
     return stored.select(*keys).distinct()
 
 
-def new_quotes(quotes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The quotes whose instrument and time are not stored yet. Repeats among them all pass."""
-    return quotes.join(for_skewed_join(loaded_keys(stored)), QUOTE_KEY, "left_anti")
+def new_quotes(quotes: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The quotes whose instrument and time are not among the distinct `loaded` ones."""
+    return quotes.join(loaded, QUOTE_KEY, "left_anti")
 
 
 def insert_if_absent(
@@ -59,10 +59,13 @@ def compact_repeated_loads(quotes: DataFrame) -> DataFrame:
     kept = quotes.groupBy(*QUOTE_KEY, "buy", "sell").agg(
         F.min("seq").alias("seq"), F.count("*").alias("n_copies")
     )
-    prices_at_that_time = Running(F.sum, F.lit(1), WHOLE_SERIES)
-    return with_running(kept, QUOTE_KEY, ["buy", "sell"], n_prices=prices_at_that_time).select(
-        "seq", *QUOTE_KEY, "buy", "sell", "n_copies", (F.col("n_prices") > 1).alias("conflict")
-    )
+
+    def conflict(window: WindowSpec) -> dict[str, Column]:
+        before, after = (F.col("ts").eqNullSafe(of("ts").over(window)) for of in (F.lag, F.lead))
+        return {"conflict": before | after}
+
+    flagged = with_neighbours(kept, SERIES, ["ts", "buy", "sell"], conflict, before=1, after=1)
+    return flagged.select("seq", *QUOTE_KEY, "buy", "sell", "n_copies", "conflict")
 
 
 def combine_histories(live: DataFrame, legacy: DataFrame) -> DataFrame:

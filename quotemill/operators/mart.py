@@ -114,7 +114,7 @@ def revise_days(mart: DataFrame, quotes: DataFrame, touched: DataFrame) -> DataF
     Only those days are computed from `quotes` (`cause` "late"). The day after each of them,
     however far off, keeps its figures but gets a new `price_change` (`cause` "follows").
     """
-    counts = daily_price_counts(drop_null_prices(quotes).join(touched, DAY_KEY, "left_semi"))
+    counts = daily_price_counts(quotes).join(touched, DAY_KEY)
     revised = price_statistics(counts).withColumn("revised", F.lit(True))
     kept = mart.join(touched, SERIES, "left_semi").join(touched, DAY_KEY, "left_anti")
     follows = F.lag("revised").over(days_in_order())

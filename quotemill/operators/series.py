@@ -5,8 +5,8 @@ reference price alone can be a third of all quotes. The functions here return ex
 window would, but first cut each long series into consecutive slices of similar size:
 
 * A thin sample of the rows, the *marks*, shows which series are long and where to cut them. It
-  is chosen by hash, so a retried task sees the same cuts, and it has a fixed upper size, so it
-  can be broadcast. Marks decide only where work happens, never what the result is.
+  has a fixed upper size, so it can be collected and broadcast. Marks decide only where work
+  happens, never what the result is.
 * `with_neighbours` lets adjacent slices overlap a little, for `lag`, `lead` and short frames.
 * `with_running` carries each slice's total into the others, for cumulative figures.
 
@@ -16,6 +16,7 @@ more than once, so materialize it first if it is costly to compute or could come
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,24 +31,33 @@ MAX_SLICES = 2**15
 
 
 class Slicing:
-    """Where to cut the series of `rows`, which are identified by `keys` and sorted by `order`."""
+    """Where to cut the series of `rows`, which are identified by `keys` and sorted by `order`.
+
+    Making one takes the sample, which is a scan of those columns.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._n_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
         self._place = F.struct(*order) if len(order) > 1 else F.col(order[0])
         # Rows without keys are one series. Its key is a computed 0: Spark would fold a literal
         # away and turn the hash joins below into nested loops.
         key_exprs = keys or [f"hash({order[0]}) % 1"]
         self._keys = {f"_key{n}": key for n, key in enumerate(key_exprs)}
-        self._marks = self._sample(rows, [*keys, *order])
-        self.window = Window.partitionBy(*keys, "_slice").orderBy(*order)
-        self.across_slices = Window.partitionBy(*self._keys).orderBy("_for_slice")
+        marks = self._sample(rows, [*keys, *order]).toArrow()
+        self.n_slices = ceil(max(map(len, marks["_marks"]), default=1) / MARKS_PER_SLICE)
+        self._marks = rows.sparkSession.createDataFrame(marks) if self.has_cuts else None
+        one_slice = [*keys, "_slice"] if self.has_cuts else map(F.expr, key_exprs)
+        self.window = Window.partitionBy(*one_slice).orderBy(*order)
+
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any series is long. `n_slices` counts the slices of the longest."""
+        return self.n_slices > 1
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, numbered from 0 in each series, and `_long`, true if the series is cut."""
-        is_long = F.col("_marks").isNotNull().alias("_long")
-        return self._search(rows).select(*rows.columns, "_slice", is_long)
+        if not self.has_cuts:
+            return rows.withColumns({"_slice": F.lit(0), "_long": F.lit(False)})
+        return self._search(rows).selectExpr(*rows.columns, "_slice", "_marks IS NOT NULL AS _long")
 
     def assign_overlapping(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Add `_slice`, repeating rows near a cut in the slice beyond it. `_owner` is their own.
@@ -56,41 +66,51 @@ class Slicing:
         """
         if max(before, after) > MARKS_PER_SLICE:
             raise ValueError(f"a frame may reach at most {MARKS_PER_SLICE} rows to either side")
+        if not self.has_cuts:
+            return rows.withColumns({"_slice": F.lit(0), "_owner": F.lit(0)})
         start = f"_slice * {MARKS_PER_SLICE}"
         end = f"{start} + {MARKS_PER_SLICE}"
         near_start = f"_slice > 0 AND coalesce(_place < get(_marks, {start} + {after}), true)"
         near_end = f"size(_marks) > {end} AND _place >= get(_marks, {end} - {before})"
         seen_by = f"sequence(_slice - if({near_start}, 1, 0), _slice + if({near_end}, 1, 0))"
-        return self._search(rows).select(
+        return self._search(rows).selectExpr(
             *rows.columns,
-            F.col("_slice").alias("_owner"),
-            F.expr(f"explode(if(_marks IS NULL, array(0), {seen_by}))").alias("_slice"),
+            "_slice AS _owner",
+            f"explode(if(_marks IS NULL, array(0), {seen_by})) AS _slice",
         )
 
     def copy_to_slices(self, rows: DataFrame) -> DataFrame:
         """Repeat rows of another table once per `_slice` of their key, for a salted join."""
+        if not self.has_cuts:
+            return rows.withColumn("_slice", F.lit(0))
         last = f"if(_marks IS NULL, 0, int((size(_marks) - 1) DIV {MARKS_PER_SLICE}))"
-        slices = F.expr(f"explode(sequence(0, {last}))").alias("_slice")
-        return self._look_up(rows, self._marks).select(*rows.columns, slices)
+        slices = f"explode(sequence(0, {last})) AS _slice"
+        return self._look_up(rows, self._marks).selectExpr(*rows.columns, slices)
 
     def slice_id(self) -> list[Column]:
         """The columns that name a slice in a table for `attach`."""
         return [*self._aliased_keys(), F.col("_slice").alias("_for_slice")]
 
+    def across_slices(self) -> WindowSpec:
+        """The slices of one series in such a table, in order."""
+        return Window.partitionBy(*self._keys).orderBy("_for_slice")
+
     def attach(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Add the columns of a table that has at most one row per slice of a long series."""
         return self._look_up(sliced, per_slice, "_slice = _for_slice").drop("_for_slice")
 
     def _aliased_keys(self) -> list[Column]:
-        return [F.expr(key).alias(alias) for alias, key in self._keys.items()]
+        return [F.expr(f"{key} AS {alias}") for alias, key in self._keys.items()]
 
     def _sample(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """Each long series' sorted `_marks`. Sampled rows compete for a fixed number of slots."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_slots = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * MARKS_PER_SLICE
         digest = f"xxhash64({', '.join(columns)})"
-        slot = f"pmod({digest} DIV {ROWS_PER_MARK}, {self._n_slices * MARKS_PER_SLICE})"
         mark = F.struct(F.expr(digest), *self._aliased_keys(), self._place.alias("place"))
         return (
             rows.where(f"{digest} % {ROWS_PER_MARK} = 0")
-            .groupBy(F.expr(slot))
+            .groupBy(F.expr(f"pmod({digest} DIV {ROWS_PER_MARK}, {n_slots})"))
             .agg(F.min(mark).alias("mark"))
             .groupBy(*[f"mark.{alias}" for alias in self._keys])
             .agg(F.expr("sort_array(collect_list(mark.place)) AS _marks"))
@@ -106,7 +126,7 @@ class Slicing:
         """Binary search for the last cut at or before each row, one bit of `_slice` at a time."""
         rows = self._look_up(rows, self._marks)
         rows = rows.withColumns({"_place": self._place, "_slice": F.lit(0)})
-        for bit in reversed(range((self._n_slices - 1).bit_length())):
+        for bit in reversed(range((self.n_slices - 1).bit_length())):
             cut = f"get(_marks, (_slice + {1 << bit}) * {MARKS_PER_SLICE})"
             rows = rows.withColumn("_slice", F.expr(f"_slice + if({cut} <= _place, {1 << bit}, 0)"))
         return rows
@@ -179,23 +199,27 @@ def with_running(
 ) -> DataFrame:
     """Add cumulative `figures`, each under the name of its keyword."""
     slicing = Slicing(rows, keys, order)
-    sliced = slicing.assign(rows)
-    totals, carried, local, combined = [], {}, {}, {}
+    start = Window.unboundedPreceding
+    in_slice = {
+        name: figure.aggregate(figure.value).over(slicing.window.rowsBetween(start, figure.extent))
+        for name, figure in figures.items()
+    }
+    if not slicing.has_cuts:
+        return rows.withColumns(in_slice)
+    totals, carried, combined = [], {}, {}
     for name, figure in figures.items():
         carry = f"_carry_{name}"
         whole = figure.extent == WHOLE_SERIES
-        start = Window.unboundedPreceding
-        other_slices = slicing.across_slices.rowsBetween(start, WHOLE_SERIES if whole else -1)
-        this_slice = slicing.window.rowsBetween(start, figure.extent)
+        others = slicing.across_slices().rowsBetween(start, WHOLE_SERIES if whole else EARLIER_ROWS)
         combine = F.coalesce if whole else _COMBINE[figure.aggregate]
         totals.append(figure.aggregate(figure.value).alias(carry))
-        carried[carry] = figure.aggregate(carry).over(other_slices)
-        local[name] = figure.aggregate(figure.value).over(this_slice)
+        carried[carry] = figure.aggregate(carry).over(others)
         combined[name] = combine(F.col(carry), F.col(name))
+    sliced = slicing.assign(rows)
     carries = sliced.where("_long").groupBy(*slicing.slice_id()).agg(*totals).withColumns(carried)
     return (
         slicing.attach(sliced, carries)
-        .withColumns(local)
+        .withColumns(in_slice)
         .withColumns(combined)
         .drop("_slice", "_long", *carried)
     )

@@ -117,12 +117,16 @@ def intraday_profile(quotes: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
             F.sum(F.abs(pct_change(sell, previous))).alias("moved_pct"),
         )
     )
+    # A cube of no rows has no total, so one empty cell is added that counts toward nothing else.
+    no_steps = quotes.sparkSession.sql("VALUES (int(NULL), int(NULL), 0L, 0L, 0D)")
     return (
-        cells.cube("weekday", "local_hour")
+        cells.union(no_steps)
+        .cube("weekday", "local_hour")
         .agg(
             F.sum("steps").alias("n_steps"),
             F.sum("moves").alias("n_moves"),
             F.try_divide(F.sum("moved_pct"), F.sum("moves")).alias("avg_move_pct"),
         )
+        .where((F.col("n_steps") > 0) | (F.grouping("weekday") + F.grouping("local_hour") == 2))
         .fillna({"weekday": ALL, "local_hour": ALL})
     )

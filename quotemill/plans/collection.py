@@ -7,7 +7,7 @@ from quotemill.operators import feed_reports
 from quotemill.operators.incremental import WHOLE_QUOTE
 from quotemill.plans.rehearsal import new_warehouse
 from quotemill.sources import csv_logs, feeds, pages
-from quotemill.sources.parquet import load
+from quotemill.sources.parquet import load, load_for_parsing
 from quotemill.sources.transport import RetryRule, recorded_page, recorded_poll
 
 _WITHOUT_WAITING = RetryRule(first_wait_seconds=0)
@@ -27,26 +27,29 @@ def archive_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record with all of its fields, and a marker row for each broken payload."""
-    return feeds.read_snapshots(load(spark, data_dir, "feed_polls"))
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    return feeds.read_snapshots(polls)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each feed's newest usable snapshot."""
-    records = feeds.latest_snapshot(load(spark, data_dir, "feed_polls"))
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    records = feeds.latest_snapshot(polls)
     return records.select("feed_id", "item_no", "poll_id", "stamp", "instrument", "buy", "sell")
 
 
 def append_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV log, read back after every feed record has been appended to it."""
     log = new_warehouse(spark).ensure_table("raw_log")
-    log.append(load(spark, data_dir, "raw_quotes"))
-    log.append(feeds.project_raw(load(spark, data_dir, "feed_polls")))
+    log.append(load_for_parsing(spark, data_dir, "raw_quotes"))
+    log.append(feeds.project_raw(load_for_parsing(spark, data_dir, "feed_polls")))
     return log.read()
 
 
 def read_quote_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all CSV files, whatever their layout, as one table of text."""
-    records = csv_logs.read_quote_csv(load(spark, data_dir, "csv_files"))
+    files = load_for_parsing(spark, data_dir, "csv_files")
+    records = csv_logs.read_quote_csv(files)
     return records.select("file_id", "record_no", *csv_logs.QUOTE_COLUMNS)
 
 
@@ -59,7 +62,8 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_html_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two prices on every recorded page, or the reason why it gives none."""
-    return pages.extract_html_quotes(load(spark, data_dir, "page_fetches"))
+    fetches = load_for_parsing(spark, data_dir, "page_fetches")
+    return pages.extract_html_quotes(fetches)
 
 
 def scrape_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,8 @@ def collect_feed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's daily scorecard of timeouts, errors, and empty, broken and good replies."""
-    return feed_reports.feed_health(load(spark, data_dir, "feed_polls"))
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    return feed_reports.feed_health(polls)
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +94,11 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the feeds sent each day, including those that loads ignore."""
-    return feed_reports.feed_schema_drift(load(spark, data_dir, "feed_polls"))
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    return feed_reports.feed_schema_drift(polls)
 
 
 def feed_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each feed's prices already were when they were captured."""
-    return feed_reports.feed_staleness(load(spark, data_dir, "feed_polls"))
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    return feed_reports.feed_staleness(polls)

@@ -33,7 +33,9 @@ def predict_price_change(
     return predictions
 
 
-def model_errors(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def model_errors(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
     """The held-out error of both predictive models, each beside its baseline's."""
     quotes = load(spark, data_dir, "stored_quotes")
     forecasts = forecast.forecast_daily_price(quotes, train_before)

@@ -11,13 +11,14 @@ from quotemill.plans.rehearsal import CLOCK, new_warehouse
 from quotemill.session import materialize
 from quotemill.sinks.database import export_quotes
 from quotemill.sources.database import embedded_database, read_database_quotes
-from quotemill.sources.parquet import load
+from quotemill.sources.parquet import load, load_for_parsing
 from quotemill.sources.transport import recorded_poll
 
 
 def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log with parsed prices, times and calendar fields, or a reason for rejection."""
-    return cleaning.clean_quotes(load(spark, data_dir, "raw_quotes"))
+    raw = load_for_parsing(spark, data_dir, "raw_quotes")
+    return cleaning.clean_quotes(raw)
 
 
 def route_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def run_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that catching up from the raw log adds, numbered in order of arrival."""
-    raw, instruments = load(spark, data_dir, "raw_quotes"), load(spark, data_dir, "instruments")
+    raw = load_for_parsing(spark, data_dir, "raw_quotes")
+    instruments = load(spark, data_dir, "instruments")
     warehouse = new_warehouse(spark, data_dir, quotes="stored_quotes")
     return loads.load_raw_log(raw, instruments, warehouse)
 
@@ -60,7 +62,7 @@ def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_legacy_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the feed and scrape logs that were missing from the legacy table."""
     warehouse = new_warehouse(spark, data_dir, legacy_quotes="legacy_quotes")
-    files = load(spark, data_dir, "csv_files")
+    files = load_for_parsing(spark, data_dir, "csv_files")
     return legacy.restore_legacy_from_csv(files, warehouse).select(*WHOLE_QUOTE)
 
 
@@ -89,13 +91,15 @@ def read_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument and day, the logged quotes that are stored, stored differently or missing."""
-    raw, instruments = load(spark, data_dir, "raw_quotes"), load(spark, data_dir, "instruments")
+    raw = load_for_parsing(spark, data_dir, "raw_quotes")
+    instruments = load(spark, data_dir, "instruments")
     return quality.reconcile_raw_log(raw, instruments, load(spark, data_dir, "stored_quotes"))
 
 
 def raw_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every row that each hourly run logged."""
-    raw, instruments = load(spark, data_dir, "raw_quotes"), load(spark, data_dir, "instruments")
+    raw = load_for_parsing(spark, data_dir, "raw_quotes")
+    instruments = load(spark, data_dir, "instruments")
     return quality.raw_log_quality(raw, instruments)
 
 

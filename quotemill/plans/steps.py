@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 from quotemill import schemas
 from quotemill.functions import names, prices, times
 from quotemill.operators import alerts, cleaning, history, incremental, mart
+from quotemill.operators.rows import for_skewed_join
 from quotemill.plans.rehearsal import new_warehouse
 from quotemill.sinks import archive
 from quotemill.sources import feeds, transport
-from quotemill.sources.parquet import load
+from quotemill.sources.parquet import load, load_for_parsing
 
 
 def fetch_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def fetch_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_empty_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that hold a usable snapshot, with its number of records."""
-    snapshots = feeds.drop_empty_snapshots(load(spark, data_dir, "feed_polls"))
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    snapshots = feeds.drop_empty_snapshots(polls)
     return snapshots.select("poll_id", "feed_id", "captured_at", "n_records")
 
 
@@ -39,19 +41,22 @@ def snapshot_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after the recorded replies have landed."""
     landing = new_warehouse(spark).ensure_table("landing")
-    archive.land_snapshots(load(spark, data_dir, "feed_polls"), landing)
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    archive.land_snapshots(polls, landing)
     return landing.read().select("name", "poll_id", "body", "n_records")
 
 
 def project_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record as the raw log would hold it."""
-    records = feeds.project_raw(load(spark, data_dir, "feed_polls"))
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    records = feeds.project_raw(polls)
     return records.select("poll_id", "item_no", "instrument", "buy", "sell", "stamp")
 
 
 def default_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record's price texts as the legacy collector sees them: "0" where left out."""
-    records = feeds.project_raw_with_defaults(load(spark, data_dir, "feed_polls"))
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    records = feeds.project_raw_with_defaults(polls)
     return records.select("poll_id", "item_no", "buy", "sell")
 
 
@@ -89,7 +94,8 @@ def parse_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.accepted(cleaning.clean_quotes(load(spark, data_dir, "raw_quotes")))
+    raw = load_for_parsing(spark, data_dir, "raw_quotes")
+    return cleaning.accepted(cleaning.clean_quotes(raw))
 
 
 def append_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +113,7 @@ def loaded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log's valid rows whose instrument and time are not stored."""
     logged = _valid_raw(spark, data_dir).select("instrument", "ts", "buy", "sell")
-    return incremental.new_quotes(logged, load(spark, data_dir, "stored_quotes"))
+    return incremental.new_quotes(logged, for_skewed_join(loaded_keys(spark, data_dir)))
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

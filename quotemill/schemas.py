@@ -4,13 +4,11 @@ INSTRUMENTS = (
     "instrument string, kind string, product string, grade string, label string, tracked boolean"
 )
 QUOTES = "seq bigint, instrument string, ts timestamp, buy double, sell double"
-CALENDAR = "day int, month int, year int, hour int, minute int, second int"
 QUOTE_TEXT = "instrument string, buy string, sell string, stamp string"
 RAW_QUOTES = f"{QUOTE_TEXT}, logged_at timestamp"
 LEGACY_QUOTES = "legacy_id bigint, instrument string, ts timestamp, sell_price int, buy_price int"
-FEED_POLLS = (
-    "poll_id bigint, feed_id bigint, url string, captured_at timestamp, status int, body string"
-)
+FEED_REQUESTS = "poll_id bigint, feed_id bigint, url string, captured_at timestamp"
+FEED_POLLS = f"{FEED_REQUESTS}, status int, body string"
 PAGE_REQUESTS = "fetch_id bigint, url string, instrument string, fetched_at timestamp"
 PAGE_FETCHES = f"{PAGE_REQUESTS}, statuses array<int>, html string"
 CSV_FILES = (

@@ -3,19 +3,24 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TIME_ENCODING_SETTING = "spark.sql.parquet.outputTimestampType"
 REQUIRED_SETTINGS = {
     # Every stamp and mart day is in UTC.
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where keeping it in one task would save a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+DEFAULT_SETTINGS = {
+    # Shuffled quotes take a few bytes each, so Spark's 1 MB would leave cores idle on small runs.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Among few partitions, a key with a third of the rows stays below Spark's factor of 5.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+}
 
 
 def build_session(app_name: str = "quotemill") -> SparkSession:
@@ -28,20 +33,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the package relies on. All of its readers call this."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)
-
-
 def ship_with_tasks() -> None:
     """Send this package's few Python helpers inside their tasks, so workers need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -65,9 +61,32 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new folder, encoding times so that readers can skip data by their value ranges."""
+    conf = rows.sparkSession.conf
+    must_switch = conf.get(_TIME_ENCODING_SETTING) == "INT96"
+    if must_switch:
+        conf.set(_TIME_ENCODING_SETTING, "TIMESTAMP_MICROS")
+    try:
+        rows.write.partitionBy(*partition_by).parquet(path)
+    finally:
+        if must_switch:
+            conf.set(_TIME_ENCODING_SETTING, "INT96")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them in the shared folder, where a lost executor loses nothing."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute rows now and keep them in the shared folder, where a lost executor loses nothing.
+
+    Unlike a checkpoint, a Parquet table can be read column by column, and has a true size by
+    which Spark decides whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "step")
+    write_parquet(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan among all cores if it has too few splits, as well-compressed text often does."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -19,7 +19,7 @@ def newer_than_stored(
     rows: DataFrame, table: Table, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
     """The rows for whose key the table holds no equal or later `version`."""
-    stored = table.read(near=rows).select(
+    stored = table.read_same_hours(rows).select(
         *[F.col(key).alias(f"_{key}") for key in keys], F.struct(*version).alias("_version")
     )
     same_key = [F.col(key) == F.col(f"_{key}") for key in keys]

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.folders import Folder
+from quotemill.functions.times import DAY_SECONDS, HOUR_SECONDS
 from quotemill.operators.incremental import upsert
-from quotemill.session import prepare, setting
+from quotemill.session import prepare, write_parquet
+from quotemill.sources.parquet import read_arriving, read_checked
 
 _COMMIT_NAME = re.compile(r"commit=(\d+)\.(\w+)\.(adopt|append|replace|upsert)\.([\w-]*)")
 _SOURCE_NOTE = "_source"
@@ -79,28 +81,26 @@ class Table:
         """The labels of the writes that are done."""
         return {commit.label for commit in self.commits()}
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows. With `near`, rows of days that it lacks may be left unread."""
-        commits = self._current(self.commits())
-        if not commits or near is None or not self.spec.weekly:
-            return self.read_commits(commits)
-        time = F.col(self.spec.weekly)
-        day = F.to_date(time)
-        spans = near.groupBy(self._week()).agg(F.min(day), F.max(day)).collect()
-        if not spans:
-            return self._empty()
-        weeks, first_days, last_days = zip(*spans)
-        in_span = (time >= min(first_days)) & (time < F.date_add(F.lit(max(last_days)), 1))
-        return self.read_commits(commits, list(weeks)).where(in_span)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_commits(self._current(self.commits()))
+
+    def read_same_hours(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the hours that `rows` fall in; all, if the table is not weekly."""
+        return self._read_same_periods(rows, HOUR_SECONDS)
+
+    def read_same_days(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the UTC days that `rows` fall in; all, if the table is not weekly."""
+        return self._read_same_periods(rows, DAY_SECONDS)
 
     def read_commits(self, commits: Sequence[Commit], weeks: list[str] | None = None) -> DataFrame:
         """The rows that these commits wrote, in all weeks or in the given ones."""
         folders = self._folders(commits)
+        parts = [self._adopted(commit) for commit in commits if commit.mode == "adopt"]
         if weeks is not None:
             wanted = {f"week={week}" for week in weeks}
             folders = [name for name in self._split(folders) if name.split("/")[1] in wanted]
-        adopted = [self._adopted(commit) for commit in commits if commit.mode == "adopt"]
-        parts = [rows if weeks is None else rows.where(self._week().isin(weeks)) for rows in adopted]
+            parts = [rows.where(self._week().isin(weeks)) for rows in parts]
         if folders:
             parts.append(self._scan([self.folder.child(name) for name in folders]))
         return reduce(lambda rows, more: rows.union(more), parts) if parts else self._empty()
@@ -109,14 +109,15 @@ class Table:
         """The rows of an append-only table as they are published, a whole commit at a time."""
         if any(commit.mode != "append" for commit in self.commits()):
             raise ValueError(f"{self.folder.path} holds more than appends and cannot be streamed")
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.option("maxFileAge", "36500d").parquet(self.folder.path)
+        return read_arriving(self.spark, self.folder.path, self.spec.schema)
 
-    def adopt(self, path: str) -> "Table":
+    def adopt(self, path: str, check_columns: bool = False) -> "Table":
         """Start a new table as the Parquet data at `path`, which is read in place, not copied."""
         source = Folder(self.spark, path).uri()
         commits = self.commits()
         if not commits:
+            if check_columns:
+                read_checked(self.spark, source, self.spec.schema)
             self._publish("adopt", "", lambda n: self.folder.write_note(self._note(n), source))
         elif commits[0].mode != "adopt" or self._source(commits[0]) != source:
             raise ValueError(f"{self.folder.path} already started with other data")
@@ -170,6 +171,26 @@ class Table:
         current = set(self._split(self._folders(self._current(commits))))
         return [self.folder.child(name) for name in written if name not in current]
 
+    def _read_same_periods(self, rows: DataFrame, seconds: int) -> DataFrame:
+        """Skip other weeks' folders, then row groups outside the span, then single rows.
+
+        Only the distinct periods are collected, and the calendar bounds their number.
+        """
+        commits = self._current(self.commits())
+        if not commits or not self.spec.weekly:
+            return self.read_commits(commits)
+        time = f"timestamp({self.spec.weekly})"
+        start = f"floor(unix_seconds({time}) / {seconds}) * {seconds}"
+        periods = rows.select(self._week(), F.expr(start)).distinct().collect()
+        if not periods:
+            return self._empty()
+        weeks, starts = (sorted(set(values)) for values in zip(*periods))
+        return self.read_commits(commits, weeks).where(
+            f"{time} >= timestamp_seconds({starts[0]}) "
+            f"AND {time} < timestamp_seconds({starts[-1] + seconds}) "
+            f"AND {start} IN ({', '.join(map(str, starts))})"
+        )
+
     @staticmethod
     def _current(commits: list[Commit]) -> list[Commit]:
         replaced_at = [n for n, commit in enumerate(commits) if commit.mode == "replace"]
@@ -229,11 +250,7 @@ class Table:
         if self.spec.cluster:
             order = [*folders, *self.spec.cluster]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif folders:
-            rows = rows.hint("rebalance", *folders)
-        # Spark's default timestamp encoding has no value ranges by which readers could skip data.
-        with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            rows.write.partitionBy(*folders).parquet(path)
+        write_parquet(rows, path, *folders)
 
     def _write_commit(self, mode: str, label: str, rows: DataFrame) -> Commit:
         rows = rows.select(*self.schema.names)

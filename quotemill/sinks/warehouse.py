@@ -19,7 +19,8 @@ TABLES = {
     "feed_archive": TableSpec(_SNAPSHOTS, key=("name",), weekly="captured_at"),
     "newest_snapshots": TableSpec("feed_id bigint, captured_at timestamp"),
     "pages": TableSpec(
-        f"{schemas.PAGE_REQUESTS}, tries int, status int, outcome string, html string, error string",
+        f"{schemas.PAGE_REQUESTS}, tries int, status int, outcome string, "
+        "html string, error string",
         weekly="fetched_at",
     ),
     "csv_archive": TableSpec(

@@ -139,11 +139,12 @@ def read_snapshots(polls: DataFrame) -> DataFrame:
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant, which the first character of its text gives away."""
-    names = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
-    by_first_character = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    first = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    return F.coalesce(by_first_character[first], F.lit("number"))
+    """The JSON type of a variant: string, number, boolean, null, array or object."""
+    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    names = F.when(spark_type == "VOID", "null")
+    for name in ("string", "boolean", "array", "object"):
+        names = names.when(spark_type.startswith(name.upper()), name)
+    return names.otherwise("number")
 
 
 def read_snapshot_files(spark: SparkSession, folder: str, feed_id: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.rows import require_columns
 from quotemill.schemas import INPUT_TABLES
-from quotemill.session import prepare
+from quotemill.session import prepare, spread
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -17,8 +17,22 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return prepare(spark).read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like `load`, for text that costs far more to parse than to read."""
+    return spread(load(spark, data_dir, table))
+
+
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet from any location. A missing column is an error, where Spark would read nulls."""
     declared = prepare(spark).read.schema(schema).parquet(path)
     require_columns(spark.read.parquet(path), *declared.columns)
     return declared
+
+
+def read_arriving(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A stream of the Parquet files that appear under a folder, however old they are.
+
+    The folder may be a warehouse table that is only appended to; each commit arrives whole.
+    """
+    reader = prepare(spark).readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)

@@ -74,7 +74,7 @@ def answered() -> Column:
 
 
 def fetch_feeds(polls: DataFrame, transport: Transport) -> DataFrame:
-    """Try each poll once, giving `status`, `body` and `error`. Store the result before reusing it."""
+    """Try each poll once, giving `status`, `body` and `error`. Each use fetches anew."""
     keep = ["poll_id", "feed_id", "url", "captured_at"]
     return _fetch(polls, transport, RetryRule(retries=0), keep).drop("tries")
 

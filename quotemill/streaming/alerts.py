@@ -44,7 +44,8 @@ def stream_delivery_watch(
     """
     if not 0 <= within_seconds <= DAY_SECONDS:
         raise ValueError("an alert can be given at most a day to be confirmed")
-    watch, delivered = warehouse.ensure_table("delivery_watch"), warehouse.ensure_table("deliveries")
+    watch = warehouse.ensure_table("delivery_watch")
+    delivered = warehouse.ensure_table("deliveries")
 
     def write(batch: DataFrame, label: str) -> None:
         delivered.append(batch.where(F.col("attempted_at").isNotNull()).distinct(), label)
@@ -53,9 +54,9 @@ def stream_delivery_watch(
         reach = batch.select(F.explode(F.array(*edges)))
         alert = ["alert_id", "channel", "queued_at"]
         mentioned = batch.select("alert_id").distinct()
-        known = watch.read(near=reach.toDF("queued_at")).join(mentioned, "alert_id", "left_semi")
+        known = watch.read_same_days(reach.toDF("queued_at")).join(mentioned, "alert_id")
         alerts = known.select(*alert).union(batch.select(*alert).dropna()).distinct()
-        successes = delivered.read(near=reach.toDF("attempted_at"))
+        successes = delivered.read_same_days(reach.toDF("attempted_at"))
         earlier = known.select("alert_id", "confirmed_at", F.lit(DELIVERED))
         outcomes = confirmations(alerts, successes.union(earlier), within_seconds)
         watch.upsert(materialize(outcomes), label)

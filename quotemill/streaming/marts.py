@@ -21,7 +21,7 @@ def stream_daily_stats(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWri
         added = counts.read_commits([counts.append(daily_price_counts(batch), label)])
         touched = materialize(added.select(*DAY_KEY).distinct())
         totals = (
-            counts.read(near=touched)
+            counts.read_same_days(touched)
             .join(touched, DAY_KEY, "left_semi")
             .groupBy(*DAY_KEY, "sell")
             .agg(F.sum("n").alias("n"))
@@ -40,8 +40,8 @@ def stream_mart_refresh(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWr
     store, mart = warehouse.ensure_table("live_quotes"), warehouse.ensure_table("live_mart")
 
     def write(batch: DataFrame, label: str) -> None:
-        unseen = new_quotes(first_per_key(batch, QUOTE_KEY, ["seq"]), store.read(near=batch))
+        unseen = new_quotes(first_per_key(batch, QUOTE_KEY, ["seq"]), store.read_same_hours(batch))
         arrived = store.read_commits([store.append(unseen, label)])
-        refresh_days(mart, store.read(near=arrived), arrived, label)
+        refresh_days(mart, store.read_same_days(arrived), arrived, label)
 
     return for_each_batch(quotes, warehouse, "mart_refresh", write)

@@ -15,7 +15,9 @@ from quotemill.sources.feeds import project_raw
 from quotemill.streaming.batches import for_each_batch
 
 
-def stream_ingest(polls: DataFrame, instruments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def stream_ingest(
+    polls: DataFrame, instruments: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Turn arriving feed replies into `ingested_quotes`, quarantining what cannot be read."""
 
     def write(batch: DataFrame, label: str) -> None:
@@ -33,7 +35,7 @@ def stream_dedup(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def write(batch: DataFrame, label: str) -> None:
         firsts = materialize(first_per_key(batch, QUOTE_KEY, ["logged_at", "buy", "sell"]))
-        seen.append(new_quotes(firsts, seen.read(near=firsts)), label)
+        seen.append(new_quotes(firsts, seen.read_same_hours(firsts)), label)
 
     timed = with_parsed(raw, ts=parse_stamp(normalize_stamp(F.col("stamp")))).drop("stamp")
     return for_each_batch(timed.dropna(subset=QUOTE_KEY), warehouse, "dedup", write)
