@@ -36,6 +36,7 @@ BATCH_JOBS = (
     collect.land_snapshot_files,
     collect.archive_csv_files,
     load.run_etl,
+    load.clean_raw_log,
     load.load_raw_log,
     load.bulk_append,
     legacy.collect_feed_prices,
@@ -46,6 +47,7 @@ BATCH_JOBS = (
     marts.run_series_mart,
     marts.publish_mart,
     alerts.run_alerts,
+    alerts.update_alerts,
     alerts.run_alerts_any_channel,
     alerts.run_alerts_one_channel,
     alerts.send_outbox,
@@ -126,7 +128,7 @@ def _plain(parameter: inspect.Parameter) -> _Parameter:
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.warehouse)
     for table, path in args.adopt:
-        warehouse.ensure_table(table).adopt(path, check_columns=True)
+        warehouse.ensure_table(table).adopt(path)
     return warehouse
 
 

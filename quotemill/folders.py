@@ -28,6 +28,14 @@ class Folder:
         entries = self._files.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def find(self, pattern: str) -> dict[str, list[str]]:
+        """The names that match a glob, listed under the name of the folder that holds them."""
+        found = {}
+        for entry in self._files.globStatus(self._resolve(pattern)) or []:
+            *_, parent, name = entry.getPath().toString().split("/")
+            found.setdefault(parent, []).append(name)
+        return found
+
     def rename(self, old: str, new: str) -> None:
         if self.exists(new) or not self._files.rename(self._resolve(old), self._resolve(new)):
             raise OSError(f"could not publish {self.child(new)}; is another writer running?")

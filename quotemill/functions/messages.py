@@ -21,27 +21,25 @@ def fill_template(template: str, fields: Mapping[str, Column]) -> Column:
     return F.concat(*parts)
 
 
-def plain_decimal(number: Column) -> Column:
-    """The shortest decimal that reads back as the same double, without an exponent: `31250.0`."""
-    cast_is_plain = (number == 0) | ((F.abs(number) >= 1e-3) & (F.abs(number) < 1e7))
-    written_out = F.transform(F.array(_shortest_scientific(number)), _without_exponent)[0]
-    return F.when(~cast_is_plain, written_out).otherwise(number.cast("string"))
-
-
-def _shortest_scientific(number: Column) -> Column:
-    """Very large and small doubles can print with a digit to spare, so try fewer digits first."""
-    shorter = [F.format_string(f"%.{decimals}e", number) for decimals in (14, 15)]
-    exact = [F.when(text.try_cast("double") == number, text) for text in shorter]
-    return F.coalesce(*exact, F.format_string("%.16e", number))
-
-
-def _without_exponent(scientific: Column) -> Column:
-    digits = F.regexp_replace(scientific, r"[-.]|0*e.*", "")
-    point = F.substring_index(scientific, "e", -1).cast("int") + 1
-    whole = F.when(point > 0, F.rpad(digits, point, "0")).otherwise("0")
-    fraction = (
-        F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits))
-        .when(point < F.length(digits), F.substr(digits, point + 1))
-        .otherwise("0")
+def plain_decimal(name: str) -> Column:
+    """A column of doubles as the shortest decimals that read back the same, such as `31250.0`.
+
+    A cast gives that for ordinary sizes. Beyond them it adds an exponent and at times a needless
+    digit, so there the digits are found by trial and the point is put in by hand.
+    """
+    fewer_digits = [f"format_string('%.{decimals}e', {name})" for decimals in (14, 15)]
+    trials = " ".join(f"WHEN double({text}) = {name} THEN {text}" for text in fewer_digits)
+    scientific = f"CASE {trials} ELSE format_string('%.16e', {name}) END"
+    digits = "regexp_replace(text, '[-.]|0*e.*', '')"
+    point = "(int(substring_index(text, 'e', -1)) + 1)"
+    return F.expr(
+        f"""
+        CASE WHEN {name} <> 0 AND (abs({name}) < 1e-3 OR abs({name}) >= 1e7)
+        THEN transform(array({scientific}), text -> if({name} < 0, '-', '') || CASE
+            WHEN {point} <= 0 THEN '0.' || repeat('0', -{point}) || {digits}
+            WHEN {point} >= length({digits}) THEN rpad({digits}, {point}, '0') || '.0'
+            ELSE left({digits}, {point}) || '.' || substr({digits}, {point} + 1)
+        END)[0]
+        ELSE string({name}) END
+        """
     )
-    return F.concat(F.regexp_extract(scientific, "-?", 0), whole, F.lit("."), fraction)

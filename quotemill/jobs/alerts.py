@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.messages import fill_template
 from quotemill.functions.times import UNPADDED_DISPLAY_FORMAT, instant, local_display_time
+from quotemill.jobs.progress import backlog
 from quotemill.operators.alerts import (
     NOTICE,
     Wording,
@@ -19,7 +20,7 @@ from quotemill.operators.alerts import (
     subscribed_channels,
     with_deltas,
 )
-from quotemill.operators.history import latest_legacy_pair, latest_pair
+from quotemill.operators.history import latest_by_time, latest_legacy_pair, latest_pair
 from quotemill.operators.rows import SERIES, for_skewed_join
 from quotemill.session import materialize
 from quotemill.sinks.delivery import Sender, deliver_alerts, queue_alerts
@@ -72,6 +73,28 @@ def run_alerts(
     )
 
 
+def newest_quotes(warehouse: Warehouse) -> DataFrame:
+    """Each instrument's two newest stored quotes, kept up to date from only the latest loads."""
+    quotes, newest = warehouse.ensure_table("quotes"), warehouse.ensure_table("newest_quotes")
+    if new := backlog(warehouse, "quotes", newest):
+        candidates = quotes.read() if new.appended is None else newest.read().union(new.appended)
+        newest.replace(latest_by_time(candidates), new.label)
+    return newest.read()
+
+
+def update_alerts(
+    subscriptions: DataFrame,
+    instruments: DataFrame,
+    warehouse: Warehouse,
+    sender: Sender,
+    clock: datetime,
+    wording: Wording = Wording(),
+) -> DataFrame:
+    """Run the alerts on the warehouse's quotes, reading only those loaded since the last run."""
+    quotes = newest_quotes(warehouse)
+    return run_alerts(quotes, subscriptions, instruments, warehouse, sender, clock, wording)
+
+
 def _shown_time(clock: datetime) -> Column:
     return local_display_time(instant(clock), "UTC", UNPADDED_DISPLAY_FORMAT)
 

@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.jobs.alerts import current_changes
+from quotemill.jobs.alerts import current_changes, newest_quotes
 from quotemill.jobs.collect import land_feeds
 from quotemill.jobs.load import run_etl
 from quotemill.jobs.marts import update_mart
 from quotemill.jobs.progress import label_of
 from quotemill.operators.rows import SERIES
-from quotemill.session import materialize
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.transport import Transport
 
@@ -37,7 +36,7 @@ def run_full_cycle(
 
 def _record_alerts(warehouse: Warehouse) -> DataFrame:
     alerts = warehouse.ensure_table("price_alerts")
-    changes = materialize(current_changes(warehouse.ensure_table("quotes").read()))
+    changes = current_changes(newest_quotes(warehouse))
     alerts.append(changes.join(alerts.read(), "seq", "left_anti"))
     return changes
 

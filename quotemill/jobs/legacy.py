@@ -19,7 +19,7 @@ from quotemill.operators.cleaning import (
 )
 from quotemill.operators.incremental import insert_if_absent
 from quotemill.session import materialize
-from quotemill.sinks.numbered import append_numbered
+from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Commit, Table
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.csv_logs import read_quote_csv
@@ -29,21 +29,23 @@ from quotemill.sources.transport import RetryRule, Transport, fetch_pages
 
 
 def _insert_absent(rows: DataFrame, legacy: Table, label: str = "") -> Commit:
-    absent = materialize(insert_if_absent(rows, legacy.read_same_hours(rows)))
+    absent = insert_if_absent(rows, legacy.read_same_hours(rows))
     order = ["ts", "instrument", "sell_price", "buy_price"]
-    return append_numbered(legacy, absent, "legacy_id", order, label)
+    return legacy.append(with_new_ids(absent, legacy, "legacy_id", order), label)
 
 
 def _with_log_stamp(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stamp", format_stamp("ts", DASHED_FORMAT))
 
 
-def collect_feed_prices(instruments: DataFrame, warehouse: Warehouse) -> DataFrame:
+def collect_feed_prices(
+    instruments: DataFrame, warehouse: Warehouse, source: str = "landing"
+) -> DataFrame:
     """Log the tracked prices of newly landed snapshots and insert them as the nearest integers."""
     table = warehouse.ensure_table
     legacy = table("legacy_quotes")
     commits = []
-    for label, snapshots in unprocessed(warehouse, "landing", done_in=legacy):
+    for label, snapshots in unprocessed(warehouse, source, done_in=legacy):
         records = project_raw_with_defaults(snapshots, keep_broken=True)
         checked = with_whole_prices(check_feed_records(records, instruments), round_price)
         checked = materialize(checked)

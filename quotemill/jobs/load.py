@@ -11,6 +11,7 @@ from quotemill.operators.cleaning import (
     accepted,
     check_feed_records,
     check_quotes,
+    clean_quotes,
     filter_instruments,
     reject_where,
     rejected,
@@ -19,7 +20,7 @@ from quotemill.operators.incremental import loaded_keys, new_quotes
 from quotemill.operators.rows import QUOTE_KEY, SERIES, first_per_key, last_per_key
 from quotemill.operators.series import with_row_number
 from quotemill.session import materialize
-from quotemill.sinks.numbered import append_numbered
+from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.csv_logs import LAYOUTS, read_quote_csv
@@ -27,19 +28,31 @@ from quotemill.sources.feeds import project_raw
 
 
 def _unstored(checked: DataFrame, arrival: str, quotes: Table) -> DataFrame:
-    """One accepted row per instrument and time that `quotes` lacks: the first to arrive."""
-    order = [arrival, "buy", "sell"]
-    valid = accepted(checked).select(*QUOTE_KEY, *order)
+    """The first accepted row of each instrument and time that `quotes` lacks, with its `seq`."""
+    preference = [arrival, "buy", "sell"]
+    valid = accepted(checked).select(*QUOTE_KEY, *preference)
     loaded = loaded_keys(quotes.read_same_hours(valid))
-    return materialize(new_quotes(first_per_key(valid, QUOTE_KEY, order), loaded))
+    fresh = new_quotes(first_per_key(valid, QUOTE_KEY, preference), loaded)
+    return with_new_ids(fresh, quotes, "seq", [arrival, "ts", "instrument"])
 
 
-def run_etl(instruments: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Log, clean and load the snapshots that landed since the last run. Returns the new quotes."""
+def clean_raw_log(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Parse the whole raw log into two folders, of clean and of rejected rows. Returns both."""
+    checked = warehouse.ensure_table("checked_quotes")
+    outcome = F.when(F.isnull("reject_reason"), "clean").otherwise("rejected")
+    checked.replace(clean_quotes(raw).withColumn("outcome", outcome))
+    return checked.read().drop("outcome")
+
+
+def run_etl(instruments: DataFrame, warehouse: Warehouse, source: str = "landing") -> DataFrame:
+    """Log, clean and load the snapshots that landed since the last run. Returns the new quotes.
+
+    Replies that were recorded elsewhere can be adopted as table "replies" and named as `source`.
+    """
     table = warehouse.ensure_table
     quotes = table("quotes")
     commits = []
-    for label, snapshots in unprocessed(warehouse, "landing", done_in=quotes):
+    for label, snapshots in unprocessed(warehouse, source, done_in=quotes):
         records = materialize(project_raw(snapshots, keep_broken=True))
         table("raw_log").append(records.where(~F.col("broken")), label)
         checked = materialize(check_feed_records(records, instruments))
@@ -47,7 +60,7 @@ def run_etl(instruments: DataFrame, warehouse: Warehouse) -> DataFrame:
         fresh = _unstored(checked, "poll_id", quotes)
         logged = fresh.withColumns({"stamp": format_stamp("ts"), **calendar_parts()})
         table("clean_log").append(logged, label)
-        commits.append(append_numbered(quotes, fresh, "seq", ["poll_id", "instrument"], label))
+        commits.append(quotes.append(fresh, label))
     return quotes.read_commits(commits).withColumns(calendar_parts())
 
 
@@ -56,8 +69,7 @@ def load_raw_log(raw: DataFrame, instruments: DataFrame, warehouse: Warehouse) -
     quotes = warehouse.ensure_table("quotes")
     checked = materialize(check_quotes(filter_instruments(raw, instruments)))
     warehouse.ensure_table("rejected_raw").append_missing(rejected(checked))
-    fresh = _unstored(checked, "logged_at", quotes)
-    commit = append_numbered(quotes, fresh, "seq", ["logged_at", "ts", "instrument"])
+    commit = quotes.append(_unstored(checked, "logged_at", quotes))
     numbered = with_row_number(quotes.read_commits([commit]), SERIES, ["seq"], "arrival_no")
     return numbered.select(*QUOTE_KEY, "seq", "arrival_no", "buy", "sell")
 
@@ -79,5 +91,6 @@ def bulk_append(
     checked = reject_where(checked, F.col("n_fields") != len(LAYOUTS["clean"]), "bad_field_count")
     checked = materialize(checked)
     warehouse.ensure_table("rejected_csv").append_missing(rejected(checked))
-    commit = append_numbered(quotes, accepted(checked), "seq", ["file_id", "record_no"], load_id)
-    return quotes.read_commits([commit])
+    sound = accepted(checked).select("file_id", "record_no", *QUOTE_KEY, "buy", "sell")
+    numbered = with_new_ids(sound, quotes, "seq", ["file_id", "record_no"])
+    return quotes.read_commits([quotes.append(numbered, load_id)])

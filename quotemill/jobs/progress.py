@@ -5,6 +5,7 @@ commit. Its last write marks the commit as done; after a stop, the earlier ones
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -28,3 +29,26 @@ def unprocessed(
         label = label_of(source, commit)
         if label not in done:
             yield label, spread(table.read_commits([commit]))
+
+
+class Backlog(NamedTuple):
+    """What a source gained since a summary of it was written, and the label for the next write.
+
+    `appended` is None if the summary has to be computed from the whole source.
+    """
+
+    label: str
+    appended: DataFrame | None
+
+
+def backlog(warehouse: Warehouse, source: str, summary: Table) -> Backlog | None:
+    """All commits of table `source` that `summary` does not cover; None if it is up to date."""
+    table = warehouse.ensure_table(source)
+    commits, done = table.commits(), summary.labels()
+    covered = [commit.number for commit in commits if label_of(source, commit) in done]
+    pending = [commit for commit in commits if commit.number > max(covered, default=0)]
+    if not pending:
+        return None
+    only_grew = covered and all(commit.mode == "append" for commit in pending)
+    appended = table.read_commits(pending) if only_grew else None
+    return Backlog(label_of(source, pending[-1]), appended)

@@ -8,7 +8,7 @@ median, so the faults in the history do not hide themselves. A score of 1 or mor
 * `crossed`: the dealer pays more than it asks.
 * `mistyped`: the quote is far from both its day's premium and the usual one, or its spread is.
 * `stuck`: the price has stood for implausibly many days while the market moved.
-* `drifting`: the whole day's premium has left the usual one.
+* `drifting`: the premium has left the usual one for more than a day, which a rest day has not.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,6 +61,7 @@ def summarise_days(priced: DataFrame) -> DataFrame:
     in_order = days_in_order()
     still = F.coalesce(F.col("only_price") == F.lag("only_price").over(in_order), F.lit(False))
     start = F.max(F.when(~F.col("still"), F.struct("day_no", "day_premium"))).over(in_order)
+    lasting = F.percentile("day_premium", 0.5).over(in_order.rowsBetween(-1, 1))
     return materialize(
         priced.where(is_orderly_quote())
         .groupBy(*DAY_KEY)
@@ -70,10 +71,11 @@ def summarise_days(priced: DataFrame) -> DataFrame:
             F.when(F.min("sell") == F.max("sell"), F.min("sell")).alias("only_price"),
         )
         .withColumns({"still": still, "day_no": F.row_number().over(in_order)})
-        .withColumn("start", start)
+        .withColumns({"start": start, "lasting_premium": lasting})
         .select(
             *DAY_KEY,
             "day_premium",
+            "lasting_premium",
             "day_spread",
             (F.col("day_no") - F.col("start.day_no")).alias("days_still"),
             F.abs(F.col("day_premium") - F.col("start.day_premium")).alias("missed_move"),
@@ -133,10 +135,10 @@ def score_quotes(priced: DataFrame, days: DataFrame, profiles: DataFrame) -> Dat
         ),
         "drifting": F.least(
             strays("premium", "usual_premium", at_least=_LEAST_DRIFT),
-            strays("day_premium", "usual_premium", at_least=_LEAST_DRIFT),
+            strays("lasting_premium", "usual_premium", at_least=_LEAST_DRIFT),
         ),
     }
-    judged_days = for_skewed_join(days.join(profiles, SERIES, "left"))
+    judged_days = materialize(days.join(profiles, SERIES, "left"))
     return (
         priced.join(judged_days, DAY_KEY, "left")
         .withColumns(scores)

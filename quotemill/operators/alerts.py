@@ -86,11 +86,9 @@ def render_alert(
         "time": local_display_time("ts", wording.zone),
     }
     for side in SIDES:
-        fields[side] = plain_decimal(F.col(side))
-        fields[f"prev_{side}"] = plain_decimal(F.col(f"prev_{side}"))
-        fields[f"{side}_delta"] = plain_decimal(price_delta(side))
+        fields |= {name: plain_decimal(name) for name in (side, f"prev_{side}", f"{side}_delta")}
         fields[f"{side}_mark"] = direction_mark(price_delta(side), wording.up, wording.down)
-    labelled = changes.join(instruments.select("instrument", "label"), SERIES, "left")
+    labelled = with_deltas(changes.join(instruments.select("instrument", "label"), SERIES, "left"))
     return labelled.withColumn("message", fill_template(wording.template, fields)).drop("label")
 
 

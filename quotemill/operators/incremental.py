@@ -1,12 +1,14 @@
 """Compare new rows with stored ones, so that loading twice equals loading once."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.rows import QUOTE_KEY, SERIES
-from quotemill.operators.series import with_neighbours, with_row_number
+from quotemill.operators.series import with_neighbours
+from quotemill.session import materialize
 
 WHOLE_QUOTE = ["instrument", "ts", "sell_price", "buy_price"]
 
@@ -30,9 +32,20 @@ def insert_if_absent(
 
 
 def assign_ids(rows: DataFrame, name: str, order: Sequence[str], last_id: int) -> DataFrame:
-    """Number rows in `order` from `last_id + 1`, the same way however often a task is retried."""
-    numbered = with_row_number(rows.drop(name), [], order, name)
-    return numbered.withColumn(name, F.col(name) + last_id)
+    """Materialize rows, numbered in `order` from `last_id + 1` without gaps.
+
+    Each range of the sort numbers its own rows as it is written, so no retry can change an id.
+    One count per range, at most one per shuffle partition, then lines the ranges up.
+    """
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    ranges = sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    for number, first_place, n_rows in ranges:
+        shifts[number] = last_id + 1 - first_place
+        last_id += n_rows
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return placed.withColumn(name, F.col(name) + shift).drop("_range")
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -137,11 +137,11 @@ def price_spikes(
     """The quotes that lie far from their day's median sell price.
 
     Far means more than `deviations` median absolute deviations, and more than `one_part_in` of
-    the median. The day's range settles the second test for most days, which are read only once.
+    the median. The day's range settles the second test for most days, which need no deviation.
     """
     median = F.col("day_median")
     least_distance = F.abs(median) / one_part_in
-    suspect_days = (
+    suspect_days = materialize(
         describe_counts(daily_price_counts(quotes), DAY_KEY, "sell")
         .withColumnRenamed("median", "day_median")
         .where(F.col("size") >= min_sells)
@@ -150,7 +150,7 @@ def price_spikes(
     )
     suspects = materialize(
         drop_null_prices(quotes.select("seq", "instrument", "ts", "sell"))
-        .join(for_skewed_join(suspect_days), DAY_KEY)
+        .join(suspect_days, DAY_KEY)
         .withColumn("distance", F.abs(F.col("sell") - median))
     )
     spreads = exact_median(suspects, DAY_KEY, "distance", "day_mad")

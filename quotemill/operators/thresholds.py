@@ -117,12 +117,14 @@ def _slice_outcomes(rows: Iterable[tuple], one_part_in: float) -> Iterator[tuple
     """
     anchors, extremes, next_alert = [], [], []
     low, high = inf, -inf
+    # Once prices span more than this ratio, any starting anchor has had its first alert.
+    widest = 1.001 * (one_part_in + 1) / (one_part_in - 1)
     for row_no, (instrument, slice_no, _, _, sell) in enumerate(rows):
         n_runs = len(anchors)
         for end in (0, -1):
             while anchors and _is_far(sell, anchors[end][0], one_part_in):
                 next_alert.append((anchors.pop(end)[1], row_no))
-        is_extreme = not low <= sell <= high
+        is_extreme = high < low * widest and not low <= sell <= high
         if is_extreme:
             low, high = min(low, sell), max(high, sell)
             extremes.append((instrument, slice_no, row_no, sell))

@@ -76,9 +76,9 @@ def scrape_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_feed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the feeds' tracked prices add to the legacy table."""
-    warehouse = new_warehouse(spark, data_dir, landing="feed_polls", legacy_quotes="legacy_quotes")
+    warehouse = new_warehouse(spark, data_dir, replies="feed_polls", legacy_quotes="legacy_quotes")
     instruments = load(spark, data_dir, "instruments")
-    return legacy.collect_feed_prices(instruments, warehouse).select(*WHOLE_QUOTE)
+    return legacy.collect_feed_prices(instruments, warehouse, "replies").select(*WHOLE_QUOTE)
 
 
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from quotemill.sources.transport import recorded_poll
 def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log with parsed prices, times and calendar fields, or a reason for rejection."""
     raw = load_for_parsing(spark, data_dir, "raw_quotes")
-    return cleaning.clean_quotes(raw)
+    return loads.clean_raw_log(raw, new_warehouse(spark))
 
 
 def route_by_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that loading every feed snapshot adds to the stored ones."""
-    warehouse = new_warehouse(spark, data_dir, landing="feed_polls", quotes="stored_quotes")
-    return loads.run_etl(load(spark, data_dir, "instruments"), warehouse)
+    warehouse = new_warehouse(spark, data_dir, replies="feed_polls", quotes="stored_quotes")
+    return loads.run_etl(load(spark, data_dir, "instruments"), warehouse, "replies")
 
 
 def run_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

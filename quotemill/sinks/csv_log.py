@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.folders import Folder
 from quotemill.functions.csv_text import join_fields
 from quotemill.functions.messages import plain_decimal
 from quotemill.sinks.table import Table, TableSpec
@@ -32,7 +33,7 @@ class CsvLog(Table):
     def _write(self, rows: DataFrame, path: str) -> None:
         """Write finished lines as text: the CSV writer would turn LF inside a field into CRLF."""
         fields = [
-            plain_decimal(F.col(name)) if kind == "double" else F.col(name).cast("string")
+            plain_decimal(name) if kind == "double" else F.col(name).cast("string")
             for name, kind in rows.dtypes
         ]
         first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
@@ -41,3 +42,7 @@ class CsvLog(Table):
         texts = rows.select(*fields).toDF(*rows.columns)
         lines = texts.select(F.concat(header, join_fields([F.col(n) for n in texts.columns])))
         lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
+        written = Folder(self.spark, path)
+        for name in written.names():
+            if name.endswith(".txt"):
+                written.rename(name, name.removesuffix(".txt") + ".csv")

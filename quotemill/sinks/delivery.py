@@ -5,11 +5,11 @@ the `alert_id`, by which the receiving side can ignore a repeat. Credentials bel
 never in a table.
 """
 
+import os
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from os import environ
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import instant
 from quotemill.operators.alerts import DELIVERED, NOTICE, notices
-from quotemill.operators.incremental import assign_ids, loaded_keys
-from quotemill.session import materialize, ship_with_tasks
-from quotemill.sinks.numbered import append_numbered
+from quotemill.operators.incremental import loaded_keys
+from quotemill.session import ship_with_tasks
+from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
 
 # Called with alert id, channel and message; returns the HTTP status.
@@ -44,7 +44,7 @@ class WebhookSender:
         form = urlencode({"channel": channel, "message": message}).encode()
         request = urllib.request.Request(self.url, form, {"Idempotency-Key": str(alert_id)})
         if self.token_variable:
-            token = environ[self.token_variable]
+            token = os.environ[self.token_variable]
             request.add_unredirected_header("Authorization", f"Bearer {token}")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
@@ -66,14 +66,14 @@ def queue_alerts(messages: DataFrame, outbox: Table, clock: datetime) -> None:
     """Add to the outbox each message whose instrument, time and channel it does not hold yet."""
     unqueued = messages.join(loaded_keys(outbox.read(), NOTICE), NOTICE, "left_anti")
     queued = unqueued.select(*NOTICE, "message", instant(clock).alias("queued_at"))
-    append_numbered(outbox, materialize(queued), "alert_id", NOTICE)
+    outbox.append(with_new_ids(queued, outbox, "alert_id", NOTICE))
 
 
 def deliver_alerts(outbox: Table, log: Table, sender: Sender, clock: datetime) -> DataFrame:
     """Send every notice that is not delivered yet. Returns this run's attempts, from the log."""
-    owed = materialize(notices(outbox.read(), log.read()).where(~F.col("delivered")))
-    numbered = assign_ids(owed, "attempt_id", ["alert_id"], log.last_id("attempt_id"))
-    commit = log.append(_send(numbered, sender).withColumn("attempted_at", instant(clock)))
+    undelivered = notices(outbox.read(), log.read()).where(~F.col("delivered"))
+    owed = with_new_ids(undelivered, log, "attempt_id", ["alert_id"])
+    commit = log.append(_send(owed, sender).withColumn("attempted_at", instant(clock)))
     ok = F.col("status").eqNullSafe(DELIVERED).alias("ok")
     attempts = log.read_commits([commit]).join(owed, "alert_id")
     return attempts.select("alert_id", *NOTICE, "status", ok, "error")

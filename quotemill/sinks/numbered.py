@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import instant
 from quotemill.operators.incremental import assign_ids, changed_rows
-from quotemill.session import materialize
-from quotemill.sinks.table import Commit, Table
+from quotemill.sinks.table import Table
 
 
-def append_numbered(
-    table: Table, rows: DataFrame, id_column: str, order: Sequence[str], label: str = ""
-) -> Commit:
-    """Append materialized rows under new ids that rise in `order`."""
-    return table.append(assign_ids(rows, id_column, order, table.last_id(id_column)), label)
+def with_new_ids(rows: DataFrame, table: Table, id_column: str, order: Sequence[str]) -> DataFrame:
+    """Materialize rows under the table's next ids, which rise in `order`."""
+    return assign_ids(rows, id_column, order, table.last_id(id_column))
 
 
 def upsert_numbered(
@@ -27,8 +24,11 @@ def upsert_numbered(
     Unchanged rows are left out, so a replay rewrites nothing.
     """
     keys = table.spec.key
-    changes = materialize(changed_rows(updates, table.read(), keys, [id_column, "created_at"]))
-    is_new = F.col(id_column).isNull()
-    inserts = assign_ids(changes.where(is_new), id_column, keys, table.last_id(id_column))
-    rows = changes.where(~is_new).unionByName(inserts.withColumn("created_at", instant(clock)))
-    table.upsert(materialize(rows), label)
+    changes = changed_rows(updates, table.read(), keys, [id_column, "created_at"])
+    new_keys_first = [id_column, *keys]
+    numbered = assign_ids(changes, "_next_id", new_keys_first, table.last_id(id_column))
+    identity = {
+        id_column: F.coalesce(id_column, "_next_id"),
+        "created_at": F.coalesce("created_at", instant(clock)),
+    }
+    table.upsert(numbered.withColumns(identity), label)

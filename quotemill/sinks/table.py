@@ -95,12 +95,10 @@ class Table:
 
     def read_commits(self, commits: Sequence[Commit], weeks: list[str] | None = None) -> DataFrame:
         """The rows that these commits wrote, in all weeks or in the given ones."""
-        folders = self._folders(commits)
         parts = [self._adopted(commit) for commit in commits if commit.mode == "adopt"]
         if weeks is not None:
-            wanted = {f"week={week}" for week in weeks}
-            folders = [name for name in self._split(folders) if name.split("/")[1] in wanted]
             parts = [rows.where(self._week().isin(weeks)) for rows in parts]
+        folders = self._folders(commits, weeks)
         if folders:
             parts.append(self._scan([self.folder.child(name) for name in folders]))
         return reduce(lambda rows, more: rows.union(more), parts) if parts else self._empty()
@@ -111,13 +109,12 @@ class Table:
             raise ValueError(f"{self.folder.path} holds more than appends and cannot be streamed")
         return read_arriving(self.spark, self.folder.path, self.spec.schema)
 
-    def adopt(self, path: str, check_columns: bool = False) -> "Table":
+    def adopt(self, path: str) -> "Table":
         """Start a new table as the Parquet data at `path`, which is read in place, not copied."""
         source = Folder(self.spark, path).uri()
         commits = self.commits()
         if not commits:
-            if check_columns:
-                read_checked(self.spark, source, self.spec.schema)
+            read_checked(self.spark, source, self.spec.schema)
             self._publish("adopt", "", lambda n: self.folder.write_note(self._note(n), source))
         elif commits[0].mode != "adopt" or self._source(commits[0]) != source:
             raise ValueError(f"{self.folder.path} already started with other data")
@@ -165,11 +162,16 @@ class Table:
         return 0
 
     def superseded(self) -> list[str]:
-        """The folders whose files are no longer read. The commit folders themselves must stay."""
+        """The files and folders inside commits that are no longer read, and so may expire."""
         commits = self.commits()
-        written = self._split([commit.name for commit in commits if commit.mode != "adopt"])
-        current = set(self._split(self._folders(self._current(commits))))
-        return [self.folder.child(name) for name in written if name not in current]
+        current = set(self._folders(self._current(commits)))
+        return [
+            self.folder.child(f"{commit.name}/{name}")
+            for commit in commits
+            if commit.name not in current
+            for name in self.folder.names(commit.name)
+            if f"{commit.name}/{name}" not in current and not name.startswith("_")
+        ]
 
     def _read_same_periods(self, rows: DataFrame, seconds: int) -> DataFrame:
         """Skip other weeks' folders, then row groups outside the span, then single rows.
@@ -196,29 +198,19 @@ class Table:
         replaced_at = [n for n, commit in enumerate(commits) if commit.mode == "replace"]
         return commits[max(replaced_at, default=0) :]
 
-    def _folders(self, commits: Sequence[Commit]) -> list[str]:
-        """The folders to read for these commits, without the weeks that later upserts rewrote."""
-        folders, rewritten = [], set()
-        for commit in reversed([commit for commit in commits if commit.mode != "adopt"]):
-            if commit.mode != "upsert" and not rewritten:
-                folders.append(commit.name)
-                continue
-            weeks = self._partitions(commit.name)
-            folders += [f"{commit.name}/{week}" for week in weeks if week not in rewritten]
-            if commit.mode == "upsert":
-                rewritten.update(weeks)
-        return folders
-
-    def _partitions(self, commit_name: str) -> list[str]:
-        return [name for name in self.folder.names(commit_name) if "=" in name]
-
-    def _split(self, folders: Sequence[str]) -> list[str]:
-        """The same data as a list of partition folders, where the table has partitions."""
-        if not self.spec.partition:
-            return list(folders)
-        whole = [name for name in folders if "/" not in name]
-        parts = [f"{name}/{part}" for name in whole for part in self._partitions(name)]
-        return [name for name in folders if "/" in name] + parts
+    def _folders(self, commits: Sequence[Commit], weeks: list[str] | None = None) -> list[str]:
+        """The folders to read for these commits. An upsert hides the earlier ones of its weeks."""
+        written = [commit for commit in commits if commit.mode != "adopt"]
+        if weeks is None and all(commit.mode != "upsert" for commit in written):
+            return [commit.name for commit in written]
+        wanted = "*" if weeks is None else f"{{{','.join(weeks)}}}"
+        weeks_of = self.folder.find(f"commit=*/week={wanted}")
+        folders = {}
+        for commit in written:
+            for week in weeks_of.get(commit.name, []):
+                earlier = [] if commit.mode == "upsert" else folders.get(week, [])
+                folders[week] = [*earlier, f"{commit.name}/{week}"]
+        return [name for names in folders.values() for name in names]
 
     def _week(self) -> Column:
         return F.trunc(self.spec.weekly, "week").cast("string").alias("week")

@@ -16,6 +16,7 @@ _REJECT = (
 TABLES = {
     # What was collected.
     "landing": TableSpec(_SNAPSHOTS, weekly="captured_at"),
+    "replies": TableSpec(schemas.FEED_POLLS, weekly="captured_at"),
     "feed_archive": TableSpec(_SNAPSHOTS, key=("name",), weekly="captured_at"),
     "newest_snapshots": TableSpec("feed_id bigint, captured_at timestamp"),
     "pages": TableSpec(
@@ -29,6 +30,12 @@ TABLES = {
     # Quotes.
     "quotes": TableSpec(schemas.QUOTES, weekly="ts"),
     "legacy_quotes": TableSpec(schemas.LEGACY_QUOTES, weekly="ts"),
+    "newest_quotes": TableSpec(schemas.QUOTES),
+    "checked_quotes": TableSpec(
+        f"outcome string, {_REJECT}, stamp string, ts timestamp, buy double, sell double, "
+        "day int, month int, year int, hour int, minute int, second int",
+        split="outcome",
+    ),
     "routed_quotes": TableSpec(f"route string, {schemas.RAW_QUOTES}", split="route"),
     "clustered_quotes": TableSpec(
         f"{schemas.QUOTES}, quote_date date", split="quote_date", cluster=("sell", "seq")

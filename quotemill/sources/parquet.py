@@ -14,7 +14,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the `INPUT_TABLES` from a folder of them."""
-    return prepare(spark).read.schema(INPUT_TABLES[table]).parquet(table_path(data_dir, table))
+    return read_checked(spark, table_path(data_dir, table), INPUT_TABLES[table])
 
 
 def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

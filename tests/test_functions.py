@@ -70,9 +70,7 @@ def test_plain_decimal_is_the_shortest_text_without_exponent():
     random = Random(1)
     numbers = [0.0, 31250.0, 0.1 + 0.2, 1e7, 1e-3, 9.99e-4, 2e23, -1.5e-10, 2.0**-44, 1e300, 1e-300]
     numbers += [random.choice([1, -1]) * 10 ** random.uniform(-12, 15) for _ in range(3000)]
-    printed = table("x double", [(x,) for x in numbers]).select(
-        "x", messages.plain_decimal(F.col("x"))
-    )
+    printed = table("x double", [(x,) for x in numbers]).select("x", messages.plain_decimal("x"))
     for number, text in printed.collect():
         shortest = format(Decimal(repr(number)), "f")
         assert text == (shortest if "." in shortest else f"{shortest}.0")

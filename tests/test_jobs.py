@@ -56,7 +56,7 @@ def test_cycle_survives_a_stop_before_every_write_and_then_works_incrementally(w
         (2, at(20), 200, payload(("A", "5", "6"))),
     )
     report, n_stops = run_with_stops(lambda: run(replies, 30))
-    assert n_stops == 7
+    assert n_stops == len(list(Path(warehouse.root).iterdir())) == 8
     assert tuples(report) == [("A", 1, 2, 2, 120.0, True)]
     assert len(contents(warehouse, "raw_log")) == 5
     rejects = contents(warehouse, "rejected_records", "raw_buy", "reject_reason")

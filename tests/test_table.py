@@ -126,7 +126,7 @@ def test_csv_log_keeps_text_exactly(warehouse):
     assert tuples(log.read()) == tuples(logged)
 
     on_disk = []
-    for path in Path(log.folder.path).glob("*/part-*"):
+    for path in Path(log.folder.path).glob("*/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             assert file.readline() in ("GoldType,Buy,Sell,Timestamp\r\n", "")
             on_disk += csv.reader(file)

@@ -9,6 +9,7 @@ from urllib.response import addinfourl
 import pytest
 
 from quotemill import schemas
+from quotemill.jobs.alerts import send_outbox
 from quotemill.sinks.delivery import WebhookSender
 from quotemill.sources import transport
 from quotemill.sources.transport import HttpTransport, Reply, RetryRule
@@ -45,6 +46,18 @@ def test_a_raising_transport_fails_only_its_own_request():
     ]
 
 
+def test_the_real_transport_and_sender_reach_the_executors_without_secrets(warehouse, monkeypatch):
+    """Both refuse their made-up input before they would open a connection."""
+    local_file = table(schemas.FEED_REQUESTS, [(1, 1, "file:///feed.json", at())])
+    assert "only http" in transport.fetch_feeds(local_file, HttpTransport()).first().error
+
+    monkeypatch.setenv("SET_ONLY_IN_THIS_PROCESS", "made-up")
+    alert = table(schemas.ALERT_OUTBOX, [(1, "A", at(), "desk", at(), "text")])
+    warehouse.ensure_table("alert_outbox").append(alert)
+    sender = WebhookSender("https://push.example/", "SET_ONLY_IN_THIS_PROCESS")
+    assert send_outbox(warehouse, sender, at()).first().error.startswith("KeyError")
+
+
 @pytest.fixture
 def opened(monkeypatch) -> list:
     """The requests made. URLs that end in /gone answer 404, all others 200."""
