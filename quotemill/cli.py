@@ -32,6 +32,7 @@ from quotemill.streaming.marts import stream_daily_stats, stream_mart_refresh
 from quotemill.streaming.quotes import stream_dedup, stream_ingest, stream_latest_prices
 
 BATCH_JOBS = (
+    collect.poll_feeds,
     collect.fetch_and_land_feeds,
     collect.land_snapshot_files,
     collect.archive_csv_files,
@@ -40,6 +41,7 @@ BATCH_JOBS = (
     load.load_raw_log,
     load.bulk_append,
     legacy.collect_feed_prices,
+    legacy.scrape_boards,
     legacy.scrape_page_prices,
     legacy.restore_legacy_from_csv,
     marts.run_mart,
@@ -151,7 +153,11 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _transport(spark: SparkSession, args: argparse.Namespace) -> transport.Transport:
     if not args.recorded:
         return transport.HttpTransport()
-    return transport.recorded_page if "pages" in args else transport.recorded_poll
+    if "pages" in args:
+        return transport.recorded_page
+    if "polls" in args:
+        return transport.recorded_poll
+    raise ValueError("this command's input holds no recorded replies")
 
 
 def _retry(spark: SparkSession, args: argparse.Namespace) -> transport.RetryRule:
@@ -184,6 +190,8 @@ _PARAMETERS = {
         {"archive": _required("folder of the archive")},
         lambda spark, args: Warehouse(spark, args.archive),
     ),
+    "feeds": _parquet("feeds", schemas.FEEDS),
+    "boards": _parquet("boards", schemas.BOARDS),
     "instruments": _parquet("instruments", schemas.INSTRUMENTS),
     "subscriptions": _parquet("subscriptions", schemas.SUBSCRIPTIONS),
     "requests": _parquet("requests", schemas.HISTORY_REQUESTS),
@@ -248,7 +256,7 @@ def _parameters(job: Callable) -> dict[str, _Parameter]:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     result = args.job(**{name: p.make(spark, args) for name, p in _parameters(args.job).items()})
     if args.job in BATCH_JOBS:
-        _log.info("%s finished with %d result rows", args.job.__name__, result.count())
+        _log.info("%s finished", args.job.__name__)
     elif args.every:
         result.trigger(processingTime=args.every).start().awaitTermination()
     else:

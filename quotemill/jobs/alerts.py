@@ -144,13 +144,13 @@ def run_alerts_one_channel(
     """
     boards = instruments.where(F.col("kind") == "board").select(*SERIES)
     pairs = materialize(boards.join(latest_legacy_pair(legacy), SERIES, "left"))
-    messages = pairs.where(F.col("changed") & F.lit(bool(channel))).select(
-        "instrument",
-        "ts",
-        F.lit(channel).cast("string").alias("channel"),
-        _legacy_message(template, clock).alias("message"),
+    messages = pairs.where("changed").withColumns(
+        {"channel": F.lit(channel), "message": _legacy_message(template, clock)}
     )
-    sends = _notify(messages, warehouse, sender, clock).select(*SERIES, "message", "delivered")
+    if channel:
+        sends = _notify(messages, warehouse, sender, clock)
+    else:
+        sends = messages.withColumn("delivered", F.lit(False)).limit(0)
     outcome = (
         F.when(F.col("seq").isNull(), "no_data")
         .when(F.col("prev_seq").isNull(), "no_previous")
@@ -159,6 +159,6 @@ def run_alerts_one_channel(
         .when(F.col("delivered"), "sent")
         .otherwise("failed")
     )
-    return pairs.join(sends, SERIES, "left").select(
+    return pairs.join(sends.select(*SERIES, "message", "delivered"), SERIES, "left").select(
         "instrument", *_legacy_prices(), outcome.alias("outcome"), "message"
     )

@@ -1,12 +1,16 @@
 """Collect feed replies and CSV logs, and keep them as they came."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import base_name
+from quotemill.functions.times import instant
 from quotemill.jobs.progress import unprocessed
 from quotemill.operators.rows import last_per_key
 from quotemill.sinks.archive import archive_dataset, land_snapshots, not_yet_landed
+from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.feeds import read_snapshot_files
 from quotemill.sources.transport import Transport, fetch_feeds
@@ -50,6 +54,21 @@ def fetch_and_land_feeds(
     return archive_feeds(warehouse, archive)
 
 
+def poll_feeds(
+    feeds: DataFrame,
+    transport: Transport,
+    warehouse: Warehouse,
+    archive: Warehouse,
+    clock: datetime,
+) -> DataFrame:
+    """Fetch, land and archive a list of feeds once, with `clock` as their capture time."""
+    landing = warehouse.ensure_table("landing")
+    due = feeds.withColumn("captured_at", instant(clock))
+    due = due.join(landing.read_same_hours(due), ["feed_id", "captured_at"], "left_anti")
+    polls = with_new_ids(due, landing, "poll_id", ["feed_id", "url"])
+    return fetch_and_land_feeds(polls, transport, warehouse, archive)
+
+
 def archive_csv_files(files: DataFrame, archive: Warehouse) -> DataFrame:
     """Archive the latest content under each file name. A missing file leaves its copy alone."""
     table = archive.ensure_table("csv_archive")

@@ -3,11 +3,13 @@
 It has no key: a row is inserted unless one with the same instrument, time and prices exists.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import round_price, truncate_price
-from quotemill.functions.times import DASHED_FORMAT, format_stamp
+from quotemill.functions.times import DASHED_FORMAT, format_stamp, instant
 from quotemill.jobs.progress import unprocessed
 from quotemill.operators.cleaning import (
     accepted,
@@ -87,6 +89,23 @@ def scrape_page_prices(
     return legacy.read_commits(commits)
 
 
+def scrape_boards(
+    boards: DataFrame,
+    transport: Transport,
+    warehouse: Warehouse,
+    clock: datetime,
+    retry: RetryRule = RetryRule(),
+    sell_span: str = SELL_SPAN,
+    buy_span: str = BUY_SPAN,
+) -> DataFrame:
+    """Scrape a list of price boards once, with `clock` as the time of their quotes."""
+    stored = warehouse.ensure_table("pages")
+    due = boards.withColumn("fetched_at", instant(clock))
+    due = due.join(stored.read_same_hours(due), ["url", "instrument", "fetched_at"], "left_anti")
+    pages = with_new_ids(due, stored, "fetch_id", ["instrument", "url"])
+    return scrape_page_prices(pages, transport, warehouse, retry, sell_span, buy_span)
+
+
 def restore_legacy_from_csv(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Insert the rows that reached a feed or scrape CSV log but not the legacy table."""
 

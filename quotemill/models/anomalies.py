@@ -38,7 +38,7 @@ def _typical(value: Column | str) -> Column:
 def with_premium(quotes: DataFrame, market: str = MARKET_INSTRUMENT) -> DataFrame:
     """Add `quote_date`, the hour's `market_price`, and the logs `premium` and `spread`."""
     next_hour = F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour"))
-    one_row_per_hour = materialize(
+    hourly_market = materialize(
         quotes.where((F.col("instrument") == market) & is_orderly_quote())
         .groupBy(*SERIES, hour_number("ts").alias("hour"))
         .agg(_typical("sell").alias("market_price"))
@@ -51,7 +51,7 @@ def with_premium(quotes: DataFrame, market: str = MARKET_INSTRUMENT) -> DataFram
     }
     return (
         quotes.withColumns({"hour": hour_number("ts"), "quote_date": quote_date()})
-        .join(F.broadcast(one_row_per_hour), "hour", "left")
+        .join(hourly_market, "hour", "left")
         .withColumns({n: F.when(is_orderly_quote(), F.log(ratio)) for n, ratio in ratios.items()})
     )
 

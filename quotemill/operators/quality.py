@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import HOUR_SECONDS, quote_date, seconds_between
 from quotemill.operators.cleaning import accepted, check_quotes, filter_instruments, with_tracked
-from quotemill.operators.mart import daily_price_counts, drop_null_prices
+from quotemill.operators.mart import daily_price_counts, drop_null_prices, union_tagged
 from quotemill.operators.rows import DAY_KEY, QUOTE_KEY, SERIES, TIME_ORDER, for_skewed_join
 from quotemill.operators.series import EARLIER_ROWS, Running, with_previous, with_running
 from quotemill.operators.statistics import describe_counts, exact_median, median_of_counts
@@ -41,31 +41,23 @@ def raw_log_quality(raw: DataFrame, instruments: DataFrame) -> DataFrame:
 def reconcile_raw_log(raw: DataFrame, instruments: DataFrame, stored: DataFrame) -> DataFrame:
     """Per instrument and day, the logged quotes that are stored, stored differently or missing.
 
-    Both tables are stacked and grouped rather than joined, so repeats on either side collapse
-    instead of multiplying.
+    Only semi-joins touch the stored quotes, so repeats on either side never multiply.
     """
     quote = [*QUOTE_KEY, "buy", "sell"]
-    logged = accepted(check_quotes(filter_instruments(raw, instruments)))
-    both = logged.select(*quote, F.lit(True).alias("from_log")).unionByName(
-        stored.select(*quote, F.lit(False).alias("from_log"))
+    valid = accepted(check_quotes(filter_instruments(raw, instruments)))
+    logged = materialize(valid.select(*quote).distinct())
+    same_keys = stored.join(logged, QUOTE_KEY, "left_semi")
+    stored_prices = materialize(same_keys.select(*quote).distinct())
+    matches = logged.join(stored_prices, quote, "left_semi")
+    evidence = union_tagged({"logged": logged, "stored": stored_prices, "matched": matches}, "sign")
+    keys = evidence.groupBy(*QUOTE_KEY).agg(
+        *[F.bool_or(F.col("sign") == name).alias(name) for name in ("stored", "matched")]
     )
-    prices = both.groupBy(*quote).agg(
-        F.bool_or("from_log").alias("logged"), F.bool_or(~F.col("from_log")).alias("stored")
-    )
-    keys = prices.groupBy(*QUOTE_KEY).agg(
-        F.bool_or("logged").alias("logged"),
-        F.bool_or("stored").alias("stored"),
-        F.bool_or(F.col("logged") & F.col("stored")).alias("matched"),
-    )
-    return (
-        keys.where("logged")
-        .groupBy("instrument", quote_date())
-        .agg(
-            F.count("*").alias("n_keys"),
-            F.count_if("matched").alias("n_matched"),
-            F.count_if(F.col("stored") & ~F.col("matched")).alias("n_different"),
-            F.count_if(~F.col("stored")).alias("n_missing"),
-        )
+    return keys.groupBy("instrument", quote_date()).agg(
+        F.count("*").alias("n_keys"),
+        F.count_if("matched").alias("n_matched"),
+        F.count_if(F.col("stored") & ~F.col("matched")).alias("n_different"),
+        F.count_if(~F.col("stored")).alias("n_missing"),
     )
 
 

@@ -29,6 +29,8 @@ SLICES_PER_PARTITION = 8
 # Bounds both broadcasts: MAX_SLICES * MARKS_PER_SLICE marks, and 2 * MAX_SLICES slice totals.
 MAX_SLICES = 2**15
 
+_SEARCH_COLUMNS = ("_marks", "_place")
+
 
 class Slicing:
     """Where to cut the series of `rows`, which are identified by `keys` and sorted by `order`.
@@ -57,7 +59,7 @@ class Slicing:
         """Add `_slice`, numbered from 0 in each series, and `_long`, true if the series is cut."""
         if not self.has_cuts:
             return rows.withColumns({"_slice": F.lit(0), "_long": F.lit(False)})
-        return self._search(rows).selectExpr(*rows.columns, "_slice", "_marks IS NOT NULL AS _long")
+        return self._search(rows).withColumn("_long", F.isnotnull("_marks")).drop(*_SEARCH_COLUMNS)
 
     def assign_overlapping(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Add `_slice`, repeating rows near a cut in the slice beyond it. `_owner` is their own.
@@ -73,10 +75,11 @@ class Slicing:
         near_start = f"_slice > 0 AND coalesce(_place < get(_marks, {start} + {after}), true)"
         near_end = f"size(_marks) > {end} AND _place >= get(_marks, {end} - {before})"
         seen_by = f"sequence(_slice - if({near_start}, 1, 0), _slice + if({near_end}, 1, 0))"
-        return self._search(rows).selectExpr(
-            *rows.columns,
-            "_slice AS _owner",
-            f"explode(if(_marks IS NULL, array(0), {seen_by})) AS _slice",
+        return (
+            self._search(rows)
+            .withColumn("_owner", F.col("_slice"))
+            .withColumn("_slice", F.expr(f"explode(if(_marks IS NULL, array(0), {seen_by}))"))
+            .drop(*_SEARCH_COLUMNS)
         )
 
     def copy_to_slices(self, rows: DataFrame) -> DataFrame:
@@ -84,8 +87,8 @@ class Slicing:
         if not self.has_cuts:
             return rows.withColumn("_slice", F.lit(0))
         last = f"if(_marks IS NULL, 0, int((size(_marks) - 1) DIV {MARKS_PER_SLICE}))"
-        slices = f"explode(sequence(0, {last})) AS _slice"
-        return self._look_up(rows, self._marks).selectExpr(*rows.columns, slices)
+        slices = F.expr(f"explode(sequence(0, {last}))")
+        return self._look_up(rows, self._marks).withColumn("_slice", slices).drop("_marks")
 
     def slice_id(self) -> list[Column]:
         """The columns that name a slice in a table for `attach`."""

@@ -7,9 +7,11 @@ QUOTES = "seq bigint, instrument string, ts timestamp, buy double, sell double"
 QUOTE_TEXT = "instrument string, buy string, sell string, stamp string"
 RAW_QUOTES = f"{QUOTE_TEXT}, logged_at timestamp"
 LEGACY_QUOTES = "legacy_id bigint, instrument string, ts timestamp, sell_price int, buy_price int"
-FEED_REQUESTS = "poll_id bigint, feed_id bigint, url string, captured_at timestamp"
+FEEDS = "feed_id bigint, url string"
+FEED_REQUESTS = f"poll_id bigint, {FEEDS}, captured_at timestamp"
 FEED_POLLS = f"{FEED_REQUESTS}, status int, body string"
-PAGE_REQUESTS = "fetch_id bigint, url string, instrument string, fetched_at timestamp"
+BOARDS = "url string, instrument string"
+PAGE_REQUESTS = f"fetch_id bigint, {BOARDS}, fetched_at timestamp"
 PAGE_FETCHES = f"{PAGE_REQUESTS}, statuses array<int>, html string"
 CSV_FILES = (
     "file_id bigint, path string, layout string, instrument string, modified_at timestamp, "

@@ -43,13 +43,17 @@ def ship_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder:
         return folder.rstrip("/")
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="quotemill-")
     spark.conf.set(SHARED_FOLDER_SETTING, folder)

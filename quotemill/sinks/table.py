@@ -26,7 +26,7 @@ from quotemill.operators.incremental import upsert
 from quotemill.session import prepare, write_parquet
 from quotemill.sources.parquet import read_arriving, read_checked
 
-_COMMIT_NAME = re.compile(r"commit=(\d+)\.(\w+)\.(adopt|append|replace|upsert)\.([\w-]*)")
+_COMMIT_NAME = re.compile(r"commit=(\d+)\.(\w+)\.(adopt|append|replace|upsert)\.?([\w-]*)")
 _SOURCE_NOTE = "_source"
 
 
@@ -60,7 +60,7 @@ class Commit(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"commit={self.number:06d}.{self.token}.{self.mode}.{self.label}"
+        return f"commit={self.number:06d}.{self.token}.{self.mode}.{self.label}".removesuffix(".")
 
 
 class Table:
@@ -249,14 +249,14 @@ class Table:
         return self._publish(mode, label, lambda name: self._write(rows, self.folder.child(name)))
 
     def _publish(self, mode: str, label: str, fill: Callable[[str], None]) -> Commit:
+        if not re.fullmatch(r"[\w-]*", label):
+            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         commits = self.commits()
         for commit in commits:
             if label and commit.label == label:
                 return commit
         number = commits[-1].number + 1 if commits else 1
         commit = Commit(number, secrets.token_hex(8), mode, label)
-        if not _COMMIT_NAME.fullmatch(commit.name):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         staging = f"_staging-{commit.token}"
         fill(staging)
         if self.commits() != commits:

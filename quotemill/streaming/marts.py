@@ -19,10 +19,9 @@ def stream_daily_stats(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
     def write(batch: DataFrame, label: str) -> None:
         added = counts.read_commits([counts.append(daily_price_counts(batch), label)])
-        touched = materialize(added.select(*DAY_KEY).distinct())
         totals = (
-            counts.read_same_days(touched)
-            .join(touched, DAY_KEY, "left_semi")
+            counts.read_same_days(added)
+            .join(added.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
             .groupBy(*DAY_KEY, "sell")
             .agg(F.sum("n").alias("n"))
         )

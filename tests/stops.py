@@ -1,12 +1,13 @@
 """Stop a job between any two of its writes."""
 
 from collections.abc import Callable
-from itertools import count
 
 import pytest
 
 from quotemill.folders import Folder
 
+MAX_STOPS = 12
+
 
 def run_with_stops(job: Callable[[], object]) -> tuple[object, int]:
     """Rerun `job` until it ends, stopping it once just before it first publishes to each table.
@@ -17,16 +18,17 @@ def run_with_stops(job: Callable[[], object]) -> tuple[object, int]:
     rename = Folder.rename
 
     def rename_or_stop(folder: Folder, old: str, new: str) -> None:
-        if folder.path not in stopped_at:
+        if new.startswith("commit=") and folder.path not in stopped_at:
             stopped_at.add(folder.path)
             raise InterruptedError("stopped by the test")
         rename(folder, old, new)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "rename", rename_or_stop)
-        for n_stops in count():
+        for n_stops in range(MAX_STOPS):
             try:
                 return job(), n_stops
             except Exception as error:
                 if "stopped by the test" not in str(error):
                     raise
+    raise AssertionError(f"the job did not end after {MAX_STOPS} stops")

@@ -9,7 +9,7 @@ from quotemill.jobs import alerts, collect, cycle, legacy, load, maintenance, ma
 from quotemill.operators.mart import daily_mart
 from quotemill.sinks.delivery import rehearsal_sender
 from quotemill.sinks.marts import upsert_daily_mart, upsert_series_metrics
-from quotemill.sources.transport import RetryRule, recorded_page, recorded_poll
+from quotemill.sources.transport import Reply, RetryRule, recorded_page, recorded_poll
 from tests.builders import at, instruments, page, payload, polls, quotes, table
 from tests.comparison import assert_same_rows, tuples
 from tests.stops import run_with_stops
@@ -37,6 +37,23 @@ def test_a_later_reply_replaces_the_archived_payload_of_its_name(warehouse):
     ]
 
 
+def test_listed_sites_are_asked_once_per_clock_time(warehouse):
+    feeds = table(schemas.FEEDS, [(7, "feed")])
+    boards = table(schemas.BOARDS, [("board", "B")])
+    bodies = {"feed": "[{}]", "board": page("2", "1")}
+
+    def site(request, try_no):
+        return Reply(200, bodies[request["url"]])
+
+    for hour in (0, 0, 1):
+        collect.poll_feeds(feeds, site, warehouse, warehouse, at(0, hour))
+        legacy.scrape_boards(boards, site, warehouse, at(0, hour))
+    once_each = [(1, at()), (2, at(0, 1))]
+    assert contents(warehouse, "feed_archive", "poll_id", "captured_at") == once_each
+    assert contents(warehouse, "pages", "fetch_id", "fetched_at") == once_each
+    assert contents(warehouse, "legacy_quotes", "legacy_id", "ts") == once_each
+
+
 def test_csv_archive_replaces_by_name_and_skips_missing_files(warehouse):
     first = csv_files((1, "a/x.csv", "raw", "old"), (2, "y.csv", "raw", "ก\r\n"))
     second = csv_files((3, "b/x.csv", "raw", ""), (4, "y.csv", "raw", None))
