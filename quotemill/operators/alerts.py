@@ -113,10 +113,11 @@ def subscribed_channels(subscriptions: DataFrame) -> DataFrame:
 def fan_out_alerts(quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per price change in `quotes` and channel that follows its instrument.
 
-    The join is salted by slice: its output multiplies, which adaptive execution cannot foresee.
+    The output multiplies, which adaptive execution cannot foresee. So changes are spread evenly,
+    in case Spark broadcasts the channels, and the join is salted by slice, in case it does not.
     """
     slicing = Slicing(quotes, SERIES, TIME_ORDER)
-    changes = slicing.assign(price_changes(quotes))
+    changes = slicing.assign(price_changes(quotes)).repartition("seq")
     channels = slicing.copy_to_slices(subscribed_channels(subscriptions))
     return changes.join(channels, [*SERIES, "_slice"]).select(
         "seq", "channel", "instrument", "ts", "both_configured"

@@ -261,7 +261,7 @@ def collapse_runs(
     )
     this_row = F.struct(place.alias("place"), "_row_no", "_following")
     closing = F.when(F.col("_closes"), this_row).otherwise(F.lead(this_row).over(window))
-    pieces = materialize(
+    pieces = (
         ends.withColumn("_end", closing)
         .where("_opens")
         .select(
@@ -274,6 +274,9 @@ def collapse_runs(
             F.expr("_long AND (_row_no = 1 OR _end._following IS NULL)").alias("_at_cut"),
         )
     )
+    if not slicing.has_cuts:
+        return pieces.drop("_at_cut")
+    pieces = materialize(pieces)
     joined = _join_across_cuts(pieces.where("_at_cut"), keys, values)
     return pieces.where("NOT _at_cut").drop("_at_cut").unionByName(joined)
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.operators.alerts import fan_out_alerts
 from quotemill.operators.cleaning import check_constraints, filter_instruments
 from quotemill.plans.catalogue import all_queries
 from quotemill.session import materialize, prepare, shared_folder
@@ -61,6 +62,25 @@ def test_hot_join_keys_are_split_when_nothing_is_small_enough_to_broadcast(spark
         assert "skew=true" in plan_of(rows)
 
 
+def test_a_popular_instrument_is_fanned_out_by_many_tasks(spark):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    moves = session.range(200).selectExpr(
+        "id AS seq", "'A' AS instrument", "timestamp_seconds(id) AS ts", "1D AS buy", "id AS sell"
+    )
+    followers = session.range(500).selectExpr(
+        "id AS subscriber_id",
+        "'A' AS instrument",
+        "'group' AS channel_kind",
+        "string(id) AS channel",
+        "true AS configured",
+    )
+    addressed = fan_out_alerts(materialize(moves), materialize(followers))
+    per_task = [n for _, n in addressed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 199 * 500
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

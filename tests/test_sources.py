@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from quotemill import schemas
+from quotemill.plans.collection import scrape_page_prices
 from quotemill.sources import feeds
 from quotemill.sources.csv_logs import LAYOUTS, QUOTE_COLUMNS, list_csv_files, read_quote_csv
 from quotemill.sources.pages import extract_html_quotes
@@ -177,6 +178,18 @@ def parsed_outcome(html: str | None) -> tuple:
     return None, None, "not_a_number"
 
 
+def test_scraping_the_sample_pages_inserts_their_unstored_prices(spark, small_data):
+    expected = set()
+    fetches = load(spark, small_data, "page_fetches")
+    for _, _, instrument, ts, statuses, html in tuples(fetches):
+        final = [status for status in statuses[:6] if status not in (None, 500, 502, 503, 504)]
+        sell, buy, reject_reason = parsed_outcome(html)
+        if final and final[0] < 400 and not reject_reason:
+            expected.add((instrument, ts, sell, buy))
+    stored = set(tuples(load(spark, small_data, "legacy_quotes").drop("legacy_id")))
+    assert tuples(scrape_page_prices(spark, small_data)) == sorted(expected - stored) != []
+
+
 def test_sample_pages_read_as_an_html_parser_reads_them(spark, medium_data):
     fetches = load(spark, medium_data, "page_fetches")
     expected = [(n, *parsed_outcome(html)) for n, html in tuples(fetches, "fetch_id", "html")]
