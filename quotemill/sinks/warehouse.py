@@ -7,7 +7,10 @@ from quotemill.sinks.csv_log import CsvLog
 from quotemill.sinks.table import Table, TableSpec
 
 _DAY = "instrument string, quote_date date"
-_BY_DAY = {"key": ("instrument", "quote_date"), "weekly": "quote_date"}
+_DAY_ORDER = ("quote_date", "instrument")
+# Clustering by time keeps a task from leaving a small file in every week, and lets lookups skip.
+_BY_DAY = {"key": ("instrument", "quote_date"), "weekly": "quote_date", "cluster": _DAY_ORDER}
+_QUOTES = TableSpec(schemas.QUOTES, weekly="ts", cluster=("ts", "seq"))
 _SNAPSHOTS = f"name string, {schemas.FEED_POLLS}, n_records int"
 _REJECT = (
     "instrument string, raw_buy string, raw_sell string, raw_stamp string, reject_reason string"
@@ -28,8 +31,8 @@ TABLES = {
         "name string, file_id bigint, modified_at timestamp, content string", key=("name",)
     ),
     # Quotes.
-    "quotes": TableSpec(schemas.QUOTES, weekly="ts"),
-    "legacy_quotes": TableSpec(schemas.LEGACY_QUOTES, weekly="ts"),
+    "quotes": _QUOTES,
+    "legacy_quotes": TableSpec(schemas.LEGACY_QUOTES, weekly="ts", cluster=("ts", "legacy_id")),
     "newest_quotes": TableSpec(schemas.QUOTES),
     "checked_quotes": TableSpec(
         f"outcome string, {_REJECT}, stamp string, ts timestamp, buy double, sell double, "
@@ -64,6 +67,7 @@ TABLES = {
         "created_at timestamp",
         key=("table_name", "quote_date"),
         weekly="quote_date",
+        cluster=("quote_date", "table_name"),
     ),
     "history_replies": TableSpec(f"{_DAY}, status string, n_rows bigint, document string"),
     # Alerts.
@@ -78,11 +82,15 @@ TABLES = {
         "poll_id bigint, item_no int, instrument string, ts timestamp, buy double, sell double"
     ),
     "first_seen": TableSpec(
-        "instrument string, ts timestamp, logged_at timestamp, buy string, sell string", weekly="ts"
+        "instrument string, ts timestamp, logged_at timestamp, buy string, sell string",
+        weekly="ts",
+        cluster=("ts", "instrument"),
+    ),
+    "price_counts": TableSpec(
+        f"{_DAY}, sell double, n bigint", weekly="quote_date", cluster=(*_DAY_ORDER, "sell")
     ),
-    "price_counts": TableSpec(f"{_DAY}, sell double, n bigint", weekly="quote_date"),
     "daily_stats": TableSpec(f"{_DAY}, n_sells bigint, {schemas.PRICE_STATISTICS}", **_BY_DAY),
-    "live_quotes": TableSpec(schemas.QUOTES, weekly="ts"),
+    "live_quotes": _QUOTES,
     "live_mart": TableSpec(
         f"{_DAY}, {schemas.PRICE_STATISTICS}, price_change double, n_sells bigint", **_BY_DAY
     ),
