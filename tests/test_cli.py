@@ -1,9 +1,10 @@
 import pytest
 
-from quotemill import cli
+from quotemill import cli, schemas
+from quotemill.operators.cleaning import clean_quotes
 from quotemill.plans import marts
 from quotemill.sources.parquet import table_path
-from tests.builders import at, instruments, payload
+from tests.builders import at, instruments, payload, table
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -52,6 +53,20 @@ def test_jobs_start_from_adopted_tables(small_data, warehouse):
     assert tuples(second, "alert_id") == tuples(failed, "alert_id")
 
 
+def test_own_clean_log_can_be_bulk_loaded_and_old_versions_listed(warehouse, capsys):
+    raw = table(schemas.QUOTE_TEXT, [("A", "1,000.5", "20,000,000", "20240101000000")])
+    log = warehouse.ensure_table("clean_log")
+    log.append(clean_quotes(raw))
+    for _ in range(2):
+        run("bulk-append", files=log.folder.path, layout="clean", warehouse=warehouse.root)
+        run("compact-quotes", warehouse=warehouse.root)
+    compacted = warehouse.ensure_table("compacted_quotes").read()
+    assert tuples(compacted) == [(1, "A", at(), 1000.5, 2e7, 2, False)]
+    run("superseded", "compacted_quotes", warehouse=warehouse.root)
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert "commit=000001" in listed
+
+
 def test_query_writes_its_result(spark, small_data, tmp_path):
     run("query", "audit_mart", data=small_data, output=tmp_path / "audit")
     written = spark.read.parquet(str(tmp_path / "audit"))

@@ -173,6 +173,29 @@ def test_mart_rerun_rewrites_nothing(warehouse):
             job(history.drop("sell"), warehouse, at())
 
 
+def test_summaries_follow_appends_and_start_over_after_a_rewrite(warehouse):
+    history = quotes(*[("A", at(day), 1.0, sell) for day, sell in [(0, 2), (2, 3), (1, 4), (2, 5)]])
+    stored = warehouse.ensure_table("quotes")
+    writes = [
+        (stored.append, "seq <= 2", [(1,), (2,)]),
+        (stored.append, "seq > 2", [(2,), (4,)]),
+        (stored.replace, "seq <> 2", [(3,), (4,)]),
+    ]
+    for write, rows, newest in writes:
+        write(history.where(rows))
+        assert tuples(alerts.newest_quotes(warehouse), "seq") == newest
+        mart = marts.update_mart(warehouse, at(9)).drop("mart_id", "created_at")
+        assert_same_rows(mart, daily_mart(stored.read()))
+
+
+def test_clean_and_rejected_rows_are_separate_outputs(spark, warehouse):
+    raw = table(schemas.RAW_QUOTES, [("A", "1", sell, "20240101000000", at()) for sell in "2x"])
+    load.clean_raw_log(raw, warehouse)
+    for outcome, expected in {"clean": ("2", 2.0), "rejected": ("x", None)}.items():
+        folder = f"{warehouse.root}/checked_quotes/*/outcome={outcome}"
+        assert tuples(spark.read.parquet(folder), "raw_sell", "sell") == [expected]
+
+
 def test_figures_that_are_not_given(warehouse):
     day, mart = at().date(), warehouse.ensure_table("daily_mart")
     means = "instrument string, quote_date date, avg_sell double"
