@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, by path or URI. Nothing here deletes or overwrites."""
+    """A folder, by path or URI. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -40,6 +40,10 @@ class Folder:
         if self.exists(new) or not self._files.rename(self._resolve(old), self._resolve(new)):
             raise OSError(f"could not publish {self.child(new)}; is another writer running?")
 
+    def remove(self) -> None:
+        """Only for a scratch folder that this run made."""
+        self._files.delete(self._to_path(self.path), True)
+
     def write_note(self, name: str, text: str) -> None:
         stream = self._files.create(self._resolve(name), False)
         try:

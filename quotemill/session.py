@@ -3,17 +3,21 @@
 import sys
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_TIME_ENCODING_SETTING = "spark.sql.parquet.outputTimestampType"
 REQUIRED_SETTINGS = {
     # Every stamp and mart day is in UTC.
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where keeping it in one task would save a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default encoding of times, this one lets readers skip data by value ranges.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 DEFAULT_SETTINGS = {
     # Shuffled quotes take a few bytes each, so Spark's 1 MB would leave cores idle on small runs.
@@ -21,6 +25,7 @@ DEFAULT_SETTINGS = {
     # Among few partitions, a key with a third of the rows stays below Spark's factor of 5.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
 }
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "quotemill") -> SparkSession:
@@ -66,16 +71,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write a new folder, encoding times so that readers can skip data by their value ranges."""
-    conf = rows.sparkSession.conf
-    must_switch = conf.get(_TIME_ENCODING_SETTING) == "INT96"
-    if must_switch:
-        conf.set(_TIME_ENCODING_SETTING, "TIMESTAMP_MICROS")
-    try:
-        rows.write.partitionBy(*partition_by).parquet(path)
-    finally:
-        if must_switch:
-            conf.set(_TIME_ENCODING_SETTING, "INT96")
+    """Write a new folder."""
+    rows.write.partitionBy(*partition_by).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -87,7 +84,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
     write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the disk of results of `materialize` that nothing will read again."""
+    for table in tables:
+        Folder(table.sparkSession, _MATERIALIZED.pop(table)).remove()
 
 
 def spread(scan: DataFrame) -> DataFrame:
