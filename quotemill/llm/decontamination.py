@@ -26,7 +26,6 @@ from quotemill.llm.documents import (
     text,
     words,
 )
-from quotemill.operators.rows import with_parsed
 from quotemill.session import materialize
 
 # A signature is long enough that a contained item has at least this many hashes in the document.
@@ -117,7 +116,7 @@ def _sketch(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
 def _candidates(docs: DataFrame, items: DataFrame, widths: list[int], is_small: bool) -> DataFrame:
     """`DOC_KEY` and `item` wherever a document has enough of the item's signature."""
     index = items.select("item", "min_hits", F.explode("signature").alias("hash"))
-    texts = with_parsed(docs.select(*doc_key(), text().alias("words")), words=_words(F.col("words")))
+    texts = docs.select(*doc_key(), _words(text()).alias("words"))
     found, at = F.col("words"), F.col("at")
     hashes = F.array(*(_hash_at(found, at, width) for width in widths))
     probes = texts.withColumn("at", F.explode(positions(F.size(found))))

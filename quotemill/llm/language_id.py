@@ -44,8 +44,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(doc_id(), _verdict(model).alias("verdict")).select("doc_id", "verdict.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents in which one language has a share of at least `min_score`, and above 0."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+    """The documents in which one language has a share of at least `min_score`, and above 0.
+
+    The default keeps a text that switches evenly between two languages.
+    """
     prepare_for_corpus(docs.sparkSession)
     score = _verdict(model)["score"]
     return docs.where((score >= min_score) & (score > 0))

@@ -47,7 +47,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         entries.append(_entry(template, own, phrases, idf) | {"n_postings": len(rarest)})
 
     found, known = F.col("words"), F.expr(_literal(entries))
-    places = _aligned_places(found, postings, known, len(entries))
+    places = _aligned_places(found, postings, known)
     matches = F.array_compact(F.transform(places, lambda place: _verify(found, place, known)))
     return texts.select(
         "doc_id", F.size(found).cast("long").alias("n_words"), matches.alias("matches")
@@ -86,7 +86,7 @@ def _entry(template: Template, own: list[str], phrases: list[range], idf: dict)
     }
 
 
-def _aligned_places(found: Column, postings: dict, known: Column, n_templates: int) -> Column:
+def _aligned_places(found: Column, postings: dict, known: Column) -> Column:
     """Each `template` and `start` for which the text has all of the template's postings."""
     index = F.map_from_arrays(*(F.expr(_literal(list(part))) for part in zip(*postings.items())))
     hits = F.filter(positions(F.size(found)), lambda at: found[at].isin(list(postings)))

@@ -37,6 +37,7 @@ NOTICES = (
         'Licensed under the {Apache License, Version 2.0} (the "License"); '
         "you may not use this file except in compliance with the License",
     ),
+    Template("apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
     Template(
         "bsd",
         "{Redistribution and use in source and binary forms}, with or without modification, "
@@ -74,7 +75,7 @@ NOTICES = (
         "of this software and associated documentation files",
     ),
     Template("mpl-2.0", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template("unlicense", "{free and unencumbered software} released into the public domain"),
 )
 
 TEMPLATES = FAMILY_NAMES + NOTICES

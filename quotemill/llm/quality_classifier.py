@@ -69,7 +69,7 @@ def train_quality_network(
     steps: int = 400,
     seed: int = 0,
 ) -> Network:
-    """Fit a network to `labels` (`doc_id`, `quality`), in which 1 marks a good text and 0 a bad one.
+    """Fit a network to `labels` (`doc_id`, `quality`), where 1 marks a good text and 0 a bad one.
 
     It learns from at most `sample_rows` whole texts with `sample_bytes` in all. Null labels are
     ignored. Unless both labels occur, every text scores the smoothed share of good ones.
@@ -144,7 +144,9 @@ def new_network(random: np.random.Generator) -> Network:
     )
 
 
-def gradients(network: Network, chunks: np.ndarray, lengths: np.ndarray, good: np.ndarray) -> Network:
+def gradients(
+    network: Network, chunks: np.ndarray, lengths: np.ndarray, good: np.ndarray
+) -> Network:
     """The gradient of the mean log loss of texts that have equally many consecutive chunks."""
     responses = network.respond(chunks)
     strongest = responses.argmax(axis=0)

@@ -162,8 +162,8 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     texts = _with_words(docs, doc_id())
     if report:
         texts = with_parsed(texts, **{name: _measure(name) for name in report})
-    rejected_by = _first_broken(rules, lambda name: F.col(name) if name in report else _measure(name))
-    return texts.select("doc_id", *report, rejected_by.alias("rejected_by"))
+    broken = _first_broken(rules, lambda name: F.col(name) if name in report else _measure(name))
+    return texts.select("doc_id", *report, broken.alias("rejected_by"))
 
 
 def keep_passing(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -148,8 +148,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and how much of the fullest."""
-    found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").cast("long").alias("n_items"),

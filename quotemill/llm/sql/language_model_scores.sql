@@ -1,6 +1,11 @@
 -- Without the context-tree model's score.
 WITH texts AS (
-    SELECT doc_id, row_number() OVER () AS row_no, crc32(doc_id::VARCHAR) % 7 IS NOT DISTINCT FROM 2 AS held_out,
+    SELECT doc_id, row_number() OVER () AS row_no,
+           -- The CRC-32 of the id's text, one bit at a time.
+           xor(list_reduce(
+               list_prepend(4294967295, [ascii((doc_id::VARCHAR)[i // 8 + 1])::BIGINT >> (i % 8)
+                                         FOR i IN range(8 * length(doc_id::VARCHAR))]),
+               lambda crc, b: xor(crc >> 1, xor(crc, b) % 2 * 3988292384)), 4294967295) % 7 = 2 AS held_out,
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), tokens AS (
