@@ -21,7 +21,7 @@ from quotemill.session import build_session, discard, materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not at least half in one learned language.
+    """Drop texts that are null, have no letter, or have no main language among the learned ones.
 
     Languages are learned from the documents' own `lang`. If it is null throughout, none stays.
     """
