@@ -9,6 +9,10 @@ median, so the faults in the history do not hide themselves. A score of 1 or mor
 * `mistyped`: the quote is far from both its day's premium and the usual one, or its spread is.
 * `stuck`: the price has stood for implausibly many days while the market moved.
 * `drifting`: the premium has left the usual one for more than a day, which a rest day has not.
+
+Where the market has no quote, its nearest price stands in, however old. Against a standing price
+the premium is the instrument's own level, so a typo shows as plainly as ever. Drift is then allowed
+for by the `doubt`: how far the market may have wandered meanwhile.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,46 +32,80 @@ _LEAST_TYPO, _LEAST_DRIFT, _LEAST_MISSED_MOVE = 0.03, 0.015, 0.005
 _STUCK_CHANCE = 0.002
 # Instruments of the same kind count as this many days of an instrument's own history.
 _PEER_DAYS = 5
-_MARKET_CARRY_HOURS = 72
+# An unseen market may have made this many large hourly steps, times the root of the hours gone.
+_DOUBT_STEPS = 3
 
 
 def _typical(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5, 200)
 
 
-def with_premium(quotes: DataFrame, market: str = MARKET_INSTRUMENT) -> DataFrame:
-    """Add `quote_date`, the hour's `market_price`, and the logs `premium` and `spread`."""
-    next_hour = F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour"))
-    hourly_market = materialize(
-        quotes.where((F.col("instrument") == market) & is_orderly_quote())
-        .groupBy(*SERIES, hour_number("ts").alias("hour"))
-        .agg(_typical("sell").alias("market_price"))
-        .withColumn("until", F.least(next_hour - 1, F.col("hour") + _MARKET_CARRY_HOURS))
-        .select(F.explode(F.sequence("hour", "until")).alias("hour"), "market_price")
+def hourly_market(quotes: DataFrame, market: str = MARKET_INSTRUMENT) -> DataFrame:
+    """For every `hour` with a quote of any instrument: `market_price`, and its log `doubt`.
+
+    The calendar bounds the rows. If the market has no quote at all, the doubt is infinite.
+    """
+    is_market = (F.col("instrument") == market) & is_orderly_quote()
+    hours = quotes.groupBy(hour_number("ts").alias("hour")).agg(
+        _typical(F.when(is_market, F.col("sell"))).alias("price")
     )
+    seen = F.when(F.col("price").isNotNull(), F.struct("hour", "price"))
+    ever = Window.partitionBy(F.hash("hour") % 1)
+    earlier = ever.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    later = ever.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def hours_from(other: str) -> Column:
+        return F.abs(F.col("hour") - F.col(f"{other}.hour"))
+
+    step = F.abs(F.log("price") - F.log("before.price")) / F.sqrt(hours_from("before"))
+    large_step = F.percentile_approx(step, 0.9).over(ever)
+    wandered = _DOUBT_STEPS * large_step * F.sqrt(hours_from("nearest"))
+    jumped = F.abs(F.log("after.price") - F.log("before.price"))
+    doubt = F.when(F.col("price").isNotNull(), 0.0).otherwise(F.greatest(wandered, jumped))
+    return (
+        hours.withColumns({"before": F.max(seen).over(earlier), "after": F.min(seen).over(later)})
+        .withColumn("nearest", F.coalesce(seen, "before", "after"))
+        .select("hour", F.col("nearest.price").alias("market_price"), doubt.alias("doubt"))
+        .fillna({"doubt": float("inf")})
+    )
+
+
+def with_premium(quotes: DataFrame, market: str = MARKET_INSTRUMENT) -> DataFrame:
+    """Add `quote_date`, the `hourly_market`, and the logs `premium` and `spread`."""
     ratios = {
-        "premium": F.try_divide("sell", "market_price"),
+        "premium": F.try_divide("sell", F.coalesce("market_price", F.lit(1.0))),
         "spread": F.try_divide("sell", "buy"),
     }
     return (
         quotes.withColumns({"hour": hour_number("ts"), "quote_date": quote_date()})
-        .join(hourly_market, "hour", "left")
+        .join(materialize(hourly_market(quotes, market)), "hour", "left")
         .withColumns({n: F.when(is_orderly_quote(), F.log(ratio)) for n, ratio in ratios.items()})
     )
 
 
 def summarise_days(priced: DataFrame) -> DataFrame:
-    """Per instrument and day: typical premium and spread, and for how long the price has stood."""
+    """Per instrument and day: typical premium and spread, and how the price has stood.
+
+    On a day that repeats the one before, `days_still` counts such days so far. `spell_days` and
+    `missed_move` describe the whole spell, so that all of a stuck one is found, not just its end.
+    """
     in_order = days_in_order()
     still = F.coalesce(F.col("only_price") == F.lag("only_price").over(in_order), F.lit(False))
     start = F.max(F.when(~F.col("still"), F.struct("day_no", "day_premium"))).over(in_order)
     lasting = F.percentile("day_premium", 0.5).over(in_order.rowsBetween(-1, 1))
+    days_still = F.col("day_no") - F.col("start.day_no")
+
+    def over_spell(value: Column) -> Column:
+        highest = F.max(value).over(Window.partitionBy(*SERIES, "start.day_no"))
+        return F.when(F.col("still"), highest).otherwise(0)
+
     return materialize(
         priced.where(is_orderly_quote())
         .groupBy(*DAY_KEY)
         .agg(
             _typical("premium").alias("day_premium"),
             F.min("spread").alias("day_spread"),
+            F.max("doubt").alias("day_doubt"),
             F.when(F.min("sell") == F.max("sell"), F.min("sell")).alias("only_price"),
         )
         .withColumns({"still": still, "day_no": F.row_number().over(in_order)})
@@ -77,17 +115,25 @@ def summarise_days(priced: DataFrame) -> DataFrame:
             "day_premium",
             "lasting_premium",
             "day_spread",
-            (F.col("day_no") - F.col("start.day_no")).alias("days_still"),
-            F.abs(F.col("day_premium") - F.col("start.day_premium")).alias("missed_move"),
+            "day_doubt",
+            days_still.alias("days_still"),
+            over_spell(days_still).alias("spell_days"),
+            over_spell(F.abs(F.expr("day_premium - start.day_premium"))).alias("missed_move"),
         )
     )
 
 
 def learn_profiles(days: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Per instrument: usual premium and spread, the premium's `scatter`, and `pause_chance`."""
-    usual = F.median("day_premium").over(Window.partitionBy(*SERIES))
+    """Per instrument: usual premium and spread, the premium's `scatter`, and `pause_chance`.
+
+    They are learned from the days on which the market is known about as well as it ever is.
+    """
+    history = Window.partitionBy(*SERIES)
+    usual = F.median("day_premium").over(history)
     own = (
         days.where(F.col("days_still") <= 1)
+        .withColumn("least_doubt", F.min("day_doubt").over(history))
+        .where(F.col("day_doubt") <= F.col("least_doubt") + _LEAST_DRIFT)
         .withColumn("usual_premium", usual)
         .groupBy(*SERIES)
         .agg(
@@ -116,12 +162,13 @@ def learn_profiles(days: DataFrame, instruments: DataFrame) -> DataFrame:
 def score_quotes(priced: DataFrame, days: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every quote's `expected_sell`, its `score`, and the kind of `anomaly`, null if it is none."""
 
-    def strays(value: str, *centres: str, at_least: float) -> Column:
+    def strays(value: str, *centres: str, at_least: Column | float) -> Column:
         distances = [F.abs(F.col(value) - F.col(centre)) for centre in centres]
         allowed = F.greatest(_DEVIATIONS * F.col("scatter"), F.lit(at_least))
         return F.array_min(F.array(*distances)) / allowed
 
     pause_chance = F.greatest("pause_chance", F.lit(0.05))
+    least_drift = _LEAST_DRIFT + F.col("doubt")
     scores = {
         "unpriced": F.when((F.col("buy") > 0) & (F.col("sell") > 0), 0.0).otherwise(1.0),
         "crossed": F.when(F.col("buy") > F.col("sell"), F.try_divide("buy", "sell")),
@@ -130,12 +177,12 @@ def score_quotes(priced: DataFrame, days: DataFrame, profiles: DataFrame) -> Dat
             strays("spread", "day_spread", "usual_spread", at_least=_LEAST_TYPO),
         ),
         "stuck": F.least(
-            F.col("days_still") * F.log(_STUCK_CHANCE, pause_chance),
+            F.col("spell_days") * F.log(_STUCK_CHANCE, pause_chance),
             F.col("missed_move") / _LEAST_MISSED_MOVE,
         ),
         "drifting": F.least(
-            strays("premium", "usual_premium", at_least=_LEAST_DRIFT),
-            strays("lasting_premium", "usual_premium", at_least=_LEAST_DRIFT),
+            strays("premium", "usual_premium", at_least=least_drift),
+            strays("lasting_premium", "usual_premium", at_least=least_drift),
         ),
     }
     judged_days = materialize(days.join(profiles, SERIES, "left"))

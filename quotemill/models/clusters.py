@@ -16,7 +16,8 @@ from quotemill.session import materialize
 
 BEHAVIOUR = ("change_share", "night_share", "spread_pct")
 _MAX_STARTS = 8
-_ACCEPTED_SHARE_OF_VARIANCE = 0.4
+# A start that leaves no more than this share of the variance unexplained ends the search.
+_GOOD_SHARE_OF_VARIANCE = 0.4
 
 
 def pricing_behaviour(quotes: DataFrame, min_quotes: int = 20) -> DataFrame:
@@ -39,10 +40,14 @@ def pricing_behaviour(quotes: DataFrame, min_quotes: int = 20) -> DataFrame:
     return rhythm.join(usual_spreads, SERIES).select(*SERIES, *BEHAVIOUR)
 
 
-def with_clusters(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+def with_clusters(
+    rows: DataFrame, features: Sequence[str], k: int, max_unexplained: float = 0.5
+) -> DataFrame:
     """Add the k-means `cluster` of each row, after scaling its features to mean 0 and variance 1.
 
     An unlucky start can leave a cluster unused or much variance unexplained; it is then retried.
+    If no start uses every cluster that it could and leaves at most `max_unexplained` of the
+    variance, the rows have no such groups, which is an error.
     """
     rows = materialize(rows)
     moments = [F.struct(F.avg(n), F.stddev_pop(n), F.min(n) < F.max(n)) for n in features]
@@ -55,16 +60,19 @@ def with_clusters(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame
     if not scaled:
         return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    good_enough = _ACCEPTED_SHARE_OF_VARIANCE * n_rows * len(scaled)
-    models = []
+    n_usable = rows.select(F.array(*scaled)).distinct().limit(k).count()
+    variance, sound = n_rows * len(scaled), []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
-        models.append(model)
-        cost = model.summary.trainingCost
-        if cost == 0 or (cost <= good_enough and sum(map(bool, model.summary.clusterSizes)) == k):
-            break
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+        unexplained = model.summary.trainingCost / variance
+        uses_all = sum(map(bool, model.summary.clusterSizes)) == n_usable
+        if uses_all and unexplained <= max_unexplained:
+            sound.append((unexplained, seed, model))
+            if unexplained <= _GOOD_SHARE_OF_VARIANCE:
+                break
+    if not sound:
+        raise ValueError(f"no {k} clusters leave at most {max_unexplained:.0%} of the variance")
+    return min(sound)[-1].transform(points).drop("features")
 
 
 def cluster_instruments(quotes: DataFrame, k: int = 4) -> DataFrame:

@@ -5,12 +5,16 @@ median, is half a day older than that. One regression over all instruments corre
 log ratios of the day before: the instrument's close to its median, the market's close to its
 median, and the instrument's premium over the market to its usual premium, which shows a dealer
 that has yet to catch up.
+
+Faulty quotes put wild values among both the ratios and the returns, yet no day is left out. Each
+ratio enters through soft limits at two scales, so the data decide how far a large one is believed,
+and the fit minimises the Huber loss, under which no return weighs more than its sign.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,66 +25,82 @@ from quotemill.operators.rows import DAY_KEY, TIME_ORDER
 from quotemill.operators.trends import daily_prices, with_day_before
 from quotemill.session import materialize
 
-# A larger relative error is put down to a faulty quote: it is not trained on, and counts as this.
+# In reports, a larger relative error is put down to a faulty quote and counts as this.
 ERROR_CAP = 0.05
-_PLAUSIBLE_RATIO = 0.03
-_FEATURES = ("drift", "market_drift", "lag")
-
-
-def _plausible(log_ratio: Column) -> Column:
-    return F.when(F.abs(log_ratio) < _PLAUSIBLE_RATIO, log_ratio).otherwise(0.0)
+_RATIOS = ("drift", "market_drift", "lag")
+_REWEIGHTINGS = 4
+_RIDGE = 1e-4
 
 
 def forecast_examples(quotes: DataFrame, market: str = MARKET_INSTRUMENT) -> DataFrame:
-    """Each day's `actual` price, with the `baseline` and features of the calendar day before."""
+    """Each day's `actual` price, with the `baseline` and ratios of the calendar day before."""
     closes = (
         quotes.where(F.col("sell") > 0)
         .groupBy("instrument", quote_date())
         .agg(F.max_by("sell", F.struct(*TIME_ORDER)).alias("close"))
     )
-    drift = _plausible(F.log(F.col("close") / F.col("median_price")))
+    drift = F.log("close") - F.log("median_price")
     days = materialize(daily_prices(quotes).join(closes, DAY_KEY).withColumn("drift", drift))
     one_row_per_day = days.where(F.col("instrument") == market).select(
         "quote_date", F.col("median_price").alias("market"), F.col("drift").alias("market_drift")
     )
-    usual_premium = F.avg("premium").over(days_in_order().rowsBetween(-6, 0))
+    usual_premium = F.percentile("premium", 0.5).over(days_in_order().rowsBetween(-6, 0))
     described = (
         days.join(F.broadcast(one_row_per_day), "quote_date", "left")
         .fillna({"market_drift": 0.0})
-        .withColumn("premium", F.log(F.col("median_price") / F.col("market")))
-        .withColumn("lag", _plausible(usual_premium - F.col("premium")))
+        .withColumn("premium", F.log("median_price") - F.log("market"))
+        .withColumn("lag", F.coalesce(usual_premium - F.col("premium"), F.lit(0.0)))
     )
-    return with_day_before(described, "median_price", *_FEATURES).select(
+    return with_day_before(described, "median_price", *_RATIOS).select(
         *DAY_KEY,
         F.col("median_price").alias("actual"),
         F.col("prev_median_price").alias("baseline"),
-        *[F.col(f"prev_{name}").alias(name) for name in _FEATURES],
+        *[F.col(f"prev_{name}").alias(name) for name in _RATIOS],
     )
 
 
-def fit_weights(examples: DataFrame) -> dict[str, float]:
-    """Each feature's weight in the next day's log return; zeros if there is nothing to learn."""
-    labelled = examples.withColumn("label", F.log(F.col("actual") / F.col("baseline")))
-    training = labelled.where(F.abs("label") < ERROR_CAP)
-    if not training.agg(F.min("label") < F.max("label")).first()[0]:
-        return dict.fromkeys(_FEATURES, 0.0)
-    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-    model = LinearRegression(fitIntercept=False, solver="normal", regParam=1e-5).fit(vectors)
+def fit_huber(
+    examples: DataFrame, features: Sequence[Column], label: Column, typical_error: float
+) -> list[float]:
+    """Weights of a linear model, by reweighted least squares; zeros if there is nothing to learn.
+
+    The loss is quadratic for errors up to `typical_error`, and linear beyond.
+    """
+    n = len(features)
+    rows = examples.select(*features, label).toDF(*[f"x{i}" for i in range(n + 1)])
+    sums = [f"sum(trust * x{i} * x{j})" for i in range(n) for j in range(n + 1)]
+    weights = np.zeros(n)
+    for _ in range(_REWEIGHTINGS):
+        error = F.col(f"x{n}") - sum(float(w) * F.col(f"x{i}") for i, w in enumerate(weights))
+        trusted = rows.withColumn("trust", 1 / F.greatest(F.abs(error), F.lit(typical_error)))
+        moments = np.array([value or 0.0 for value in trusted.selectExpr(*sums).first()])
+        gram, target = np.hsplit(moments.reshape(n, n + 1), [n])
+        if not gram.any():
+            break
+        weights = np.linalg.solve(gram + _RIDGE * gram.trace() * np.eye(n), target).ravel()
     # Sums depend in their last bits on how rows were spread over tasks; forecasts must not.
-    return {name: round(float(weight), 4) for name, weight in zip(_FEATURES, model.coefficients)}
+    return weights.round(4).tolist()
 
 
 def forecast_daily_price(
-    quotes: DataFrame, train_before: date, market: str = MARKET_INSTRUMENT
+    quotes: DataFrame,
+    train_before: date,
+    market: str = MARKET_INSTRUMENT,
+    scales: Sequence[float] = (0.03, 0.3),
+    typical_error: float = 0.001,
 ) -> DataFrame:
-    """Fit on the days before `train_before`, and give a `forecast` for each day from then on."""
+    """Fit on all days before `train_before`, and give a `forecast` for each day from then on.
+
+    `scales` are the log ratios at which the soft limits level off.
+    """
     examples = materialize(forecast_examples(quotes, market))
     in_training = F.col("quote_date") < train_before
-    weights = fit_weights(examples.where(in_training))
-    log_return = sum(weight * F.col(name) for name, weight in weights.items())
-    forecast = F.col("baseline") * F.exp(_plausible(log_return))
-    held_out = examples.where(~in_training)
-    return held_out.select(*DAY_KEY, "actual", "baseline", forecast.alias("forecast"))
+    features = [scale * F.tanh(F.col(name) / scale) for name in _RATIOS for scale in scales]
+    log_return = F.log("actual") - F.log("baseline")
+    weights = fit_huber(examples.where(in_training), features, log_return, typical_error)
+    move = sum(weight * feature for weight, feature in zip(weights, features))
+    forecast = (F.col("baseline") * F.exp(move)).alias("forecast")
+    return examples.where(~in_training).select(*DAY_KEY, "actual", "baseline", forecast)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

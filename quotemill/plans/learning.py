@@ -19,7 +19,8 @@ def forecast_daily_price(
 ) -> DataFrame:
     """Next-day forecasts of the median sell price. Logs their error and the baseline's."""
     forecasts = forecast.forecast_daily_price(load(spark, data_dir, "stored_quotes"), train_before)
-    _log.info("price forecast: %s", forecast.forecast_errors(forecasts).first().asDict())
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("price forecast: %s", forecast.forecast_errors(forecasts).first().asDict())
     return forecasts
 
 
@@ -29,7 +30,8 @@ def predict_price_change(
     """The chance that each later poll finds a new price. Logs its error and the baseline's."""
     quotes = load(spark, data_dir, "stored_quotes")
     model, predictions = price_change.predict_price_change(quotes, train_before)
-    _log.info("change prediction: %s", model.errors(predictions).first().asDict())
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("change prediction: %s", model.errors(predictions).first().asDict())
     return predictions
 
 

@@ -52,6 +52,18 @@ def test_forecast_is_the_baseline_when_nothing_can_be_learned(first_day):
     assert forecasts and all(baseline == value for *_, baseline, value in forecasts)
 
 
+def test_large_moves_are_forecast_and_wild_days_do_not_spoil_the_fit():
+    """A made-up series that jumps at each close, by up to 8%, and has a few tenfold days."""
+    random, price, rows = Random(1), 100.0, []
+    for day in range(-200, 60):
+        close, typo = price * exp(random.uniform(-0.08, 0.08)), 10 if day % 40 == 20 else 1
+        rows += [("A", at(day, n), None, typo * x) for n, x in enumerate([price, price, close])]
+        price = close
+    forecasts = tuples(forecast.forecast_daily_price(quotes(*rows), TRAIN_BEFORE))
+    assert max(abs(actual / baseline - 1) for *_, actual, baseline, _ in forecasts) > 0.05
+    assert all(abs(value / actual - 1) < 0.002 for *_, actual, _, value in forecasts)
+
+
 def test_probabilities_do_not_depend_on_the_prices_they_predict(history):
     (moment,) = tuples(history.dropna().where(F.col("ts") >= at(35)).agg(F.min("ts")))[0]
 
@@ -88,6 +100,27 @@ def test_every_distinct_point_gets_a_cluster_while_there_are_enough(values):
     assert used.count() == len(set(values))
 
 
+def test_clusters_that_explain_too_little_are_an_error(monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_STARTS", 2)
+    points = table("x double", [(float(n),) for n in range(8)])
+    with pytest.raises(ValueError, match="at most 10%"):
+        clusters.with_clusters(points, ["x"], 2, max_unexplained=0.1)
+
+
+@pytest.mark.parametrize("outage", [range(20, 30), range(40)], ids=["ten days", "throughout"])
+def test_a_typo_is_found_while_the_market_is_silent(outage):
+    """A made-up market that rises 0.4% a day, also while its own feed is down."""
+    rows = []
+    for step in range(40 * 8):
+        day, level = step // 8, 30_000 * exp(0.0005 * step)
+        sell = level * (10.2 if step == 27 * 8 else 1.02)
+        rows.append(("A", at(hour=3 * step), 0.99 * sell, sell))
+        if day not in outage:
+            rows.append(("REF", at(hour=3 * step), 0.99 * level, level))
+    scored = anomalies.learn_quote_anomalies(quotes(*rows), instruments("A", "REF"))
+    assert tuples(scored.dropna(subset="anomaly"), "ts", "anomaly") == [(at(27), "mistyped")]
+
+
 def test_planted_faults_are_found_and_sound_quotes_left_alone():
     """A made-up market in which dealers rest on Sundays, and each has one kind of fault."""
     random = Random(4)
@@ -115,4 +148,4 @@ def test_planted_faults_are_found_and_sound_quotes_left_alone():
     assert recall[None] >= 0.995
     assert recall["mistyped"] == recall["crossed"] == 1
     assert recall["drifting"] >= 0.8
-    assert recall["stuck"] >= 0.5
+    assert recall["stuck"] >= 0.9
