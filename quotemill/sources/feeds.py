@@ -47,24 +47,42 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+# Spark's parser respells numbers, as 1.50 to 1.5. So each number is first made a string that starts
+# with this mark, a pair of Unicode noncharacters, which no text meant for interchange holds.
+_MARK = "\ufdd0\ufdd1"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
-def with_records(polls: DataFrame, record_type: str = QUOTE_RECORD) -> DataFrame:
-    """Add `records`: the objects of `body`, or null unless it is exactly one array of objects."""
+def with_records(
+    polls: DataFrame, record_type: str = QUOTE_RECORD, mark_numbers: bool = False
+) -> DataFrame:
+    """Add `records`: the objects of `body`, or null unless it is exactly one array of objects.
+
+    With `mark_numbers`, `source_text` gives a string field exactly as the body spelled it.
+    """
+    body = F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_MARK}$2"') if mark_numbers else "body"
     # On its own, `from_json` would accept a bare object and ignore text after the array. Neither
-    # parses once the body has to be followed by a second array.
-    framed = F.concat(F.lit('{"arrays":['), "body", F.lit(",[]]}"))
+    # parses once the body has to be followed by a second, marked array.
+    framed = F.concat(F.lit('{"arrays":['), body, F.lit(f',[{{"GoldType":"{_MARK}"}}]]}}'))
     frame_type = f"arrays array<array<{record_type}>>, unparsed string"
-    records = F.get("_frame.arrays", 0)
+    records, closing = F.get("_frame.arrays", 0), F.get(F.get("_frame.arrays", 1), 0)
     sound = (
         F.col("_frame.unparsed").isNull()
-        & (F.size("_frame.arrays") == 2)
+        & (closing["GoldType"].cast("string") == _MARK)
         & F.forall(records, lambda record: record.isNotNull())
     )
     parsed = polls.withColumn("_frame", F.from_json(framed, frame_type, _STRICT_JSON))
     return with_parsed(parsed, records=F.when(sound, records)).drop("_frame")
 
 
+def source_text(field: Column) -> Column:
+    """A field that was read with marked numbers: a string's text, or any other compact JSON."""
+    unquoted = F.regexp_replace(field, f'"{_MARK}([^"]*)"|\\A{_MARK}', "$1")
+    return F.when(field.contains(_MARK), unquoted).otherwise(field)
+
+
 def drop_empty_snapshots(polls: DataFrame) -> DataFrame:
     """The polls that are snapshots, with their `records` and `n_records`."""
     parsed = with_records(polls.where(answered()))
@@ -72,19 +90,23 @@ def drop_empty_snapshots(polls: DataFrame) -> DataFrame:
 
 
 def feed_records(
-    polls: DataFrame, record_type: str = QUOTE_RECORD, keep_broken: bool = False
+    polls: DataFrame,
+    record_type: str = QUOTE_RECORD,
+    keep_broken: bool = False,
+    mark_numbers: bool = False,
 ) -> DataFrame:
     """One row per object of every snapshot: its `item_no`, from 0, and the `record`.
 
     With `keep_broken`, a body that cannot be read gives one null record at `BROKEN_ITEM`.
     """
-    parsed = with_records(polls.where(answered() & F.col("body").isNotNull()), record_type)
+    replies = polls.where(answered() & F.col("body").isNotNull())
     wanted = F.size("records") > 0
     if keep_broken:
         wanted |= F.col("records").isNull()
     items = F.posexplode_outer("records").alias("item_no", "record")
     return (
-        parsed.where(wanted)
+        with_records(replies, record_type, mark_numbers)
+        .where(wanted)
         .select("poll_id", "feed_id", "captured_at", items)
         .fillna({"item_no": BROKEN_ITEM})
     )
@@ -96,9 +118,9 @@ def _quote_text(records: DataFrame, buy: Column, sell: Column) -> DataFrame:
         "feed_id",
         "item_no",
         "captured_at",
-        F.col("record")["GoldType"].alias("instrument"),
-        buy.alias("buy"),
-        sell.alias("sell"),
+        source_text(F.col("record")["GoldType"]).alias("instrument"),
+        source_text(buy).alias("buy"),
+        source_text(sell).alias("sell"),
         format_stamp("captured_at").alias("stamp"),
         F.isnull("record").alias("broken"),
     )
@@ -106,20 +128,21 @@ def _quote_text(records: DataFrame, buy: Column, sell: Column) -> DataFrame:
 
 def project_raw(polls: DataFrame, keep_broken: bool = False) -> DataFrame:
     """Every record as raw log text: `instrument`, `buy`, `sell` and its poll's capture `stamp`."""
-    records = feed_records(polls, keep_broken=keep_broken)
+    records = feed_records(polls, keep_broken=keep_broken, mark_numbers=True)
     return _quote_text(records, F.col("record.Buy"), F.col("record.Sell"))
 
 
 def project_raw_with_defaults(polls: DataFrame, keep_broken: bool = False) -> DataFrame:
     """Like `project_raw`, but a price that the record leaves out reads as "0"."""
-    records = feed_records(polls, "map<string, string>", keep_broken)
+    records = feed_records(polls, "map<string, string>", keep_broken, mark_numbers=True)
     buy, sell = (default_missing_price(F.col("record"), key) for key in ("Buy", "Sell"))
     return _quote_text(records, buy, sell)
 
 
 def latest_snapshot(polls: DataFrame) -> DataFrame:
     """The raw text of each feed's newest snapshot. Newer failed or empty polls do not count."""
-    snapshots = drop_empty_snapshots(polls).select("poll_id", "feed_id", "captured_at", "records")
+    snapshots = with_records(polls.where(answered()), mark_numbers=True).where("size(records) > 0")
+    snapshots = snapshots.select("poll_id", "feed_id", "captured_at", "records")
     newest = last_per_key(snapshots, ["feed_id"], ["captured_at", "poll_id"])
     records = newest.select("*", F.posexplode("records").alias("item_no", "record"))
     return _quote_text(records, F.col("record.Buy"), F.col("record.Sell"))
@@ -127,14 +150,14 @@ def latest_snapshot(polls: DataFrame) -> DataFrame:
 
 def read_snapshots(polls: DataFrame) -> DataFrame:
     """All `FEED_FIELDS` of every record, in snake case. A broken body is one `corrupt` row."""
-    types = [f"{key} {'variant' if key in NUMBER_FIELDS else 'string'}" for key in FEED_FIELDS]
     fields = []
     for key in FEED_FIELDS:
-        value = F.col("record")[key]
-        if key in NUMBER_FIELDS:
-            value = F.when(json_type(value) == "number", value.try_cast("double"))
+        field = F.col("record")[key]
+        number = F.when(field.startswith(_MARK), F.substr(field, F.lit(len(_MARK) + 1)))
+        value = number.try_cast("double") if key in NUMBER_FIELDS else source_text(field)
         fields.append(value.alias(re.sub(r"\B(?=[A-Z])", "_", key).lower()))
-    records = feed_records(polls, f"struct<{', '.join(types)}>", keep_broken=True)
+    record_type = f"struct<{', '.join(f'{key} string' for key in FEED_FIELDS)}>"
+    records = feed_records(polls, record_type, keep_broken=True, mark_numbers=True)
     return records.select("poll_id", "item_no", F.isnull("record").alias("corrupt"), *fields)
 
 
