@@ -1,5 +1,7 @@
 """Trends over daily prices. Quotes shrink to days first, so the calendar bounds every window."""
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from quotemill.functions.prices import pct_change
 from quotemill.operators.mart import daily_average, daily_median, days_in_order, drop_null_prices
 from quotemill.operators.rows import DAY_KEY, SERIES, top_per_key
 
+# A weight this small is lost in the rounding of a double, and its inverse is far from overflowing.
+_NEGLIGIBLE = 1e-100
+
 
 def daily_prices(quotes: DataFrame) -> DataFrame:
     """An instrument's price for a day: the `median_price` of its positive sells."""
@@ -76,31 +81,34 @@ def max_drawdown(quotes: DataFrame) -> DataFrame:
 
 
 def smoothed_volatility(quotes: DataFrame, weight: float = 0.06) -> DataFrame:
-    """Exponentially weighted price level and volatility, where the newest day has `weight`."""
-
-    def blend(earlier: Column, latest: Column) -> Column:
-        return F.coalesce((1 - weight) * earlier + weight * latest, latest)
-
-    def add_day(done: Column, day: Column) -> Column:
-        before = F.try_element_at(done, F.lit(-1))
-        change = pct_change(day["median_price"], before["median_price"])
-        smoothed = F.struct(
-            day["quote_date"].alias("quote_date"),
-            day["median_price"].alias("median_price"),
-            blend(before["smooth_price"], day["median_price"]).alias("smooth_price"),
-            blend(before["variance"], change * change).alias("variance"),
-        )
-        return F.concat(done, F.array(smoothed))
-
-    days = F.sort_array(F.collect_list(F.struct("quote_date", "median_price")))
-    no_days = F.array().cast(
-        "array<struct<quote_date date, median_price double, smooth_price double, variance double>>"
-    )
+    """Exponentially weighted price level and volatility, where the newest day has `weight`.
+
+    The recurrence is a running sum of values scaled up by their decay, which takes one pass. The
+    scale starts over in blocks, each so long that only the block before it still matters.
+    """
+    if not 0 < weight < 1:
+        raise ValueError("the weight must lie between 0 and 1")
+    decay = 1 - weight
+    block_days = int(log(_NEGLIGIBLE) / log(decay))
+    price, day_no = F.col("median_price"), F.col("day_no")
+    faded = F.pow(decay, day_no % block_days)
+    in_block = Window.partitionBy(*SERIES, "block").orderBy("day_no")
+    block_before = Window.partitionBy(*SERIES).orderBy("block").rangeBetween(-1, -1)
+
+    def smoothed(value: Column, first_day_no: int) -> Column:
+        total = F.sum(F.when(day_no == first_day_no, value).otherwise(weight * value) / faded)
+        carried = decay**block_days * F.coalesce(total.over(block_before), F.lit(0.0))
+        return faded * (total.over(in_block) + carried)
+
+    change = pct_change(price, F.lag(price).over(days_in_order()))
     return (
         daily_prices(quotes)
-        .groupBy(*SERIES)
-        .agg(days.alias("days"))
-        .select(*SERIES, F.inline(F.aggregate("days", no_days, add_day)))
-        .withColumn("smooth_volatility", F.sqrt("variance"))
-        .drop("variance")
+        .withColumns({"day_no": F.row_number().over(days_in_order()) - 1, "change": change})
+        .withColumn("block", F.floor(day_no / block_days))
+        .select(
+            *DAY_KEY,
+            price,
+            smoothed(price, 0).alias("smooth_price"),
+            F.sqrt(smoothed(F.pow("change", 2), 1)).alias("smooth_volatility"),
+        )
     )
