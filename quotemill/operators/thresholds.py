@@ -1,36 +1,42 @@
 """Alerts that fire only when the price has moved far enough from the last one announced.
 
-Each alert moves the anchor for the next, so no window function can express this, and a series
-must be read in order. Long series are still shared among tasks, in three passes:
+Each alert moves the anchor for the next, so the alerts of a series are a chain: every quote points
+at the first later one that is far from it. Chains are followed by pointer doubling, and a long
+series is shared among tasks at every step:
 
 1. Whatever anchor a slice starts with, its first alert is at a new high or low of the slice, and
    from there on the outcome is fixed. Each slice lists that outcome for each such extreme.
-2. Walking these short lists in order gives every slice its true starting anchor.
-3. All slices are scanned in parallel from their starting anchors.
+2. Each possible last anchor of a slice is linked to the extreme at which it would alert next.
+   Doubling these links from the series' start gives the slices their true starting anchors.
+3. All slices follow their chains from those anchors.
 
-Short series skip the first two. Every pass streams its sorted rows.
+Short series need only the last step.
 """
 
-from bisect import insort
-from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
-from math import inf
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quotemill.functions.prices import pct_change
+from quotemill.operators.crossings import (
+    SLICE,
+    Crosses,
+    PriceTree,
+    crossings_in_later_slices,
+    next_crossings,
+    running_records,
+    scan_groups,
+)
 from quotemill.operators.rows import SERIES, TIME_ORDER
 from quotemill.operators.series import Slicing
-from quotemill.session import ship_with_tasks
+from quotemill.session import materialize
 
 # Prices are positive, so the first one is always far from this anchor and takes alert number 0.
 _NO_ANCHOR = 0.0
-_OUTPUT_BATCH_ROWS = 10_000
+_BEFORE_ANY_SLICE = -1
 
 
 def threshold_alerts(quotes: DataFrame, one_part_in: float = 200) -> DataFrame:
@@ -38,123 +44,105 @@ def threshold_alerts(quotes: DataFrame, one_part_in: float = 200) -> DataFrame:
 
     An instrument's first sell is its first anchor; each alert becomes the next.
     """
-    if one_part_in < 2:
-        raise ValueError("the threshold may be at most half of the anchor price")
-    priced = quotes.where(F.col("sell") > 0).withColumn("ts", F.unix_micros("ts"))
+    if one_part_in <= 0:
+        raise ValueError("the threshold must be a positive part of the anchor price")
+    is_far = partial(_is_far, one_part_in)
+    priced = quotes.where(F.col("sell") > 0).select(*SERIES, *TIME_ORDER, "sell")
     slicing = Slicing(priced, SERIES, TIME_ORDER)
     sliced = slicing.assign(priced)
-    one_slice = ["instrument", "_slice"]
-    outcomes = _scan(
-        sliced.where("_long").select(*one_slice, *TIME_ORDER, "sell"),
-        one_slice,
+    first = {"anchor": _NO_ANCHOR, "next_no": 0}
+    if slicing.has_cuts:
+        starts = _slice_starts(sliced.where("_long"), slicing.n_slices, is_far)
+        started = slicing.attach(sliced, starts.select(*slicing.slice_id(), *first))
+        started = started.where("NOT _long OR anchor IS NOT NULL").fillna(first)
+    else:
+        started = sliced.withColumns({name: F.lit(value) for name, value in first.items()})
+    alerts = scan_groups(
+        started,
+        SLICE,
         TIME_ORDER,
-        partial(_slice_outcomes, one_part_in=one_part_in),
-        "instrument string, _slice long, row_no long, sell double, anchor double, n_alerts long",
+        partial(_slice_alerts, is_far),
+        "seq long, instrument string, ts timestamp, sell double, anchor_sell double, alert_no long",
     )
-    starts = _scan(
-        outcomes,
-        SERIES,
-        ["_slice", "row_no"],
-        partial(_slice_starts, one_part_in=one_part_in),
-        "instrument string, _slice long, anchor double, next_no long",
-    )
-    started = slicing.attach(sliced, starts.select(*slicing.slice_id(), "anchor", "next_no"))
-    alerts = _scan(
-        started.fillna({"anchor": _NO_ANCHOR, "next_no": 0}).select(
-            *one_slice, *TIME_ORDER, "sell", "anchor", "next_no"
-        ),
-        one_slice,
-        TIME_ORDER,
-        partial(_slice_alerts, one_part_in=one_part_in),
-        "seq long, instrument string, ts long, sell double, anchor_sell double, alert_no long",
-    )
-    return alerts.select(
-        "seq",
-        "instrument",
-        F.timestamp_micros("ts").alias("ts"),
-        "sell",
-        "anchor_sell",
-        pct_change(F.col("sell"), F.col("anchor_sell")).alias("move_pct"),
-        "alert_no",
-    )
-
-
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    visit: Callable[[Iterable[tuple]], Iterator[tuple]],
-    schema: str,
-) -> DataFrame:
-    """Stream each group's rows, in order, through `visit`. The keys are the leading columns."""
-    ship_with_tasks()
-    names = StructType.fromDDL(schema).names
-    group_of = itemgetter(*range(len(keys)))
-
-    def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (
-            row
-            for batch in batches
-            for row in zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns))
-        )
-        results = (result for _, group in groupby(tuples, group_of) for result in visit(group))
-        for chunk in batched(results, _OUTPUT_BATCH_ROWS):
-            yield pa.record_batch([pa.array(column) for column in zip(*chunk)], names=names)
+    move = pct_change(F.col("sell"), F.col("anchor_sell")).alias("move_pct")
+    return alerts.select("seq", "instrument", "ts", "sell", "anchor_sell", move, "alert_no")
 
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return in_order.mapInArrow(scan_partition, schema)
 
+def _is_far(
+    one_part_in: float, anchor: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> np.ndarray:
+    return one_part_in * np.maximum(anchor - low, high - anchor) >= anchor
 
-def _is_far(sell: float, anchor: float, one_part_in: float) -> bool:
-    return one_part_in * abs(sell - anchor) >= anchor
 
-
-def _slice_outcomes(rows: Iterable[tuple], one_part_in: float) -> Iterator[tuple]:
-    """For each new high or low: the slice's last anchor and alert count, if it alerts first.
-
-    All these possible runs of alerts are followed at once. Their anchors are kept sorted, since a
-    price is far from the lowest or highest ones first, and runs merge when they alert together.
-    """
-    anchors, extremes, next_alert = [], [], []
-    low, high = inf, -inf
-    # Once prices span more than this ratio, any starting anchor has had its first alert.
-    widest = 1.001 * (one_part_in + 1) / (one_part_in - 1)
-    for row_no, (instrument, slice_no, _, _, sell) in enumerate(rows):
-        n_runs = len(anchors)
-        for end in (0, -1):
-            while anchors and _is_far(sell, anchors[end][0], one_part_in):
-                next_alert.append((anchors.pop(end)[1], row_no))
-        is_extreme = high < low * widest and not low <= sell <= high
-        if is_extreme:
-            low, high = min(low, sell), max(high, sell)
-            extremes.append((instrument, slice_no, row_no, sell))
-        if is_extreme or len(anchors) < n_runs:
-            insort(anchors, (sell, row_no))
-    outcome = {row_no: (anchor, 1) for anchor, row_no in anchors}
-    for row_no, later in reversed(next_alert):
-        anchor, n_alerts = outcome[later]
-        outcome[row_no] = (anchor, n_alerts + 1)
-    for instrument, slice_no, row_no, sell in extremes:
-        yield instrument, slice_no, row_no, sell, *outcome[row_no]
-
-
-def _slice_starts(outcomes: Iterable[tuple], one_part_in: float) -> Iterator[tuple]:
-    """The anchor and the next alert number with which each slice of one series starts."""
-    anchor, next_no = _NO_ANCHOR, 0
-    for (instrument, slice_no), extremes in groupby(outcomes, itemgetter(0, 1)):
-        yield instrument, slice_no, anchor, next_no
-        for *_, sell, last_anchor, n_alerts in extremes:
-            if _is_far(sell, anchor, one_part_in):
-                anchor, next_no = last_anchor, next_no + n_alerts
-                break
-
-
-def _slice_alerts(rows: Iterable[tuple], one_part_in: float) -> Iterator[tuple]:
-    anchor = alert_no = None
-    for instrument, _, ts, seq, sell, first_anchor, first_no in rows:
-        if anchor is None:
-            anchor, alert_no = first_anchor, first_no
-        if _is_far(sell, anchor, one_part_in):
-            if alert_no > 0:
-                yield seq, instrument, ts, sell, anchor, alert_no
-            anchor, alert_no = sell, alert_no + 1
+def _slice_starts(sliced: DataFrame, n_slices: int, is_far: Crosses) -> DataFrame:
+    """The `anchor` and `next_no` with which each slice starts, if it has any alert."""
+    outcomes = materialize(
+        scan_groups(
+            sliced,
+            SLICE,
+            TIME_ORDER,
+            partial(_slice_outcomes, is_far),
+            "instrument string, _slice int, row_no long, price double, exit double, n_alerts long",
+        )
+    )
+    exits = outcomes.select(*SLICE, F.col("exit").alias("level"))
+    origins = outcomes.select(*SERIES, F.lit(_BEFORE_ANY_SLICE), F.lit(_NO_ANCHOR))
+    # A path leaves `_slice` with the anchor `level`, and `_found_slice` with the anchor `exit`.
+    paths = crossings_in_later_slices(exits.union(origins).distinct(), outcomes, ["row_no"], is_far)
+    paths = paths.withColumns({"anchor": F.col("level"), "next_no": F.lit(0).cast("long")})
+    ending = ["_found_slice", "exit", "anchor"]
+    paths = materialize(paths.select(*SLICE, "level", *ending, "next_no", "n_alerts"))
+    from_origin = F.col("_slice") == _BEFORE_ANY_SLICE
+    for _ in range((n_slices - 1).bit_length()):
+        continues = "a.instrument = b.instrument AND a._found_slice = b._slice AND a.exit = b.level"
+        doubled = paths.alias("a").join(paths.alias("b"), F.expr(continues))
+        doubled = doubled.selectExpr(
+            *[f"a.{name}" for name in (*SLICE, "level")],
+            *[f"b.{name}" for name in ending],
+            *[f"a.n_alerts + b.{name} AS {name}" for name in ("next_no", "n_alerts")],
+        )
+        paths = materialize(doubled.unionByName(paths.where(from_origin)))
+    reached = F.col("_found_slice").alias("_slice")
+    return paths.where(from_origin).select(*SERIES, reached, "anchor", "next_no")
+
+
+def _slice_outcomes(is_far: Crosses, table: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """For each new high or low: the slice's last anchor and alert count, if it alerts first."""
+    sell = table["sell"].to_numpy()
+    following = next_crossings(sell, sell, bounds, is_far)
+    last = np.where(following < 0, np.arange(len(sell)), following)
+    n_steps = (following >= 0).astype(np.int64)
+    while (last != last[last]).any():
+        n_steps, last = n_steps + n_steps[last], last[last]
+    extremes = np.flatnonzero(running_records(sell, bounds) | running_records(-sell, bounds))
+    outcomes = {
+        "row_no": extremes,
+        "price": sell[extremes],
+        "exit": sell[last[extremes]],
+        "n_alerts": n_steps[extremes] + 1,
+    }
+    return pa.table({name: table[name].take(extremes) for name in SLICE} | outcomes)
+
+
+def _slice_alerts(is_far: Crosses, table: pa.Table, bounds: np.ndarray) -> pa.Table:
+    sell, anchor = table["sell"].to_numpy(), table["anchor"].to_numpy()
+    starts = bounds[:-1]
+    chain = PriceTree(sell).first_crossing(anchor[starts], starts, bounds[1:], is_far)
+    chain = chain[chain >= 0]
+    # The end of a chain points at -1, which the appended element makes point at itself.
+    jump = np.append(next_crossings(sell, sell, bounds, is_far), -1)
+    while (further := jump[chain]).max(initial=-1) >= 0:
+        chain, jump = np.concatenate([chain, further[further >= 0]]), jump[jump]
+    chain.sort()
+
+    own_start = starts[starts.searchsorted(chain, "right") - 1]
+    step = np.arange(len(chain)) - chain.searchsorted(own_start)
+    alert_no = table["next_no"].to_numpy()[chain] + step
+    previous = np.where(step == 0, anchor[chain], sell[np.roll(chain, 1)])
+    return (
+        table.select(["seq", "instrument", "ts", "sell"])
+        .take(chain)
+        .append_column("anchor_sell", pa.array(previous))
+        .append_column("alert_no", pa.array(alert_no))
+        .filter(alert_no > 0)
+    )

@@ -3,6 +3,8 @@ from random import Random
 
 import pytest
 
+from quotemill.operators import crossings
+from quotemill.operators.break_even import break_even_times
 from quotemill.operators.thresholds import threshold_alerts
 from quotemill.sources.parquet import load
 from tests.builders import at, quotes
@@ -29,23 +31,37 @@ def test_small_moves_add_up_and_the_threshold_itself_counts():
     assert alerts == [(1, 1000.0, 1005.0), (2, 1005.0, 999.0)]
 
 
-@pytest.mark.usefixtures("short_slices")
-def test_cut_series_alert_as_if_read_in_one_piece():
+@pytest.fixture
+def long_series(short_slices, monkeypatch):
+    monkeypatch.setattr(crossings, "QUESTIONS_PER_COPY", 20)
     random = Random(3)
     paths = {
         "WALK": accumulate(random.choices([-2, -1, 0, 1, 2], k=600), initial=1000),
         "CLIMB": (1000 + n / 7 for n in range(600)),
         "CALM": (1000 + random.random() for _ in range(600)),
+        "REBOUND": [*range(1600, 1000, -1), 1500],
         "WILD": (random.choice([1, 997, 1000, 1002, 1004, 1e6]) for _ in range(600)),
     }
-    rows = quotes(
+    return quotes(
         *[
-            (name, at(second=n // 3), None, float(sell))
+            (name, at(second=2 * n // 3), sell - 0.5, float(sell))
             for name, path in paths.items()
             for n, sell in enumerate(path)
         ]
     )
-    assert tuples(threshold_alerts(rows)) == one_by_one(rows)
+
+
+def test_cut_series_alert_as_if_read_in_one_piece(long_series):
+    assert tuples(threshold_alerts(long_series)) == one_by_one(long_series)
+
+
+def test_cut_series_break_even_as_if_read_in_one_piece(long_series):
+    kept = list({row[1:3]: row for row in tuples(long_series)}.values())
+    expected = []
+    for n, (seq, code, _, _, sell) in enumerate(kept):
+        paying = ((ts, buy) for _, of, ts, buy, _ in kept[n + 1 :] if of == code and buy >= sell)
+        expected.append((seq, *next(paying, (None, None))))
+    assert tuples(break_even_times(long_series), "seq", "even_ts", "even_buy") == expected
 
 
 def test_sample_history(spark, medium_data):
