@@ -12,9 +12,9 @@ from quotemill.operators.rows import SERIES, TIME_ORDER, for_skewed_join
 from quotemill.operators.series import (
     EARLIER_ROWS,
     Running,
-    Slicing,
     with_neighbours,
     with_previous,
+    with_row_number,
     with_running,
 )
 from quotemill.operators.statistics import median_of_counts
@@ -24,6 +24,11 @@ SIDES = ("buy", "sell")
 DELIVERED = 200
 # A subscriber is told of one quote once per channel, however often the alert was queued.
 NOTICE = ["instrument", "ts", "channel"]
+# A correction has the time of the quote that it corrects, so the jobs also note which quote it is.
+QUOTE_NOTICE = [*NOTICE, "quote_ref"]
+# The fan-out of an instrument is cut into tiles of about this many changes by as many channels.
+TILE_SIDE = 128
+_TILES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -110,18 +115,42 @@ def subscribed_channels(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def fan_out_alerts(quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One row per price change in `quotes` and channel that follows its instrument.
+def fan_out(changes: DataFrame, channels: DataFrame) -> DataFrame:
+    """Each change (by `seq`) with each `channel` of its instrument.
 
-    The output multiplies, which adaptive execution cannot foresee. So changes are spread evenly,
-    in case Spark broadcasts the channels, and the join is salted by slice, in case it does not.
+    The output multiplies, which adaptive execution cannot foresee. So each instrument's product is
+    cut into tiles by the size of both sides, and the tiles are dealt out over all partitions. Both
+    sides are read twice.
     """
-    slicing = Slicing(quotes, SERIES, TIME_ORDER)
-    changes = slicing.assign(price_changes(quotes)).repartition("seq")
-    channels = slicing.copy_to_slices(subscribed_channels(subscriptions))
-    return changes.join(channels, [*SERIES, "_slice"]).select(
-        "seq", "channel", "instrument", "ts", "both_configured"
+    n_partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tiles = F.lit(_TILES_PER_PARTITION * n_partitions)
+    strips = F.ceil(F.count("*") / TILE_SIDE)
+    grids = materialize(
+        changes.groupBy(*SERIES)
+        .agg(F.least(strips, most_tiles).alias("_rows"))
+        .join(channels.groupBy(*SERIES).agg(strips.alias("_columns")), SERIES)
+        .withColumn("_columns", F.least("_columns", F.ceil(most_tiles / F.col("_rows"))))
     )
+    tile = [*SERIES, "_row", "_column"]
+
+    def tiled(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        return (
+            side.join(grids, SERIES)
+            .withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("_rows", "_columns")
+            .repartition(n_partitions, *tile)
+        )
+
+    addressed = tiled(channels, "channel", "_column", "_row")
+    return tiled(changes, "seq", "_row", "_column").join(addressed, tile).drop("_row", "_column")
+
+
+def fan_out_alerts(quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """One row per price change in `quotes` and channel that follows its instrument."""
+    changes = materialize(price_changes(quotes).select("seq", *SERIES, "ts"))
+    addressed = fan_out(changes, materialize(subscribed_channels(subscriptions)))
+    return addressed.select("seq", "channel", "instrument", "ts", "both_configured")
 
 
 def missed_alerts(quotes: DataFrame) -> DataFrame:
@@ -148,12 +177,12 @@ def missed_alerts(quotes: DataFrame) -> DataFrame:
 
 
 def notices(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
-    """One row per notice: its lowest `alert_id`, that `message`, and whether it is `delivered`."""
+    """One row per `QUOTE_NOTICE`: its lowest `alert_id`, that `message`, and if `delivered`."""
     confirmed = attempts.where(F.col("status") == DELIVERED).select("alert_id", "status").distinct()
     return (
         outbox.dropDuplicates(["alert_id"])
         .join(confirmed, "alert_id", "left")
-        .groupBy(*NOTICE)
+        .groupBy(*QUOTE_NOTICE)
         .agg(
             F.min("alert_id").alias("alert_id"),
             F.min_by("message", "alert_id").alias("message"),
@@ -162,6 +191,55 @@ def notices(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_alerts(
+    quotes: DataFrame, subscriptions: DataFrame, outbox: DataFrame, attempts: DataFrame
+) -> DataFrame:
+    """Per instrument and channel: what became of the notices that were due, and the undue ones.
+
+    A notice is due at each time of a price change, on each channel of a subscriber who has both
+    kinds. That product is never formed. Change times are ranked, newest first, and only queued
+    notices are matched with them; the first rank that a channel lacks is its `last_unqueued_ts`.
+    """
+    line = [*SERIES, "channel"]
+    times = price_changes(quotes).select(*SERIES, "ts", (-F.unix_micros("ts")).alias("age"))
+    times = materialize(with_row_number(materialize(times.distinct()), SERIES, ["age"], "rank"))
+    n_times = times.groupBy(*SERIES).agg(F.count("*").alias("n_due"))
+    served = subscribed_channels(subscriptions).where("both_configured").select(*line)
+
+    queued = notices(outbox.withColumn("quote_ref", F.lit("")), attempts)
+    queued = queued.join(times, [*SERIES, "ts"], "left").select(*line, "ts", "rank", "delivered")
+    at_change = F.col("rank").isNotNull()
+    so_far = Running(F.sum, at_change.cast("int"))
+    tallies = (
+        with_running(materialize(queued), line, ["rank", "ts"], so_far=so_far)
+        .groupBy(*line)
+        .agg(
+            F.count("*").alias("n_queued"),
+            F.count_if(at_change).alias("n_matched"),
+            F.count_if(at_change & F.col("delivered")).alias("n_delivered"),
+            F.count_if(F.col("so_far") == F.col("rank")).alias("n_newest"),
+        )
+    )
+    is_due = F.col("n_due") > 0
+    if_due = {n: F.when(is_due, F.col(n)).otherwise(0) for n in ("n_matched", "n_delivered")}
+    return (
+        served.join(for_skewed_join(n_times), SERIES)
+        .join(tallies, line, "full")
+        .fillna(0)
+        .withColumns(if_due | {"rank": F.col("n_newest") + 1})
+        .join(times, [*SERIES, "rank"], "left")
+        .select(
+            *line,
+            "n_due",
+            "n_delivered",
+            F.expr("n_matched - n_delivered AS n_pending"),
+            F.expr("n_due - n_matched AS n_unqueued"),
+            F.expr("n_queued - n_matched AS n_undue"),
+            F.when(is_due, F.col("ts")).alias("last_unqueued_ts"),
+        )
+    )
+
+
 def delivery_report(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per channel: alerts, attempts, deliveries, doubles, and the seconds that delivery took."""
     success = F.col("status") == DELIVERED

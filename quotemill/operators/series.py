@@ -7,7 +7,7 @@ window would, but first cut each long series into consecutive slices of similar
 * A thin sample of the rows, the *marks*, shows which series are long and where to cut them. It
   has a fixed upper size, so it can be collected and broadcast. Marks decide only where work
   happens, never what the result is.
-* `with_neighbours` lets adjacent slices overlap a little, for `lag`, `lead` and short frames.
+* `with_neighbours` lets adjacent slices overlap a little, for `lag`, `lead` and row frames.
 * `with_running` carries each slice's total into the others, for cumulative figures.
 
 Either way the rows are shuffled once, and short series stay in one piece. The input is scanned
@@ -26,6 +26,8 @@ from quotemill.session import materialize
 ROWS_PER_MARK = 512
 MARKS_PER_SLICE = 16
 SLICES_PER_PARTITION = 8
+# A slice has at least this many marks for each row that a frame reaches, which bounds overlaps.
+MARKS_PER_REACH = 4
 # Bounds both broadcasts: MAX_SLICES * MARKS_PER_SLICE marks, and 2 * MAX_SLICES slice totals.
 MAX_SLICES = 2**15
 
@@ -35,17 +37,20 @@ _SEARCH_COLUMNS = ("_marks", "_place")
 class Slicing:
     """Where to cut the series of `rows`, which are identified by `keys` and sorted by `order`.
 
-    Making one takes the sample, which is a scan of those columns.
+    Making one takes the sample, which is a scan of those columns. It is the denser the more rows
+    a frame is to `reach`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0):
+        self._density = max(1, ceil(MARKS_PER_REACH * reach / MARKS_PER_SLICE))
+        self._per_slice = MARKS_PER_SLICE * self._density
         self._place = F.struct(*order) if len(order) > 1 else F.col(order[0])
         # Rows without keys are one series. Its key is a computed 0: Spark would fold a literal
         # away and turn the hash joins below into nested loops.
         key_exprs = keys or [f"hash({order[0]}) % 1"]
         self._keys = {f"_key{n}": key for n, key in enumerate(key_exprs)}
         marks = self._sample(rows, [*keys, *order]).toArrow()
-        self.n_slices = ceil(max(map(len, marks["_marks"]), default=1) / MARKS_PER_SLICE)
+        self.n_slices = ceil(max(map(len, marks["_marks"]), default=1) / self._per_slice)
         self._marks = rows.sparkSession.createDataFrame(marks) if self.has_cuts else None
         one_slice = [*keys, "_slice"] if self.has_cuts else map(F.expr, key_exprs)
         self.window = Window.partitionBy(*one_slice).orderBy(*order)
@@ -66,12 +71,12 @@ class Slicing:
 
         Marks are real rows, so whatever lies within n marks of a cut includes at least n rows.
         """
-        if max(before, after) > MARKS_PER_SLICE:
-            raise ValueError(f"a frame may reach at most {MARKS_PER_SLICE} rows to either side")
+        if max(before, after) > self._per_slice:
+            raise ValueError("make the slicing with the `reach` of this frame")
         if not self.has_cuts:
             return rows.withColumns({"_slice": F.lit(0), "_owner": F.lit(0)})
-        start = f"_slice * {MARKS_PER_SLICE}"
-        end = f"{start} + {MARKS_PER_SLICE}"
+        start = f"_slice * {self._per_slice}"
+        end = f"{start} + {self._per_slice}"
         near_start = f"_slice > 0 AND coalesce(_place < get(_marks, {start} + {after}), true)"
         near_end = f"size(_marks) > {end} AND _place >= get(_marks, {end} - {before})"
         seen_by = f"sequence(_slice - if({near_start}, 1, 0), _slice + if({near_end}, 1, 0))"
@@ -82,14 +87,6 @@ class Slicing:
             .drop(*_SEARCH_COLUMNS)
         )
 
-    def copy_to_slices(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows of another table once per `_slice` of their key, for a salted join."""
-        if not self.has_cuts:
-            return rows.withColumn("_slice", F.lit(0))
-        last = f"if(_marks IS NULL, 0, int((size(_marks) - 1) DIV {MARKS_PER_SLICE}))"
-        slices = F.expr(f"explode(sequence(0, {last}))")
-        return self._look_up(rows, self._marks).withColumn("_slice", slices).drop("_marks")
-
     def slice_id(self) -> list[Column]:
         """The columns that name a slice in a table for `attach`."""
         return [*self._aliased_keys(), F.col("_slice").alias("_for_slice")]
@@ -108,12 +105,13 @@ class Slicing:
     def _sample(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Each long series' sorted `_marks`. Sampled rows compete for a fixed number of slots."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_slots = min(SLICES_PER_PARTITION * partitions, MAX_SLICES) * MARKS_PER_SLICE
+        n_slices = min(SLICES_PER_PARTITION * partitions, ceil(MAX_SLICES / self._density))
+        n_slots, rows_per_mark = n_slices * self._per_slice, ceil(ROWS_PER_MARK / self._density)
         digest = f"xxhash64({', '.join(columns)})"
         mark = F.struct(F.expr(digest), *self._aliased_keys(), self._place.alias("place"))
         return (
-            rows.where(f"{digest} % {ROWS_PER_MARK} = 0")
-            .groupBy(F.expr(f"pmod({digest} DIV {ROWS_PER_MARK}, {n_slots})"))
+            rows.where(f"{digest} % {rows_per_mark} = 0")
+            .groupBy(F.expr(f"pmod({digest} DIV {rows_per_mark}, {n_slots})"))
             .agg(F.min(mark).alias("mark"))
             .groupBy(*[f"mark.{alias}" for alias in self._keys])
             .agg(F.expr("sort_array(collect_list(mark.place)) AS _marks"))
@@ -130,7 +128,7 @@ class Slicing:
         rows = self._look_up(rows, self._marks)
         rows = rows.withColumns({"_place": self._place, "_slice": F.lit(0)})
         for bit in reversed(range((self.n_slices - 1).bit_length())):
-            cut = f"get(_marks, (_slice + {1 << bit}) * {MARKS_PER_SLICE})"
+            cut = f"get(_marks, (_slice + {1 << bit}) * {self._per_slice})"
             rows = rows.withColumn("_slice", F.expr(f"_slice + if({cut} <= _place, {1 << bit}, 0)"))
         return rows
 
@@ -144,7 +142,7 @@ def with_neighbours(
     after: int = 0,
 ) -> DataFrame:
     """Add window `columns` that look at most `before` rows back and `after` rows ahead."""
-    slicing = Slicing(rows, keys, order)
+    slicing = Slicing(rows, keys, order, reach=max(before, after))
     return (
         slicing.assign_overlapping(rows, before, after)
         .withColumns(columns(slicing.window))

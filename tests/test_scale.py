@@ -36,7 +36,7 @@ def test_payloads_are_parsed_once(spark, small_data, plan_of, name):
 
 @pytest.mark.usefixtures("short_slices")
 @pytest.mark.parametrize(
-    "name", ["price_history", "premium_over_reference", "fan_out_alerts", "render_alerts"]
+    "name", ["price_history", "premium_over_reference", "price_changes", "render_alerts"]
 )
 def test_long_series_are_sliced_without_nested_loops_or_python(spark, small_data, plan_of, name):
     plan = plan_of(all_queries()[name](spark, small_data))
@@ -62,13 +62,14 @@ def test_hot_join_keys_are_split_when_nothing_is_small_enough_to_broadcast(spark
         assert "skew=true" in plan_of(rows)
 
 
-def test_a_popular_instrument_is_fanned_out_by_many_tasks(spark):
+@pytest.mark.parametrize("n_quotes, n_channels", [(2000, 2000), (2, 20_000)])
+def test_a_popular_instrument_is_fanned_out_by_many_tasks(spark, n_quotes, n_channels):
     session = prepare(spark.newSession())
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    moves = session.range(200).selectExpr(
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    moves = session.range(n_quotes).selectExpr(
         "id AS seq", "'A' AS instrument", "timestamp_seconds(id) AS ts", "1D AS buy", "id AS sell"
     )
-    followers = session.range(500).selectExpr(
+    followers = session.range(n_channels).selectExpr(
         "id AS subscriber_id",
         "'A' AS instrument",
         "'group' AS channel_kind",
@@ -77,7 +78,7 @@ def test_a_popular_instrument_is_fanned_out_by_many_tasks(spark):
     )
     addressed = fan_out_alerts(materialize(moves), materialize(followers))
     per_task = [n for _, n in addressed.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 199 * 500
+    assert sum(per_task) == (n_quotes - 1) * n_channels
     assert max(per_task) < sum(per_task) / 4
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators import series
+from quotemill.operators.mart import rolling_volatility
 from quotemill.operators.rows import SERIES, TIME_ORDER
 from quotemill.operators.series import EARLIER_ROWS, WHOLE_SERIES, Running, Slicing
 from quotemill.operators.statistics import count_values, describe_counts
@@ -51,9 +52,15 @@ def test_neighbours_cross_cuts(rows, keys):
     assert_same_rows(sliced, plain)
 
 
-def test_frames_beyond_the_overlap_are_refused(rows):
-    with pytest.raises(ValueError, match="at most"):
-        series.with_neighbours(rows, SERIES, TIME_ORDER, lambda window: {}, before=17)
+def test_a_wide_frame_equals_the_plain_one(spark):
+    day = spark.range(4000).selectExpr(
+        "id AS seq", "'A' AS instrument", "timestamp_seconds(id DIV 2) AS ts", "sin(id) AS sell"
+    )
+    assert Slicing(day, SERIES, TIME_ORDER, reach=49).n_slices > 10
+    last_fifty = Window.orderBy("seq").rowsBetween(-49, 0)
+    plain = F.when(F.col("seq") >= 49, F.stddev_samp("sell").over(last_fifty))
+    sliced = rolling_volatility(day, size=50).select("seq", "rolling_stddev")
+    assert_same_rows(sliced, day.withColumn("rolling_stddev", plain))
 
 
 @pytest.mark.parametrize("keys", [SERIES, []])
