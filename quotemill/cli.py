@@ -19,14 +19,16 @@ from quotemill.jobs import alerts, collect, cycle, legacy, load, maintenance, ma
 from quotemill.operators.alerts import Wording
 from quotemill.plans.catalogue import all_queries
 from quotemill.session import build_session
-from quotemill.sinks.delivery import Sender, WebhookSender, rehearsal_sender
+from quotemill.sinks.delivery import ChannelSender, Sender, Tokens, Webhook, rehearsal_sender
+from quotemill.sinks.table import Table, TableSpec
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources import transport
-from quotemill.sources.csv_logs import LAYOUTS, list_csv_files
+from quotemill.sources.csv_logs import LAYOUTS, CsvFolder, list_csv_files
 from quotemill.sources.database import Database
-from quotemill.sources.parquet import read_arriving, read_checked
+from quotemill.sources.parquet import read_checked
 from quotemill.streaming.alerts import stream_delivery_watch, stream_price_alerts
 from quotemill.streaming.batches import catch_up
+from quotemill.streaming.cycle import stream_feed_to_alerts
 from quotemill.streaming.feeds import stream_feed_sessions
 from quotemill.streaming.marts import stream_daily_stats, stream_mart_refresh
 from quotemill.streaming.quotes import stream_dedup, stream_ingest, stream_latest_prices
@@ -39,6 +41,7 @@ BATCH_JOBS = (
     load.run_etl,
     load.clean_raw_log,
     load.load_raw_log,
+    load.reload_raw_csv,
     load.bulk_append,
     legacy.collect_feed_prices,
     legacy.scrape_boards,
@@ -54,22 +57,30 @@ BATCH_JOBS = (
     alerts.run_alerts_one_channel,
     alerts.send_outbox,
     cycle.run_full_cycle,
+    maintenance.ensure_tables,
     maintenance.answer_history_requests,
     maintenance.route_raw_log,
     maintenance.write_clustered,
     maintenance.compact_quotes,
+    maintenance.repair_quotes,
+    maintenance.compact_archives,
     maintenance.migrate_legacy_quotes,
 )
-STREAM_JOBS = (
+# The order of rows means nothing to these, so a backlog may be cut into batches anywhere.
+_UNORDERED_STREAMS = (
     stream_ingest,
-    stream_dedup,
     stream_latest_prices,
     stream_daily_stats,
-    stream_mart_refresh,
-    stream_price_alerts,
     stream_delivery_watch,
     stream_feed_sessions,
 )
+STREAM_JOBS = (
+    stream_feed_to_alerts,
+    stream_dedup,
+    stream_mart_refresh,
+    stream_price_alerts,
+    *_UNORDERED_STREAMS,
+)
 _STREAMED = {
     "polls": schemas.FEED_POLLS,
     "raw": schemas.RAW_QUOTES,
@@ -110,10 +121,12 @@ def _parquet_or_stored(name: str, schema: str, table: str) -> _Parameter:
 
 
 def _arriving(name: str) -> _Parameter:
-    return _Parameter(
-        {name: _required(f"folder where Parquet arrives with columns: {_STREAMED[name]}")},
-        lambda spark, args: read_arriving(spark, getattr(args, name), _STREAMED[name]),
-    )
+    def read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        source = Table(spark, getattr(args, name), TableSpec(_STREAMED[name]))
+        return source.read_stream(vars(args).get("max_batch_bytes"))
+
+    about = f"folder or warehouse table where Parquet arrives with columns: {_STREAMED[name]}"
+    return _Parameter({name: _required(about)}, read)
 
 
 def _plain(parameter: inspect.Parameter) -> _Parameter:
@@ -144,10 +157,11 @@ def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_checked(spark, args.pages, schema)
 
 
-def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.layout:
-        return list_csv_files(spark, args.files, args.layout, args.instrument)
-    return read_checked(spark, args.files, schemas.CSV_FILES)
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | CsvFolder:
+    if not args.layout:
+        return read_checked(spark, args.files, schemas.CSV_FILES)
+    on_disk = list_csv_files if args.job is collect.archive_csv_files else CsvFolder
+    return on_disk(spark, args.files, args.layout, args.instrument)
 
 
 def _transport(spark: SparkSession, args: argparse.Namespace) -> transport.Transport:
@@ -167,7 +181,7 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> transport.RetryRule
 def _sender(spark: SparkSession, args: argparse.Namespace) -> Sender:
     if args.webhook == "rehearsal":
         return rehearsal_sender
-    return WebhookSender(args.webhook, args.token_variable)
+    return ChannelSender(Webhook(args.webhook), Tokens(args.token_folder, args.token_variable))
 
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
@@ -216,7 +230,8 @@ _PARAMETERS = {
     "sender": _Parameter(
         {
             "webhook": _required("URL to post alerts to, or 'rehearsal' to send nothing"),
-            "token_variable": {"help": "the executors' environment variable with a bearer token"},
+            "token_folder": {"help": "the executors' folder with a <channel>.token file each"},
+            "token_variable": {"help": "their environment variable with the token for the rest"},
         },
         _sender,
     ),
@@ -231,6 +246,10 @@ _PARAMETERS = {
         {"clock": {"type": datetime.fromisoformat, "help": "time of the run (default: now)"}},
         lambda spark, args: args.clock or datetime.now(UTC).replace(microsecond=0),
     ),
+    "fixed_clock": _Parameter(
+        {"clock": {"type": datetime.fromisoformat, "help": "time of every batch (default: now)"}},
+        lambda spark, args: args.clock,
+    ),
     "database": _Parameter(
         {
             "jdbc_url": _required("a database that the executors can reach"),
@@ -288,6 +307,8 @@ def build_parser() -> argparse.ArgumentParser:
         options = {n: o for p in _parameters(job).values() for n, o in p.options.items()}
         if job in STREAM_JOBS:
             options["every"] = {"help": "keep running at this interval, such as '1 hour'"}
+        if job in _UNORDERED_STREAMS:
+            options["max_batch_bytes"] = {"type": int, "help": "default: all that has arrived"}
         for option, settings in options.items():
             command.add_argument("--" + option.replace("_", "-"), **settings)
 

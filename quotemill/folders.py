@@ -2,13 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+_NOT_IN_PATHS = "\0"
+
 
 class Folder:
     """A folder, by path or URI. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
@@ -25,14 +28,14 @@ class Folder:
         """What the folder, or its subfolder `name`, holds; nothing if it is missing."""
         if not self.exists(name):
             return []
-        entries = self._files.listStatus(self._resolve(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._paths(self._files.listStatus(self._resolve(name)))
+        return sorted(path.rpartition("/")[2] for path in paths)
 
     def find(self, pattern: str) -> dict[str, list[str]]:
         """The names that match a glob, listed under the name of the folder that holds them."""
         found = {}
-        for entry in self._files.globStatus(self._resolve(pattern)) or []:
-            *_, parent, name = entry.getPath().toString().split("/")
+        for path in self._paths(self._files.globStatus(self._resolve(pattern))):
+            *_, parent, name = path.split("/")
             found.setdefault(parent, []).append(name)
         return found
 
@@ -58,5 +61,13 @@ class Folder:
         finally:
             stream.close()
 
+    def _paths(self, entries) -> list[str]:
+        """All in one reply: a call into the JVM for each entry would cost more than the listing."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths)
+        return listed.mkString(_NOT_IN_PATHS).split(_NOT_IN_PATHS)
+
     def _resolve(self, name: str):
         return self._to_path(self.child(name))

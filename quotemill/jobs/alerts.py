@@ -1,7 +1,8 @@
 """Check each instrument's last two quotes, and tell its channels if the price moved.
 
 Every job queues its messages in the outbox and then sends what the outbox owes, so a rerun repeats
-only the sends that failed.
+only the sends that failed. A message belongs to one quote: a correction that is stored under the
+same time is announced on its own.
 """
 
 from datetime import datetime
@@ -10,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.messages import fill_template
+from quotemill.functions.prices import price_changed
 from quotemill.functions.times import UNPADDED_DISPLAY_FORMAT, instant, local_display_time
 from quotemill.jobs.progress import backlog
 from quotemill.operators.alerts import (
-    NOTICE,
+    QUOTE_NOTICE,
     Wording,
-    notices,
+    advancing_quotes,
+    fan_out,
     render_alert,
     subscribed_channels,
     with_deltas,
@@ -33,19 +36,25 @@ OPERATOR_TEMPLATE = "{instrument} changed\n" + _WHOLE_PRICES
 
 def send_outbox(warehouse: Warehouse, sender: Sender, clock: datetime) -> DataFrame:
     """Send what the outbox still owes, once per quote and channel. Returns each send's outcome."""
-    table = warehouse.ensure_table
-    return deliver_alerts(table("alert_outbox"), table("delivery_log"), sender, clock)
+    tables = map(warehouse.ensure_table, ("alert_outbox", "delivery_log", "owed_alerts"))
+    return deliver_alerts(*tables, sender, clock)
+
+
+def _queue(messages: DataFrame, source: str, warehouse: Warehouse, clock: datetime) -> DataFrame:
+    """Queue and return messages, each about the quote `seq` of the table `source`."""
+    messages = materialize(messages.withColumn("quote_ref", F.concat_ws(":", F.lit(source), "seq")))
+    queue_alerts(messages, warehouse.ensure_table("alert_outbox"), clock)
+    return messages
 
 
 def _notify(
-    messages: DataFrame, warehouse: Warehouse, sender: Sender, clock: datetime
+    messages: DataFrame, source: str, warehouse: Warehouse, sender: Sender, clock: datetime
 ) -> DataFrame:
     """Queue and send messages. Returns them with whether each has been `delivered` by now."""
-    outbox, log = warehouse.ensure_table("alert_outbox"), warehouse.ensure_table("delivery_log")
-    messages = materialize(messages)
-    queue_alerts(messages, outbox, clock)
-    deliver_alerts(outbox, log, sender, clock)
-    return messages.join(notices(outbox.read(), log.read()).select(*NOTICE, "delivered"), NOTICE)
+    messages = _queue(messages, source, warehouse, clock)
+    send_outbox(warehouse, sender, clock)
+    owed = warehouse.ensure_table("owed_alerts").read().select(*QUOTE_NOTICE, "alert_id")
+    return messages.join(owed, QUOTE_NOTICE, "left").withColumn("delivered", F.isnull("alert_id"))
 
 
 def current_changes(quotes: DataFrame, wording: Wording = Wording()) -> DataFrame:
@@ -68,7 +77,7 @@ def run_alerts(
     channels = subscribed_channels(subscriptions).where("both_configured")
     messages = channels.join(for_skewed_join(alerts), SERIES)
     figures = ["buy", "sell", "prev_buy", "prev_sell", "buy_delta", "sell_delta"]
-    return _notify(messages, warehouse, sender, clock).select(
+    return _notify(messages, "quotes", warehouse, sender, clock).select(
         "instrument", "channel", "ts", *figures, "local_time", "message", "delivered"
     )
 
@@ -95,6 +104,34 @@ def update_alerts(
     return run_alerts(quotes, subscriptions, instruments, warehouse, sender, clock, wording)
 
 
+def queue_new_changes(
+    subscriptions: DataFrame,
+    instruments: DataFrame,
+    warehouse: Warehouse,
+    clock: datetime,
+    wording: Wording = Wording(),
+) -> None:
+    """Record and queue every price change among the quotes loaded since the last call.
+
+    Unlike the hourly check this misses no change between two looks. A late quote announces
+    nothing. The first call, or the first after a rewrite of the quotes, only notes their state.
+    """
+    announced, changes = map(warehouse.ensure_table, ("announced_quotes", "price_alerts"))
+    if not (new := backlog(warehouse, "quotes", announced)):
+        return
+    if new.appended is None:
+        known = warehouse.ensure_table("quotes").read()
+    else:
+        known = announced.read().union(new.appended)
+        moves = advancing_quotes(known).where(price_changed())
+        moves = moves.withColumn("local_time", local_display_time("ts", wording.zone))
+        alerts = materialize(render_alert(moves, instruments, wording))
+        changes.append(alerts.join(changes.read_same_hours(alerts), "seq", "left_anti"), new.label)
+        channels = subscribed_channels(subscriptions).where("both_configured")
+        _queue(fan_out(alerts, channels), "quotes", warehouse, clock)
+    announced.replace(latest_by_time(known, 1), new.label)
+
+
 def _shown_time(clock: datetime) -> Column:
     return local_display_time(instant(clock), "UTC", UNPADDED_DISPLAY_FORMAT)
 
@@ -124,7 +161,7 @@ def run_alerts_any_channel(
     channels = subscriptions.where("configured").select("instrument", "channel").distinct()
     messages = channels.join(for_skewed_join(alerts), SERIES)
     shown_time = _shown_time(clock).alias("shown_time")
-    return _notify(messages, warehouse, sender, clock).select(
+    return _notify(messages, "legacy_quotes", warehouse, sender, clock).select(
         "instrument", "channel", *_legacy_prices(), shown_time, "message", "delivered"
     )
 
@@ -148,7 +185,7 @@ def run_alerts_one_channel(
         {"channel": F.lit(channel), "message": _legacy_message(template, clock)}
     )
     if channel:
-        sends = _notify(messages, warehouse, sender, clock)
+        sends = _notify(messages, "legacy_quotes", warehouse, sender, clock)
     else:
         sends = messages.withColumn("delivered", F.lit(False)).limit(0)
     outcome = (

@@ -9,7 +9,13 @@ from quotemill.functions.names import base_name
 from quotemill.functions.times import instant
 from quotemill.jobs.progress import unprocessed
 from quotemill.operators.rows import last_per_key
-from quotemill.sinks.archive import archive_dataset, land_snapshots, not_yet_landed
+from quotemill.sinks.archive import (
+    VERSIONS,
+    archive_dataset,
+    land_snapshots,
+    not_yet_landed,
+    read_archive,
+)
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.feeds import read_snapshot_files
@@ -33,14 +39,14 @@ def archive_feeds(warehouse: Warehouse, archive: Warehouse) -> DataFrame:
     """Archive newly landed payloads and note each feed's newest. Returns the archive."""
     payloads = archive.ensure_table("feed_archive")
     newest = archive.ensure_table("newest_snapshots")
-    for label, landed in unprocessed(warehouse, "landing", done_in=newest):
-        payloads.upsert(landed, label)
+    for label, landed in unprocessed(warehouse, "landing", begun_in=payloads, done_in=newest):
+        payloads.append(landed, label)
         times = newest.read().unionByName(landed.select("feed_id", "captured_at"))
         newest.replace(last_per_key(times, ["feed_id"], ["captured_at"]), label)
     latest = newest.read().withColumnRenamed("captured_at", "newest_at")
     is_latest = (F.col("captured_at") == F.col("newest_at")).alias("is_latest")
     return (
-        payloads.read()
+        read_archive(payloads, VERSIONS["feed_archive"])
         .join(latest, "feed_id")
         .select("name", "feed_id", "captured_at", "poll_id", "body", "n_records", is_latest)
     )
@@ -71,8 +77,8 @@ def poll_feeds(
 
 def archive_csv_files(files: DataFrame, archive: Warehouse) -> DataFrame:
     """Archive the latest content under each file name. A missing file leaves its copy alone."""
-    table = archive.ensure_table("csv_archive")
+    table, version = archive.ensure_table("csv_archive"), VERSIONS["csv_archive"]
     found = files.where(F.col("content").isNotNull()).withColumn("name", base_name("path"))
-    archive_dataset(found, table, ["modified_at", "file_id"])
+    archive_dataset(found, table, version)
     n_bytes = F.octet_length("content").cast("bigint").alias("n_bytes")
-    return table.read().select("name", "file_id", "content", n_bytes)
+    return read_archive(table, version).select("name", "file_id", "content", n_bytes)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quotemill.jobs.alerts import current_changes, newest_quotes
 from quotemill.jobs.collect import land_feeds
 from quotemill.jobs.load import run_etl
-from quotemill.jobs.marts import update_mart
-from quotemill.jobs.progress import label_of
-from quotemill.operators.rows import SERIES
+from quotemill.jobs.marts import sell_days, update_mart
+from quotemill.jobs.progress import backlog
+from quotemill.operators.rows import DAY_KEY, SERIES
+from quotemill.session import materialize
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.transport import Transport
 
@@ -29,32 +30,41 @@ def run_full_cycle(
     """
     land_feeds(polls, transport, warehouse)
     run_etl(instruments, warehouse)
-    mart = update_mart(warehouse, clock)
-    changes = _record_alerts(warehouse)
-    return _report(warehouse, mart, changes)
+    update_mart(warehouse, clock)
+    return _report(warehouse, _record_alerts(warehouse))
 
 
 def _record_alerts(warehouse: Warehouse) -> DataFrame:
     alerts = warehouse.ensure_table("price_alerts")
     changes = current_changes(newest_quotes(warehouse))
-    alerts.append(changes.join(alerts.read(), "seq", "left_anti"))
+    alerts.append(changes.join(alerts.read_same_hours(changes), "seq", "left_anti"))
     return changes
 
 
-def _report(warehouse: Warehouse, mart: DataFrame, changes: DataFrame) -> DataFrame:
-    quotes = warehouse.ensure_table("quotes")
-    landed = {label_of("landing", commit) for commit in warehouse.ensure_table("landing").commits()}
-    loaded = quotes.read_commits([commit for commit in quotes.commits() if commit.label in landed])
-    days = mart.groupBy(*SERIES).agg(
-        F.count("*").alias("mart_days"), F.max_by("avg_sell", "quote_date").alias("last_avg_sell")
-    )
+def _quote_totals(warehouse: Warehouse) -> DataFrame:
+    """Each instrument's `n_added` and `n_quotes`, kept up from only the latest loads."""
+    quotes, totals = warehouse.ensure_table("quotes"), warehouse.ensure_table("quote_totals")
+    if new := backlog(warehouse, "quotes", totals):
+        earlier, uncounted = totals.read(), new.appended
+        if uncounted is None:
+            earlier, uncounted = earlier.withColumn("n_quotes", F.lit(0)), quotes.read()
+        fed = quotes.read_commits([c for c in new.commits if c.label.startswith("landing-")])
+        counts = earlier.union(fed.select(*SERIES, F.lit(1), F.lit(0)))
+        counts = counts.union(uncounted.select(*SERIES, F.lit(0), F.lit(1)))
+        totals.replace(counts.groupBy(*SERIES).sum().toDF(*counts.columns), new.label)
+    return totals.read().where(F.col("n_quotes") > 0)
+
+
+def _report(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    n_days = F.sum(F.datediff("last_day", "first_day") + 1).alias("mart_days")
+    spans = sell_days(warehouse).groupBy(*SERIES)
+    last_days = materialize(spans.agg(n_days, F.max("last_day").alias("quote_date")))
+    mart = warehouse.ensure_table("daily_mart").read_same_days(last_days)
+    means = mart.select(*DAY_KEY, F.col("avg_sell").alias("last_avg_sell"))
     return (
-        quotes.read()
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("n_quotes"))
-        .join(loaded.groupBy(*SERIES).agg(F.count("*").alias("n_added")), SERIES, "left")
-        .join(days, SERIES, "left")
+        _quote_totals(warehouse)
+        .join(last_days.join(means, DAY_KEY, "left"), SERIES, "left")
         .join(changes.select(*SERIES, F.col("changed").alias("alerted")), SERIES, "left")
-        .fillna({"n_added": 0, "mart_days": 0, "alerted": False})
+        .fillna({"mart_days": 0, "alerted": False})
         .select("instrument", "n_added", "n_quotes", "mart_days", "last_avg_sell", "alerted")
     )

@@ -24,7 +24,7 @@ from quotemill.session import materialize
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Commit, Table
 from quotemill.sinks.warehouse import Warehouse
-from quotemill.sources.csv_logs import read_quote_csv
+from quotemill.sources.csv_logs import CsvFolder, read_csv_folder, read_quote_csv
 from quotemill.sources.feeds import project_raw_with_defaults
 from quotemill.sources.pages import BUY_SPAN, SELL_SPAN, extract_html_quotes
 from quotemill.sources.transport import RetryRule, Transport, fetch_pages
@@ -45,13 +45,13 @@ def collect_feed_prices(
 ) -> DataFrame:
     """Log the tracked prices of newly landed snapshots and insert them as the nearest integers."""
     table = warehouse.ensure_table
-    legacy = table("legacy_quotes")
+    legacy, rejects = table("legacy_quotes"), table("rejected_collected")
     commits = []
-    for label, snapshots in unprocessed(warehouse, source, done_in=legacy):
+    for label, snapshots in unprocessed(warehouse, source, begun_in=rejects, done_in=legacy):
         records = project_raw_with_defaults(snapshots, keep_broken=True)
         checked = with_whole_prices(check_feed_records(records, instruments), round_price)
         checked = materialize(checked)
-        table("rejected_collected").append(rejected(checked), label)
+        rejects.append(rejected(checked), label)
         table("feed_log").append(_with_log_stamp(accepted(checked)), label)
         commits.append(_insert_absent(accepted(checked), legacy, label))
     return legacy.read_commits(commits)
@@ -77,12 +77,12 @@ def scrape_page_prices(
     """Fetch price pages, read both prices from each, log them and insert them."""
     store_pages(pages, transport, warehouse, retry)
     table = warehouse.ensure_table
-    legacy = table("legacy_quotes")
+    legacy, rejects = table("legacy_quotes"), table("rejected_pages")
     commits = []
-    for label, fetched in unprocessed(warehouse, "pages", done_in=legacy):
+    for label, fetched in unprocessed(warehouse, "pages", begun_in=rejects, done_in=legacy):
         served = fetched.where(F.col("outcome") == "ok")
         checked = materialize(extract_html_quotes(served, sell_span, buy_span))
-        table("rejected_pages").append(rejected(checked), label)
+        rejects.append(rejected(checked), label)
         logged = accepted(checked).withColumnsRenamed({"sell_price": "sell", "buy_price": "buy"})
         table("scrape_log").append(_with_log_stamp(logged), label)
         commits.append(_insert_absent(accepted(checked), legacy, label))
@@ -106,14 +106,15 @@ def scrape_boards(
     return scrape_page_prices(pages, transport, warehouse, retry, sell_span, buy_span)
 
 
-def restore_legacy_from_csv(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def restore_legacy_from_csv(files: DataFrame | CsvFolder, warehouse: Warehouse) -> DataFrame:
     """Insert the rows that reached a feed or scrape CSV log but not the legacy table."""
 
     def as_logging_job_did(price: Column) -> Column:
         from_feed = F.col("layout") == "feed"
         return F.when(from_feed, round_price(price)).otherwise(truncate_price(price))
 
-    records = read_quote_csv(files.where(F.col("layout").isin("feed", "scrape")))
+    records = read_csv_folder(files) if isinstance(files, CsvFolder) else read_quote_csv(files)
+    records = records.where(F.col("layout").isin("feed", "scrape"))
     checked = with_whole_prices(check_quotes(records), as_logging_job_did)
     no_code = F.isnull("instrument") | (F.col("instrument") == "")
     checked = materialize(reject_where(checked, no_code, "bad_instrument"))

@@ -1,4 +1,7 @@
-"""Load the quotes table from landed snapshots, from the raw log, or from clean CSV logs."""
+"""Load the quotes table from landed snapshots, from the raw log, or from CSV logs."""
+
+import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +20,34 @@ from quotemill.operators.cleaning import (
     rejected,
 )
 from quotemill.operators.incremental import loaded_keys, new_quotes
-from quotemill.operators.rows import QUOTE_KEY, SERIES, first_per_key, last_per_key
+from quotemill.operators.rows import QUOTE_KEY, SERIES, first_per_key
 from quotemill.operators.series import with_row_number
 from quotemill.session import materialize
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
 from quotemill.sinks.warehouse import Warehouse
-from quotemill.sources.csv_logs import LAYOUTS, read_quote_csv
+from quotemill.sources.csv_logs import LAYOUTS, LOG_ORDER, CsvFolder, read_logs
 from quotemill.sources.feeds import project_raw
 
+_RELOAD_LABEL = "reload-"
+
 
-def _unstored(checked: DataFrame, arrival: str, quotes: Table) -> DataFrame:
+def unstored(checked: DataFrame, arrival: Sequence[str], quotes: Table) -> DataFrame:
     """The first accepted row of each instrument and time that `quotes` lacks, with its `seq`."""
-    preference = [arrival, "buy", "sell"]
+    preference = [*arrival, "buy", "sell"]
     valid = accepted(checked).select(*QUOTE_KEY, *preference)
     loaded = loaded_keys(quotes.read_same_hours(valid))
     fresh = new_quotes(first_per_key(valid, QUOTE_KEY, preference), loaded)
-    return with_new_ids(fresh, quotes, "seq", [arrival, "ts", "instrument"])
+    return with_new_ids(fresh, quotes, "seq", [*arrival, "ts", "instrument"])
+
+
+def _as_clean_log(quotes: DataFrame) -> DataFrame:
+    return quotes.withColumns({"stamp": format_stamp("ts"), **calendar_parts()})
+
+
+def _with_arrival_no(added: DataFrame) -> DataFrame:
+    numbered = with_row_number(added, SERIES, ["seq"], "arrival_no")
+    return numbered.select(*QUOTE_KEY, "seq", "arrival_no", "buy", "sell")
 
 
 def clean_raw_log(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -52,14 +66,13 @@ def run_etl(instruments: DataFrame, warehouse: Warehouse, source: str = "landing
     table = warehouse.ensure_table
     quotes = table("quotes")
     commits = []
-    for label, snapshots in unprocessed(warehouse, source, done_in=quotes):
+    for label, snapshots in unprocessed(warehouse, source, table("raw_log"), done_in=quotes):
         records = materialize(project_raw(snapshots, keep_broken=True))
         table("raw_log").append(records.where(~F.col("broken")), label)
         checked = materialize(check_feed_records(records, instruments))
         table("rejected_records").append(rejected(checked), label)
-        fresh = _unstored(checked, "poll_id", quotes)
-        logged = fresh.withColumns({"stamp": format_stamp("ts"), **calendar_parts()})
-        table("clean_log").append(logged, label)
+        fresh = unstored(checked, ["poll_id"], quotes)
+        table("clean_log").append(_as_clean_log(fresh), label)
         commits.append(quotes.append(fresh, label))
     return quotes.read_commits(commits).withColumns(calendar_parts())
 
@@ -69,28 +82,49 @@ def load_raw_log(raw: DataFrame, instruments: DataFrame, warehouse: Warehouse) -
     quotes = warehouse.ensure_table("quotes")
     checked = materialize(check_quotes(filter_instruments(raw, instruments)))
     warehouse.ensure_table("rejected_raw").append_missing(rejected(checked))
-    commit = quotes.append(_unstored(checked, "logged_at", quotes))
-    numbered = with_row_number(quotes.read_commits([commit]), SERIES, ["seq"], "arrival_no")
-    return numbered.select(*QUOTE_KEY, "seq", "arrival_no", "buy", "sell")
+    commit = quotes.append(unstored(checked, ["logged_at"], quotes))
+    return _with_arrival_no(quotes.read_commits([commit]))
+
+
+def reload_raw_csv(
+    files: DataFrame | CsvFolder, instruments: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    """Recover the quotes that raw CSV logs hold and the table lacks, numbered in log order.
+
+    Of several records for one instrument and time the first valid one counts. Returns the new
+    quotes, with each instrument's `arrival_no` and the `path` of their log.
+    """
+    quotes, log = warehouse.ensure_table("quotes"), warehouse.ensure_table("clean_log")
+    checked = materialize(check_quotes(filter_instruments(read_logs(files, "raw"), instruments)))
+    warehouse.ensure_table("rejected_csv").append_missing(rejected(checked))
+    fresh = unstored(checked, LOG_ORDER, quotes)
+    added = quotes.read_commits([quotes.append(fresh, _RELOAD_LABEL + secrets.token_hex(8))])
+    # This also catches up on a reload that was stopped before it had logged its quotes.
+    logged = log.labels()
+    for commit in quotes.commits():
+        if commit.label.startswith(_RELOAD_LABEL) and commit.label not in logged:
+            log.append(_as_clean_log(quotes.read_commits([commit])), commit.label)
+    numbered = _with_arrival_no(added)
+    return numbered.join(fresh.select("seq", "path"), "seq").select(*numbered.columns, "path")
 
 
 def bulk_append(
-    files: DataFrame, warehouse: Warehouse, table: str = "quotes", load_id: str = ""
+    files: DataFrame | CsvFolder, warehouse: Warehouse, table: str = "quotes", load_id: str = ""
 ) -> DataFrame:
     """Append every sound record of the clean CSV logs, repeats too, all or nothing.
 
-    A load that is given a `load_id` is applied only once. Returns the appended quotes.
+    They are numbered in log order. A load that is given a `load_id` is applied only once. Returns
+    the appended quotes.
     """
     quotes = warehouse.ensure_table(table)
-    logs = files.where(F.col("layout") == "clean")
-    records = read_quote_csv(last_per_key(logs, ["path"], ["modified_at", "file_id"]))
+    records = read_logs(files, "clean")
     compact_stamp = parse_stamp(F.col("stamp"))
     checked = check_quotes(records, compact_stamp, parse_decimal, prices_required=False)
     bad_code = F.isnull("instrument") | (F.length("instrument") > TEXT_LIMITS["instrument"])
     checked = reject_where(checked, bad_code, "bad_instrument")
-    checked = reject_where(checked, F.col("n_fields") != len(LAYOUTS["clean"]), "bad_field_count")
-    checked = materialize(checked)
+    complete = F.col("n_fields").eqNullSafe(len(LAYOUTS["clean"]))
+    checked = materialize(reject_where(checked, ~complete, "bad_field_count"))
     warehouse.ensure_table("rejected_csv").append_missing(rejected(checked))
-    sound = accepted(checked).select("file_id", "record_no", *QUOTE_KEY, "buy", "sell")
-    numbered = with_new_ids(sound, quotes, "seq", ["file_id", "record_no"])
+    sound = accepted(checked).select(*LOG_ORDER, *QUOTE_KEY, "buy", "sell")
+    numbered = with_new_ids(sound, quotes, "seq", LOG_ORDER)
     return quotes.read_commits([quotes.append(numbered, load_id)])

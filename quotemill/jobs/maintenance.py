@@ -1,4 +1,4 @@
-"""Jobs that rewrite a whole table. The earlier version stays readable until the new one is done."""
+"""Jobs that set up or rewrite whole tables. An old version is readable until the new is done."""
 
 from pyspark.sql import DataFrame
 
@@ -6,9 +6,22 @@ from quotemill.functions.times import quote_date
 from quotemill.operators.cleaning import route_by_instrument
 from quotemill.operators.history import history_json
 from quotemill.operators.incremental import combine_histories, compact_repeated_loads
+from quotemill.sinks.archive import VERSIONS, read_archive
 from quotemill.sinks.warehouse import Warehouse
 
 
+def ensure_tables(
+    warehouse: Warehouse, tables: str = "quotes,legacy_quotes,daily_mart"
+) -> dict[str, str]:
+    """Create each of the comma-separated tables if it is absent. An unknown name is an error.
+
+    Existing tables and their rows are left alone, and nothing is created if any name is unknown.
+    Returns whether each table was "created" or "kept".
+    """
+    known = {name: warehouse.ensure_table(name) for name in tables.split(",")}
+    return {name: "created" if table.create() else "kept" for name, table in known.items()}
+
+
 def _rewrite(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     table = warehouse.ensure_table(name)
     table.replace(rows)
@@ -30,6 +43,22 @@ def compact_quotes(quotes: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _rewrite(warehouse, "compacted_quotes", compact_repeated_loads(quotes))
 
 
+def repair_quotes(warehouse: Warehouse) -> DataFrame:
+    """Remove the copies from the quotes table itself, so that all later jobs read it without them.
+
+    The `seq` of a removed copy is never issued again.
+    """
+    quotes = warehouse.ensure_table("quotes")
+    quotes.last_id("seq")
+    return _rewrite(warehouse, "quotes", compact_repeated_loads(quotes.read()))
+
+
+def compact_archives(archive: Warehouse) -> None:
+    """Rewrite both archives without their hidden versions, which `superseded` then lists."""
+    for name, version in VERSIONS.items():
+        _rewrite(archive, name, read_archive(archive.ensure_table(name), version))
+
+
 def migrate_legacy_quotes(quotes: DataFrame, legacy: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store live and legacy quotes as one history, tagged by origin."""
     return _rewrite(warehouse, "combined_quotes", combine_histories(quotes, legacy))

@@ -1,7 +1,7 @@
 """How a job knows where it stopped.
 
-A job takes the commits of its source table one at a time and labels all that it writes with that
-commit. Its last write marks the commit as done; after a stop, the earlier ones are skipped.
+A job takes all new commits of its source table as one batch, and labels what it writes with the
+newest of them. Its last write marks the batch as done; after a stop, the earlier ones are skipped.
 """
 
 from collections.abc import Iterator
@@ -15,20 +15,30 @@ from quotemill.sinks.warehouse import Warehouse
 
 
 def label_of(source: str, commit: Commit) -> str:
-    """The label for what is written from one commit of table `source`."""
+    """The label for what is written from the commits of table `source` up to this one."""
     return f"{source}-{commit.token}"
 
 
+def _pending(source: str, commits: list[Commit], done: set[str]) -> list[Commit]:
+    covered = max((c.number for c in commits if label_of(source, c) in done), default=0)
+    return [commit for commit in commits if commit.number > covered]
+
+
 def unprocessed(
-    warehouse: Warehouse, source: str, done_in: Table
+    warehouse: Warehouse, source: str, begun_in: Table, done_in: Table
 ) -> Iterator[tuple[str, DataFrame]]:
-    """The label and rows of each commit of table `source` that `done_in` has no write for."""
-    table = warehouse.ensure_table(source)
-    done = done_in.labels()
-    for commit in table.commits():
-        label = label_of(source, commit)
-        if label not in done:
-            yield label, spread(table.read_commits([commit]))
+    """The label and rows of what table `source` gained since the job's last write to `done_in`.
+
+    That is one batch, unless the job's first write, to `begun_in`, shows that a stopped run began
+    on a part of it. That part is then finished first, as it was.
+    """
+    table, begun, batch = warehouse.ensure_table(source), begun_in.labels(), []
+    pending = _pending(source, table.commits(), done_in.labels())
+    for commit in pending:
+        batch.append(commit)
+        if label_of(source, commit) in begun or commit == pending[-1]:
+            yield label_of(source, commit), spread(table.read_commits(batch))
+            batch = []
 
 
 class Backlog(NamedTuple):
@@ -39,16 +49,22 @@ class Backlog(NamedTuple):
 
     label: str
     appended: DataFrame | None
+    commits: list[Commit]
 
 
 def backlog(warehouse: Warehouse, source: str, summary: Table) -> Backlog | None:
-    """All commits of table `source` that `summary` does not cover; None if it is up to date."""
+    """All commits of table `source` that `summary` does not cover; None if it is up to date.
+
+    A summary that was adopted covers the rows that the source adopted.
+    """
     table = warehouse.ensure_table(source)
-    commits, done = table.commits(), summary.labels()
-    covered = [commit.number for commit in commits if label_of(source, commit) in done]
-    pending = [commit for commit in commits if commit.number > max(covered, default=0)]
+    commits, written = table.commits(), summary.commits()
+    done = {commit.label for commit in written}
+    if commits and written and commits[0].mode == written[0].mode == "adopt":
+        done.add(label_of(source, commits[0]))
+    pending = _pending(source, commits, done)
     if not pending:
         return None
-    only_grew = covered and all(commit.mode == "append" for commit in pending)
+    only_grew = pending != commits and all(commit.mode == "append" for commit in pending)
     appended = table.read_commits(pending) if only_grew else None
-    return Backlog(label_of(source, pending[-1]), appended)
+    return Backlog(label_of(source, pending[-1]), appended, pending)

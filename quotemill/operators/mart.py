@@ -108,6 +108,49 @@ def touched_days(arrived: DataFrame) -> DataFrame:
     return drop_null_prices(arrived).select(*DAY_KEY).distinct()
 
 
+def day_spans(days: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Runs of consecutive days as `first_day` and `last_day`, merged with the `earlier` runs."""
+    spans = days.select(*SERIES, *[F.col("quote_date").alias(n) for n in ("first_day", "last_day")])
+    in_order = Window.partitionBy(*SERIES).orderBy("first_day", "last_day")
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        (spans if earlier is None else spans.unionByName(earlier))
+        .withColumn("opens", F.datediff("first_day", reached) > 1)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*SERIES, "run")
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .drop("run")
+    )
+
+
+def days_around(touched: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each touched day and its two neighbours in `spans`, however far off.
+
+    The day and the one after it are `affected`. The one before is only compared with.
+    """
+    in_order, day = Window.partitionBy(*SERIES).orderBy("first_day"), F.col("quote_date")
+    linked = spans.withColumns(
+        {"before": F.lag("last_day").over(in_order), "after": F.lead("first_day").over(in_order)}
+    )
+    before = F.when(day > F.col("first_day"), day - 1).otherwise(F.col("before"))
+    after = F.when(day < F.col("last_day"), day + 1).otherwise(F.col("after"))
+    return (
+        touched.join(linked, SERIES)
+        .where(day.between(F.col("first_day"), F.col("last_day")))
+        .select(*SERIES, F.posexplode(F.array(before, day, after)).alias("place", "quote_date"))
+        .dropna(subset="quote_date")
+        .groupBy(*DAY_KEY)
+        .agg((F.max("place") > 0).alias("affected"))
+    )
+
+
+def recompute_days(quotes: DataFrame, days: DataFrame) -> DataFrame:
+    """The mart rows of the affected `days_around`, from the quotes alone."""
+    counts = daily_price_counts(quotes).join(days, DAY_KEY)
+    figures = day_over_day_change(price_statistics(counts, [*DAY_KEY, "affected"]))
+    return figures.where("affected").drop("affected")
+
+
 def revise_days(mart: DataFrame, quotes: DataFrame, touched: DataFrame) -> DataFrame:
     """The mart rows that must change after the `touched` days received quotes.
 

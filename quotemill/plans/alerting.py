@@ -90,3 +90,9 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how many alerts got through and how fast."""
     outbox = load(spark, data_dir, "alert_outbox")
     return alerts.delivery_report(outbox, load(spark, data_dir, "delivery_log"))
+
+
+def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and channel, which due alerts were delivered, are pending or are missing."""
+    tables = ("stored_quotes", "subscriptions", "alert_outbox", "delivery_log")
+    return alerts.reconcile_alerts(*(load(spark, data_dir, table) for table in tables))

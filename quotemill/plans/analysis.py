@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import market, timeline, trends
+from quotemill.operators import break_even, market, timeline, trends
 from quotemill.sources.parquet import load
 
 
@@ -56,6 +56,11 @@ def daily_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.daily_spread(load(spark, data_dir, "stored_quotes"))
 
 
+def break_even_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each quote its dealer would first buy back at that quote's sell price."""
+    return break_even.break_even_times(load(spark, data_dir, "stored_quotes"))
+
+
 def best_dealer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, purity and hour, the dealer that asked least and the one that paid most."""
     quotes = load(spark, data_dir, "stored_quotes")

@@ -1,19 +1,50 @@
 """Clean quotes, load them, and look after the tables that hold them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.functions.times import quote_date
 from quotemill.jobs import cycle, legacy, maintenance
 from quotemill.jobs import load as loads
 from quotemill.operators import cleaning, quality
 from quotemill.operators.incremental import WHOLE_QUOTE
-from quotemill.plans.rehearsal import CLOCK, new_warehouse
+from quotemill.plans.rehearsal import CLOCK, logs_on_disk, new_warehouse
 from quotemill.session import materialize
 from quotemill.sinks.database import export_quotes
+from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.database import embedded_database, read_database_quotes
 from quotemill.sources.parquet import load, load_for_parsing
 from quotemill.sources.transport import recorded_poll
 
+# The tables that loads and marts need, each with its input and its id column.
+_CORE_TABLES = {
+    "quotes": ("stored_quotes", "seq"),
+    "legacy_quotes": ("legacy_quotes", "legacy_id"),
+    "daily_mart": ("stored_mart", "mart_id"),
+}
+
+
+def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What setting up a warehouse does while it is empty, and again once its tables are loaded."""
+    warehouse, asked_for = new_warehouse(spark), [*_CORE_TABLES, "no_such_table"]
+    reports = [_set_up(warehouse, name, run_no=1) for name in asked_for]
+    for name, (source, _) in _CORE_TABLES.items():
+        warehouse.ensure_table(name).append(load(spark, data_dir, source))
+    reports += [_set_up(warehouse, name, run_no=2) for name in asked_for]
+    columns = ["run_no", "table_name", "outcome", "n_rows", "last_id"]
+    return reduce(lambda rows, more: rows.union(more), reports).toDF(*columns)
+
+
+def _set_up(warehouse: Warehouse, name: str, run_no: int) -> DataFrame:
+    try:
+        outcome = maintenance.ensure_tables(warehouse, name)[name]
+    except ValueError:
+        return warehouse.spark.range(1).select(*map(F.lit, (run_no, name, "refused", None, None)))
+    stored = warehouse.ensure_table(name).read().agg(F.count("*"), F.max(_CORE_TABLES[name][1]))
+    return stored.select(*map(F.lit, (run_no, name, outcome)), "*")
+
 
 def clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log with parsed prices, times and calendar fields, or a reason for rejection."""
@@ -53,6 +84,13 @@ def load_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_raw_log(raw, instruments, warehouse)
 
 
+def reload_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that the raw CSV logs add to the stored ones, numbered in log order."""
+    logs = logs_on_disk(load(spark, data_dir, "csv_files"), "raw")
+    warehouse = new_warehouse(spark, data_dir, quotes="stored_quotes")
+    return loads.reload_raw_csv(logs, load(spark, data_dir, "instruments"), warehouse)
+
+
 def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that a bulk load of the clean CSV logs appends."""
     warehouse = new_warehouse(spark, data_dir, quotes="stored_quotes")

@@ -2,10 +2,11 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.session import work_folder
+from quotemill.session import materialize, work_folder
 from quotemill.sinks.warehouse import Warehouse
+from quotemill.sources.csv_logs import CsvFolder, latest_versions
 from quotemill.sources.parquet import table_path
 
 # A fixed time of the run, so that the same tables always give the same result.
@@ -18,3 +19,12 @@ def new_warehouse(spark: SparkSession, data_dir: str = "", **starting_as: str) -
     for table, input_table in starting_as.items():
         warehouse.ensure_table(table).adopt(table_path(data_dir, input_table))
     return warehouse
+
+
+def logs_on_disk(files: DataFrame, layout: str) -> CsvFolder:
+    """A folder of its own with the latest version of each listed log of this layout."""
+    spark, latest = files.sparkSession, materialize(latest_versions(files, layout))
+    folder = work_folder(spark, "logs")
+    latest.select("file_id", "content").dropna().write.partitionBy("file_id").text(folder)
+    originals = latest.select("file_id", "path", "modified_at")
+    return CsvFolder(spark, folder, layout, pattern="*.txt", originals=originals)

@@ -36,6 +36,8 @@ DELIVERY_LOG = (
     "attempt_id bigint, alert_id bigint, attempted_at timestamp, status int, error string"
 )
 HISTORY_REQUESTS = "request_id bigint, instrument string, quote_date date, requested_at timestamp"
+# The columns that say in which order, or as which, rows arrived. Streams cannot do without them.
+ARRIVAL_COLUMNS = ("seq", "poll_id", "logged_at", "alert_id", "attempt_id")
 
 INPUT_TABLES = {
     "instruments": INSTRUMENTS,

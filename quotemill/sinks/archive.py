@@ -1,6 +1,7 @@
 """Keep payloads and files whole, under their names.
 
 Each is a row of a Parquet table: at scale, one small file apiece would swamp the file system.
+A new version of a name is appended and hides the older ones, so a run writes only what is new.
 """
 
 from collections.abc import Sequence
@@ -10,18 +11,19 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.names import snapshot_name
 from quotemill.operators.rows import last_per_key
-from quotemill.session import materialize
 from quotemill.sinks.table import Commit, Table
 from quotemill.sources.feeds import drop_empty_snapshots
 
+# What tells the versions of a name apart in each archive, most significant first.
+VERSIONS = {"feed_archive": ["poll_id"], "csv_archive": ["modified_at", "file_id"]}
+
 
 def newer_than_stored(
     rows: DataFrame, table: Table, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
     """The rows for whose key the table holds no equal or later `version`."""
-    stored = table.read_same_hours(rows).select(
-        *[F.col(key).alias(f"_{key}") for key in keys], F.struct(*version).alias("_version")
-    )
+    by_key = table.read_same_hours(rows).groupBy(*[F.col(key).alias(f"_{key}") for key in keys])
+    stored = by_key.agg(F.max(F.struct(*version)).alias("_version"))
     same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
     return rows.join(stored, [*same_key, F.struct(*version) <= F.col("_version")], "left_anti")
 
@@ -39,8 +41,13 @@ def land_snapshots(replies: DataFrame, landing: Table) -> Commit:
 
 
 def archive_dataset(files: DataFrame, archive: Table, version: Sequence[str]) -> Commit:
-    """Store the latest `version` of each name, replacing older copies and leaving other names."""
-    latest = last_per_key(files.select(*archive.schema.names), archive.spec.key, version)
+    """Store the latest `version` of each name, unless the archive has it or a later one."""
+    files = files.select(*archive.schema.names)
     if archive.commits():
-        latest = materialize(newer_than_stored(latest, archive, archive.spec.key, version))
-    return archive.upsert(latest)
+        files = newer_than_stored(files, archive, archive.spec.key, version)
+    return archive.append(last_per_key(files, archive.spec.key, version))
+
+
+def read_archive(archive: Table, version: Sequence[str]) -> DataFrame:
+    """The latest `version` of every archived name."""
+    return last_per_key(archive.read(), archive.spec.key, version)

@@ -3,6 +3,9 @@
 Sending is at least once: a task that is lost after sending runs again. The sender therefore gets
 the `alert_id`, by which the receiving side can ignore a repeat. Credentials belong in the sender,
 never in a table.
+
+What is still owed after a run is kept in a table of its own, labelled with how many commits of the
+outbox and of the log it accounts for. A run reads that table and the commits since, nothing older.
 """
 
 import os
@@ -10,22 +13,24 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from pathlib import Path
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import quote, urlencode
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import instant
-from quotemill.operators.alerts import DELIVERED, NOTICE, notices
+from quotemill.operators.alerts import DELIVERED, NOTICE, QUOTE_NOTICE, notices
 from quotemill.operators.incremental import loaded_keys
 from quotemill.session import ship_with_tasks
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
+from quotemill.sources.transport import Reply
 
-# Called with alert id, channel and message; returns the HTTP status.
-Sender = Callable[[int, str, str], int]
+# Called with alert id, channel and message; returns the reply, or only its HTTP status.
+Sender = Callable[[int, str, str], Reply | int]
 
 _ATTEMPT = pa.schema(
     {"attempt_id": pa.int64(), "alert_id": pa.int64(), "status": pa.int32(), "error": pa.string()}
@@ -33,50 +38,102 @@ _ATTEMPT = pa.schema(
 
 
 @dataclass(frozen=True)
-class WebhookSender:
-    """POST channel and message as a form, with a bearer token from the executors' environment."""
+class ChannelSender:
+    """A sender that calls `post` with the message and what `credentials` gives for its channel."""
+
+    post: Callable[[int, str, str, str | None], Reply]
+    credentials: Callable[[str], str | None]
+
+    def __call__(self, alert_id: int, channel: str, message: str) -> Reply:
+        return self.post(alert_id, channel, message, self.credentials(channel))
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """Credentials that are read on the executors.
+
+    A channel's own token is the file `<percent-encoded address>.token` in `folder`. The environment
+    `variable` holds the token of channels without one.
+    """
+
+    folder: str | None = None
+    variable: str | None = None
+
+    def __call__(self, channel: str) -> str | None:
+        own = self.folder and Path(self.folder, f"{quote(channel, safe='@')}.token")
+        if own and (own.exists() or not self.variable):
+            return own.read_text(encoding="utf-8").strip()
+        return self.variable and os.environ[self.variable]
+
+
+@dataclass(frozen=True)
+class Webhook:
+    """POST channel and message as a form, with a bearer token if there is one."""
 
     url: str
-    token_variable: str | None = None
     timeout_seconds: float = 10.0
 
-    def __call__(self, alert_id: int, channel: str, message: str) -> int:
+    def __call__(self, alert_id: int, channel: str, message: str, token: str | None) -> Reply:
         form = urlencode({"channel": channel, "message": message}).encode()
         request = urllib.request.Request(self.url, form, {"Idempotency-Key": str(alert_id)})
-        if self.token_variable:
-            token = os.environ[self.token_variable]
+        if token:
             request.add_unredirected_header("Authorization", f"Bearer {token}")
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.status
-        except HTTPError as error:
-            return error.code
+            response = urllib.request.urlopen(request, timeout=self.timeout_seconds)
+        except HTTPError as refusal:
+            response = refusal
+        with response:
+            return Reply(response.status, response.read().decode(errors="replace"))
+
 
+def _rehearsal_token(channel: str) -> str:
+    return "expired" if channel.endswith("@expired.example") else f"token of {channel}"
 
-def rehearsal_sender(alert_id: int, channel: str, message: str) -> int:
-    """Send nothing, and answer by address: 200 at push.example, 401 at expired.example."""
+
+def _rehearsal_post(alert_id: int, channel: str, message: str, token: str | None) -> Reply:
+    if token != f"token of {channel}":
+        return Reply(401, "invalid access token")
     if channel.endswith("@push.example"):
-        return DELIVERED
-    if channel.endswith("@expired.example"):
-        return 401
+        return Reply(DELIVERED)
     raise ConnectionError(f"cannot reach {channel}")
 
 
+# Sends nothing. Addresses at push.example answer 200, and those at expired.example 401.
+rehearsal_sender = ChannelSender(_rehearsal_post, _rehearsal_token)
+
+
 def queue_alerts(messages: DataFrame, outbox: Table, clock: datetime) -> None:
-    """Add to the outbox each message whose instrument, time and channel it does not hold yet."""
-    unqueued = messages.join(loaded_keys(outbox.read(), NOTICE), NOTICE, "left_anti")
-    queued = unqueued.select(*NOTICE, "message", instant(clock).alias("queued_at"))
-    outbox.append(with_new_ids(queued, outbox, "alert_id", NOTICE))
+    """Add to the outbox each `QUOTE_NOTICE` that it does not hold yet. `messages` is read twice."""
+    known = loaded_keys(outbox.read_same_hours(messages), QUOTE_NOTICE)
+    unqueued = messages.join(known, QUOTE_NOTICE, "left_anti")
+    queued = unqueued.select(*QUOTE_NOTICE, "message", instant(clock).alias("queued_at"))
+    order = ["ts", "instrument", "channel", "quote_ref"]
+    outbox.append(with_new_ids(queued, outbox, "alert_id", order))
 
 
-def deliver_alerts(outbox: Table, log: Table, sender: Sender, clock: datetime) -> DataFrame:
+def deliver_alerts(
+    outbox: Table, log: Table, owed: Table, sender: Sender, clock: datetime
+) -> DataFrame:
     """Send every notice that is not delivered yet. Returns this run's attempts, from the log."""
-    undelivered = notices(outbox.read(), log.read()).where(~F.col("delivered"))
-    owed = with_new_ids(undelivered, log, "attempt_id", ["alert_id"])
-    commit = log.append(_send(owed, sender).withColumn("attempted_at", instant(clock)))
-    ok = F.col("status").eqNullSafe(DELIVERED).alias("ok")
-    attempts = log.read_commits([commit]).join(owed, "alert_id")
-    return attempts.select("alert_id", *NOTICE, "status", ok, "error")
+    queued, settled = outbox.commits(), owed.commits()
+    n_queued, n_logged = map(int, settled[-1].label.split("-")) if settled else (0, 0)
+    new = _as_owed(outbox.read_commits(queued[n_queued:]), owed)
+    if 0 < n_queued < len(queued):
+        older = _as_owed(outbox.read_same_hours(new), owed).join(new, "alert_id", "left_anti")
+        new = new.join(loaded_keys(older, QUOTE_NOTICE), QUOTE_NOTICE, "left_anti")
+    unsettled = notices(owed.read().unionByName(new), log.read_commits(log.commits()[n_logged:]))
+    due = with_new_ids(unsettled.where(~F.col("delivered")), log, "attempt_id", ["alert_id"])
+
+    commit = log.append(_send(due, sender).withColumn("attempted_at", instant(clock)))
+    ok = F.col("status").eqNullSafe(DELIVERED)
+    attempts = log.read_commits([commit]).join(due, "alert_id")
+    owed.replace(attempts.where(~ok), f"{len(queued)}-{commit.number}")
+    return attempts.select("alert_id", *NOTICE, "status", ok.alias("ok"), "error")
+
+
+def _as_owed(queued: DataFrame, owed: Table) -> DataFrame:
+    """Rows of other writers name no quote, and are one notice per instrument, time and channel."""
+    return queued.select(*owed.schema.names).fillna({"quote_ref": ""})
 
 
 def _send(alerts: DataFrame, sender: Sender) -> DataFrame:
@@ -84,11 +141,12 @@ def _send(alerts: DataFrame, sender: Sender) -> DataFrame:
 
     def attempt(alert: dict) -> dict:
         try:
-            status = sender(alert["alert_id"], alert["channel"], alert["message"])
-            error = None if status == DELIVERED else f"HTTP status {status}"
+            reply = sender(alert["alert_id"], alert["channel"], alert["message"])
         except Exception as failure:
-            status, error = None, repr(failure)
-        return alert | {"status": status, "error": error}
+            return alert | {"status": None, "error": repr(failure)}
+        status, text = (reply, None) if isinstance(reply, int) else reply
+        refusal = f"HTTP status {status}" + (f": {text}" if text else "")
+        return alert | {"status": status, "error": None if status == DELIVERED else refusal}
 
     def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,10 +12,12 @@ from quotemill.sinks.numbered import upsert_numbered
 from quotemill.sinks.table import Table
 
 
-def upsert_daily_mart(figures: DataFrame, mart: Table, clock: datetime, label: str = "") -> None:
+def upsert_daily_mart(
+    figures: DataFrame, mart: Table, clock: datetime, label: str = "", few_days: bool = False
+) -> None:
     """Upsert by instrument and day. A figure that is not given is stored as null."""
     complete = conform_columns(figures, mart.schema, required=[*mart.spec.key, "avg_sell"])
-    upsert_numbered(mart, complete, "mart_id", clock, label)
+    upsert_numbered(mart, complete, "mart_id", clock, label, few_days)
 
 
 def upsert_series_metrics(figures: DataFrame, metrics: Table, clock: datetime) -> None:

@@ -17,14 +17,21 @@ def with_new_ids(rows: DataFrame, table: Table, id_column: str, order: Sequence[
 
 
 def upsert_numbered(
-    table: Table, updates: DataFrame, id_column: str, clock: datetime, label: str = ""
+    table: Table,
+    updates: DataFrame,
+    id_column: str,
+    clock: datetime,
+    label: str = "",
+    few_days: bool = False,
 ) -> None:
     """Insert new keys under new ids, created at `clock`. Known keys keep id and `created_at`.
 
-    Unchanged rows are left out, so a replay rewrites nothing.
+    Unchanged rows are left out, so a replay rewrites nothing. With `few_days`, only the days of
+    `updates` are read from the table, and `updates` is read twice.
     """
     keys = table.spec.key
-    changes = changed_rows(updates, table.read(), keys, [id_column, "created_at"])
+    stored = table.read_same_days(updates) if few_days else table.read()
+    changes = changed_rows(updates, stored, keys, [id_column, "created_at"])
     new_keys_first = [id_column, *keys]
     numbered = assign_ids(changes, "_next_id", new_keys_first, table.last_id(id_column))
     identity = {

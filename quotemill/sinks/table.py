@@ -13,6 +13,7 @@ import re
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,8 +24,9 @@ from pyspark.sql.types import StructType
 from quotemill.folders import Folder
 from quotemill.functions.times import DAY_SECONDS, HOUR_SECONDS
 from quotemill.operators.incremental import upsert
+from quotemill.operators.rows import require_columns
 from quotemill.session import prepare, write_parquet
-from quotemill.sources.parquet import read_arriving, read_checked
+from quotemill.sources.parquet import read_arriving
 
 _COMMIT_NAME = re.compile(r"commit=(\d+)\.(\w+)\.(adopt|append|replace|upsert)\.?([\w-]*)")
 _SOURCE_NOTE = "_source"
@@ -36,7 +38,7 @@ class TableSpec:
 
     `key` is what upserts match on. Rows go into one folder per week of column `weekly`, or per
     value of column `split`; a key must never move between folders. Within those, files cover
-    separate ranges of the `cluster` columns.
+    separate ranges of the `cluster` columns. Rows and adopted data may lack the `optional` columns.
     """
 
     schema: str
@@ -44,6 +46,7 @@ class TableSpec:
     weekly: str | None = None
     split: str | None = None
     cluster: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def partition(self) -> str | None:
@@ -72,6 +75,13 @@ class Table:
         self.schema = StructType.fromDDL(spec.schema)
         self.folder = Folder(spark, path)
 
+    def create(self) -> bool:
+        """Set the table up without rows, unless it exists. Returns whether it was absent."""
+        absent = not self.folder.exists()
+        if absent:
+            self.folder.write_note("_schema", self.spec.schema)
+        return absent
+
     def commits(self) -> list[Commit]:
         """Every published write, oldest first."""
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
@@ -93,6 +103,14 @@ class Table:
         """The current rows of the UTC days that `rows` fall in; all, if the table is not weekly."""
         return self._read_same_periods(rows, DAY_SECONDS)
 
+    def read_weeks_since(self, day: date) -> DataFrame:
+        """The current rows of a weekly table from the week of `day` on."""
+        monday = f"week={day - timedelta(days=day.weekday())}"
+        stored = {name for names in self.folder.find("commit=*/week=*").values() for name in names}
+        weeks = [name.removeprefix("week=") for name in stored if name >= monday]
+        commits = self._current(self.commits())
+        return self.read_commits(commits, None if commits and commits[0].mode == "adopt" else weeks)
+
     def read_commits(self, commits: Sequence[Commit], weeks: list[str] | None = None) -> DataFrame:
         """The rows that these commits wrote, in all weeks or in the given ones."""
         parts = [self._adopted(commit) for commit in commits if commit.mode == "adopt"]
@@ -103,18 +121,26 @@ class Table:
             parts.append(self._scan([self.folder.child(name) for name in folders]))
         return reduce(lambda rows, more: rows.union(more), parts) if parts else self._empty()
 
-    def read_stream(self) -> DataFrame:
-        """The rows of an append-only table as they are published, a whole commit at a time."""
-        if any(commit.mode != "append" for commit in self.commits()):
-            raise ValueError(f"{self.folder.path} holds more than appends and cannot be streamed")
-        return read_arriving(self.spark, self.folder.path, self.spec.schema)
+    def read_stream(self, max_batch_bytes: int | None = None) -> DataFrame:
+        """The rows of an append-only table, adopted ones first, as `read_arriving` gives them."""
+        commits = self.commits()
+        if any(commit.mode not in ("adopt", "append") for commit in commits):
+            raise ValueError(f"{self.folder.path} was rewritten and cannot be streamed")
+        folders = [self.folder.path]
+        if commits and commits[0].mode == "adopt":
+            # Only as a pattern may the source of a stream be a single file.
+            source = self._source(commits[0])
+            folders.append(f"{source[:-1]}[{source[-1]}]")
+        parts = [read_arriving(self.spark, f, self.spec.schema, max_batch_bytes) for f in folders]
+        return reduce(lambda rows, more: rows.union(more), parts)
 
     def adopt(self, path: str) -> "Table":
         """Start a new table as the Parquet data at `path`, which is read in place, not copied."""
         source = Folder(self.spark, path).uri()
         commits = self.commits()
         if not commits:
-            read_checked(self.spark, source, self.spec.schema)
+            required = [name for name in self.schema.names if name not in self.spec.optional]
+            require_columns(self.spark.read.parquet(source), *required)
             self._publish("adopt", "", lambda n: self.folder.write_note(self._note(n), source))
         elif commits[0].mode != "adopt" or self._source(commits[0]) != source:
             raise ValueError(f"{self.folder.path} already started with other data")
@@ -151,15 +177,20 @@ class Table:
         return self._write_commit("upsert", label, merged)
 
     def last_id(self, column: str) -> int:
-        """The highest value of a rising id. After an append, only that commit has to be read."""
-        commits = self._current(self.commits())
-        while commits:
-            newest = commits[-1:] if commits[-1].mode == "append" else commits
-            highest = self.read_commits(newest).agg(F.max(column)).first()[0]
+        """The highest id so far. It is noted in the newest commit, so no commit is read twice."""
+        commits, prefix = self.commits(), f"_highest.{column}."
+        highest, unread = None, self._current(commits)
+        for commit in reversed(commits):
+            if notes := [n for n in self.folder.names(commit.name) if n.startswith(prefix)]:
+                highest = int(notes[0].removeprefix(prefix))
+                unread = [later for later in unread if later.number > commit.number]
+                break
+        if unread:
+            overall = F.greatest(F.max(column), F.lit(highest))
+            highest = self.read_commits(unread).agg(overall).first()[0]
             if highest is not None:
-                return highest
-            commits = commits[: -len(newest)]
-        return 0
+                self.folder.write_note(f"{commits[-1].name}/{prefix}{highest}", "")
+        return highest or 0
 
     def superseded(self) -> list[str]:
         """The files and folders inside commits that are no longer read, and so may expire."""
@@ -245,7 +276,8 @@ class Table:
         write_parquet(rows, path, *folders)
 
     def _write_commit(self, mode: str, label: str, rows: DataFrame) -> Commit:
-        rows = rows.select(*self.schema.names)
+        absent = set(self.spec.optional).difference(rows.columns)
+        rows = rows.select([F.lit(None).alias(n) if n in absent else n for n in self.schema.names])
         return self._publish(mode, label, lambda name: self._write(rows, self.folder.child(name)))
 
     def _publish(self, mode: str, label: str, fill: Callable[[str], None]) -> Commit:

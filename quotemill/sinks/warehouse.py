@@ -12,6 +12,7 @@ _DAY_ORDER = ("quote_date", "instrument")
 _BY_DAY = {"key": ("instrument", "quote_date"), "weekly": "quote_date", "cluster": _DAY_ORDER}
 _QUOTES = TableSpec(schemas.QUOTES, weekly="ts", cluster=("ts", "seq"))
 _SNAPSHOTS = f"name string, {schemas.FEED_POLLS}, n_records int"
+_DAY_SPANS = TableSpec("instrument string, first_day date, last_day date")
 _REJECT = (
     "instrument string, raw_buy string, raw_sell string, raw_stamp string, reject_reason string"
 )
@@ -34,6 +35,8 @@ TABLES = {
     "quotes": _QUOTES,
     "legacy_quotes": TableSpec(schemas.LEGACY_QUOTES, weekly="ts", cluster=("ts", "legacy_id")),
     "newest_quotes": TableSpec(schemas.QUOTES),
+    "quotes_sell_days": _DAY_SPANS,
+    "quote_totals": TableSpec("instrument string, n_added bigint, n_quotes bigint"),
     "checked_quotes": TableSpec(
         f"outcome string, {_REJECT}, stamp string, ts timestamp, buy double, sell double, "
         "day int, month int, year int, hour int, minute int, second int",
@@ -44,12 +47,13 @@ TABLES = {
         f"{schemas.QUOTES}, quote_date date", split="quote_date", cluster=("sell", "seq")
     ),
     "compacted_quotes": TableSpec(
-        f"{schemas.QUOTES}, n_copies bigint, conflict boolean", weekly="ts"
+        f"{schemas.QUOTES}, n_copies bigint, conflict boolean", weekly="ts", cluster=("ts", "seq")
     ),
     "combined_quotes": TableSpec(
         "instrument string, ts timestamp, buy double, sell double, origin string, "
         "n_live bigint, n_legacy bigint",
         weekly="ts",
+        cluster=("ts", "instrument"),
     ),
     # Quarantine.
     "rejected_records": TableSpec(f"poll_id bigint, item_no int, {_REJECT}"),
@@ -73,9 +77,19 @@ TABLES = {
     # Alerts.
     "price_alerts": TableSpec(
         f"{schemas.QUOTES}, prev_buy double, prev_sell double, buy_delta double, "
-        "sell_delta double, local_time string"
+        "sell_delta double, local_time string",
+        weekly="ts",
+        cluster=("ts", "seq"),
+    ),
+    "announced_quotes": TableSpec(schemas.QUOTES),
+    # Alerts are numbered in order of time, which clusters them already.
+    "alert_outbox": TableSpec(
+        f"{schemas.ALERT_OUTBOX}, quote_ref string", weekly="ts", optional=("quote_ref",)
+    ),
+    "owed_alerts": TableSpec(
+        "alert_id bigint, instrument string, ts timestamp, channel string, quote_ref string, "
+        "message string"
     ),
-    "alert_outbox": TableSpec(schemas.ALERT_OUTBOX),
     "delivery_log": TableSpec(schemas.DELIVERY_LOG),
     # What the streams keep.
     "ingested_quotes": TableSpec(
@@ -91,6 +105,7 @@ TABLES = {
     ),
     "daily_stats": TableSpec(f"{_DAY}, n_sells bigint, {schemas.PRICE_STATISTICS}", **_BY_DAY),
     "live_quotes": _QUOTES,
+    "live_quotes_sell_days": _DAY_SPANS,
     "live_mart": TableSpec(
         f"{_DAY}, {schemas.PRICE_STATISTICS}, price_change double, n_sells bigint", **_BY_DAY
     ),
@@ -110,7 +125,9 @@ TABLES = {
         weekly="queued_at",
     ),
     "feed_sessions": TableSpec(
-        "feed_id bigint, started_at timestamp, ended_at timestamp, n_polls bigint"
+        "feed_id bigint, started_at timestamp, ended_at timestamp, n_polls bigint, sign int",
+        weekly="ended_at",
+        cluster=("ended_at", "feed_id"),
     ),
 }
 # Each log's layout. The scrape log holds many series, so it needs one with a type column.
@@ -127,7 +144,7 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def ensure_table(self, name: str) -> Table:
-        """A table of the catalogue, which its first write creates. Other names are refused."""
+        """A table of the catalogue, which a write creates if need be. Other names are refused."""
         if name in CSV_LOGS:
             return CsvLog(self.spark, f"{self.root}/{name}", CSV_LOGS[name])
         if name in TABLES:

@@ -1,13 +1,16 @@
 """CSV logs in their four layouts. Every field is read as text; no type is inferred."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.folders import Folder
 from quotemill.functions.csv_text import field_text, split_fields, split_records
-from quotemill.operators.rows import with_parsed
+from quotemill.operators.rows import last_per_key, with_parsed
+from quotemill.operators.series import Running, with_row_number, with_running
 from quotemill.schemas import CSV_FILES
-from quotemill.session import prepare
+from quotemill.session import materialize, prepare
 
 # Each layout's header names, in file order, and the columns that they stand for.
 LAYOUTS = {
@@ -33,6 +36,26 @@ LAYOUTS = {
     "scrape": {"timestamp": "stamp", "sell_price": "sell", "buy_price": "buy"},
 }
 QUOTE_COLUMNS = ("instrument", "buy", "sell", "stamp")
+# The order in which records were logged.
+LOG_ORDER = ["modified_at", "path", "record_no"]
+_ON_DISK = ("path", "modified_at")
+_FILE_COLUMNS = ("file_id", *_ON_DISK, "layout")
+
+
+@dataclass(frozen=True)
+class CsvFolder:
+    """The logs of one layout under a folder. `instrument` is the series of those without a type.
+
+    Copies of logs keep their identity if each lies in a folder `file_id=<id>`, and `originals` has
+    the `path` and `modified_at` of each `file_id`.
+    """
+
+    spark: SparkSession
+    path: str
+    layout: str
+    instrument: str | None = None
+    pattern: str = "*.csv"
+    originals: DataFrame | None = None
 
 
 def layout_schema(layout: str) -> str:
@@ -59,11 +82,10 @@ def read_quote_csv(files: DataFrame) -> DataFrame:
     texts["instrument"] = F.when(has_type, texts["instrument"]).otherwise(F.col("instrument"))
     return (
         lined.withColumn("places", F.struct(*places))
-        .select("file_id", "layout", "instrument", "places", F.posexplode(records))
+        .select(*_FILE_COLUMNS, "instrument", "places", F.posexplode(records))
         .withColumnRenamed("col", "fields")
         .select(
-            "file_id",
-            "layout",
+            *_FILE_COLUMNS,
             (F.col("pos") + 1).alias("record_no"),
             F.size("fields").alias("n_fields"),
             *[text.alias(name) for name, text in texts.items()],
@@ -71,10 +93,80 @@ def read_quote_csv(files: DataFrame) -> DataFrame:
     )
 
 
+def read_csv_folder(logs: CsvFolder) -> DataFrame:
+    """What `read_quote_csv` gives, from files on disk whose fields stand in the layout's order.
+
+    A file of any size is read by many tasks. A missing folder has no records.
+    """
+    spark, layout = prepare(logs.spark), LAYOUTS[logs.layout]
+    if not Folder(spark, logs.path).exists():
+        return read_quote_csv(spark.createDataFrame([], CSV_FILES))
+    ended = F.concat("text", F.lit("\n"))
+    split = F.posexplode(F.transform(split_records(ended), split_fields)).alias("part", "fields")
+    records = _unbroken_lines(logs).select(*_ON_DISK, "place", split)
+    records = materialize(records.where(F.col("fields") != F.lit(list(layout))))
+    records = with_row_number(records, ["path"], ["place", "part"], "record_no")
+    if logs.originals is None:
+        records = records.withColumn("file_id", F.xxhash64(*_ON_DISK))
+    else:
+        file_id = F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
+        records = records.withColumn("file_id", file_id).drop(*_ON_DISK)
+        records = records.join(logs.originals, "file_id")
+    texts = {name: field_text(F.col("fields"), F.lit(n)) for n, name in enumerate(layout.values())}
+    texts.setdefault("instrument", F.lit(logs.instrument).cast("string"))
+    return records.withColumn("layout", F.lit(logs.layout)).select(
+        *_FILE_COLUMNS,
+        F.col("record_no").cast("int"),
+        F.size("fields").alias("n_fields"),
+        *[texts[name].alias(name) for name in QUOTE_COLUMNS],
+    )
+
+
+def _unbroken_lines(logs: CsvFolder) -> DataFrame:
+    """The files' lines as `text`, in order of `place`, joined where a break lies inside quotes.
+
+    Lines with an odd number of quotes open and close such a stretch in turn. Spark's CSV reader
+    would give each file to one task, and misreads some doubled quotes next to a line break.
+    """
+    lines = logs.spark.read.text(
+        logs.path, lineSep="\n", pathGlobFilter=logs.pattern, recursiveFileLookup=True
+    ).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("text"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+    )
+    odd_so_far = Running(F.sum, "odd")
+    lines = materialize(with_running(materialize(lines), ["path"], ["place"], n_odd=odd_so_far))
+    is_part = (F.col("odd") == 1) | (F.col("n_odd") % 2 == 1)
+    parts = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    joined = (
+        lines.where(is_part)
+        .groupBy(*_ON_DISK, F.ceil(F.col("n_odd") / 2))
+        .agg(F.min("place").alias("place"), F.array_join(parts, "\n").alias("text"))
+        .select(*_ON_DISK, "place", "text")
+    )
+    return joined.union(lines.where(~is_part).select(*joined.columns))
+
+
+def latest_versions(files: DataFrame, layout: str) -> DataFrame:
+    """Of the files with this layout, each path's last listing."""
+    listings = files.where(F.col("layout") == layout)
+    return last_per_key(listings, ["path"], ["modified_at", "file_id"])
+
+
+def read_logs(files: DataFrame | CsvFolder, layout: str) -> DataFrame:
+    """The records of the logs of one layout as they now stand, on disk or in a table of files."""
+    if isinstance(files, CsvFolder):
+        return read_csv_folder(files).where(F.col("layout") == layout)
+    return read_quote_csv(latest_versions(files, layout))
+
+
 def list_csv_files(
     spark: SparkSession, folder: str, layout: str, instrument: str | None = None
 ) -> DataFrame:
-    """The CSV files under a folder as a table of files. A missing folder has none."""
+    """The CSV files under a folder, each whole in one row. A missing folder has none."""
     if layout not in LAYOUTS:
         raise ValueError(f"unknown layout {layout!r}; choose from {sorted(LAYOUTS)}")
     if not Folder(prepare(spark), folder).exists():

@@ -1,9 +1,10 @@
 """The input tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.operators.rows import require_columns
-from quotemill.schemas import INPUT_TABLES
+from quotemill.schemas import ARRIVAL_COLUMNS, INPUT_TABLES
 from quotemill.session import prepare, spread
 
 
@@ -29,10 +30,20 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return declared
 
 
-def read_arriving(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_arriving(
+    spark: SparkSession, folder: str, schema: str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear under a folder, however old they are.
 
-    The folder may be a warehouse table that is only appended to; each commit arrives whole.
+    A batch takes all that has arrived. `max_batch_bytes` bounds it instead, which suits only jobs
+    to which the order of rows does not matter. The stream fails on a row that lacks one of the
+    `ARRIVAL_COLUMNS`, where Spark would read a null.
     """
     reader = prepare(spark).readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    rows = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder)
+    for name in filter(ARRIVAL_COLUMNS.__contains__, rows.columns):
+        complaint = f"{name} is missing or null in a row from {folder}"
+        rows = rows.where(F.assert_true(F.col(name).isNotNull(), complaint).isNull())
+    return rows

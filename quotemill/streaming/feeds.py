@@ -1,26 +1,48 @@
 """Streams that watch the feeds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.times import HOUR_SECONDS
 from quotemill.operators.feed_reports import answered_stretches, merge_sessions
+from quotemill.session import materialize
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.streaming.batches import for_each_batch
 
+_SESSION = ["feed_id", "started_at", "ended_at", "n_polls"]
+
 
 def stream_feed_sessions(
     polls: DataFrame, warehouse: Warehouse, gap_seconds: int = 4 * HOUR_SECONDS
 ) -> DataStreamWriter:
     """Keep in `feed_sessions` the stretches in which a feed answered less than a gap apart.
 
-    A late poll of any age extends a session or connects two.
+    A late poll of any age extends a session or connects two. The table is a ledger: a batch
+    appends the sessions that it makes with `sign` 1, and those that they replace with -1. So it
+    reads only the weeks that its polls reach, and rewrites nothing. `read_feed_sessions` sums it.
     """
-    sessions = warehouse.ensure_table("feed_sessions")
+    ledger = warehouse.ensure_table("feed_sessions")
 
     def write(batch: DataFrame, label: str) -> None:
-        pieces = sessions.read().unionByName(answered_stretches(batch, gap_seconds))
-        sessions.replace(merge_sessions(pieces, gap_seconds), label)
+        stretches = materialize(answered_stretches(batch, gap_seconds))
+        reach = F.timestamp_seconds(F.unix_seconds(F.min("started_at")) - gap_seconds)
+        first_day = stretches.agg(F.to_date(reach)).first()[0]
+        if first_day is None:
+            return
+        known = _balance(ledger.read_weeks_since(first_day)).select(*_SESSION)
+        merged = merge_sessions(known.unionByName(stretches), gap_seconds)
+        entries = merged.withColumn("sign", F.lit(1)).union(known.withColumn("sign", F.lit(-1)))
+        ledger.append(_balance(entries), label)
 
     replies = polls.select("feed_id", "captured_at", "status")
     return for_each_batch(replies, warehouse, "feed_sessions", write)
+
+
+def read_feed_sessions(warehouse: Warehouse) -> DataFrame:
+    """The sessions as they stand, open ones included."""
+    return _balance(warehouse.ensure_table("feed_sessions").read()).select(*_SESSION)
+
+
+def _balance(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_SESSION).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)

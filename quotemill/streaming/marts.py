@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.jobs.marts import refresh_days
+from quotemill.jobs.marts import affected_figures
+from quotemill.jobs.progress import backlog
 from quotemill.operators.incremental import new_quotes
 from quotemill.operators.mart import daily_price_counts, price_statistics
 from quotemill.operators.rows import DAY_KEY, QUOTE_KEY, first_per_key
@@ -33,14 +34,15 @@ def stream_daily_stats(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWri
 def stream_mart_refresh(quotes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Store each quote's first arrival in `live_quotes` and revise the days of `live_mart`.
 
-    The days to revise are read from the batch's own commit, so a restart between the two writes
-    still finds them.
+    The days to revise are read from the stored commits, so a restart between the two writes still
+    finds them.
     """
     store, mart = warehouse.ensure_table("live_quotes"), warehouse.ensure_table("live_mart")
 
     def write(batch: DataFrame, label: str) -> None:
         unseen = new_quotes(first_per_key(batch, QUOTE_KEY, ["seq"]), store.read_same_hours(batch))
-        arrived = store.read_commits([store.append(unseen, label)])
-        refresh_days(mart, store.read_same_days(arrived), arrived, label)
+        store.append(unseen, label)
+        if new := backlog(warehouse, "live_quotes", mart):
+            mart.upsert(affected_figures(warehouse, "live_quotes", new), new.label)
 
     return for_each_batch(quotes, warehouse, "mart_refresh", write)

@@ -18,7 +18,10 @@ from quotemill.streaming.batches import for_each_batch
 def stream_ingest(
     polls: DataFrame, instruments: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Turn arriving feed replies into `ingested_quotes`, quarantining what cannot be read."""
+    """Turn arriving feed replies into `ingested_quotes`, quarantining what cannot be read.
+
+    They keep their repeats and have no `seq`. `stream_feed_to_alerts` numbers and stores them.
+    """
 
     def write(batch: DataFrame, label: str) -> None:
         batch = materialize(batch)

@@ -1,12 +1,14 @@
-"""Stop a job between any two of its writes."""
+"""Stop a job between any two of its writes, or keep it from reading some files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from quotemill.folders import Folder
 
-MAX_STOPS = 12
+MAX_STOPS = 16
 
 
 def run_with_stops(job: Callable[[], object]) -> tuple[object, int]:
@@ -32,3 +34,17 @@ def run_with_stops(job: Callable[[], object]) -> tuple[object, int]:
                 if "stopped by the test" not in str(error):
                     raise
     raise AssertionError(f"the job did not end after {MAX_STOPS} stops")
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Garble files on purpose for a while, so that any job that reads them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

@@ -1,10 +1,12 @@
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill import cli, schemas
 from quotemill.operators.cleaning import clean_quotes
 from quotemill.plans import marts
+from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.parquet import table_path
-from tests.builders import at, instruments, payload, table
+from tests.builders import arrow_table, at, instruments, payload, table
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -40,6 +42,27 @@ def test_from_snapshot_files_to_mart_and_board(tmp_path, warehouse):
     assert tuples(mart, "median_price", "volatility", "created_at") == [(110, 10, at(1))]
     assert tuples(warehouse.ensure_table("price_board").read(), "sell", "n_quotes") == [(120, 3)]
 
+    recovered = Warehouse(warehouse.spark, str(tmp_path / "recovered"))
+    logs = {"files": f"{warehouse.root}/raw_log", "layout": "raw"}
+    run("reload-raw-csv", **logs, instruments=tmp_path / "instruments", warehouse=recovered.root)
+    assert_same_rows(*(place.ensure_table("quotes").read() for place in (recovered, warehouse)))
+
+
+def test_streams_include_adopted_rows_and_refuse_rewritten_tables(tmp_path, warehouse):
+    history = [(1, "A", at(), 1.0, 2.0), (2, "B", at(), 1.0, 3.0), (3, "A", at(), 1.0, 2.0)]
+    pq.write_table(arrow_table(schemas.QUOTES, history[:2]), tmp_path / "old, kept.parquet")
+    quotes = warehouse.ensure_table("quotes").adopt(str(tmp_path / "old, kept.parquet"))
+    quotes.append(table(schemas.QUOTES, history[2:]))
+    options = {"quotes": quotes.folder.path, "warehouse": warehouse.root, "max_batch_bytes": 1}
+    run("stream-latest-prices", **options)
+    board = warehouse.ensure_table("price_board").read()
+    assert tuples(board, "instrument", "n_quotes") == [("A", 2), ("B", 1)]
+
+    run("repair-quotes", warehouse=warehouse.root)
+    assert (tuples(quotes.read()), quotes.last_id("seq")) == (history[:2], 3)
+    with pytest.raises(ValueError, match="rewritten"):
+        run("stream-latest-prices", **options)
+
 
 def test_jobs_start_from_adopted_tables(small_data, warehouse):
     names = ("alert_outbox", "delivery_log")

@@ -1,24 +1,32 @@
 """Batch jobs: what they store, and that stops and reruns change nothing. All input is made up."""
 
+import os
 from pathlib import Path
 
 import pytest
 
 from quotemill import schemas
 from quotemill.jobs import alerts, collect, cycle, legacy, load, maintenance, marts
+from quotemill.jobs.progress import label_of
 from quotemill.operators.mart import daily_mart
 from quotemill.sinks.delivery import rehearsal_sender
 from quotemill.sinks.marts import upsert_daily_mart, upsert_series_metrics
+from quotemill.sources.csv_logs import LAYOUTS, CsvFolder
+from quotemill.sources.feeds import project_raw
 from quotemill.sources.transport import Reply, RetryRule, recorded_page, recorded_poll
 from tests.builders import at, instruments, page, payload, polls, quotes, table
 from tests.comparison import assert_same_rows, tuples
-from tests.stops import run_with_stops
+from tests.stops import run_with_stops, unreadable
 
 
 def contents(warehouse, name: str, *columns: str) -> list[tuple]:
     return tuples(warehouse.ensure_table(name).read(), *columns)
 
 
+def rows_written(stored) -> list[int]:
+    return [stored.read_commits([commit]).count() for commit in stored.commits()]
+
+
 def csv_files(*rows: tuple):
     """Files of (file_id, path, layout, content), modified in order of their ids."""
     return table(schemas.CSV_FILES, [(*row[:3], "BOARD", at(row[0]), row[3]) for row in rows])
@@ -37,6 +45,23 @@ def test_a_later_reply_replaces_the_archived_payload_of_its_name(warehouse):
     ]
 
 
+def test_an_hourly_run_archives_only_its_own_payloads(warehouse):
+    archive = warehouse.ensure_table("feed_archive")
+    for hour in range(4):
+        replies = polls(*[(n, at(0, hour), 200, "[{}]") for n in range(10)], first_id=10 * hour)
+        collect.fetch_and_land_feeds(replies, recorded_poll, warehouse, warehouse)
+    assert rows_written(archive) == [10] * 4
+
+
+def test_a_backlog_is_one_batch_but_for_the_part_that_was_begun(warehouse):
+    replies, log, stored = map(warehouse.ensure_table, ("replies", "raw_log", "quotes"))
+    bodies = [polls((1, at(n), 200, payload(("A", "1", "2"))), first_id=n) for n in range(5)]
+    commits = [replies.append(body) for body in bodies]
+    log.append(project_raw(replies.read_commits(commits[:2])), label_of("replies", commits[1]))
+    load.run_etl(instruments("A"), warehouse, "replies")
+    assert rows_written(log) == rows_written(stored) == [2, 3]
+
+
 def test_listed_sites_are_asked_once_per_clock_time(warehouse):
     feeds = table(schemas.FEEDS, [(7, "feed")])
     boards = table(schemas.BOARDS, [("board", "B")])
@@ -60,6 +85,8 @@ def test_csv_archive_replaces_by_name_and_skips_missing_files(warehouse):
     for files in (first, second, first):
         archived = collect.archive_csv_files(files, warehouse)
     assert tuples(archived) == [("x.csv", 3, "", 0), ("y.csv", 2, "ก\r\n", 5)]
+    maintenance.compact_archives(warehouse)
+    assert rows_written(warehouse.ensure_table("csv_archive")) == [2, 1, 0, 2]
 
 
 def test_cycle_survives_a_stop_before_every_write_and_then_works_incrementally(warehouse):
@@ -73,7 +100,7 @@ def test_cycle_survives_a_stop_before_every_write_and_then_works_incrementally(w
         (2, at(20), 200, payload(("A", "5", "6"))),
     )
     report, n_stops = run_with_stops(lambda: run(replies, 30))
-    assert n_stops == len(list(Path(warehouse.root).iterdir())) == 8
+    assert n_stops == len(list(Path(warehouse.root).iterdir())) == 10
     assert tuples(report) == [("A", 1, 2, 2, 120.0, True)]
     assert len(contents(warehouse, "raw_log")) == 5
     rejects = contents(warehouse, "rejected_records", "raw_buy", "reject_reason")
@@ -121,6 +148,43 @@ def test_bulk_load_is_all_or_nothing(warehouse):
         load.bulk_append(files, warehouse, table="prices")
 
 
+def test_files_on_disk_are_numbered_in_the_order_of_their_writing(spark, warehouse, tmp_path):
+    for day, name in enumerate("dbfaec", 1):
+        path = tmp_path / f"{name}.csv"
+        records = [f"A,1,{day}.{n},2024010{day}000000,,,,,," for n in (1, 2)]
+        path.write_text("\n".join([",".join(LAYOUTS["clean"]), *records]))
+        os.utime(path, (day, day))
+    loaded = load.bulk_append(CsvFolder(spark, str(tmp_path), "clean"), warehouse)
+    sells = [sell for _, sell in tuples(loaded, "seq", "sell")]
+    assert sells == sorted(sells) and len(sells) == 12
+
+
+def test_reloading_raw_logs_takes_each_first_valid_record(warehouse):
+    header = "GoldType,Buy,Sell,Timestamp\n"
+    files = csv_files(
+        (1, "z", "raw", header + "A,7,7,20240109000000"),
+        (2, "z", "raw", header + "A,x,1,20240102000000\nA,9,9,2024-01-02 00:00:00,surplus"),
+        (3, "a", "raw", header + 'A,1,1,20240102000000\n\nA,"1,000",2,20240101000000\nOFF,,,'),
+    )
+    run_with_stops(lambda: load.reload_raw_csv(files, instruments("A"), warehouse))
+    assert contents(warehouse, "quotes") == [(1, "A", at(1), 9, 9), (2, "A", at(), 1000, 2)]
+    assert contents(warehouse, "clean_log", "buy") == [("1000.0",), ("9.0",)]
+    assert contents(warehouse, "rejected_csv", "file_id", "record_no") == [(2, 1)]
+
+
+def test_an_hourly_cycle_neither_reads_nor_rewrites_old_weeks(warehouse):
+    def run(day):
+        replies = polls((1, at(day), 200, payload(("A", "1", day))), first_id=day)
+        return cycle.run_full_cycle(replies, recorded_poll, instruments("A"), warehouse, at(day))
+
+    warehouse.ensure_table("quotes").append(quotes(("A", at(), 1.0, 5.0)))
+    run(20)
+    run(40)
+    with unreadable(Path(warehouse.root).glob("*/*/week=2024-01-*/*.parquet")):
+        assert tuples(run(50)) == [("A", 3, 4, 4, 50.0, True)]
+    assert contents(warehouse, "daily_mart", "price_change") == [(0,), (25,), (100,), (300,)]
+
+
 def test_collector_logs_exact_prices_and_stores_whole_ones(warehouse):
     body = payload(("A", "1.5", "2.5"), ("A", "2", "3"), ("A", "7"), ("A", None), ("A", 1, "3e9"))
     collect.land_feeds(polls((1, at(), 200, body)), recorded_poll, warehouse)
@@ -244,6 +308,45 @@ def test_alert_reruns_repeat_only_failed_sends(warehouse, tmp_path):
     assert attempts == [(1, 1, 200), (2, 2, None), (3, 2, 200)]
 
 
+@pytest.mark.parametrize("job", ["both channels", "any channel", "one channel"])
+def test_a_correction_at_the_same_time_is_announced_on_its_own(warehouse, job):
+    channel, boards = "desk@push.example", instruments("B", kind="board")
+    subscriptions = table(
+        schemas.SUBSCRIPTIONS, [(1, "B", kind, channel, True) for kind in ("personal", "group")]
+    )
+    sells = [(at(), 100), (at(9), 101), (at(9), 150)]
+
+    def was_delivered(stored: range, sender) -> bool:
+        rows = [(n, "B", ts, sell, sell) for n, (ts, sell) in enumerate(sells[: stored.stop])]
+        old, shared = table(schemas.LEGACY_QUOTES, rows), (warehouse, sender, at(10))
+        if job == "one channel":
+            result = alerts.run_alerts_one_channel(old, boards, *shared, channel)
+            return result.first().outcome == "sent"
+        if job == "any channel":
+            return alerts.run_alerts_any_channel(old, subscriptions, *shared).first().delivered
+        warehouse.ensure_table("quotes").append(table(schemas.QUOTES, rows[stored.start :]))
+        return alerts.update_alerts(subscriptions, boards, *shared).first().delivered
+
+    assert was_delivered(range(2), rehearsal_sender)
+    assert not was_delivered(range(2, 3), lambda *alert: 503)
+    assert was_delivered(range(3, 3), rehearsal_sender)
+    attempts = contents(warehouse, "delivery_log", "attempt_id", "alert_id", "status")
+    assert attempts == [(1, 1, 200), (2, 2, 503), (3, 2, 200)]
+
+
+def test_sending_reads_only_new_and_owed_alerts(warehouse):
+    def send(*queued):
+        rows = [(n, "A", at(day), f"x@{host}.example", at(), "m") for n, day, host in queued]
+        warehouse.ensure_table("alert_outbox").append(table(schemas.ALERT_OUTBOX, rows))
+        return tuples(alerts.send_outbox(warehouse, rehearsal_sender, at()), "alert_id", "ok")
+
+    assert send((1, 0, "push"), (2, 0, "down")) == [(1, True), (2, False)]
+    old = [*Path(warehouse.root).glob("delivery_log/*/*.parquet")]
+    assert send((3, 0, "push"), (4, 0, "down")) == [(2, False)]
+    with unreadable([*old, *Path(warehouse.root).glob("alert_outbox/*/*/*.parquet")]):
+        assert send((5, 30, "push")) == [(2, False), (5, True)]
+
+
 @pytest.mark.parametrize(
     "channel, outcome, n_attempts", [("", "no_channel", 0), ("desk@expired.example", "failed", 1)]
 )
@@ -254,4 +357,5 @@ def test_operator_alerts_without_a_working_channel(warehouse, channel, outcome,
         history, boards, warehouse, rehearsal_sender, at(), channel
     )
     assert tuples(result, "outcome") == [(outcome,)]
-    assert contents(warehouse, "delivery_log", "error") == [("HTTP status 401",)] * n_attempts
+    errors = contents(warehouse, "delivery_log", "error")
+    assert errors == [("HTTP status 401: invalid access token",)] * n_attempts

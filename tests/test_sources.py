@@ -12,7 +12,14 @@ import pytest
 from quotemill import schemas
 from quotemill.plans.collection import scrape_page_prices
 from quotemill.sources import feeds
-from quotemill.sources.csv_logs import LAYOUTS, QUOTE_COLUMNS, list_csv_files, read_quote_csv
+from quotemill.sources.csv_logs import (
+    LAYOUTS,
+    QUOTE_COLUMNS,
+    CsvFolder,
+    list_csv_files,
+    read_csv_folder,
+    read_quote_csv,
+)
 from quotemill.sources.pages import extract_html_quotes
 from quotemill.sources.parquet import load, read_checked
 from tests.builders import at, payload, polls, table
@@ -26,7 +33,11 @@ BROKEN_BODIES = [
     '[{"GoldType":"A"}]]',
     '[{"GoldType":"A"}][{}]',
     '[{"GoldType":"A"}],[{}]',
+    '[{"GoldType":"A"}],[]]} junk',
     '[{"GoldType":"A"},]',
+    '[{1.5:"A"}]',
+    '[{"Buy":1.}]',
+    '[{"Buy":-}]',
     '[{"GoldType":"A"},null]',
     '[{"GoldType":"A"},"B"]',
     '[[{"GoldType":"A"}]]',
@@ -55,6 +66,19 @@ def test_fields_keep_their_text_and_only_numbers_become_numbers():
     ]
 
 
+@pytest.mark.parametrize(
+    "reader", ["read_snapshots", "project_raw", "project_raw_with_defaults", "latest_snapshot"]
+)
+def test_numbers_keep_their_spelling(reader):
+    numbers = ["28460.50", "12345678.5", "1e999", "-0", "1E+2", "0.1234567890123456789012345"]
+    pairs = [(number, f'{{"Buy":[{number},"1.50"]}}') for number in numbers]
+    objects = [rf'{{"GoldType": "\": 1.50,\\", "Buy" : {b} , "Sell":{s}}}' for b, s in pairs]
+    records = getattr(feeds, reader)(polls((1, at(), 200, f"[{','.join(objects)}]")))
+    records = records.withColumnRenamed("gold_type", "instrument")
+    expected = [(n, '": 1.50,\\', *pair) for n, pair in enumerate(pairs)]
+    assert tuples(records, "item_no", "instrument", "buy", "sell") == expected
+
+
 def test_an_absent_price_is_zero_but_a_null_one_is_not():
     records = feeds.project_raw_with_defaults(polls((1, at(), 200, payload(("A", None)))))
     assert tuples(records, "buy", "sell") == [(None, "0")]
@@ -82,7 +106,7 @@ def test_snapshot_files_are_timed_by_their_names(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_csv_reads_back_what_the_standard_writer_wrote(line_end, quoting):
+def test_csv_reads_back_what_the_standard_writer_wrote(spark, tmp_path, line_end, quoting):
     random = Random(5)
     pieces = ['"', ",", "\n", "\r\n", "\r", " ", "\\", "ก", "1"]
     records = [
@@ -100,13 +124,20 @@ def test_csv_reads_back_what_the_standard_writer_wrote(line_end, quoting):
     ]
     assert tuples(read_quote_csv(files), "record_no", "n_fields", *QUOTE_COLUMNS) == expected
 
+    (tmp_path / "x.csv").write_bytes(content.getvalue().encode())
+    in_many_splits = spark.newSession()
+    in_many_splits.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    on_disk = read_csv_folder(CsvFolder(in_many_splits, str(tmp_path), "raw"))
+    assert tuples(on_disk, "record_no", "n_fields", *QUOTE_COLUMNS) == expected
+
 
 def test_csv_files_on_disk(spark, tmp_path):
     (tmp_path / "a.csv").write_text("timestamp,sell_price,buy_price\nt,2,1", encoding="utf-8-sig")
     (tmp_path / "empty.csv").touch()
-    records = read_quote_csv(list_csv_files(spark, str(tmp_path), "scrape", "BOARD"))
-    assert tuples(records, *QUOTE_COLUMNS) == [("BOARD", "1", "2", "t")]
-    assert read_quote_csv(list_csv_files(spark, str(tmp_path / "missing"), "raw")).isEmpty()
+    for folder, expected in {tmp_path: [("BOARD", "1", "2", "t")], tmp_path / "gone": []}.items():
+        logs = spark, str(folder), "scrape", "BOARD"
+        for records in (read_quote_csv(list_csv_files(*logs)), read_csv_folder(CsvFolder(*logs))):
+            assert tuples(records, *QUOTE_COLUMNS) == expected
 
 
 def test_a_missing_input_column_is_an_error(spark, tmp_path):

@@ -1,16 +1,19 @@
 """Streams with late and repeated rows, stopped before each write. All input is made up."""
 
+from pathlib import Path
+
 import pytest
 
 from quotemill import schemas
 from quotemill.operators.mart import daily_mart
+from quotemill.sinks.delivery import rehearsal_sender
 from quotemill.sinks.table import Table, TableSpec
-from quotemill.streaming import alerts, feeds, marts, quotes
+from quotemill.streaming import alerts, cycle, feeds, marts, quotes
 from quotemill.streaming.batches import catch_up
-from quotemill.streaming.replay import arrival_batches
+from quotemill.streaming.replay import arrival_batch
 from tests.builders import at, instruments, payload, table
 from tests.comparison import assert_same_rows, tuples
-from tests.stops import run_with_stops
+from tests.stops import run_with_stops, unreadable
 
 ON_TIME = [
     (1, "A", at(0, 10), 1.0, 100.0),
@@ -96,11 +99,56 @@ def test_a_late_poll_connects_two_sessions(feed, warehouse):
     def answered_at(*hours):
         return schemas.FEED_POLLS, [(hour, 1, "u", at(0, hour), 200, None) for hour in hours]
 
-    sessions = warehouse.ensure_table("feed_sessions")
     feed(feeds.stream_feed_sessions, answered_at(0, 4, 7))
-    assert tuples(sessions.read(), "n_polls") == [(1,), (2,)]
+    assert tuples(feeds.read_feed_sessions(warehouse), "n_polls") == [(1,), (2,)]
     feed(feeds.stream_feed_sessions, answered_at(1))
-    assert tuples(sessions.read()) == [(1, at(), at(0, 7), 4)]
+    assert tuples(feeds.read_feed_sessions(warehouse)) == [(1, at(), at(0, 7), 4)]
+    with unreadable(Path(warehouse.root).glob("feed_sessions/*/*/*.parquet")):
+        for hour in (14 * 24 - 1, 14 * 24 + 2):
+            feed(feeds.stream_feed_sessions, answered_at(hour), stops=False)
+    assert tuples(feeds.read_feed_sessions(warehouse), "n_polls") == [(2,), (4,)]
+
+
+def test_replies_become_sent_messages_despite_a_stop_in_every_stage(feed, warehouse):
+    def replies(*quoted):
+        rows = [(n, 1, "u", ts, 200, payload(("A", "1", sell))) for n, ts, sell in quoted]
+        return schemas.FEED_POLLS, rows
+
+    def stored(name, *columns):
+        return tuples(warehouse.ensure_table(name).read(), *columns)
+
+    channels = [("personal", "one@push.example"), ("group", "team@expired.example")]
+    settings = {
+        "instruments": instruments("A"),
+        "subscriptions": table(schemas.SUBSCRIPTIONS, [(1, "A", *c, True) for c in channels]),
+        "sender": rehearsal_sender,
+    }
+    warehouse.ensure_table("quotes").append(table(schemas.QUOTES, ON_TIME[:2]))
+    # Stored already, unchanged, a move, the same time again, late, and unreadable.
+    first = [(at(0, 10), 9), (at(1), 50), (at(2), 60), (at(2), 1), (at(1, 1), 70), (at(3), "x")]
+    feed(cycle.stream_feed_to_alerts, replies(*[(n, *q) for n, q in enumerate(first)]), **settings)
+    feed(cycle.stream_feed_to_alerts, replies((9, at(2, 1), 90)), stops=False, **settings)
+
+    assert stored("quotes", "seq", "sell")[2:] == [(3, 50), (4, 60), (5, 70), (6, 90)]
+    assert stored("daily_mart", "mart_id", "price_change") == [(1, 0), (2, -20), (3, 25)]
+    assert stored("price_alerts", "prev_sell", "sell") == [(50, 60), (60, 90)]
+    assert stored("rejected_records", "poll_id", "reject_reason") == [(5, "bad_sell")]
+    attempts = stored("delivery_log", "alert_id", "status")
+    assert attempts == [(1, 200), (2, 401), (2, 401), (2, 401), (3, 200), (4, 401)]
+    assert tuples(cycle.daily_activity(warehouse)) == [
+        ("A", at(0).date(), 2, 0, 0, 0, 75),
+        ("A", at(1).date(), 2, 0, 0, 0, 60),
+        ("A", at(2).date(), 2, 2, 4, 2, 75),
+    ]
+
+
+def test_quotes_without_seq_stop_the_stream(warehouse):
+    ingested = warehouse.ensure_table("ingested_quotes")
+    ingested.append(table(ingested.spec.schema, [(1, 0, "A", at(), 1.0, 2.0)]))
+    unnumbered = Table(warehouse.spark, ingested.folder.path, TableSpec(schemas.QUOTES))
+    with pytest.raises(Exception, match="seq is missing"):
+        catch_up(marts.stream_mart_refresh(unnumbered.read_stream(), warehouse))
+    assert not warehouse.ensure_table("live_quotes").commits()
 
 
 def test_alert_and_attempt_meet_in_either_order_across_a_week_boundary(feed, warehouse):
@@ -119,6 +167,6 @@ def test_alert_and_attempt_meet_in_either_order_across_a_week_boundary(feed, war
 
 def test_replay_batches_hold_every_row_even_where_ids_exceed_a_double():
     ids = [2**62 + n * 1001 for n in range(50)]
-    batches = arrival_batches(table("id bigint", [(n,) for n in ids]), "id", 3)
-    assert len(batches) == 3
-    assert [n for batch in batches for (n,) in tuples(batch)] == ids
+    rows = table("id bigint", [(n,) for n in ids])
+    numbers = [number for _, number in tuples(rows.select("id", arrival_batch(rows, "id", 3)))]
+    assert numbers == sorted(numbers) and set(numbers) == {0, 1, 2}

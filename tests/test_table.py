@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.jobs.maintenance import write_clustered
+from quotemill.jobs.maintenance import ensure_tables, write_clustered
 from quotemill.sinks.table import Table, TableSpec
 from quotemill.sinks.warehouse import Warehouse
 from tests.builders import at, table
@@ -89,6 +89,25 @@ def test_last_id_looks_past_empty_commits(stored):
     assert stored.last_id("value") == 5
 
 
+def test_last_id_is_the_highest_ever_whatever_was_backfilled_or_removed(stored):
+    for write, value in [(stored.append, 3), (stored.append, 1), (stored.replace, 2)]:
+        write(rows(("a", 0, value)))
+        assert stored.last_id("value") == 3
+    stored.append(rows(("a", 9, 7)))
+    stored.append(rows(("a", 0, 4)))
+    assert stored.last_id("value") == 7
+    assert tuples(stored.read(), "value") == [(2,), (4,), (7,)]
+
+
+def test_setting_up_creates_empty_tables_or_nothing(warehouse):
+    with pytest.raises(ValueError, match="unknown table"):
+        ensure_tables(warehouse, "quotes,prices")
+    assert not Path(warehouse.root).exists()
+    assert ensure_tables(warehouse, "quotes") == {"quotes": "created"}
+    assert ensure_tables(warehouse, "quotes,raw_log") == {"quotes": "kept", "raw_log": "created"}
+    assert warehouse.ensure_table("quotes").read().dtypes == table(schemas.QUOTES, []).dtypes
+
+
 def test_append_missing_counts_repeats(stored):
     for copies in (2, 2, 3):
         stored.append_missing(rows(*[(None, 0, None)] * copies))

@@ -1,4 +1,4 @@
-"""Fetching and sending, with the network replaced. URLs and the token are made up for the tests."""
+"""Fetching and sending, with the network replaced. URLs and tokens are made up for the tests."""
 
 import io
 import urllib.request
@@ -10,7 +10,7 @@ import pytest
 
 from quotemill import schemas
 from quotemill.jobs.alerts import send_outbox
-from quotemill.sinks.delivery import WebhookSender
+from quotemill.sinks.delivery import ChannelSender, Tokens, Webhook
 from quotemill.sources import transport
 from quotemill.sources.transport import HttpTransport, Reply, RetryRule
 from tests.builders import at, polls, table
@@ -54,7 +54,8 @@ def test_the_real_transport_and_sender_reach_the_executors_without_secrets(wareh
     monkeypatch.setenv("SET_ONLY_IN_THIS_PROCESS", "made-up")
     alert = table(schemas.ALERT_OUTBOX, [(1, "A", at(), "desk", at(), "text")])
     warehouse.ensure_table("alert_outbox").append(alert)
-    sender = WebhookSender("https://push.example/", "SET_ONLY_IN_THIS_PROCESS")
+    tokens = Tokens(variable="SET_ONLY_IN_THIS_PROCESS")
+    sender = ChannelSender(Webhook("https://push.example/"), tokens)
     assert send_outbox(warehouse, sender, at()).first().error.startswith("KeyError")
 
 
@@ -67,7 +68,7 @@ def opened(monkeypatch) -> list:
         requests.append(request)
         url = getattr(request, "full_url", request)
         if url.endswith("/gone"):
-            raise HTTPError(url, 404, "gone", Message(), None)
+            raise HTTPError(url, 404, "gone", Message(), io.BytesIO(b"no such channel"))
         headers = Message()
         headers["Content-Type"] = "text/html; charset=tis-620"
         return addinfourl(io.BytesIO("ทอง".encode("tis-620")), headers, url, 200)
@@ -85,10 +86,15 @@ def test_http_transport(opened):
     assert len(opened) == 2
 
 
-def test_webhook_sender(opened, monkeypatch):
+def test_each_channel_is_sent_to_with_its_own_token(opened, monkeypatch, tmp_path):
     monkeypatch.setenv("PUSH_TOKEN", "made-up")
-    assert WebhookSender("https://push.example/", "PUSH_TOKEN")(7, "desk", "a b") == 200
+    (tmp_path / "team%2F1@x.token").write_text("also-made-up\n")
+    send = ChannelSender(Webhook("https://push.example/"), Tokens(str(tmp_path), "PUSH_TOKEN"))
+    assert [send(7, channel, "a b").status for channel in ("desk", "team/1@x")] == [200, 200]
     assert opened[0].data == b"channel=desk&message=a+b"
     assert opened[0].get_header("Idempotency-key") == "7"
-    assert opened[0].get_header("Authorization") == "Bearer made-up"
-    assert WebhookSender("https://push.example/gone")(7, "desk", "") == 404
+    tokens = [request.get_header("Authorization") for request in opened]
+    assert tokens == ["Bearer made-up", "Bearer also-made-up"]
+    assert Webhook("https://push.example/gone")(7, "desk", "", None) == (404, "no such channel")
+    with pytest.raises(FileNotFoundError):
+        Tokens(str(tmp_path))("desk")
