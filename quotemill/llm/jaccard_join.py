@@ -49,16 +49,35 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     return kept.dropDuplicates(DOC_KEY).select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 80
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `near_duplicate_groups`, without expanding documents that have equal sets.
+
+    Returns the links between sets, as `set_id`, `other` and `jaccard`, and each row's `doc_id` and
+    `set_id`, which is null for an empty set. Links can be far more numerous than documents.
+    """
+    members, sets = _sets(docs, width, percent)
+    postings = _prefixes(sets.withColumn("cluster", F.col("set_id")).drop("oddness"), percent)
+    candidates = _pairs_across_clusters(postings).select(*_ordered_ends()).distinct()
+    links = _verified(candidates, sets, percent).where(F.col("jaccard").isNotNull())
+    return links, members.select("doc_id", "set_id")
+
+
+def _sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent from 1 to 100")
+    prepare_for_corpus(docs.sparkSession)
+    return rare_first_sets(docs, width, percent)
+
+
 def _order() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOC_KEY)
 
 
 def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row's `DOC_KEY` and `size`, and the `first` key of its component."""
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
-    prepare_for_corpus(docs.sparkSession)
-    members, sets = rare_first_sets(docs, width, percent)
+    members, sets = _sets(docs, width, percent)
     roots = connected_components(_spanning_links(sets, percent)).toDF("set_id", "root")
     discard(sets)
     is_empty = F.col("set_id").isNull()
@@ -75,23 +94,28 @@ def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _spanning_links(sets: DataFrame, percent: int) -> DataFrame:
     """Verified links between sets, enough of them to connect all that are similar."""
     trials = materialize(_verified(_leader_pairs(_prefixes(sets, percent)), sets, percent))
-    followed = trials.where("similar").groupBy("set_id")
+    similar = F.col("jaccard").isNotNull()
+    followed = trials.where(similar).groupBy("set_id")
     clusters = materialize(followed.agg(F.min_by("other", "oddness").alias("cluster")))
 
     clustered = sets.join(clusters, "set_id", "left")
     clustered = clustered.withColumn("cluster", F.coalesce("cluster", "set_id"))
     postings = materialize(_prefixes(clustered.drop("oddness"), percent))
-    ends = F.least("set_id", "other").alias("set_id"), F.greatest("set_id", "other").alias("other")
     untried = (
         _pairs_across_clusters(postings)
-        .select(*ends, F.lit(False).alias("tried"))
-        .unionByName(trials.select(*ends, F.lit(True).alias("tried")))
+        .select(*_ordered_ends(), F.lit(False).alias("tried"))
+        .unionByName(trials.select(*_ordered_ends(), F.lit(True).alias("tried")))
         .groupBy("set_id", "other")
         .agg(F.bool_or("tried").alias("tried"))
         .where(~F.col("tried"))
     )
     pairs = trials.unionByName(_verified(untried, sets, percent), allowMissingColumns=True)
-    return pairs.where("similar").select("set_id", "other")
+    return pairs.where(similar).select("set_id", "other")
+
+
+def _ordered_ends() -> list[Column]:
+    ends = "set_id", "other"
+    return [F.least(*ends).alias("set_id"), F.greatest(*ends).alias("other")]
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -155,17 +179,17 @@ def _pairs_across_clusters(postings: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of `set_id` and `other`, with whether they are `similar`."""
+    """Distinct pairs of `set_id` and `other`, with their `jaccard` if they are similar."""
 
-    @F.arrow_udf("boolean")
-    def similar(xs: pa.Array, x_sizes: pa.Array, ys: pa.Array, y_sizes: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def jaccard(xs: pa.Array, x_sizes: pa.Array, ys: pa.Array, y_sizes: pa.Array) -> pa.Array:
         rows = zip(_rows(xs), x_sizes.to_pylist(), _rows(ys), y_sizes.to_pylist())
-        return pa.array([is_similar(*row, percent) for row in rows], pa.bool_())
+        return pa.array([similarity(*row, percent) for row in rows], pa.float64())
 
     both = pairs.join(sets.select("set_id", "size", "shared"), "set_id")
     both = both.join(sets.select(*_as_other("size", "shared")), "other")
-    verdict = similar("shared", "size", "other_shared", "other_size")
-    return both.select(*pairs.columns, verdict.alias("similar"))
+    verdict = jaccard("shared", "size", "other_shared", "other_size")
+    return both.select(*pairs.columns, verdict.alias("jaccard"))
 
 
 def _rows(lists: pa.ListArray) -> list[np.ndarray]:
@@ -173,8 +197,10 @@ def _rows(lists: pa.ListArray) -> list[np.ndarray]:
     return [values[start:stop] for start, stop in zip(offsets, offsets[1:])]
 
 
-def is_similar(x: np.ndarray, x_size: int, y: np.ndarray, y_size: int, percent: int) -> bool:
-    """Whether two sets, given by their sizes and sorted shared shingles, are similar.
+def similarity(
+    x: np.ndarray, x_size: int, y: np.ndarray, y_size: int, percent: int
+) -> float | None:
+    """The Jaccard similarity of two sets, from their sorted shared shingles; None below `percent`.
 
     The suffix filter comes first: pivots from `x` cut both lists into matching parts, and no part
     can share more than its shorter side holds.
@@ -184,5 +210,6 @@ def is_similar(x: np.ndarray, x_size: int, y: np.ndarray, y_size: int, percent:
     x_parts = np.diff(cuts, append=len(x))
     y_parts = np.diff(y.searchsorted(x[cuts]), append=len(y))
     if np.minimum(x_parts, y_parts).sum() < needed:
-        return False
-    return bool(np.count_nonzero(y.take(y.searchsorted(x), mode="clip") == x) >= needed)
+        return None
+    common = np.count_nonzero(y.take(y.searchsorted(x), mode="clip") == x)
+    return common / (x_size + y_size - common) if common >= needed else None

@@ -20,6 +20,7 @@ from quotemill.llm import arrays
 
 # Any fixed number of rounds gives exact results. Later ones would only find a few longer anchors.
 ROUNDS = 24
+_WINDOWS_PER_BLOCK = 1 << 17
 _RUN_TAG = np.uint64(1 << 63)
 
 
@@ -38,6 +39,12 @@ class Symbols(NamedTuple):
 
 def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
     """The anchor of every `width` consecutive words: the symbol's length, then its name."""
+    starts = range(0, max(len(words) - width + 1, 1), _WINDOWS_PER_BLOCK)
+    blocks = (words[start : start + _WINDOWS_PER_BLOCK + width - 1] for start in starts)
+    return np.concatenate([_block_anchors(block, width) for block in blocks])
+
+
+def _block_anchors(words: np.ndarray, width: int) -> np.ndarray:
     n_windows = max(len(words) - width + 1, 0)
     # Row k holds the best symbol that serves all 2 ** k windows from each position on.
     best = np.zeros((width.bit_length(), n_windows), np.uint64)

@@ -34,8 +34,8 @@ ODD_TEXTS = [
 
 
 def prose(random: Random, n_words: int, lang: str = "ka") -> str:
-    words = ("".join(random.choices(SYLLABLES[lang], k=random.randint(1, 4))) for _ in range(n_words))
-    return " ".join(words)
+    words = (random.choices(SYLLABLES[lang], k=random.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def edited(random: Random, text: str, n_edits: int) -> str:

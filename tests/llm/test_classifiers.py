@@ -35,7 +35,7 @@ def test_network_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     shapes = [weights.shape for weights in quality_classifier.new_network(random)]
     network = quality_classifier.Network(*(random.normal(0, 0.2, shape) for shape in shapes))
-    chunks, lengths, _ = quality_classifier.cut_chunks(as_bytes("good text", "b@d!!", "", "é" * 99))
+    chunks, lengths, _ = quality_classifier.cut_chunks(as_bytes("fine", "b@d!!", "", "é" * 99))
     good = np.array([1, 0])
 
     def loss(weights: quality_classifier.Network) -> float:
@@ -69,7 +69,8 @@ def test_quality_is_learned_from_the_sample_labels(spark, medium_data):
 
 def test_forward_backward_equals_a_sum_over_all_labellings():
     random = np.random.default_rng(0)
-    scores, transitions, bounds = random.normal(size=(3, 8)), random.normal(size=(3, 3)), [0, 3, 4, 8]
+    scores, transitions = random.normal(size=(3, 8)), random.normal(size=(3, 3))
+    bounds = [0, 3, 4, 8]
     marginals, pairs = np.zeros((3, 8)), np.zeros((3, 3))
     for at in map(np.arange, bounds, bounds[1:]):
         paths = [np.array(path) for path in product(range(3), repeat=len(at))]

@@ -31,7 +31,8 @@ def test_components_equal_those_of_all_pairs(monkeypatch, width, percent):
     random = Random(3)
     bases = [prose(random, n) for n in (12, 60, 100)]
     texts = [edited(random, base, random.randint(1, 5)) for base in bases * 40]
-    texts += [" ".join(random.sample("abcdefghijklmnopqr", random.randint(1, 9))) for _ in range(99)]
+    letters = "abcdefghijklmnopqr"
+    texts += [" ".join(random.sample(letters, random.randint(1, 9))) for _ in range(99)]
     chain = [prose(random, 70)]
     for _ in range(25):
         chain.append(edited(random, chain[-1], 1))
@@ -40,6 +41,19 @@ def test_components_equal_those_of_all_pairs(monkeypatch, width, percent):
     assert tuples(groups) == all_pairs(texts, width, percent)
 
 
+def test_every_link_between_different_sets_is_returned_once():
+    random = Random(5)
+    sets = [frozenset(random.sample("abcdefghijkl", random.randint(1, 11))) for _ in range(150)]
+    links, members = jaccard_join.similar_pairs(documents(map(" ".join, sets)), width=1)
+    named = {set_id: sets[doc_id] for doc_id, set_id in tuples(members)}
+    assert len(named) == len(set(sets))
+    assert tuples(links) == [
+        (i, j, len(x & y) / len(x | y))
+        for (i, x), (j, y) in combinations(sorted(named.items()), 2)
+        if 5 * len(x & y) >= 4 * len(x | y)
+    ]
+
+
 def test_the_threshold_itself_links():
     texts = ["a b c d e f g h i", "A b c d e f g h", "q r s t u v w x", "q r s t u v w"]
     groups = jaccard_join.near_duplicate_groups(documents(texts))
@@ -59,5 +73,6 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
 @given(*[st.sets(st.integers(0, 60), max_size=12)] * 2, st.integers(50, 100))
 def test_the_suffix_filter_rejects_no_similar_pair(x_lacks, y_lacks, percent):
     x, y = (set(range(61)) - lacks for lacks in (x_lacks, y_lacks))
-    found = jaccard_join.is_similar(np.array(sorted(x)), len(x), np.array(sorted(y)), len(y), percent)
-    assert found == (100 * len(x & y) >= percent * len(x | y))
+    both = np.array(sorted(x)), len(x), np.array(sorted(y)), len(y)
+    expected = len(x & y) / len(x | y) if 100 * len(x & y) >= percent * len(x | y) else None
+    assert jaccard_join.similarity(*both, percent) == expected

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotemill.llm import arrays
+from quotemill.llm import arrays, recompression
 from quotemill.llm.recompression import window_anchors
 from quotemill.llm.substring_dedup import remove_repeats
 from tests.comparison import tuples
@@ -25,11 +25,13 @@ def test_an_anchor_depends_on_its_window_alone(window, before, after):
     assert anchors(before + window + after)[len(before)] == anchors(window)[0]
 
 
-def test_anchors_are_long_and_shared_by_many_windows():
+def test_anchors_are_long_and_shared_by_many_windows(monkeypatch):
     words = arrays.mix(np.random.default_rng(0).zipf(1.2, 20_000).astype(np.uint64))
     anchors = window_anchors(words, 50)
     assert len(arrays.run_bounds(anchors)) < len(words) / 8
     assert np.median(anchors >> 56) >= 10
+    monkeypatch.setattr(recompression, "_WINDOWS_PER_BLOCK", 999)
+    assert np.array_equal(window_anchors(words, 50), anchors)
 
 
 def test_spans_equal_a_comparison_of_all_windows():
@@ -42,7 +44,8 @@ def test_spans_equal_a_comparison_of_all_windows():
         windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
         cut = {at + i for at, window in enumerate(windows) if window in seen for i in range(width)}
         seen.update(windows)
-        expected.append((doc_id, " ".join(w for i, w in enumerate(words) if i not in cut), len(cut)))
+        kept = [word for at, word in enumerate(words) if at not in cut]
+        expected.append((doc_id, " ".join(kept), len(cut)))
     left = remove_repeats(documents(texts).repartition(3), width)
     assert tuples(left, "doc_id", "text", "n_removed") == expected
 
