@@ -12,7 +12,7 @@ from quotemill.jobs.progress import unprocessed
 from quotemill.operators.cleaning import (
     TEXT_LIMITS,
     accepted,
-    check_feed_records,
+    check_all_feed_records,
     check_quotes,
     clean_quotes,
     filter_instruments,
@@ -67,9 +67,11 @@ def run_etl(instruments: DataFrame, warehouse: Warehouse, source: str = "landing
     quotes = table("quotes")
     commits = []
     for label, snapshots in unprocessed(warehouse, source, table("raw_log"), done_in=quotes):
-        records = materialize(project_raw(snapshots, keep_broken=True))
-        table("raw_log").append(records.where(~F.col("broken")), label)
-        checked = materialize(check_feed_records(records, instruments))
+        records = project_raw(snapshots, keep_broken=True)
+        records = materialize(check_all_feed_records(records, instruments))
+        texts = {name: F.col(f"raw_{name}") for name in ("buy", "sell", "stamp")}
+        table("raw_log").append(records.where(~F.col("broken")).withColumns(texts), label)
+        checked = records.where("wanted")
         table("rejected_records").append(rejected(checked), label)
         fresh = unstored(checked, ["poll_id"], quotes)
         table("clean_log").append(_as_clean_log(fresh), label)

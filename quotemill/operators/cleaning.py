@@ -60,11 +60,16 @@ def reject_where(checked: DataFrame, condition: Column, reason: str) -> DataFram
     )
 
 
+def check_all_feed_records(records: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Check every feed record. Those of tracked instruments and broken payloads are `wanted`."""
+    checked = check_quotes(with_tracked(records, instruments), ts=F.col("captured_at"))
+    checked = checked.withColumn("wanted", F.col("tracked") | F.col("broken")).drop("tracked")
+    return reject_where(checked, F.col("broken"), "broken_payload")
+
+
 def check_feed_records(records: DataFrame, instruments: DataFrame) -> DataFrame:
     """Check the feed records of tracked instruments. Broken payloads are kept, as rejects."""
-    wanted = with_tracked(records, instruments).where(F.col("tracked") | F.col("broken"))
-    checked = check_quotes(wanted, ts=F.col("captured_at"))
-    return reject_where(checked, F.col("broken"), "broken_payload").drop("tracked", "broken")
+    return check_all_feed_records(records, instruments).where("wanted").drop("wanted", "broken")
 
 
 def with_whole_prices(checked: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.prices import pct_change, safe_pct_change
 from quotemill.functions.times import calendar_periods, quote_date
 from quotemill.operators.rows import DAY_KEY, SERIES, TIME_ORDER, require_columns
-from quotemill.operators.series import with_neighbours
+from quotemill.operators.series import Slicing, with_neighbours
 from quotemill.operators.statistics import count_values, describe_counts, exact_median
 
 PRICE_FIGURES = ["median_price", "avg_sell", "min_price", "max_price", "volatility"]
@@ -195,7 +195,9 @@ def audit_mart(mart: DataFrame, quotes: DataFrame, tolerance: float = 0.01) -> D
     )
 
 
-def rolling_volatility(quotes: DataFrame, size: int = ROLLING_QUOTES) -> DataFrame:
+def rolling_volatility(
+    quotes: DataFrame, size: int = ROLLING_QUOTES, slicing: Slicing | None = None
+) -> DataFrame:
     """Add each sell's `step_pct` and the `rolling_stddev` of the last `size`, within its day."""
 
     def columns(window: WindowSpec) -> dict[str, Column]:
@@ -206,30 +208,42 @@ def rolling_volatility(quotes: DataFrame, size: int = ROLLING_QUOTES) -> DataFra
             "rolling_stddev": F.when(full, deviation),
         }
 
-    return with_neighbours(drop_null_prices(quotes), DAY_KEY, TIME_ORDER, columns, before=size - 1)
+    sells = drop_null_prices(quotes)
+    return with_neighbours(sells, DAY_KEY, TIME_ORDER, columns, before=size - 1, slicing=slicing)
 
 
-def _daily_movement(quotes: DataFrame) -> DataFrame:
-    return (
-        rolling_volatility(quotes)
-        .groupBy(*DAY_KEY)
-        .agg(
-            F.avg("sell").alias("mean_price"),
-            F.coalesce(F.avg("step_pct"), F.lit(0.0)).alias("price_change_avg"),
-            F.coalesce(F.avg("rolling_stddev"), F.lit(0.0)).alias("price_volatility_avg"),
-        )
-    )
+def _mean_or_zero(name: str) -> Column:
+    return F.coalesce(F.avg(name), F.lit(0.0))
 
 
 def mean_pct_change(quotes: DataFrame) -> DataFrame:
     """The mean percent step between a day's quotes, as `price_change_avg`; 0 without a step."""
-    return _daily_movement(quotes).select(*DAY_KEY, "price_change_avg")
+    days = rolling_volatility(quotes).groupBy(*DAY_KEY)
+    return days.agg(_mean_or_zero("step_pct").alias("price_change_avg"))
 
 
 def series_metrics(quotes: DataFrame) -> DataFrame:
-    """Per instrument and day: mean, median, mean percent step and mean rolling deviation."""
-    days = _daily_movement(quotes).join(daily_median(quotes), DAY_KEY)
-    return days.select(*DAY_KEY, *SERIES_FIGURES)
+    """Per instrument and day: mean, median, mean percent step and mean rolling deviation.
+
+    A day that fits in one slice gets its median in the same pass. Only longer ones are ranked.
+    """
+    sells = drop_null_prices(quotes)
+    slicing = Slicing(sells, DAY_KEY, TIME_ORDER, reach=ROLLING_QUOTES - 1)
+    days = (
+        slicing.assign(rolling_volatility(quotes, slicing=slicing))
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.avg("sell").alias("mean_price"),
+            F.median(F.when(~F.col("_long"), F.col("sell"))).alias("median_price"),
+            _mean_or_zero("step_pct").alias("price_change_avg"),
+            _mean_or_zero("rolling_stddev").alias("price_volatility_avg"),
+        )
+    )
+    if not slicing.has_cuts:
+        return days
+    ranked = exact_median(slicing.assign(sells).where("_long"), DAY_KEY, "sell", "ranked")
+    days = days.join(ranked, DAY_KEY, "left")
+    return days.withColumn("median_price", F.coalesce("median_price", "ranked")).drop("ranked")
 
 
 def averaged_series_metrics(quotes: DataFrame) -> DataFrame:

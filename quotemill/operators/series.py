@@ -140,9 +140,10 @@ def with_neighbours(
     columns: Callable[[WindowSpec], dict[str, Column]],
     before: int = 0,
     after: int = 0,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add window `columns` that look at most `before` rows back and `after` rows ahead."""
-    slicing = Slicing(rows, keys, order, reach=max(before, after))
+    slicing = slicing or Slicing(rows, keys, order, reach=max(before, after))
     return (
         slicing.assign_overlapping(rows, before, after)
         .withColumns(columns(slicing.window))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.operators import series
-from quotemill.operators.mart import rolling_volatility
-from quotemill.operators.rows import SERIES, TIME_ORDER
+from quotemill.operators.mart import drop_null_prices, rolling_volatility, series_metrics
+from quotemill.operators.rows import DAY_KEY, SERIES, TIME_ORDER
 from quotemill.operators.series import EARLIER_ROWS, WHOLE_SERIES, Running, Slicing
 from quotemill.operators.statistics import count_values, describe_counts
 from tests.builders import at, table
@@ -63,6 +63,13 @@ def test_a_wide_frame_equals_the_plain_one(spark):
     assert_same_rows(sliced, day.withColumn("rolling_stddev", plain))
 
 
+def test_long_and_short_days_both_get_their_median(rows):
+    sells = drop_null_prices(rows.dropna(subset="instrument"))
+    assert Slicing(sells, DAY_KEY, TIME_ORDER).has_cuts
+    built_in = sells.groupBy(*DAY_KEY).agg(F.median("sell").alias("median_price"))
+    assert_same_rows(built_in, series_metrics(sells))
+
+
 @pytest.mark.parametrize("keys", [SERIES, []])
 def test_running_figures_carry_across_cuts(rows, keys):
     figures = {
