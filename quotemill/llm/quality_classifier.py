@@ -2,8 +2,10 @@
 
 A text is covered by chunks that overlap by a filter's width, so every run of bytes is seen. Bytes
 are embedded, learned filters slide over each chunk, and each filter's strongest response is kept.
-A hidden layer turns those into the chunk's log odds. Their mean, weighted by the chunks' lengths,
-gives the document's probability.
+A maximum cannot tell how often it was reached, so the share of filters that peak in both of two
+interleaved halves of the chunk is kept too; it is near 1 where text repeats itself. A hidden layer
+turns these into the chunk's log odds. Their mean, weighted by the chunks' lengths, gives the
+document's probability.
 """
 
 import math
@@ -22,13 +24,15 @@ from quotemill.llm.training import Adam, Sample, labelled_sample
 CHUNK, WIDTH, EMBEDDING, FILTERS, HIDDEN = 256, 4, 8, 32, 32
 # No UTF-8 text holds this byte. It fills a chunk past the end of its text.
 _PAD = 0xFF
+# The halves of a chunk alternate after this many positions.
+_STRIPE = 16
 _CHUNKS_PER_BLOCK = 16
 _TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 32, 3
 _RATE = 0.02
 
 
 class Network(NamedTuple):
-    """The weights. The last row of `hidden` weighs how full a chunk is."""
+    """The weights. The last two rows of `hidden` weigh how repetitive and how full a chunk is."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -41,7 +45,7 @@ class Network(NamedTuple):
         """For each text, the probability that it is good."""
         chunks, lengths, bounds = cut_chunks(texts)
         blocks = range(0, len(chunks), _CHUNKS_PER_BLOCK)
-        pooled = [self.respond(chunks[at : at + _CHUNKS_PER_BLOCK]).max(axis=0) for at in blocks]
+        pooled = [pool(self.respond(chunks[at : at + _CHUNKS_PER_BLOCK])) for at in blocks]
         *_, log_odds = self.judge(np.concatenate(pooled), lengths)
         weights = np.maximum(lengths, 1.0)
         return _sigmoid(
@@ -106,6 +110,14 @@ def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return chunks, np.minimum(left, CHUNK), bounds
 
 
+def pool(responses: np.ndarray) -> np.ndarray:
+    """For each chunk: every filter's strongest response, and a measure of how many recur."""
+    stripes = responses.reshape(-1, 2, _STRIPE, *responses.shape[1:])
+    one, other = stripes.max(axis=0).max(axis=1)
+    recurring = np.count_nonzero(np.abs(one - other) < 1e-4, axis=1) / FILTERS**0.5
+    return np.column_stack([np.maximum(one, other), recurring])
+
+
 def fit_network(sample: Sample, steps: int, seed: int) -> Network:
     """Train on good and bad texts in equal numbers, then shift the odds to those of the corpus.
 
@@ -137,7 +149,7 @@ def new_network(random: np.random.Generator) -> Network:
     return Network(
         embedding=normal(0.3, 256, EMBEDDING),
         filters=normal((WIDTH * EMBEDDING) ** -0.5, WIDTH * EMBEDDING, FILTERS),
-        hidden=normal(FILTERS**-0.5, FILTERS + 1, HIDDEN),
+        hidden=normal(FILTERS**-0.5, FILTERS + 2, HIDDEN),
         hidden_bias=np.zeros(HIDDEN, np.float32),
         output=np.zeros(HIDDEN, np.float32),
         output_bias=np.zeros(1, np.float32),
@@ -150,7 +162,7 @@ def gradients(
     """The gradient of the mean log loss of texts that have equally many consecutive chunks."""
     responses = network.respond(chunks)
     strongest = responses.argmax(axis=0)
-    features, hidden, log_odds = network.judge(responses.max(axis=0), lengths)
+    features, hidden, log_odds = network.judge(pool(responses), lengths)
     error = _sigmoid(log_odds.reshape(len(good), -1).mean(axis=1)) - good
 
     at_log_odds = error.repeat(len(chunks) // len(good)) / len(chunks)

@@ -39,7 +39,7 @@ def test_network_gradients_match_finite_differences():
     good = np.array([1, 0])
 
     def loss(weights: quality_classifier.Network) -> float:
-        log_odds = weights.judge(weights.respond(chunks).max(axis=0), lengths)[-1]
+        log_odds = weights.judge(quality_classifier.pool(weights.respond(chunks)), lengths)[-1]
         return np.logaddexp(0, (1 - 2 * good) * log_odds.reshape(2, 2).mean(axis=1)).mean()
 
     gradients = quality_classifier.gradients(network, chunks, lengths, good)
