@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.rows import for_skewed_join
-from quotemill.session import materialize
+from quotemill.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges, earlier = materialize(_small_star(_large_star(edges))), edges
+        discard(earlier)
     return edges.toDF("node", "root")
 
 

@@ -1,5 +1,7 @@
 """Session settings, and the shared folder that holds intermediate results."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -54,13 +56,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset.
+
+    It then gets a temporary folder, which goes when the process ends.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="quotemill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
     spark.conf.set(SHARED_FOLDER_SETTING, folder)
     return folder
 
