@@ -10,14 +10,13 @@ only the last window of a shard needs padding.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import arrays
 from quotemill.llm.documents import doc_id, prepare_for_corpus, text, text_bytes
-from quotemill.llm.tokenizing import Encoder
+from quotemill.llm.tokenizing import PORTION_BYTES, Encoder
 
 # Corpus statistics are kept for this many classes of words, which bounds their broadcast.
 WORD_CLASSES = 1 << 18
@@ -118,10 +117,11 @@ class Bm25Index:
         damping = _K1 * (1 - _B + _B * relative_length)
         weights = idf[_word_class(names)] * counts * (_K1 + 1) / (counts + damping[doc])
 
-        self._terms = pd.factorize(names)[0]
-        holders = np.bincount(self._terms)
-        order = np.argsort(self._terms)
-        self._term_bounds = arrays.bounds_of(holders)
+        order = np.argsort(names)
+        self._term_bounds = arrays.run_bounds(names[order])
+        self._terms = np.empty_like(order)
+        self._terms[order] = arrays.group_of(self._term_bounds)
+        holders = np.diff(self._term_bounds)
         self._posted_docs, self._posted_weights = doc[order], weights[order]
         # A term that no other text holds would find nothing.
         self._query_weights = np.where(holders[self._terms] > 1, weights, 0)
@@ -207,7 +207,7 @@ def _statistics(texts: DataFrame) -> dict:
 
 
 def _token_ids(encoder: Encoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    parts = [encoder.encode(texts[rows]) for rows in arrays.portions(texts)]
+    parts = [encoder.encode(texts[rows]) for rows in arrays.portions(texts, PORTION_BYTES)]
     ids = np.concatenate([np.insert(ids, bounds[1:], end_id) for ids, bounds in parts])
     lengths = np.concatenate([np.diff(bounds) + 1 for _, bounds in parts])
     return ids.astype("<u4", copy=False), arrays.bounds_of(lengths)

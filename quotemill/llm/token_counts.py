@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from quotemill.llm import arrays
 from quotemill.llm.documents import DOC_KEY, doc_key, join_on_key, prepare_for_corpus, text_bytes
-from quotemill.llm.tokenizing import Encoder
+from quotemill.llm.tokenizing import PORTION_BYTES, Encoder
 from quotemill.session import materialize
 
 _WIDENING = 16
@@ -47,7 +47,7 @@ def count_tokens(
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        bounds = (encoder.encode(texts[rows])[1] for rows in arrays.portions(texts))
+        bounds = (encoder.encode(texts[rows])[1] for rows in arrays.portions(texts, PORTION_BYTES))
         return pa.array(np.concatenate([np.diff(part) for part in bounds]))
 
     texts = docs.select(*doc_key(), text_bytes())

@@ -1,6 +1,15 @@
-"""Token ids from a `tokenizers` file, with each worker remembering the words it has encoded."""
+"""Token ids from a `tokenizers` file, with each worker remembering the words it has encoded.
+
+Encoding word by word is several times faster than encoding whole texts, but is right only for some
+tokenizers. So each shortcut is first tried on a text full of hard cases, and a tokenizer that
+disagrees with all of them is given whole texts.
+"""
 
 import os
+import re
+from array import array
+from codecs import charmap_decode
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +18,37 @@ from tokenizers import Tokenizer
 
 from quotemill.llm import arrays
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 900_000
+# The more text is encoded at once, the fewer of its words are distinct.
+PORTION_BYTES = 2_500_000
 _LONGEST_REMEMBERED = 48
-_WORDS_PER_CALL = 256
-_PROBE = "It's 12,5  Über.\n\nnew\t \n it 'll;\r\n(x) of the é \n"
+_WORDS_PER_CALL = 512
+_PROBE = "It's 12,5  Über.\n\nNew\t \n it 'll;\r\n(x) of, The!? é, a.'s aNdOr b:c λόγος\v\f \n"
+
+# Latin, Greek and Cyrillic letters that stay letters in lower case, and marks that end a word.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ϵЀ-ҁ"
+_STOPS = b".,!?;:#$%&*"
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+# What must come before a byte for a word to end there.
+_VISIBLE, _LETTER = 1, 2
+_ENDS_AFTER = bytes(_LETTER if b in _STOPS else _VISIBLE * bytes([b]).isspace() for b in range(256))
+# Byte-level files spell a printable Latin-1 byte as itself, and the others from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or not chr(byte).isprintable()]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+
+class _Shortcuts(NamedTuple):
+    """What may be assumed of a tokenizer.
+
+    `by_word`: no token spans the end of a word. `plain`: a word of letters is one byte-level input
+    to the model. `loose`: white space is dropped and initial capitals are lower-cased.
+    """
+
+    by_word: bool = False
+    plain: bool = False
+    loose: bool = False
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,7 +67,7 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._by_word = _ends_tokens_at_spaces(tokenizer)
+        self.shortcuts = _sound_shortcuts(tokenizer)
         # A worker keeps its copy of a broadcast from task to task, and fills this dictionary.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -41,58 +77,94 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and each text's bounds among them."""
-        data, offsets = arrays.flat_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._by_word else np.unique(offsets)
-        pieces = arrays.binary_column(data, cuts).dictionary_encode()
-        pool, places = arrays.flat_bytes(self._ids(pieces.dictionary.to_pylist()))
-        piece = pieces.indices.to_numpy()
-        lengths = (np.diff(places) // 4)[piece]
-        ids = pool.view(np.uint32)[arrays.ranges((places // 4)[piece], lengths)]
-        return ids, arrays.bounds_of(lengths)[np.searchsorted(cuts, offsets)]
-
-    def _ids(self, pieces: list[bytes]) -> pa.Array:
-        tokenizer, remembered = self._shared.value
-        found = list(map(remembered.get, pieces))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            for i, ids in zip(some, _encode_each(tokenizer, [pieces[i] for i in some])):
-                found[i] = ids
-        short = [i for i in missing if len(pieces[i]) <= _LONGEST_REMEMBERED]
-        room = REMEMBERED_WORDS - len(remembered)
-        remembered.update((pieces[i], found[i]) for i in short[:room])
-        return pa.array(found, pa.large_binary())
-
-
-def _encode_each(tokenizer: Tokenizer, pieces: list[bytes]) -> list[bytes]:
-    texts = [piece.decode(errors="replace") for piece in pieces]
+        return _encode(texts, *self._shared.value, self.shortcuts)
+
+
+def _sound_shortcuts(tokenizer: Tokenizer) -> _Shortcuts:
+    specials = [special.content for special in tokenizer.get_added_tokens_decoder().values()]
+    probe = " x ".join([*specials, *map(str.capitalize, specials), _PROBE])
+    (expected,) = _encode_each(tokenizer, [probe])
+    for n_taken in range(len(_Shortcuts._fields) if tokenizer.pre_tokenizer else 0, 0, -1):
+        shortcuts = _Shortcuts(*[True] * n_taken)
+        if _encode(pa.array([probe]), tokenizer, {}, shortcuts)[0].tobytes() == expected:
+            return shortcuts
+    return _Shortcuts()
+
+
+def _encode(
+    texts: pa.Array, tokenizer: Tokenizer, remembered: dict[bytes, bytes], shortcuts: _Shortcuts
+) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.flat_bytes(texts)
+    if shortcuts.loose:
+        data = _loosened(data)
+    cuts = _word_ends(data, offsets) if shortcuts.by_word else np.unique(offsets)
+    pieces = arrays.binary_column(data, cuts).dictionary_encode()
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+    found = list(map(remembered.get, distinct))
+    missing = [i for i, ids in enumerate(found) if ids is None]
+    for start in range(0, len(missing), _WORDS_PER_CALL):
+        some = missing[start : start + _WORDS_PER_CALL]
+        words = [distinct[i].decode(errors="replace") for i in some]
+        for i, ids in zip(some, _encode_words(tokenizer, words, shortcuts)):
+            found[i] = ids
+            if len(distinct[i]) <= _LONGEST_REMEMBERED and len(remembered) < REMEMBERED_WORDS:
+                remembered[distinct[i]] = ids
+
+    pool, places = arrays.flat_bytes(pa.array(found, pa.large_binary()))
+    by_piece = pa.LargeListArray.from_arrays(places // 4, pool.view(np.uint32)).take(pieces.indices)
+    return by_piece.values.to_numpy(), by_piece.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str], shortcuts: _Shortcuts) -> list[bytes]:
+    """Like `_encode_each`, but a plain word skips the splitting, which is most of the cost."""
+    plain = [i for i, word in enumerate(words) if shortcuts.plain and _PLAIN_WORD.fullmatch(word)]
+    joined = ",".join([words[i] for i in plain])
+    if shortcuts.loose:
+        joined = joined.replace(" ", "")
+    if tokenizer.normalizer:
+        joined = tokenizer.normalizer.normalize_str(joined)
+    spelled, _ = charmap_decode(joined.encode(), "strict", _BYTE_SPELLING)
+    found, merge = [None] * len(words), tokenizer.model.tokenize
+    for i, spelling in zip(plain, spelled.split(",")):
+        found[i] = array("I", [token.id for token in merge(spelling)]).tobytes()
+    rest = [i for i, ids in enumerate(found) if ids is None]
+    for i, ids in zip(rest, _encode_each(tokenizer, [words[i] for i in rest])):
+        found[i] = ids
+    return found
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, np.uint32).tobytes()
-    bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))).tolist()
+    ids = array("I", encoding.ids).tobytes()
+    bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))).tolist()
     return [ids[start:stop] for start, stop in zip(bounds, bounds[1:])]
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets that cut texts wherever ASCII white space follows a visible character.
+def _loosened(data: np.ndarray) -> np.ndarray:
+    """With white space as spaces, and initial capitals lower-cased unless an accent may follow."""
+    data = arrays.translated(data, bytes.maketrans(b"\t\n\v\f\r", b" " * 5)).copy()
+    at = np.flatnonzero(data[1:-1] - np.uint8(ord("A")) < 26) + 1
+    data[at[(data[at - 1] == ord(" ")) & (data[at + 1] < 0x80)]] |= 0x20
+    return data
 
-    Only ASCII and the two-byte characters from U+00C0 on are taken as surely visible.
-    """
-    visible = data - np.uint8(0x21) < 0x5E
-    visible[1:] |= data[:-1] - np.uint8(0xC3) < 0x1D
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & arrays.is_space(data[1:])
-    cut[offsets] = True
-    return np.flatnonzero(cut)
 
+def _character_kinds() -> np.ndarray:
+    """By two consecutive bytes: whether they end a letter, or another visible character."""
+    kinds = np.zeros((256, 256), np.uint8)
+    for character in map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x800)]):
+        kinds[..., *character.encode()] = _LETTER if _PLAIN_WORD.match(character) else _VISIBLE
+    return kinds
 
-def _ends_tokens_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, each taken with the white space before it.
 
-    Byte-level and word-level BPE files behave so. One that adds a space to the start of a text, or
-    merges across white space, is given whole texts.
-    """
-    probe = _PROBE.encode()
-    cuts = _word_cuts(np.frombuffer(probe, np.uint8), np.array([0, len(probe)])).tolist()
-    pieces = [probe[start:stop] for start, stop in zip(cuts, cuts[1:])]
-    by_word = b"".join(_encode_each(tokenizer, pieces))
-    return tokenizer.pre_tokenizer is not None and [by_word] == _encode_each(tokenizer, [probe])
+_CHARACTER_KINDS = _character_kinds()
+
+
+def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The texts' own offsets, and those where white space or a stop surely ends a word."""
+    needed = arrays.translated(data, _ENDS_AFTER)
+    at = np.flatnonzero(needed[2:] > 0) + 2
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = _CHARACTER_KINDS[data[at - 2], data[at - 1]] >= needed[at]
+    cut[offsets] = True
+    return np.flatnonzero(cut)

@@ -19,7 +19,8 @@ pytestmark = pytest.mark.usefixtures("tokenizer_dir")
 # Made-up fragments around which tokenizers change their mind.
 FRAGMENTS = [
     *" " * 6, *"\n\n\t\r\x0b\x1c\x85\xa0 　'sΣİé́.!1一\U0001f600",
-    "'ll", "the", "The", "2024", "<|endoftext|>", "<|", "|>",
+    "'ll", "the", "The", "2024", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>",
+    "J\N{COMBINING CARON}", "×", "$", "Жук",
 ]
 
 
@@ -41,6 +42,7 @@ def test_remembered_words_give_the_ids_of_whole_texts(spark, tmp_path, name):
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
         tokenizer.save(path := str(tmp_path / "tokenizer.json"))
     encoder = Encoder(spark, path)
+    assert sum(encoder.shortcuts) == {COUNTING_TOKENIZER: 2, PACKING_TOKENIZER: 3}.get(name, 0)
     for texts in (scrambles(1, 400, 30), scrambles(2, 400, 30), ODD_TEXTS[1:], [""]):
         ids, bounds = encoder.encode(as_bytes(*texts))
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(path, texts)
