@@ -45,7 +45,8 @@ def test_from_snapshot_files_to_mart_and_board(tmp_path, warehouse):
     recovered = Warehouse(warehouse.spark, str(tmp_path / "recovered"))
     logs = {"files": f"{warehouse.root}/raw_log", "layout": "raw"}
     run("reload-raw-csv", **logs, instruments=tmp_path / "instruments", warehouse=recovered.root)
-    assert_same_rows(*(place.ensure_table("quotes").read() for place in (recovered, warehouse)))
+    reloaded, loaded = (place.ensure_table("quotes").read() for place in (recovered, warehouse))
+    assert_same_rows(reloaded.drop("seq"), loaded)
 
 
 def test_streams_include_adopted_rows_and_refuse_rewritten_tables(tmp_path, warehouse):

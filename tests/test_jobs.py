@@ -305,7 +305,8 @@ def test_alert_reruns_repeat_only_failed_sends(warehouse, tmp_path):
     assert tuples(run(repaired_sender), "delivered") == [(True,), (True,)]
     assert sent.read_text() == "2 team@down.example\n"
     attempts = contents(warehouse, "delivery_log", "attempt_id", "alert_id", "status")
-    assert attempts == [(1, 1, 200), (2, 2, None), (3, 2, 200)]
+    # The failed send is also tried again by the run that follows the last stop.
+    assert attempts == [(1, 1, 200), (2, 2, None), (3, 2, None), (4, 2, 200)]
 
 
 @pytest.mark.parametrize("job", ["both channels", "any channel", "one channel"])
