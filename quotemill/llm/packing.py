@@ -7,10 +7,12 @@ seed's unused neighbours, best first. The one that overflows is cut and seeds th
 only the last window of a shard needs padding.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ def pack_documents(
 
     A piece has `doc_id`, its `start` in the document, its `length`, the document's `doc_tokens`,
     its `sequence_id` and `offset` there, and its `ids` as little-endian unsigned 32-bit numbers.
-    Sequence ids are unique but not consecutive, and do not depend on how the input is partitioned.
+    Sequence ids are unique but not consecutive. Unless rows repeat, the result does not depend on
+    how the input is partitioned.
 
     A null or empty text is only `end_id`. A row without an id is packed like any other, and a
     repeated row as often as it occurs.
@@ -55,12 +58,13 @@ def pack_documents(
     statistics = spark.sparkContext.broadcast(_statistics(texts))
 
     @F.arrow_udf("long")
-    def shard_of(batch: pa.Array, draws: pa.Array) -> pa.Array:
+    def shard_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         # Topics lie end to end on a line of bytes, so a large one spans many shards.
-        line = statistics.value["topic_bounds"]
-        topic = np.concatenate([_topics(*_terms(batch[rows])) for rows in arrays.portions(batch)])
-        place = line[topic] + draws.to_numpy() % np.maximum(line[topic + 1] - line[topic], 1)
-        return pa.array(place // shard_bytes)
+        line, seen = statistics.value["topic_bounds"], Counter()
+        for batch, draws in batches:
+            topic = np.concatenate([_topics(*_terms(batch[at])) for at in arrays.portions(batch)])
+            room = np.maximum(line[topic + 1] - line[topic], 1)
+            yield pa.array((line[topic] + _salted(draws, seen) % room) // shard_bytes)
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
@@ -160,6 +164,16 @@ def fill_windows(index: Bm25Index, lengths: list[int], size: int) -> Iterator[tu
                 seed = doc
 
 
+def _salted(draws: pa.Array, seen: Counter) -> np.ndarray:
+    """The draws, with a new one for each repeat of a row that this task has `seen` before."""
+    draws = draws.to_numpy().copy()
+    for row, draw in enumerate(draws.tolist()):
+        if seen[draw]:
+            draws[row] = hash((draw, seen[draw], TaskContext.get().partitionId()))
+        seen[draw] += 1
+    return draws
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found = arrays.split_words(texts, arrays.FOLD_CASE_AND_PUNCTUATION)
     return found.names(), found.bounds

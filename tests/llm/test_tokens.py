@@ -1,5 +1,6 @@
 """Token ids, counts and packing, against the tokenizer run on whole texts."""
 
+from collections import Counter
 from itertools import groupby
 from random import Random
 
@@ -79,6 +80,13 @@ def test_sequences_are_full_and_unpack_to_the_documents():
         assert sum(lengths) == size or sequence_id + 1 not in sequences
 
 
+def test_a_row_that_repeats_very_often_is_spread_over_shards(spark):
+    docs = spark.range(600).selectExpr("7 AS doc_id", "'the same row' AS text")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 1, shard_bytes=20_000)
+    per_shard = Counter(n >> 32 for (n,) in tuples(pieces.where("start = 0"), "sequence_id"))
+    assert per_shard.total() == 600 and max(per_shard.values()) < 150
+
+
 def test_documents_on_one_topic_follow_each_other():
     random = Random(6)
     topics = [[f"topic{topic}word{n}" for n in range(12)] for topic in range(5)]
