@@ -116,11 +116,15 @@ def queue_new_changes(
     Unlike the hourly check this misses no change between two looks. A late quote announces
     nothing. The first call, or the first after a rewrite of the quotes, only notes their state.
     """
-    announced, changes = map(warehouse.ensure_table, ("announced_quotes", "price_alerts"))
+    tables = ("quotes", "announced_quotes", "price_alerts")
+    quotes, announced, changes = map(warehouse.ensure_table, tables)
+    if not quotes.commits():
+        # Even no quotes are a state, from which the first load's changes follow.
+        quotes.append(quotes.read())
     if not (new := backlog(warehouse, "quotes", announced)):
         return
     if new.appended is None:
-        known = warehouse.ensure_table("quotes").read()
+        known = quotes.read()
     else:
         known = announced.read().union(new.appended)
         moves = advancing_quotes(known).where(price_changed())

@@ -335,6 +335,14 @@ def test_a_correction_at_the_same_time_is_announced_on_its_own(warehouse, job):
     assert attempts == [(1, 1, 200), (2, 2, 503), (3, 2, 200)]
 
 
+def test_changes_in_the_first_load_of_an_empty_warehouse_are_announced(warehouse):
+    arguments = table(schemas.SUBSCRIPTIONS, []), instruments("A"), warehouse, at()
+    alerts.queue_new_changes(*arguments)
+    warehouse.ensure_table("quotes").append(quotes(("A", at(), 1.0, 2.0), ("A", at(1), 1.0, 3.0)))
+    alerts.queue_new_changes(*arguments)
+    assert contents(warehouse, "price_alerts", "seq", "sell_delta") == [(2, 1.0)]
+
+
 def test_sending_reads_only_new_and_owed_alerts(warehouse):
     def send(*queued):
         rows = [(n, "A", at(day), f"x@{host}.example", at(), "m") for n, day, host in queued]
