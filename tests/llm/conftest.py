@@ -1,10 +1,12 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from quotemill.llm.documents import CORPUS_SETTINGS
 from tests.builders import arrow_table
 from tests.llm.corpus import DOCUMENTS, awkward_corpus
 
@@ -12,6 +14,14 @@ from tests.llm.corpus import DOCUMENTS, awkward_corpus
 CLASHING = ("version", "row", "words", "content", "score", "size", "spans", "matches", "shard")
 
 
+@pytest.fixture(scope="package", autouse=True)
+def corpus_settings(spark) -> Iterator[None]:
+    """Keep the operators' session settings from reaching other tests."""
+    yield
+    for name in CORPUS_SETTINGS:
+        spark.conf.unset(name)
+
+
 def _write(folder: Path, docs: list, benchmark: list, labels: list) -> str:
     documents = arrow_table(DOCUMENTS, docs)
     for name in CLASHING:
