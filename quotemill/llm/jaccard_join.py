@@ -44,9 +44,11 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
 
     A tie between texts is broken by their hash, and of rows with one id and text, one stays.
     """
-    firsts = _groups(docs, width, percent).where(F.col("first") == _order()).select(*DOC_KEY)
-    kept = join_on_key(keyed_rows(docs), materialize(firsts.distinct()), "left_semi")
-    return kept.dropDuplicates(DOC_KEY).select("row.*")
+    firsts = _groups(docs, width, percent).where(F.col("first") == _order())
+    kept = join_on_key(keyed_rows(docs), materialize(firsts.groupBy(*DOC_KEY).count()))
+    # Only repeated rows need a second shuffle.
+    repeated = kept.where(F.col("count") > 1).dropDuplicates(DOC_KEY)
+    return kept.where(F.col("count") == 1).unionByName(repeated).select("row.*")
 
 
 def similar_pairs(
