@@ -4,7 +4,7 @@ Recompression gives every window of words an anchor that depends on those words
 Neighbouring windows mostly share it, so Spark shuffles one row for each such stretch of windows
 and not one for each word. Only anchors that several documents share can belong to a repeat. They
 are verified in two steps: stretches with equal words are settled whole, and the remaining
-variants of an anchor are compared window by window. Each step is a minimum and a join, so a
+variants of an anchor are compared window by window. Each step takes a minimum over ids, so a
 passage that a third of the corpus shares never yields pairs of documents.
 """
 
@@ -20,6 +20,7 @@ from quotemill.llm.documents import (
     DOC_KEY,
     doc_key,
     keyed_rows,
+    positions,
     prepare_for_corpus,
     text_bytes,
 )
@@ -29,6 +30,7 @@ from quotemill.session import discard, materialize
 
 # `count` windows from word `first` on, which all have one `anchor`; `content` names their words.
 _STRETCHES = "doc_id long, version int, anchor long, content long, first int, count int"
+_WINDOWS = "doc_id long, version int, anchor long, first int, contents array<long>"
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -52,7 +54,7 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
-    """`DOC_KEY`, `first` and `count` of stretches of windows that a smaller `doc_id` also has."""
+    """`DOC_KEY`, `first` and `count` of stretches of windows that cover the words to remove."""
     if width < 1:
         raise ValueError("a window needs at least one word")
     prepare_for_corpus(docs.sparkSession)
@@ -67,21 +69,37 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
         .where("shared")
     )
     candidates = materialize(stretches.join(for_skewed_join(shared), "anchor"))
-    judged = materialize(_mark_repeats(candidates))
+    owners = for_skewed_join(_owners(candidates).withColumnRenamed("doc_id", "owner"))
+    judged = materialize(candidates.join(owners, ["anchor", "content"]))
     discard(stretches, candidates)
 
-    variants = _spans_per_document(judged.where(F.col("varies") & ~F.col("repeated")), "anchor")
-    windows = materialize(
-        texts.join(variants, DOC_KEY).mapInArrow(lambda rows: _windows(rows, width), _STRETCHES)
-    )
-    repeats = judged.unionByName(_mark_repeats(windows), allowMissingColumns=True)
-    return repeats.where("repeated").select(*DOC_KEY, "first", "count")
+    is_copy = F.col("doc_id") > F.col("owner")
+    variants = _spans_per_document(judged.where(F.col("varies") & ~is_copy), "anchor")
+    windows = texts.join(variants, DOC_KEY).mapInArrow(lambda rows: _windows(rows, width), _WINDOWS)
+    copies = judged.where(is_copy).select(*DOC_KEY, "first", "count")
+    return copies.unionByName(_repeated_parts(materialize(windows)))
+
+
+def _owners(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("anchor", "content").agg(F.min("doc_id").alias("doc_id"))
 
 
-def _mark_repeats(stretches: DataFrame) -> DataFrame:
-    owners = stretches.groupBy("anchor", "content").agg(F.min("doc_id").alias("owner"))
-    owned = stretches.join(for_skewed_join(owners), ["anchor", "content"])
-    return owned.withColumn("repeated", F.col("doc_id") > F.col("owner")).drop("owner")
+def _repeated_parts(windows: DataFrame) -> DataFrame:
+    """Of each row of windows, the part from the first to the last that another document owns.
+
+    A row's windows all overlap, so that part covers no other words than the repeated windows do.
+    Each window is reported only to its owner, however many documents have it.
+    """
+    single = windows.select("doc_id", "anchor", F.explode("contents").alias("content"))
+    owned = _owners(single).groupBy("doc_id", "anchor").agg(F.collect_list("content").alias("own"))
+    contents, own = F.col("contents"), F.coalesce("own", F.array())
+    repeated = F.filter(positions(F.size(contents)), lambda i: ~F.array_contains(own, contents[i]))
+    low, high = F.array_min(repeated), F.array_max(repeated)
+    return (
+        windows.join(owned, ["doc_id", "anchor"], "left")
+        .where(low.isNotNull())
+        .select(*DOC_KEY, (F.col("first") + low).alias("first"), (high - low + 1).alias("count"))
+    )
 
 
 def _spans_per_document(stretches: DataFrame, *more: str) -> DataFrame:
@@ -128,38 +146,34 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
         heads, counts = bounds[:-1], np.diff(bounds)
         place = np.arange(len(at)) - np.repeat(heads, counts)
         placed = arrays.combine(arrays.window_names(names, width)[at], place)
-        first = at[heads] - found.bounds[doc[heads]]
-        contents = arrays.group_sums(placed, bounds)
-        yield _stretch_rows(batch, doc[heads], anchors[heads], contents, first, counts)
+        yield arrays.sparse_batch(
+            _STRETCHES,
+            **{name: batch[name].take(doc[heads]) for name in DOC_KEY},
+            anchor=anchors[heads].view(np.int64),
+            content=arrays.group_sums(placed, bounds).view(np.int64),
+            first=at[heads] - found.bounds[doc[heads]],
+            count=counts,
+        )
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The single windows of each text's `spans`. Equal neighbours, as in a run, stay one row."""
+    """The names of the windows in each text's `spans`, at most `width` of them to a row."""
     for batch in arrays.portioned(batches):
         found = arrays.split_words(batch["text"])
-        owner, first, count, anchor = _flat_spans(batch["spans"])
-        doc, anchors = np.repeat(owner, count), np.repeat(anchor, count)
-        at = arrays.ranges(first, count)
-        contents = arrays.window_names(found.names(), width)[found.bounds[doc] + at]
-        bounds = arrays.run_bounds(contents, doc, at - np.arange(len(at)))
+        doc, first, count, anchor = _flat_spans(batch["spans"])
+        span, at = arrays.group_of(arrays.bounds_of(count)), arrays.ranges(first, count)
+        contents = arrays.window_names(found.names(), width)[found.bounds[doc[span]] + at]
+        bounds = arrays.run_bounds(span, (at - first[span]) // width).astype(np.int32)
         heads = bounds[:-1]
-        yield _stretch_rows(
-            batch, doc[heads], anchors[heads], contents[heads], at[heads], np.diff(bounds)
+        yield (
+            batch.select(DOC_KEY)
+            .take(doc[span[heads]])
+            .append_column("anchor", pa.array(anchor[span[heads]]))
+            .append_column("first", pa.array(at[heads], pa.int32()))
+            .append_column("contents", pa.ListArray.from_arrays(bounds, contents.view(np.int64)))
         )
 
 
-def _stretch_rows(batch: pa.RecordBatch, doc: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    anchor, content, first, count = columns
-    return arrays.sparse_batch(
-        _STRETCHES,
-        **{name: batch[name].take(doc) for name in DOC_KEY},
-        anchor=anchor.view(np.int64),
-        content=content.view(np.int64),
-        first=first,
-        count=count,
-    )
-
-
 def _flat_spans(spans: pa.ListArray) -> list[np.ndarray]:
     """The row that each span belongs to, followed by the spans' fields."""
     owner = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy())
