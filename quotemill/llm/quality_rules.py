@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.documents import WORD, doc_id, let, positions, shingles, text, words
+from quotemill.llm.documents import WORD, doc_id, let, positions, text, words
 from quotemill.operators.rows import with_parsed
 from quotemill.session import discard, materialize
 
@@ -61,23 +61,40 @@ def _stutters(_: Column, found: Column) -> Column:
 
 
 def _repeated_words(_: Column, found: Column) -> Column:
-    """The words that lie in any window found twice. Sorting brings equal windows together."""
+    """The words in any window found twice. Only windows with equal hashes are spelled out."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(item: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"]
-            return (item["words"] == before) | (item["words"] == after)
-
-        starts = F.filter(ordered, has_twin)["at"]
-        spans = F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WIDTH - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def window_hashes(hashes: Column) -> Column:
+        return F.transform(
+            positions(F.size(hashes) - REPEAT_WIDTH + 1),
+            lambda at: F.xxhash64(*(hashes[at + i] for i in range(REPEAT_WIDTH))),
+        )
 
     def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("at")))
+        suspects = _twins(positions(F.size(windows)), lambda at: windows[at])
+        starts = _twins(suspects, lambda i: F.array_join(F.slice(found, i + 1, REPEAT_WIDTH), " "))
+        spans = F.transform(starts, lambda at: F.sequence(at, at + REPEAT_WIDTH - 1))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(numbered), covered))
+        return F.when(all_differ, 0).otherwise(F.size(F.array_distinct(F.flatten(spans))))
+
+    return let(let(F.transform(found, lambda word: F.xxhash64(word)), window_hashes), count)
+
+
+def _twins(places: Column, key: Callable[[Column], Column]) -> Column:
+    """The places whose key another one has too. Sorting brings equal keys together."""
+
+    def beside_equal(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            return item["key"].isin(F.get(ordered, i - 1)["key"], F.get(ordered, i + 1)["key"])
+
+        return F.filter(ordered, has_twin)["at"]
+
+    keyed = F.transform(places, lambda at: F.struct(key(at).alias("key"), at.alias("at")))
+    return let(F.sort_array(keyed), beside_equal)
+
 
-    return let(shingles(found, REPEAT_WIDTH), count)
+def _cut_off_lines(content: Column, _: Column) -> Column:
+    has_ellipsis = content.contains("...") | content.contains("…")
+    return F.when(has_ellipsis, F.regexp_count(content, F.lit(r"(?m)(?:\.\.\.|…)$"))).otherwise(0)
 
 
 def _word_chars(_: Column, found: Column) -> Column:
@@ -92,7 +109,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_symbols": _matching(r"[#*$%&|<>]"),
     "n_capitals": _matching(r"\p{Lu}"),
     "n_digits": _matching(r"\p{Nd}"),
-    "n_cut_off_lines": _matching(r"(?m)(?:\.\.\.|…)$"),
+    "n_cut_off_lines": _cut_off_lines,
     "n_stutters": _stutters,
     "n_dup_lines": _repeated_lines,
     "n_repeat_words": _repeated_words,
