@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 SPLIT_DEPTH = 2
 MAX_DEPTH = 6
 GRAMS_PER_SHARD = 100_000
+MIN_SHARDS = 32
 
 
 class _Level(NamedTuple):
@@ -44,9 +45,8 @@ def gram_log_probabilities(grams: DataFrame, n_grams: int, depth: int) -> DataFr
     Grams are dealt out by their two nearest context bytes. Counts are already summed, so a subtree
     holds at most 256 ** (depth - 1) rows however common its context is.
     """
-    cores = grams.sparkSession.sparkContext.defaultParallelism
     subtree = F.shiftright("key", 8 * (depth - SPLIT_DEPTH)) % (1 << 8 * SPLIT_DEPTH)
-    shard = F.pmod(F.hash(subtree), max(cores, n_grams // GRAMS_PER_SHARD))
+    shard = F.pmod(F.hash(subtree), max(MIN_SHARDS, n_grams // GRAMS_PER_SHARD))
     shards = grams.select("key", "count", shard.alias("shard")).groupBy("shard")
 
     def summarise(table: pa.Table) -> pa.Table:
