@@ -107,6 +107,7 @@ def test_languages_are_learned_from_the_sample_documents(spark, medium_data):
 
 
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.languages])
+@pytest.mark.slow
 def test_held_out_labels_have_no_effect(spark, awkward_dir, tmp_path, query):
     changes = {"documents": ("lang", F.lit("xx")), "labels": ("quality", 1 - F.col("quality"))}
     for name, (column, wrong) in changes.items():
