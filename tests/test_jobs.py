@@ -45,6 +45,7 @@ def test_a_later_reply_replaces_the_archived_payload_of_its_name(warehouse):
     ]
 
 
+@pytest.mark.slow
 def test_an_hourly_run_archives_only_its_own_payloads(warehouse):
     archive = warehouse.ensure_table("feed_archive")
     for hour in range(4):
@@ -53,6 +54,7 @@ def test_an_hourly_run_archives_only_its_own_payloads(warehouse):
     assert rows_written(archive) == [10] * 4
 
 
+@pytest.mark.slow
 def test_a_backlog_is_one_batch_but_for_the_part_that_was_begun(warehouse):
     replies, log, stored = map(warehouse.ensure_table, ("replies", "raw_log", "quotes"))
     bodies = [polls((1, at(n), 200, payload(("A", "1", "2"))), first_id=n) for n in range(5)]
@@ -62,6 +64,7 @@ def test_a_backlog_is_one_batch_but_for_the_part_that_was_begun(warehouse):
     assert rows_written(log) == rows_written(stored) == [2, 3]
 
 
+@pytest.mark.slow
 def test_listed_sites_are_asked_once_per_clock_time(warehouse):
     feeds = table(schemas.FEEDS, [(7, "feed")])
     boards = table(schemas.BOARDS, [("board", "B")])
@@ -172,6 +175,7 @@ def test_reloading_raw_logs_takes_each_first_valid_record(warehouse):
     assert contents(warehouse, "rejected_csv", "file_id", "record_no") == [(2, 1)]
 
 
+@pytest.mark.slow
 def test_an_hourly_cycle_neither_reads_nor_rewrites_old_weeks(warehouse):
     def run(day):
         replies = polls((1, at(day), 200, payload(("A", "1", day))), first_id=day)
@@ -196,6 +200,7 @@ def test_collector_logs_exact_prices_and_stores_whole_ones(warehouse):
     assert reasons == [("bad_buy",), ("out_of_range",)]
 
 
+@pytest.mark.slow
 def test_scraper_and_restore_insert_only_what_is_absent(warehouse):
     pages = [page("2.9", "1"), page("2", "1"), page("3", "1"), page("closed", "1")]
     rows = [(n, "u", "BOARD", at(), [503, 200], html) for n, html in enumerate(pages)]
