@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.llm.bloom import may_match
 from quotemill.llm.documents import (
     DOC_KEY,
     doc_key,
@@ -26,11 +27,11 @@ from quotemill.llm.documents import (
     text,
     words,
 )
-from quotemill.session import materialize
+from quotemill.session import discard, materialize
 
 # A signature is long enough that a contained item has at least this many hashes in the document.
 SURE_HITS = 3
-# A larger index is joined by a shuffle.
+# A larger index is joined by a shuffle, behind a Bloom filter.
 MAX_BROADCAST_HASHES = 2_000_000
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -47,18 +48,21 @@ def find_contamination(
     A null or wordless item matches nothing, and neither does such a document. A repeated item is
     reported once.
     """
-    return _with_matches(docs, benchmark, width, percent).select("doc_id", "matches")
+    found = _contaminated(docs, benchmark, width, percent)
+    judged = join_on_key(docs.select(*doc_key()), found, "left")
+    return judged.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80
 ) -> DataFrame:
     """The documents in which `find_contamination` finds no item."""
-    judged = _with_matches(docs, benchmark, width, percent)
-    return judged.where(F.size("matches") == 0).select("row.*")
+    found = _contaminated(docs, benchmark, width, percent)
+    return join_on_key(keyed_rows(docs), found, "left_anti").select("row.*")
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:
+def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:
+    """`DOC_KEY` and `matches` of each distinct document that contains an item."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     prepare_for_corpus(docs.sparkSession)
@@ -67,17 +71,16 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, width: int, percent: in
     widths = sorted(hashes_by_width) or [width]
     is_small = sum(hashes_by_width.values()) <= MAX_BROADCAST_HASHES
 
+    candidates = materialize(_candidates(docs, items, widths, is_small))
     suspected = F.collect_list(F.struct("item_id", "width", "shingles")).alias("suspected")
-    suspects = (
-        _candidates(docs, items, widths, is_small)
-        .join(items, "item")
-        .groupBy(*DOC_KEY)
-        .agg(suspected)
-    )
-    joined = join_on_key(keyed_rows(docs), materialize(suspects), "left")
-    matches = let(_words(F.col("row.text")), lambda found: _verify(found, widths, percent))
-    matches = F.when(F.col("suspected").isNotNull(), matches).otherwise(F.array())
-    return joined.select("doc_id", "row", matches.alias("matches"))
+    suspects = candidates.join(items, "item").groupBy(*DOC_KEY).agg(suspected)
+    # Bare keys are far smaller than the items, and pick out the few texts that must meet those.
+    texts = docs.select(*doc_key(), text().alias("text"))
+    texts = join_on_key(texts, candidates, "left_semi").dropDuplicates(DOC_KEY)
+    matches = let(_words(F.col("text")), lambda found: _verify(found, widths, percent))
+    verified = materialize(join_on_key(texts, suspects).select(*DOC_KEY, matches.alias("matches")))
+    discard(items, candidates)
+    return verified.where(F.size("matches") > 0)
 
 
 def _words(content: Column) -> Column:
@@ -121,9 +124,12 @@ def _candidates(docs: DataFrame, items: DataFrame, widths: list[int], is_small:
     hashes = F.array(*(_hash_at(found, at, width) for width in widths))
     probes = texts.withColumn("at", F.explode(positions(F.size(found))))
     probes = probes.select(*DOC_KEY, F.explode(hashes).alias("hash"))
+    if is_small:
+        hits = probes.join(F.broadcast(index), "hash")
+    else:
+        hits = may_match(probes, index, "hash").join(index, "hash")
     return (
-        probes.join(F.broadcast(index) if is_small else index, "hash")
-        .distinct()
+        hits.distinct()
         .groupBy(*DOC_KEY, "item", "min_hits")
         .count()
         .where(F.col("count") >= F.col("min_hits"))
