@@ -55,8 +55,7 @@ def rare_first_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFram
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in _distinct_sets(batches, width):
-            is_hot = hot.value.index.get_indexer(entries.shingle) >= 0
-            yield _pack(entries, np.where(is_hot, entries.set_id, entries.shingle), n_shards)
+            yield _pack(entries, _salted(entries, hot.value), n_shards)
 
     def rename(shard: pa.Table) -> pa.Table:
         entries = _rename_shared(_unpack(shard), hot.value)
@@ -134,6 +133,16 @@ def _distinct_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[_E
         )
 
 
+def _salted(entries: _Entries, hot: pd.Series) -> np.ndarray:
+    """What decides each entry's shard: its shingle, and for a hot shingle its set too.
+
+    The set alone would not do. One with copies in every task would bring all of its hot shingles
+    from all of them to a single shard.
+    """
+    is_hot = hot.index.get_indexer(entries.shingle) >= 0
+    return np.where(is_hot, entries.shingle ^ entries.set_id, entries.shingle)
+
+
 def _rename_shared(entries: _Entries, hot: pd.Series) -> _Entries:
     """The entries whose shingle is in several sets, with the frequency in the name's top byte."""
     order = np.argsort(entries.shingle)

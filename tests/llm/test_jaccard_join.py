@@ -2,6 +2,8 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from quotemill.llm import jaccard_join, shingle_sets
 from quotemill.llm.documents import prepare_for_corpus
 from tests.comparison import tuples
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import as_bytes, documents, edited, prose
 
 
 def all_pairs(texts: list[str], width: int, percent: int) -> list[tuple]:
@@ -69,6 +71,20 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
     assert 399 <= jaccard_join._spanning_links(sets, 80).count() < 5 * 400
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [[prose(Random(6), 900)] * 50, [f"every text starts like this {n}" for n in range(900)]],
+    ids=["one set", "one shingle"],
+)
+def test_what_every_task_holds_is_spread_over_the_shards(texts):
+    tasks = ([pa.record_batch({"text": as_bytes(text)})] for text in texts)
+    dealt = [entries for task in tasks for entries in shingle_sets._distinct_sets(task, 5)]
+    counts = pd.Series(np.concatenate([entries.shingle for entries in dealt])).value_counts()
+    hot = counts[counts > 1]
+    shards = np.concatenate([shingle_sets._salted(entries, hot) for entries in dealt]) % 32
+    assert np.bincount(shards).max() < 2 * len(shards) / 32
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(*[st.sets(st.integers(0, 60), max_size=12)] * 2, st.integers(50, 100))
 def test_the_suffix_filter_rejects_no_similar_pair(x_lacks, y_lacks, percent):
