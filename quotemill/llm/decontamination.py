@@ -7,6 +7,7 @@ its smallest shingle hashes, and a document's hashes are probed against those.
 As in LSH Ensemble (Zhu et al., 2016), items are partitioned by size, and a partition's upper bound
 sets its signature length. Here that length exceeds the number of shingles which a contained item
 may lack, so the search misses nothing. Candidates are then verified on the shingles themselves.
+Items with the same words are one `wording`, which is searched for and verified once.
 """
 
 from functools import reduce
@@ -48,8 +49,14 @@ def find_contamination(
     A null or wordless item matches nothing, and neither does such a document. A repeated item is
     reported once.
     """
-    found = _contaminated(docs, benchmark, width, percent)
-    judged = join_on_key(docs.select(*doc_key()), found, "left")
+    item_ids = _with_wording(benchmark).select("wording", "item_id").distinct()
+    found = (
+        _contained(docs, benchmark, width, percent)
+        .join(item_ids, "wording")
+        .groupBy(*DOC_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("item_id", "containment"))).alias("matches"))
+    )
+    judged = join_on_key(docs.select(*doc_key()), materialize(found), "left")
     return judged.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
 
@@ -57,12 +64,12 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80
 ) -> DataFrame:
     """The documents in which `find_contamination` finds no item."""
-    found = _contaminated(docs, benchmark, width, percent)
+    found = _contained(docs, benchmark, width, percent)
     return join_on_key(keyed_rows(docs), found, "left_anti").select("row.*")
 
 
-def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:
-    """`DOC_KEY` and `matches` of each distinct document that contains an item."""
+def _contained(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:
+    """`DOC_KEY`, `wording` and `containment`, once for each wording that a document contains."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     prepare_for_corpus(docs.sparkSession)
@@ -72,28 +79,33 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, width: int, percent: in
     is_small = sum(hashes_by_width.values()) <= MAX_BROADCAST_HASHES
 
     candidates = materialize(_candidates(docs, items, widths, is_small))
-    suspected = F.collect_list(F.struct("item_id", "width", "shingles")).alias("suspected")
-    suspects = candidates.join(items, "item").groupBy(*DOC_KEY).agg(suspected)
+    suspected = F.collect_list(F.struct("wording", "width", "shingles")).alias("suspected")
+    suspects = candidates.join(items, "wording").groupBy(*DOC_KEY).agg(suspected)
     # Bare keys are far smaller than the items, and pick out the few texts that must meet those.
     texts = docs.select(*doc_key(), text().alias("text"))
     texts = join_on_key(texts, candidates, "left_semi").dropDuplicates(DOC_KEY)
     matches = let(_words(F.col("text")), lambda found: _verify(found, widths, percent))
-    verified = materialize(join_on_key(texts, suspects).select(*DOC_KEY, matches.alias("matches")))
+    verified = materialize(join_on_key(texts, suspects).select(*DOC_KEY, F.inline(matches)))
     discard(items, candidates)
-    return verified.where(F.size("matches") > 0)
+    return verified
 
 
 def _words(content: Column) -> Column:
     return words(F.lower(content), _WORD)
 
 
+def _with_wording(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select("item_id", _words(text()).alias("words"))
+    return items.withColumn("wording", F.xxhash64("words"))
+
+
 def _hash_at(found: Column, at: Column, width: int) -> Column:
     """The hash of `width` words from `at` on. Words past the end leave it unchanged."""
     return F.xxhash64(*(F.get(found, at + i) for i in range(width)))
 
 
 def _sketch(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each `item` with its `shingles`, its `signature`, and the `min_hits` of a candidate."""
+    """Each `wording` with its `shingles`, its `signature`, and the `min_hits` of a candidate."""
     found, size = F.col("words"), F.size("shingles")
 
     def may_lack(n_shingles: Column) -> Column:
@@ -104,10 +116,10 @@ def _sketch(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
     starts = positions(F.size(found) - F.col("width") + 1)
     hashes = F.array_distinct(F.transform(starts, lambda at: _hash_at(found, at, width)))
     return (
-        benchmark.select("item_id", _words(text()).alias("words"))
+        _with_wording(benchmark)
+        .drop("item_id")
         .distinct()
         .where(F.size(found) > 0)
-        .withColumn("item", F.xxhash64("item_id", found))
         .withColumn("width", F.least(F.size(found), F.lit(width)))
         .withColumn("shingles", F.array_distinct(shingles(found, F.col("width"))))
         .withColumn("signature", F.slice(F.sort_array(hashes), 1, length))
@@ -117,8 +129,8 @@ def _sketch(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, widths: list[int], is_small: bool) -> DataFrame:
-    """`DOC_KEY` and `item` wherever a document has enough of the item's signature."""
-    index = items.select("item", "min_hits", F.explode("signature").alias("hash"))
+    """`DOC_KEY` and `wording` wherever a document has enough of the wording's signature."""
+    index = items.select("wording", "min_hits", F.explode("signature").alias("hash"))
     texts = docs.select(*doc_key(), _words(text()).alias("words"))
     found, at = F.col("words"), F.col("at")
     hashes = F.array(*(_hash_at(found, at, width) for width in widths))
@@ -130,10 +142,10 @@ def _candidates(docs: DataFrame, items: DataFrame, widths: list[int], is_small:
         hits = may_match(probes, index, "hash").join(index, "hash")
     return (
         hits.distinct()
-        .groupBy(*DOC_KEY, "item", "min_hits")
+        .groupBy(*DOC_KEY, "wording", "min_hits")
         .count()
         .where(F.col("count") >= F.col("min_hits"))
-        .select(*DOC_KEY, "item")
+        .select(*DOC_KEY, "wording")
     )
 
 
@@ -143,7 +155,7 @@ def _verify(found: Column, widths: list[int], percent: int) -> Column:
     def overlaps(width: int) -> Column:
         def measure(item: Column, own: Column) -> Column:
             return F.struct(
-                item["item_id"].alias("item_id"),
+                item["wording"].alias("wording"),
                 F.size(F.array_intersect(own, item["shingles"])).cast("long").alias("common"),
                 F.size(item["shingles"]).cast("long").alias("size"),
             )
@@ -155,8 +167,8 @@ def _verify(found: Column, widths: list[int], percent: int) -> Column:
 
     def match(overlap: Column) -> Column:
         containment = overlap["common"] / overlap["size"]
-        return F.struct(overlap["item_id"].alias("item_id"), containment.alias("containment"))
+        return F.struct(overlap["wording"].alias("wording"), containment.alias("containment"))
 
     measured = reduce(F.concat, map(overlaps, widths))
     contained = F.filter(measured, lambda o: 100 * o["common"] >= percent * o["size"])
-    return F.sort_array(F.transform(contained, match))
+    return F.transform(contained, match)

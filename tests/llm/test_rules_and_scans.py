@@ -1,6 +1,7 @@
 """The operators that use only Spark SQL. The notices and test items are made up for the tests."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -96,3 +97,19 @@ def test_items_at_the_threshold_are_never_missed_even_without_a_broadcast(monkey
         (doc_id, [] if doc_id % 2 else [{"item_id": doc_id // 2, "containment": 0.8}])
         for doc_id in range(80)
     ]
+
+
+def test_copies_of_an_item_are_searched_for_once_and_all_reported():
+    question = "which of these seven teapots has lost its lid"
+    items = [(n, question.upper() + "?" * n) for n in range(30)]
+    benchmark = table("item_id bigint, text string", items + items[:3])
+    rows = [(1, f"Tell me: {question}")] * 2 + [(1, "clean"), (None, question), (None, None)]
+    docs = table("doc_id bigint, text string", rows)
+    assert decontamination._sketch(benchmark, 5, 80).count() == 1
+    found = decontamination.find_contamination(docs, benchmark).select("doc_id", "matches.item_id")
+    every = tuple(range(30))
+    assert Counter((doc_id, tuple(ids)) for doc_id, ids in found.collect()) == Counter(
+        [(1, every), (1, every), (1, ()), (None, every), (None, ())]
+    )
+    kept = decontamination.decontaminate(docs, benchmark).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "clean"), (None, None)])
