@@ -18,12 +18,22 @@ _PLACE_BITS = 6
 
 def may_match(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     """All rows that agree with a row of `keys` in the columns `on`, and a few more."""
+    return rows.join(*_probe(keys, *on), "left_semi")
+
+
+def cannot_match(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """Exactly the rows that `may_match` leaves out."""
+    return rows.join(*_probe(keys, *on), "left_anti")
+
+
+def _probe(keys: DataFrame, *on: str) -> tuple[DataFrame, Column]:
+    """The filter's cells, and the condition that all of a row's bits are set in its cell."""
     hashed = F.xxhash64(*on)
     cell = F.shiftrightunsigned(hashed, _BITS_PER_KEY * _PLACE_BITS) % MAX_CELLS
     bits = reduce(lambda x, y: x.bitwiseOR(y), (_bit(hashed, n) for n in range(_BITS_PER_KEY)))
     cells = keys.groupBy(cell.alias("bloom_cell")).agg(F.bit_or(bits).alias("bloom_bits"))
     is_set = (cell == F.col("bloom_cell")) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(cells), is_set, "left_semi")
+    return F.broadcast(cells), is_set
 
 
 def _bit(hashed: Column, number: int) -> Column:

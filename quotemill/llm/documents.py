@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.llm.bloom import cannot_match, may_match
 from quotemill.session import prepare, ship_with_tasks
 
 # `version` tells apart the texts of rows that share an id.
@@ -60,6 +61,15 @@ def join_on_key(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFr
     return left.join(right.withColumnsRenamed(others), same, how).drop(*others.values())
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join on `DOC_KEY` in which rows without a finding mostly stay where they are read.
+
+    Both sides are read more than once, which costs far less than shuffling every text.
+    """
+    suspected = join_on_key(may_match(rows, findings, *DOC_KEY), findings, "left")
+    return suspected.unionByName(cannot_match(rows, findings, *DOC_KEY), allowMissingColumns=True)
+
+
 def fold_case(value: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import arrays
+from quotemill.llm.bloom import may_match
 from quotemill.llm.documents import (
     DOC_KEY,
     doc_key,
@@ -23,6 +24,7 @@ from quotemill.llm.documents import (
     positions,
     prepare_for_corpus,
     text_bytes,
+    with_findings,
 )
 from quotemill.llm.recompression import window_anchors
 from quotemill.operators.rows import for_skewed_join
@@ -74,8 +76,12 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
     discard(stretches, candidates)
 
     is_copy = F.col("doc_id") > F.col("owner")
-    variants = _spans_per_document(judged.where(F.col("varies") & ~is_copy), "anchor")
-    windows = texts.join(variants, DOC_KEY).mapInArrow(lambda rows: _windows(rows, width), _WINDOWS)
+    variants = judged.where(F.col("varies") & ~is_copy)
+    windows = (
+        may_match(texts, variants, *DOC_KEY)
+        .join(_spans_per_document(variants, "anchor"), DOC_KEY)
+        .mapInArrow(lambda rows: _windows(rows, width), _WINDOWS)
+    )
     copies = judged.where(is_copy).select(*DOC_KEY, "first", "count")
     return copies.unionByName(_repeated_parts(materialize(windows)))
 
@@ -118,9 +124,10 @@ def _cut_rows(docs: DataFrame, width: int) -> DataFrame:
 
     spans, old_text = F.col("spans"), F.col("row.text").cast("string")
     affected_text = F.when(spans.isNotNull(), old_text).otherwise("").cast("binary")
+    # Spans compress so well that their stored size cannot tell whether they fit in a broadcast.
+    repeats = materialize(_spans_per_document(repeated_windows(docs, width))).hint("merge")
     return (
-        keyed_rows(docs)
-        .join(_spans_per_document(repeated_windows(docs, width)), DOC_KEY, "left")
+        with_findings(keyed_rows(docs), repeats)
         .select("doc_id", "row", F.inline(F.array(cut(affected_text, spans))))
         .withColumn(
             "text",

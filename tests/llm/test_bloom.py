@@ -1,6 +1,8 @@
 import pytest
 
 from quotemill.llm import bloom
+from quotemill.llm.documents import with_findings
+from tests.builders import table
 from tests.comparison import tuples
 
 
@@ -13,7 +15,22 @@ def test_every_key_passes_and_more_cells_stop_more_of_the_rest(
     passed = [n for (n,) in tuples(bloom.may_match(rows, keys.union(keys), "id"))]
     assert [n for n in passed if n % 50 == 0] == list(range(-25_000, 25_000, 50))
     assert len(passed) - 1_000 <= most_others
+    stopped = [n for (n,) in tuples(bloom.cannot_match(rows, keys, "id"))]
+    assert sorted(passed + stopped) == list(range(-25_000, 25_000))
 
 
 def test_without_keys_nothing_passes(spark):
     assert bloom.may_match(spark.range(100), spark.range(0), "id").isEmpty()
+
+
+@pytest.mark.parametrize("n_cells", [1, 1 << 21], ids=["full filter", "sparse filter"])
+def test_every_row_meets_its_finding_or_none(monkeypatch, n_cells):
+    monkeypatch.setattr(bloom, "MAX_CELLS", n_cells)
+    keys = [(doc_id, version) for doc_id in (None, *range(90)) for version in (0, 1)]
+    found = {key: n for n, key in enumerate(keys[::3])}
+    rows = [(n, *key) for n, key in enumerate(keys + keys[:4])]
+    joined = with_findings(
+        table("n int, doc_id bigint, version int", rows),
+        table("doc_id bigint, version int, finding int", [(*key, n) for key, n in found.items()]),
+    )
+    assert tuples(joined, "n", "finding") == [(row[0], found.get(row[1:])) for row in rows]
