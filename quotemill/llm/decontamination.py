@@ -26,6 +26,7 @@ from quotemill.llm.documents import (
     prepare_for_corpus,
     shingles,
     text,
+    with_findings,
     words,
 )
 from quotemill.session import discard, materialize
@@ -64,8 +65,8 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80
 ) -> DataFrame:
     """The documents in which `find_contamination` finds no item."""
-    found = _contained(docs, benchmark, width, percent)
-    return join_on_key(keyed_rows(docs), found, "left_anti").select("row.*")
+    rows = with_findings(keyed_rows(docs), _contained(docs, benchmark, width, percent))
+    return rows.where(F.col("wording").isNull()).select("row.*")
 
 
 def _contained(docs: DataFrame, benchmark: DataFrame, width: int, percent: int) -> DataFrame:
@@ -82,7 +83,7 @@ def _contained(docs: DataFrame, benchmark: DataFrame, width: int, percent: int)
     suspected = F.collect_list(F.struct("wording", "width", "shingles")).alias("suspected")
     suspects = candidates.join(items, "wording").groupBy(*DOC_KEY).agg(suspected)
     # Bare keys are far smaller than the items, and pick out the few texts that must meet those.
-    texts = docs.select(*doc_key(), text().alias("text"))
+    texts = may_match(docs.select(*doc_key(), text().alias("text")), candidates, *DOC_KEY)
     texts = join_on_key(texts, candidates, "left_semi").dropDuplicates(DOC_KEY)
     matches = let(_words(F.col("text")), lambda found: _verify(found, widths, percent))
     verified = materialize(join_on_key(texts, suspects).select(*DOC_KEY, F.inline(matches)))

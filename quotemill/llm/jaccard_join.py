@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.documents import DOC_KEY, join_on_key, keyed_rows, prepare_for_corpus
+from quotemill.llm.documents import DOC_KEY, keyed_rows, prepare_for_corpus, with_findings
 from quotemill.llm.shingle_sets import rare_first_sets
 from quotemill.operators.components import connected_components
 from quotemill.operators.rows import for_skewed_join
@@ -44,11 +44,17 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
 
     A tie between texts is broken by their hash, and of rows with one id and text, one stays.
     """
-    firsts = _groups(docs, width, percent).where(F.col("first") == _order())
-    kept = join_on_key(keyed_rows(docs), materialize(firsts.groupBy(*DOC_KEY).count()))
+    stays = F.col("stays")
+    surplus = (
+        _groups(docs, width, percent)
+        .groupBy(*DOC_KEY, (F.col("first") == _order()).alias("stays"))
+        .count()
+        .where(~stays | (F.col("count") > 1))
+    )
+    rows = with_findings(keyed_rows(docs), materialize(surplus.drop("count")))
     # Only repeated rows need a second shuffle.
-    repeated = kept.where(F.col("count") > 1).dropDuplicates(DOC_KEY)
-    return kept.where(F.col("count") == 1).unionByName(repeated).select("row.*")
+    repeated = rows.where(stays).dropDuplicates(DOC_KEY)
+    return rows.where(stays.isNull()).unionByName(repeated).select("row.*")
 
 
 def similar_pairs(
