@@ -38,12 +38,23 @@ class Words(NamedTuple):
         """A fingerprint of each word."""
         return fingerprints(self.data, self.starts, self.ends - self.starts)
 
+    def encoded(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's place among the distinct words, and those. Words compare by their bytes."""
+        spelled = binary_column(self.data[~is_space(self.data)], bounds_of(self.ends - self.starts))
+        coded = spelled.dictionary_encode()
+        return coded.indices.to_numpy(), coded.dictionary
+
 
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of rows with about `limit` bytes of text each. A longer text is a run of its own."""
-    ends = np.cumsum(np.diff(flat_bytes(texts)[1]) + _ROW_OVERHEAD)
+    return runs_of_size(np.diff(flat_bytes(texts)[1]) + _ROW_OVERHEAD, limit)
+
+
+def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of elements whose sizes add up to at most `limit`. A larger one is a run of its own."""
+    ends = np.cumsum(sizes)
     start = 0
-    while start < len(texts):
+    while start < len(sizes):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield slice(start, stop)
@@ -188,6 +199,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Which of `size` positions lie in at least one of the ranges."""
+    change = np.zeros(size + 1, np.int32)
+    np.add.at(change, starts, 1)
+    np.subtract.at(change, stops, 1)
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's values."""
     order = np.argsort(keys)

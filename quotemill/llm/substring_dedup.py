@@ -192,7 +192,7 @@ def _cut(texts: pa.Array, spans: pa.ListArray, width: int) -> pa.StructArray:
     offsets, n_words = arrays.flat_bytes(texts)[1], len(found.starts)
     owner, first, count = _flat_spans(spans)
     first = first + found.bounds[owner]
-    covered = _covered(first, first + count + width - 1, n_words)
+    covered = arrays.covered(first, first + count + width - 1, n_words)
 
     doc = arrays.group_of(found.bounds)
     runs = arrays.run_bounds(covered, doc)
@@ -207,7 +207,7 @@ def _cut(texts: pa.Array, spans: pa.ListArray, width: int) -> pa.StructArray:
 
     per_doc = np.searchsorted(doc, np.arange(len(texts) + 1))
     kept_bounds = offsets - arrays.bounds_of(cut_to - cut_from)[per_doc]
-    kept = found.data[~_covered(cut_from, cut_to, len(found.data))]
+    kept = found.data[~arrays.covered(cut_from, cut_to, len(found.data))]
     removed = pa.StructArray.from_arrays(
         [first - found.bounds[doc], stop - first], ["first_word", "n_words"]
     )
@@ -217,11 +217,3 @@ def _cut(texts: pa.Array, spans: pa.ListArray, width: int) -> pa.StructArray:
         "removed": pa.ListArray.from_arrays(per_doc.astype(np.int32), removed),
     }
     return pa.record_batch(columns).to_struct_array()
-
-
-def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
-    """Which of `size` positions lie in at least one of the ranges."""
-    change = np.zeros(size + 1, np.int32)
-    np.add.at(change, starts, 1)
-    np.subtract.at(change, stops, 1)
-    return np.cumsum(change[:-1], dtype=np.int32) > 0
