@@ -11,9 +11,12 @@ QUERIES = (
     queries.quality_scores,
     queries.language_model_scores,
     queries.license_labels,
+    queries.periodic_runs,
+    queries.exact_duplicates,
     queries.near_duplicates,
     queries.repeated_passages,
     queries.benchmark_overlap,
+    queries.benchmark_neighbours,
     queries.token_counts,
     queries.packed_pieces,
 )

@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.decontamination import find_contamination
 from quotemill.llm.documents import prepare_for_corpus, text, words
+from quotemill.llm.exact_dedup import duplicate_groups, seal_in_loads
 from quotemill.llm.jaccard_join import near_duplicate_groups
 from quotemill.llm.language_id import identify_languages, train_language_model
+from quotemill.llm.lexical_search import build_index, search
 from quotemill.llm.license_scan import scan_licenses
 from quotemill.llm.license_templates import FAMILY_NAMES, NOTICES
 from quotemill.llm.lm_scoring import score_documents
 from quotemill.llm.packing import pack_documents
+from quotemill.llm.periodic_runs import find_runs
 from quotemill.llm.quality_classifier import score_quality, train_quality_network
 from quotemill.llm.quality_rules import REPEATED_PASSAGES, TOO_SHORT, apply_cascade, plan_cascade
 from quotemill.llm.substring_dedup import remove_repeats
 from quotemill.llm.token_counts import count_tokens
 from quotemill.llm.tokenizing import tokenizer_file
+from quotemill.session import spread, work_folder
 from quotemill.sources.parquet import table_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -155,3 +159,42 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
     )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each text falls into a loop, its most repetitive one, and what it collapses to."""
+    return summarize_runs(spread(read_table(spark, data_dir)))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each text's number of runs, the first with the most periods, and digests of the outcome."""
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        exceeds = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(exceeds, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    top = F.aggregate("runs", F.get("runs", 0), more_repetitive)
+    found = find_runs(docs.select("doc_id", "text")).withColumn("top", top)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(words(text()), " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the largest id stays."""
+    groups = duplicate_groups(seal_in_loads(read_table(spark, data_dir)))
+    return groups.withColumn("text_sha256", F.lower(F.hex("sha256"))).drop("sha256")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    index = build_index(spread(read_table(spark, data_dir)), work_folder(spark, "index"))
+    return search(index, read_table(spark, data_dir, "benchmark"))

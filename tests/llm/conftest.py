@@ -11,7 +11,10 @@ from tests.builders import arrow_table
 from tests.llm.corpus import DOCUMENTS, awkward_corpus
 
 # Names that the operators use for columns of their own.
-CLASHING = ("version", "row", "words", "content", "score", "size", "spans", "matches", "shard")
+CLASHING = (
+    *("version", "row", "words", "content", "score", "size", "spans", "matches", "shard"),
+    *("runs", "found", "digest", "variant", "sha256", "terms", "rank"),
+)
 
 
 @pytest.fixture(scope="package", autouse=True)

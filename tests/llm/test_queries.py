@@ -24,6 +24,8 @@ STATED = [
     "quality_verdicts",
     "benchmark_overlap",
     "license_labels",
+    "periodic_runs",
+    "exact_duplicates",
 ]
 PER_ROW = [*STATED, "quality_scores", "languages", "token_counts"]
 
@@ -44,7 +46,7 @@ def results(spark, data_dir) -> Iterator[dict[str, Future]]:
         return getattr(queries, name)(spark, data_dir).toArrow()
 
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in [*PER_ROW, "packed_pieces"]}
+    yield {n: pool.submit(run, n) for n in [*PER_ROW, "packed_pieces", "benchmark_neighbours"]}
     pool.shutdown(cancel_futures=True)
 
 
@@ -54,7 +56,7 @@ def texts(data_dir) -> list[tuple[int | None, str]]:
     return [(row["doc_id"], row["text"] or "") for row in rows]
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", [*STATED, "benchmark_neighbours"])
 def test_query_matches_its_statement(name, data_dir, results):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
