@@ -19,8 +19,8 @@ FEATURE_BITS = 17
 AFFIX_LENGTHS, NGRAM_LENGTHS = (1, 2, 4), (2, 3)
 # A word joins a language's lexicon once the sample has it this often.
 LEXICON_COUNT = 3
-# A text is labelled in chains of this many words, all of which advance side by side.
-CHAIN_WORDS = 256
+# A long chain is worked through in blocks of this many words, all of which advance side by side.
+BLOCK_WORDS = 256
 _TRAINING_CHAINS, _TRAINING_WORDS, _SWITCH_RATE = 64, 32, 0.05
 _RATE = 0.1
 _PREFIX, _SUFFIX, _NGRAM, _LEXICON = 0x10, 0x20, 0x30, 0x40
@@ -40,9 +40,7 @@ class LanguageModel(NamedTuple):
         example = np.empty(len(names), np.int64)
         example[code] = np.arange(len(code))
         scores = self.scores(*self.features(found, example, names), len(names))
-        place = np.arange(len(code)) - found.bounds[arrays.group_of(found.bounds)]
-        chains = np.append(np.flatnonzero(place % CHAIN_WORDS == 0), len(code))
-        return forward_backward(scores.take(code, axis=1), self.transitions, chains)[0]
+        return chain_marginals(scores.take(code, axis=1), self.transitions, found.bounds)
 
     def features(
         self, found: arrays.Words, chosen: np.ndarray, names: np.ndarray
@@ -80,10 +78,7 @@ def forward_backward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For chains of words: each label's probability at each word, and each transition's count."""
     potential, step = np.exp(scores - scores.max(axis=0)), np.exp(transitions)
-    lengths = np.diff(bounds)
-    # With the longest chains first, those that reach any position are a prefix of all.
-    starts = bounds[np.argsort(-lengths, kind="stable")]
-    columns = [starts[: np.count_nonzero(lengths > t)] + t for t in range(lengths.max(initial=0))]
+    columns = _side_by_side(bounds)
     local = [potential.take(at, axis=1) for at in columns]
 
     forward = []
@@ -105,6 +100,52 @@ def forward_backward(
     return marginals, pairs * step
 
 
+def chain_marginals(scores: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The marginals of `forward_backward`, in few steps however long a chain is.
+
+    Each block is first reduced to the weight of passing from any label before it to any at its end.
+    Those matrices carry the forward and backward messages along the chain. With the messages added
+    to the scores of their first and last words, the blocks are independent.
+    """
+    place = np.arange(scores.shape[1]) - bounds[arrays.group_of(bounds)]
+    blocks = np.append(np.flatnonzero(place % BLOCK_WORDS == 0), len(place))
+    step = np.exp(transitions)
+    through = _transfers(np.exp(scores - scores.max(axis=0)), step, blocks)
+
+    # A chain's first block has no label before it, and is entered with equal weights.
+    entering, leaving = np.ones((2, len(through), len(step)))
+    following = _side_by_side(np.searchsorted(blocks, bounds))[1:]
+    for block in following:
+        message = np.einsum("bi,bij->bj", entering[block - 1], through[block - 1]) @ step
+        entering[block] = message / message.max(axis=1, keepdims=True)
+    for block in reversed(following):
+        message = np.einsum("bij,bj->bi", through[block], leaving[block]) @ step.T
+        leaving[block - 1] = message / message.max(axis=1, keepdims=True)
+
+    scores = scores.copy()
+    scores[:, blocks[:-1]] += np.log(entering).T
+    scores[:, blocks[1:] - 1] += np.log(leaving).T
+    return forward_backward(scores, transitions, blocks)[0]
+
+
+def _transfers(potential: np.ndarray, step: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """For each block, up to a factor: the weight of all paths from a first to a last label."""
+    first, *later = _side_by_side(blocks)
+    paths = np.eye(len(step), dtype=potential.dtype)[:, :, None] * potential[:, first]
+    for at in later:
+        longer = (step.T @ paths[:, :, : len(at)]) * potential.take(at, axis=1)
+        paths[:, :, : len(at)] = longer / longer.sum(axis=(0, 1))
+    return paths.transpose(2, 0, 1)[np.argsort(first)]
+
+
+def _side_by_side(bounds: np.ndarray) -> list[np.ndarray]:
+    """The first element of every chain, then the second of every chain that has one, and so on."""
+    lengths = np.diff(bounds)
+    # With the longest chains first, those that reach any position are a prefix of all.
+    starts = bounds[np.argsort(-lengths, kind="stable")]
+    return [starts[: np.count_nonzero(lengths > t)] + t for t in range(lengths.max(initial=0))]
+
+
 def fit_crf(sample: Sample, steps: int, seed: int) -> LanguageModel:
     """Maximise the conditional likelihood of spliced sequences. A language needs some words."""
     found = split(sample.texts)
