@@ -26,7 +26,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the languages that the column `lang` names. Rows where it is null are ignored.
 
-    The model sees at most `sample_rows` whole texts with `sample_bytes` in all.
+    The model sees at most `sample_rows` whole texts with `sample_bytes` in all, except that every
+    language has at least one text, of any length.
     """
     prepare_for_corpus(docs.sparkSession)
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
@@ -38,7 +39,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A span is a run of words with one most likely language: `start_byte`, `end_byte` and `lang`.
     A text that is null or has no letter is `und`, with score 0 and no span. So is every text if
-    the model learned no language.
+    the model learned no language. A text of any length is one chain. Of languages with equal
+    shares, the one whose name sorts first is the main one.
     """
     prepare_for_corpus(docs.sparkSession)
     return docs.select(doc_id(), _verdict(model).alias("verdict")).select("doc_id", "verdict.*")

@@ -75,8 +75,9 @@ def train_quality_network(
 ) -> Network:
     """Fit a network to `labels` (`doc_id`, `quality`), where 1 marks a good text and 0 a bad one.
 
-    It learns from at most `sample_rows` whole texts with `sample_bytes` in all. Null labels are
-    ignored. Unless both labels occur, every text scores the smoothed share of good ones.
+    It learns from at most `sample_rows` whole texts with `sample_bytes` in all, except that each
+    label has at least one text, of any length. Null labels are ignored. Unless both labels occur,
+    every text scores the smoothed share of good ones.
     """
     prepare_for_corpus(docs.sparkSession)
     marks = labels.select("doc_id", (F.col("quality").cast("int") > 0).alias("label"))

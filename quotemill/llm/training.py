@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.llm import arrays
 from quotemill.llm.documents import doc_id, text_bytes
 from quotemill.operators.rows import for_skewed_join
-
-# No text may take more than this part of a sample's bytes.
-_LARGEST_SHARE = 1 / 8
+from quotemill.session import discard, materialize
 
 
 class Sample(NamedTuple):
@@ -31,28 +29,32 @@ class Sample(NamedTuple):
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
     """Whole texts for `labels` (`doc_id`, `label`), about as many for each label.
 
+    At most `max_rows` are drawn, one of each label first. The labels share `max_bytes` equally, but
+    each gets its first text whatever the length, so no label is left out for having long ones.
+
     The draw depends only on the ids. Rows with a null id or label are ignored, repeated rows count
     once, and a document with several labels is an example of each.
     """
     known = labels.select(doc_id(), "label").dropna().distinct()
     known = known.join(docs.select(doc_id()), "doc_id", "left_semi")
-    totals = for_skewed_join(known.groupBy("label").agg(F.count("*").alias("total")))
-    turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double") * F.col("total")
-    order = ["turn", "doc_id", "label"]
-    drawn = known.join(totals, "label").withColumn("turn", turn).orderBy(*order).limit(max_rows)
-
-    size = F.octet_length("text")
-    table = (
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double")
+    totals = known.groupBy("label").agg(F.count("*").alias("total"), F.min(lot).alias("first_lot"))
+    turn, order = (lot - F.col("first_lot")) * F.col("total"), ["turn", "doc_id", "label"]
+    drawn = known.join(for_skewed_join(totals), "label").withColumn("turn", turn)
+    texts = materialize(
         docs.select(doc_id(), text_bytes())
-        .where(size <= max_bytes * _LARGEST_SHARE)
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(drawn.orderBy(*order).limit(max_rows)), "doc_id")
         .groupBy(*order, "total")
-        .agg(F.min("text").alias("text"))
-        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*order)))
-        .where(F.col("bytes_so_far") <= max_bytes)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("doc_id", "ascending")])
+        .agg(F.min("text").alias("text"), F.octet_length(F.min("text")).alias("size"))
     )
+
+    share = max_bytes / max(texts.select("label").distinct().count(), 1)
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(*order))
+    fits = (so_far <= share) | (so_far == F.col("size"))
+    taken = texts.select("doc_id", "label", fits.alias("fits")).where("fits")
+    table = texts.join(F.broadcast(taken), ["doc_id", "label"], "left_semi").toArrow()
+    table = table.sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    discard(texts)
     bounds = arrays.run_bounds(table["label"].to_numpy())
     heads = table.take(bounds[:-1])
     texts = table["text"].combine_chunks()

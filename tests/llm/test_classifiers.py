@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import quality_classifier, queries
-from quotemill.llm.language_crf import fit_crf, forward_backward
-from quotemill.llm.language_id import identify_languages, keep_identified
+from quotemill.llm.language_crf import chain_marginals, fit_crf, forward_backward, split
+from quotemill.llm.language_id import identify_languages, keep_identified, train_language_model
 from quotemill.llm.training import Sample, labelled_sample
 from tests.builders import table
 from tests.comparison import tuples
@@ -31,6 +31,49 @@ def test_a_sample_keeps_its_bounds_and_includes_rare_labels():
     assert len(labelled_sample(docs, labels, max_rows=40, max_bytes=205).texts) == 20
 
 
+def test_every_label_reaches_the_sample_however_rare_or_long_its_texts():
+    docs = documents(["long" * 500] * 2 + ["x"] * 998)
+    labels = table("doc_id bigint, label int", [(n, min(n // 2, 4)) for n in range(1000)])
+    sample = labelled_sample(docs, labels, max_rows=5, max_bytes=50)
+    assert (sample.labels, np.diff(sample.bounds).tolist()) == ([0, 1, 2, 3, 4], [1] * 5)
+
+
+def test_a_language_seen_only_in_huge_texts_is_learned_and_kept():
+    random = Random(4)
+    rows = [(n, prose(random, 50), "ka") for n in range(10)]
+    rows += [(n, f"{prose(random, 1000, 'el')} " * 200, "el") for n in (10, 11)]
+    docs = table("doc_id bigint, text string, lang string", rows)
+    model = train_language_model(docs, sample_bytes=1 << 20, steps=20)
+    assert tuples(identify_languages(docs, model), "doc_id", "lang") == tuples(docs.drop("text"))
+    assert keep_identified(docs, model).count() == len(rows)
+
+
+def test_network_scores_equal_a_byte_by_byte_computation():
+    random = np.random.default_rng(1)
+    shapes = [weights.shape for weights in quality_classifier.new_network(random)]
+    network = quality_classifier.Network(*(random.normal(0, 0.2, shape) for shape in shapes))
+
+    def score(data: bytes) -> float:
+        log_odds, sizes = [], []
+        for start in range(0, max(len(data), 1), 256):
+            chunk = list(data[start : start + 259].ljust(259, b"\xff"))
+            halves = [[], []]
+            for at in range(256):
+                embedded = network.embedding[chunk[at : at + 4]].ravel()
+                halves[at // 16 % 2].append(embedded @ network.filters)
+            one, other = np.max(halves, axis=1)
+            sizes.append(min(len(data) - start, 256))
+            recurring = np.sum(abs(one - other) < 1e-4) / 32**0.5
+            features = [*np.maximum(one, other), recurring, sizes[-1] / 256]
+            hidden = np.tanh(features @ network.hidden + network.hidden_bias)
+            log_odds.append(hidden @ network.output + network.output_bias[0])
+        return 1 / (1 + np.exp(-np.average(log_odds, weights=np.maximum(sizes, 1))))
+
+    texts = ["", "é", "x" * 256, "la " * 200, prose(Random(1), 150)]
+    scores = tuples(quality_classifier.score_quality(documents(texts), network))
+    assert [own for _, own in scores] == pytest.approx([score(text.encode()) for text in texts])
+
+
 def test_network_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     shapes = [weights.shape for weights in quality_classifier.new_network(random)]
@@ -82,6 +125,30 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert np.allclose(actual[0], marginals) and np.allclose(actual[1], pairs)
 
 
+def test_long_chains_equal_one_unbroken_pass():
+    random = np.random.default_rng(0)
+    bounds = np.cumsum([0, 1000, 0, 1, 256, 257, 512, 3000])
+    scores = random.normal(0, 0.3, (3, bounds[-1]))
+    transitions = 6 * np.eye(3) + random.normal(size=(3, 3))
+    unbroken = forward_backward(scores, transitions, bounds)[0]
+    assert np.allclose(chain_marginals(scores, transitions, bounds), unbroken, atol=1e-12)
+
+
+def test_a_verdict_equals_a_sum_over_all_labellings_of_its_words():
+    random = Random(3)
+    model = fit_crf(sample_of({lang: [prose(random, 99, lang)] for lang in SYLLABLES}), 2, 0)
+    words = ["kari", "το", "whing", "to", "st"]
+    found = split(as_bytes(*words))
+    scores = model.scores(*model.features(found, np.arange(5), found.names()), 5)
+    shares = np.zeros(3)
+    for path in map(np.array, product(range(3), repeat=5)):
+        weight = np.exp(scores[path, range(5)].sum() + model.transitions[path[:-1], path[1:]].sum())
+        np.add.at(shares, path, [weight * len(word.encode()) for word in words])
+    verdict = identify_languages(documents([", ".join(words).replace("k", "K")]), model).first()
+    assert verdict.lang == model.languages[shares.argmax()]
+    assert verdict.score == pytest.approx(shares.max() / shares.sum(), rel=1e-4)
+
+
 def test_code_switched_text_is_labelled_word_by_word():
     random = Random(2)
     examples = {lang: [prose(random, 60, lang) for _ in range(10)] for lang in SYLLABLES}
@@ -107,7 +174,6 @@ def test_languages_are_learned_from_the_sample_documents(spark, medium_data):
 
 
 @pytest.mark.parametrize("query", [queries.quality_scores, queries.languages])
-@pytest.mark.slow
 def test_held_out_labels_have_no_effect(spark, awkward_dir, tmp_path, query):
     changes = {"documents": ("lang", F.lit("xx")), "labels": ("quality", 1 - F.col("quality"))}
     for name, (column, wrong) in changes.items():

@@ -42,6 +42,5 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, awkward_dir):
     assert tuples(first_pieces, "doc_id") == tuples(docs, "doc_id")
 
 
-@pytest.mark.slow
 def test_no_documents_give_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).isEmpty()
