@@ -46,12 +46,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
             postings.setdefault(own[at], []).append({"template": number, "offset": at})
         entries.append(_entry(template, own, phrases, idf) | {"n_postings": len(rarest)})
 
-    found, known = F.col("words"), F.expr(_literal(entries))
-    places = _aligned_places(found, postings, known)
-    matches = F.array_compact(F.transform(places, lambda place: _verify(found, place, known)))
-    return texts.select(
-        "doc_id", F.size(found).cast("long").alias("n_words"), matches.alias("matches")
-    )
+    known = F.expr(_literal(entries))
+
+    def findings(found: Column) -> Column:
+        places = _aligned_places(found, postings, known)
+        matches = F.array_compact(F.transform(places, lambda place: _verify(found, place, known)))
+        return F.struct(F.size(found).cast("long").alias("n_words"), matches.alias("matches"))
+
+    # Behind a generator, a filter on the result cannot be pushed down and repeat the scan.
+    return texts.select("doc_id", F.inline(F.array(let(F.col("words"), findings))))
 
 
 def _parse(template: Template) -> tuple[list[str], list[range]]:
