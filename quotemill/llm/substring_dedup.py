@@ -21,7 +21,6 @@ from quotemill.llm.documents import (
     DOC_KEY,
     doc_key,
     keyed_rows,
-    positions,
     prepare_for_corpus,
     text_bytes,
     with_findings,
@@ -32,7 +31,9 @@ from quotemill.session import discard, materialize
 
 # `count` windows from word `first` on, which all have one `anchor`; `content` names their words.
 _STRETCHES = "doc_id long, version int, anchor long, content long, first int, count int"
-_WINDOWS = "doc_id long, version int, anchor long, first int, contents array<long>"
+# The windows of one document that have to be compared one by one.
+_WINDOWS = "doc_id long, version int, places array<int>, anchors array<long>, contents array<long>"
+_SPANS = "doc_id long, version int, first int, count int"
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -91,21 +92,29 @@ def _owners(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_parts(windows: DataFrame) -> DataFrame:
-    """Of each row of windows, the part from the first to the last that another document owns.
+    """The runs of each document's listed windows that another document owns.
 
-    A row's windows all overlap, so that part covers no other words than the repeated windows do.
-    Each window is reported only to its owner, however many documents have it.
+    Each window is reported only to its owner, however many documents have it. A document then
+    meets the list of its own windows once, so the work is linear in its length.
     """
-    single = windows.select("doc_id", "anchor", F.explode("contents").alias("content"))
-    owned = _owners(single).groupBy("doc_id", "anchor").agg(F.collect_list("content").alias("own"))
-    contents, own = F.col("contents"), F.coalesce("own", F.array())
-    repeated = F.filter(positions(F.size(contents)), lambda i: ~F.array_contains(own, contents[i]))
-    low, high = F.array_min(repeated), F.array_max(repeated)
-    return (
-        windows.join(owned, ["doc_id", "anchor"], "left")
-        .where(low.isNotNull())
-        .select(*DOC_KEY, (F.col("first") + low).alias("first"), (high - low + 1).alias("count"))
-    )
+    each = F.inline(F.arrays_zip("anchors", "contents")).alias("anchor", "content")
+    owned = _owners(windows.select("doc_id", each))
+    owned = owned.groupBy("doc_id").agg(F.collect_list("content").alias("own"))
+    return windows.drop("anchors").join(owned, "doc_id", "left").mapInArrow(_not_owned, _SPANS)
+
+
+def _not_owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_row(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        row = lists.value_parent_indices().to_numpy()
+        return row, arrays.combine(lists.flatten().to_numpy().view(np.uint64), row)
+
+    for batch in batches:
+        row, names = by_row(batch["contents"])
+        is_repeat = ~np.isin(names, by_row(batch["own"])[1])
+        row, place = row[is_repeat], batch["places"].flatten().to_numpy()[is_repeat]
+        runs = arrays.run_bounds(row, place - np.arange(len(place)))
+        keys = {name: batch[name].take(row[runs[:-1]]) for name in DOC_KEY}
+        yield arrays.sparse_batch(_SPANS, **keys, first=place[runs[:-1]], count=np.diff(runs))
 
 
 def _spans_per_document(stretches: DataFrame, *more: str) -> DataFrame:
@@ -164,21 +173,20 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The names of the windows in each text's `spans`, at most `width` of them to a row."""
+    """The place, anchor and name of every window in each text's `spans`."""
     for batch in arrays.portioned(batches):
         found = arrays.split_words(batch["text"])
         doc, first, count, anchor = _flat_spans(batch["spans"])
-        span, at = arrays.group_of(arrays.bounds_of(count)), arrays.ranges(first, count)
-        contents = arrays.window_names(found.names(), width)[found.bounds[doc[span]] + at]
-        bounds = arrays.run_bounds(span, (at - first[span]) // width).astype(np.int32)
-        heads = bounds[:-1]
-        yield (
-            batch.select(DOC_KEY)
-            .take(doc[span[heads]])
-            .append_column("anchor", pa.array(anchor[span[heads]]))
-            .append_column("first", pa.array(at[heads], pa.int32()))
-            .append_column("contents", pa.ListArray.from_arrays(bounds, contents.view(np.int64)))
-        )
+        doc, at = doc.repeat(count), arrays.ranges(first, count)
+        contents = arrays.window_names(found.names(), width)[found.bounds[doc] + at]
+        bounds = np.searchsorted(doc, np.arange(len(batch) + 1)).astype(np.int32)
+        listed = {
+            "places": at.astype(np.int32),
+            "anchors": anchor.repeat(count),
+            "contents": contents.view(np.int64),
+        }
+        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in listed.items()}
+        yield pa.record_batch({name: batch[name] for name in DOC_KEY} | lists)
 
 
 def _flat_spans(spans: pa.ListArray) -> list[np.ndarray]:

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotemill.llm import arrays, recompression
+from quotemill.llm import arrays, recompression, substring_dedup
 from quotemill.llm.recompression import window_anchors
 from quotemill.llm.substring_dedup import remove_repeats
 from tests.comparison import tuples
@@ -60,3 +60,23 @@ def test_what_stays_keeps_its_white_space():
         ("A b c", 0, []),
         (None, 0, []),
     ]
+
+
+def test_a_templated_text_meets_each_of_its_windows_once(monkeypatch):
+    """Every line has the same anchors, so a list per anchor would be copied to all of them."""
+    frame = " ".join(f"field{n}" for n in range(40))
+    logs = [" ".join(f"{frame} {doc}-{n}" for n in range(500)) for doc in range(2)]
+    not_owned = substring_dedup._not_owned
+
+    def with_one_row_each(batches):
+        batches = list(batches)
+        assert sum(len(batch["own"].flatten()) for batch in batches) <= 2 * 41 * 500
+        return not_owned(batches)
+
+    monkeypatch.setattr(substring_dedup, "_not_owned", with_one_row_each)
+    docs = documents([*logs, " ".join(logs[1].split()[5:70])])
+    assert tuples(substring_dedup.remove_repeats(docs), "doc_id", "n_removed") == [
+        (0, 0),
+        (1, 0),
+        (2, 65),
+    ]
