@@ -2,7 +2,8 @@
 
 An item's containment in a document is the share of its shingles that the document has. Jaccard
 similarity would drown a short item in a long text, so only the item is sketched: its signature is
-its smallest shingle hashes, and a document's hashes are probed against those.
+its smallest shingle hashes, and a document's hashes are probed against those. Hashes are ordered
+first by how few items hold them, so a prompt that many items share stays out of their signatures.
 
 As in LSH Ensemble (Zhu et al., 2016), items are partitioned by size, and a partition's upper bound
 sets its signature length. Here that length exceeds the number of shingles which a contained item
@@ -10,8 +11,6 @@ may lack, so the search misses nothing. Candidates are then verified on the shin
 Items with the same words are one `wording`, which is searched for and verified once.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,6 @@ from quotemill.llm.documents import (
     doc_key,
     join_on_key,
     keyed_rows,
-    let,
     positions,
     prepare_for_corpus,
     shingles,
@@ -29,9 +27,10 @@ from quotemill.llm.documents import (
     with_findings,
     words,
 )
+from quotemill.operators.rows import for_skewed_join, with_parsed
 from quotemill.session import discard, materialize
 
-# A signature is long enough that a contained item has at least this many hashes in the document.
+# Where an item has enough rare hashes, a document that contains it has this many of its signature.
 SURE_HITS = 3
 # A larger index is joined by a shuffle, behind a Bloom filter.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -80,13 +79,7 @@ def _contained(docs: DataFrame, benchmark: DataFrame, width: int, percent: int)
     is_small = sum(hashes_by_width.values()) <= MAX_BROADCAST_HASHES
 
     candidates = materialize(_candidates(docs, items, widths, is_small))
-    suspected = F.collect_list(F.struct("wording", "width", "shingles")).alias("suspected")
-    suspects = candidates.join(items, "wording").groupBy(*DOC_KEY).agg(suspected)
-    # Bare keys are far smaller than the items, and pick out the few texts that must meet those.
-    texts = may_match(docs.select(*doc_key(), text().alias("text")), candidates, *DOC_KEY)
-    texts = join_on_key(texts, candidates, "left_semi").dropDuplicates(DOC_KEY)
-    matches = let(_words(F.col("text")), lambda found: _verify(found, widths, percent))
-    verified = materialize(join_on_key(texts, suspects).select(*DOC_KEY, F.inline(matches)))
+    verified = materialize(_verify(docs, items, candidates, widths, percent))
     discard(items, candidates)
     return verified
 
@@ -112,20 +105,31 @@ def _sketch(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
     def may_lack(n_shingles: Column) -> Column:
         return F.floor(n_shingles.cast("long") * (100 - percent) / 100).cast("int")
 
-    partition_bound = F.pow(2, F.ceil(F.log2(size)))
-    length = may_lack(partition_bound) + SURE_HITS
     starts = positions(F.size(found) - F.col("width") + 1)
     hashes = F.array_distinct(F.transform(starts, lambda at: _hash_at(found, at, width)))
-    return (
+    wordings = (
         _with_wording(benchmark)
         .drop("item_id")
         .distinct()
         .where(F.size(found) > 0)
         .withColumn("width", F.least(F.size(found), F.lit(width)))
-        .withColumn("shingles", F.array_distinct(shingles(found, F.col("width"))))
-        .withColumn("signature", F.slice(F.sort_array(hashes), 1, length))
+    )
+    held = wordings.select("wording", F.explode(hashes).alias("hash"))
+    holders = held.groupBy("hash").agg(F.count("*").alias("holders"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "hash"))).alias("ranked")
+    ranked = held.join(for_skewed_join(holders), "hash").groupBy("wording").agg(rarest_first)
+
+    # One hash more than may be lacking is a must. Further ones only sharpen the test, and are left
+    # out if they are more common than that one.
+    partition_bound = F.pow(2, F.ceil(F.log2(size)))
+    longest = F.slice("ranked", 1, may_lack(partition_bound) + SURE_HITS)
+    most_holders = F.get("ranked", may_lack(size))["holders"]
+    signature = F.filter(longest, lambda entry: entry["holders"] <= F.col("most_holders"))["hash"]
+    sketched = wordings.withColumn("shingles", F.array_distinct(shingles(found, F.col("width"))))
+    return (
+        with_parsed(sketched.join(ranked, "wording"), most_holders=most_holders)
+        .select("wording", "width", "shingles", signature.alias("signature"))
         .withColumn("min_hits", F.size("signature") - may_lack(size))
-        .drop("words")
     )
 
 
@@ -150,26 +154,24 @@ def _candidates(docs: DataFrame, items: DataFrame, widths: list[int], is_small:
     )
 
 
-def _verify(found: Column, widths: list[int], percent: int) -> Column:
-    """Those of a document's `suspected` items that it really contains."""
-
-    def overlaps(width: int) -> Column:
-        def measure(item: Column, own: Column) -> Column:
-            return F.struct(
-                item["wording"].alias("wording"),
-                F.size(F.array_intersect(own, item["shingles"])).cast("long").alias("common"),
-                F.size(item["shingles"]).cast("long").alias("size"),
-            )
-
-        suspected = F.filter("suspected", lambda item: item["width"] == width)
-        return let(
-            shingles(found, width), lambda own: F.transform(suspected, lambda i: measure(i, own))
-        )
-
-    def match(overlap: Column) -> Column:
-        containment = overlap["common"] / overlap["size"]
-        return F.struct(overlap["wording"].alias("wording"), containment.alias("containment"))
-
-    measured = reduce(F.concat, map(overlaps, widths))
-    contained = F.filter(measured, lambda o: 100 * o["common"] >= percent * o["size"])
-    return F.transform(contained, match)
+def _verify(
+    docs: DataFrame, items: DataFrame, candidates: DataFrame, widths: list[int], percent: int
+) -> DataFrame:
+    """The candidates that are really contained, by counting their shingles in the document."""
+    suspects = may_match(docs.select(*doc_key(), text().alias("text")), candidates, *DOC_KEY)
+    found = with_parsed(suspects, words=_words(F.col("text")))
+    own = F.array_distinct(F.concat(*(shingles(F.col("words"), width) for width in widths)))
+    size, shingle = F.size("shingles").cast("long"), F.explode("shingles")
+    listed = items.select("wording", size.alias("size"), shingle.alias("shingle"))
+    present = may_match(found.select(*DOC_KEY, F.explode(own).alias("shingle")), listed, "shingle")
+
+    key = F.struct(*DOC_KEY).alias("key")
+    return (
+        candidates.select(key, "wording")
+        .join(listed, "wording")
+        .join(present.select(key, "shingle").distinct(), ["key", "shingle"], "left_semi")
+        .groupBy("key", "wording", "size")
+        .count()
+        .where(100 * F.col("count") >= percent * F.col("size"))
+        .select("key.*", "wording", (F.col("count") / F.col("size")).alias("containment"))
+    )
