@@ -2,11 +2,13 @@
 
 A document is rejected by the first rule that it breaks, and later rules are not evaluated for it.
 The verdict does not depend on the order, but the work does. So each rule is timed on a sample,
-and the next place always goes to the rule that rejects most of what is left for its cost.
+and the next place always goes to the rule that rejects most of what is left for its cost. That is
+the cost beyond the measures that are reported anyway; a rule that needs no others is free.
 """
 
 import time
 from collections.abc import Callable, Sequence
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.documents import WORD, doc_id, let, positions, text, words
 from quotemill.operators.rows import with_parsed
-from quotemill.session import discard, materialize
+from quotemill.session import discard, materialize, spread
 
 REPEAT_WIDTH = 5
 # The least time that a rule is taken to need, as a part of the time for reading the sample.
@@ -30,6 +32,9 @@ class Rule(NamedTuple):
     below: int | None = None
     above: int | None = None
 
+    def measures(self) -> set[str]:
+        return {self.measure, self.per} - {None}
+
     def rejects(self, measure: Callable[[str], Column]) -> Column:
         value = measure(self.measure) * (100 if self.per else 1)
         unit = measure(self.per) if self.per else F.lit(1)
@@ -132,11 +137,15 @@ RULES = (
 
 
 def plan_cascade(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    report: Sequence[str] = (),
+    sample_rows: int = 2000,
 ) -> list[Estimate]:
     """The rules in the order that saves most work, judged on about `sample_rows` random rows."""
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = materialize(_with_words(docs.sample(fraction, seed=0)))
+    measured, measure = _with_measures(spread(docs.sample(fraction, seed=0)), report)
+    sample = materialize(measured)
 
     def seconds(flag: Column) -> float:
         query = sample.select(flag, F.octet_length("content") + F.size("words"))
@@ -145,10 +154,14 @@ def plan_cascade(
         return time.perf_counter() - started
 
     # Counting comes first, which also warms up the code that is timed.
-    flags = [rule.rejects(_measure) for rule in rules]
+    flags = [rule.rejects(measure) for rule in rules]
     outcomes = sample.groupBy(F.array(*flags).alias("broken")).count().collect()
     reading = min(seconds(F.lit(False)) for _ in range(2))
-    costs = [max(seconds(flag) - reading, _COST_FLOOR * reading) for flag in flags]
+    floor = _COST_FLOOR * reading
+    costs = [
+        0.0 if rule.measures() <= set(report) else max(seconds(flag) - reading, floor)
+        for rule, flag in zip(rules, flags)
+    ]
     discard(sample)
     return order_rules(rules, costs, outcomes)
 
@@ -156,12 +169,15 @@ def plan_cascade(
 def order_rules(
     rules: Sequence[Rule], costs: Sequence[float], outcomes: Sequence[tuple[list[bool], int]]
 ) -> list[Estimate]:
-    """Order greedily by rejections per cost. An outcome is which rules some rows break, and how
-    many rows those are. Rules that reject nothing more go last, cheapest first."""
+    """Order greedily by rejections per cost.
+
+    An outcome is which rules some rows break, and how many rows those are. Free rules go first, and
+    those that reject nothing more go last, cheapest first. Ties keep the order given.
+    """
     plan, waiting = [], list(range(len(rules)))
     while waiting:
         caught = {i: sum(n for broken, n in outcomes if broken[i]) for i in waiting}
-        best = max(waiting, key=lambda i: (caught[i] / costs[i], -costs[i]))
+        best = max(waiting, key=lambda i: (caught[i] / costs[i] if costs[i] else inf, -costs[i]))
         reaching = max(sum(n for _, n in outcomes), 1)
         plan.append(Estimate(rules[best], costs[best], caught[best] / reaching))
         waiting.remove(best)
@@ -176,11 +192,8 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     and others only when the cascade gets to them. Words are the runs between ASCII white space. A
     null or empty text measures 0 in everything.
     """
-    texts = _with_words(docs, doc_id())
-    if report:
-        texts = with_parsed(texts, **{name: _measure(name) for name in report})
-    broken = _first_broken(rules, lambda name: F.col(name) if name in report else _measure(name))
-    return texts.select("doc_id", *report, broken.alias("rejected_by"))
+    texts, measure = _with_measures(docs, report, doc_id())
+    return texts.select("doc_id", *report, _first_broken(rules, measure).alias("rejected_by"))
 
 
 def keep_passing(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -195,6 +208,16 @@ def _with_words(docs: DataFrame, *others: Column) -> DataFrame:
     return with_parsed(texts, words=words(F.col("content")))
 
 
+def _with_measures(
+    docs: DataFrame, report: Sequence[str], *others: Column
+) -> tuple[DataFrame, Callable[[str], Column]]:
+    """The texts with a column for each reported measure, and how to get any measure from those."""
+    texts = _with_words(docs, *others)
+    if report:
+        texts = with_parsed(texts, **{name: _measure(name) for name in report})
+    return texts, lambda name: F.col(name) if name in report else _measure(name)
+
+
 def _measure(name: str) -> Column:
     return MEASURES[name](F.col("content"), F.col("words")).cast("long")
 

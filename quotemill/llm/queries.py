@@ -57,7 +57,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each text names a licence family, and all licences that its wording points to."""
-    scanned = scan_licenses(read_table(spark, data_dir), FAMILY_NAMES + NOTICES)
+    scanned = scan_licenses(spread(read_table(spark, data_dir)), FAMILY_NAMES + NOTICES)
     names = F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))
 
     def labels(matches: Column) -> Column:
@@ -133,8 +133,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's basic measures, whether they alone reject it, and whether all rules keep it."""
     docs = read_table(spark, data_dir)
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = apply_cascade(docs, [estimate.rule for estimate in plan_cascade(docs)], report)
-    return judged.select(
+    rules = [estimate.rule for estimate in plan_cascade(docs, report=report)]
+    return apply_cascade(spread(docs), rules, report).select(
         "doc_id",
         *report,
         (TOO_SHORT.rejects(F.col) | REPEATED_PASSAGES.rejects(F.col)).alias("base_failed"),

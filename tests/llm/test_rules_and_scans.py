@@ -41,6 +41,14 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases():
         scan_licenses(documents(texts), [Template("none", "no braces")])
 
 
+def test_a_filter_on_the_matches_does_not_repeat_the_scan(spark, tmp_path):
+    documents(["some words " * 20_000 + "MIT License"]).write.parquet(str(tmp_path / "docs"))
+    found = scan_licenses(spark.read.parquet(str(tmp_path / "docs"))).where("size(matches) > 0")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    assert found.first().matches[0].first_word == 40_000
+
+
 def test_each_rule_rejects_its_kind_of_junk():
     words = prose(Random(1), 60).split()
     clean = " ".join(words)
@@ -84,6 +92,22 @@ def test_rules_are_ordered_by_what_they_add_for_their_cost():
     ]
 
 
+def test_rules_that_need_only_reported_measures_come_first_in_the_order_given():
+    docs = documents([prose(Random(1), 60).upper()] * 20)
+    plan = quality_rules.plan_cascade(docs, report=["n_words", "word_chars"])
+    free = [(name, 0) for name in ("too_short", "tiny_words", "endless_words")]
+    assert [(step.rule.name, step.seconds) for step in plan[:3]] == free
+    assert (plan[3].rule.name, plan[3].rejected) == ("shouting", 1)
+
+
+def test_a_prompt_that_all_items_share_makes_no_candidates():
+    stem = " ".join(f"prompt{n}" for n in range(16))
+    items = [(n, f"{stem} a{n} b{n} c{n} d{n}" + f" e{n}" * (n % 3)) for n in range(300)]
+    docs = documents([items[7][1], *(f"{stem} and clean words {n}" for n in range(300))])
+    sketched = decontamination._sketch(table("item_id bigint, text string", items), 5, 80)
+    assert tuples(decontamination._candidates(docs, sketched, [5], True), "doc_id") == [(0,)]
+
+
 def test_items_at_the_threshold_are_never_missed_even_without_a_broadcast(monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 0)
     random = Random(2)
