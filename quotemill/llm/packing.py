@@ -3,8 +3,8 @@
 Documents are dealt into shards of a bounded size by their MinHash word, which two documents have
 in common with the probability of their word overlap. Each shard is an inverted index with BM25
 weights from the statistics of the whole corpus. A window starts with a seed document and takes the
-seed's unused neighbours, best first. The one that overflows is cut and seeds the next window, so
-only the last window of a shard needs padding.
+seed's unused neighbours in its shard, best first by all of its terms. The one that overflows is cut
+and seeds the next window, so only the last window of a shard needs padding.
 """
 
 from collections import Counter
@@ -22,7 +22,8 @@ from quotemill.llm.tokenizing import PORTION_BYTES, Encoder
 
 # Corpus statistics are kept for this many classes of words, which bounds their broadcast.
 WORD_CLASSES = 1 << 18
-QUERY_TERMS = 16
+# The postings of a term that this share of a shard's texts hold are kept as a full row of weights.
+_DENSE_SHARE = 1 / 12
 # The usual BM25 parameters: saturation of term counts, and strength of length normalisation.
 _K1, _B = 1.2, 0.75
 # What a row adds to a shard besides its text, so that empty texts cannot pile up in one.
@@ -47,8 +48,9 @@ def pack_documents(
     Sequence ids are unique but not consecutive. Unless rows repeat, the result does not depend on
     how the input is partitioned.
 
-    A null or empty text is only `end_id`. A row without an id is packed like any other, and a
-    repeated row as often as it occurs.
+    A null or empty text is only `end_id`, and a long one spans as many sequences as it needs. A row
+    without an id is packed like any other, and a repeated row as often as it occurs. Neighbours
+    with equal scores come in the order of a hash of their id and text.
     """
     if sequence_length < 1:
         raise ValueError("a sequence needs room for a token")
@@ -127,17 +129,24 @@ class Bm25Index:
         self._terms[order] = arrays.group_of(self._term_bounds)
         holders = np.diff(self._term_bounds)
         self._posted_docs, self._posted_weights = doc[order], weights[order]
+
         # A term that no other text holds would find nothing.
-        self._query_weights = np.where(holders[self._terms] > 1, weights, 0)
+        is_dense = holders > max(_DENSE_SHARE * len(texts), 1)
+        self._is_sparse = (holders > 1) & ~is_dense
+        self._dense_row = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._dense = np.zeros((np.count_nonzero(is_dense), len(texts)), np.float32)
+        posted = is_dense[self._terms]
+        self._dense[self._dense_row[self._terms[posted]], doc[posted]] = weights[posted]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The unused texts that hold any of the seed's weightiest terms, best score first."""
-        own = slice(self._doc_bounds[seed], self._doc_bounds[seed + 1])
-        query = self._terms[own][np.argsort(-self._query_weights[own], kind="stable")[:QUERY_TERMS]]
-        starts = self._term_bounds[query]
-        postings = arrays.ranges(starts, self._term_bounds[query + 1] - starts)
+        """The unused texts that hold any of the seed's terms, best score first."""
+        query = self._terms[self._doc_bounds[seed] : self._doc_bounds[seed + 1]]
+        rare, rows = query[self._is_sparse[query]], self._dense_row[query]
+        starts = self._term_bounds[rare]
+        postings = arrays.ranges(starts, self._term_bounds[rare + 1] - starts)
         docs, weights = self._posted_docs[postings], self._posted_weights[postings]
-        scores = np.bincount(docs, weights, len(unused)) * unused
+        common = self._dense[rows[rows >= 0]].sum(axis=0)
+        scores = (np.bincount(docs, weights, len(unused)) + common) * unused
         found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 

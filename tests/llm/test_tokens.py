@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quotemill.llm.packing import assemble_sequences, pack_documents
+from quotemill.llm.packing import (
+    WORD_CLASSES,
+    Bm25Index,
+    assemble_sequences,
+    fill_windows,
+    pack_documents,
+)
 from quotemill.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from quotemill.llm.token_counts import count_tokens
 from quotemill.llm.tokenizing import Encoder, tokenizer_file
@@ -95,3 +101,23 @@ def test_documents_on_one_topic_follow_each_other():
     in_order = [doc_id % 5 for *_, doc_id in tuples(pieces, "sequence_id", "offset", "doc_id")]
     # A random order would change topic about 80 times.
     assert len(list(groupby(in_order))) <= 10
+
+
+def test_windows_are_filled_as_scoring_every_unused_text_would_fill_them():
+    random, size = Random(7), 300
+    texts = [prose(random, n) for n in random.sample(range(20, 200), 120)]
+    counts = [Counter(text.split()) for text in texts]
+    lengths = [own.total() for own in counts]
+
+    def score(seed: int, doc: int) -> float:
+        damping = 1.2 * (0.25 + 0.75 * lengths[doc] / 100)
+        return sum(2.2 * n / (n + damping) for word, n in counts[doc].items() if word in counts[seed])
+
+    expected, seed, placed = [], 0, 0
+    while unused := [doc for doc in range(len(texts)) if doc not in expected]:
+        expected.append(doc := max(unused, key=lambda doc: score(seed, doc)) if expected else 0)
+        if placed % size + lengths[doc] >= size or not score(seed, doc):
+            seed = doc
+        placed += lengths[doc]
+    index = Bm25Index(as_bytes(*texts), np.ones(WORD_CLASSES), mean_terms=100)
+    assert [doc for doc, start, *_ in fill_windows(index, lengths, size) if not start] == expected
