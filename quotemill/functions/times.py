@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MARKET_ZONE = "Asia/Bangkok"
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
+# One more than lie between 1970 and the first day that a stamp can name.
+DAYS_BEFORE_1970 = 719_163
 
 # Time formats of the logs (compact, dashed), of JSON replies (ISO) and of alert messages.
 COMPACT_FORMAT = "yyyyMMddHHmmss"

@@ -5,6 +5,9 @@ import shutil
 import sys
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
@@ -20,6 +23,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding of times, this one lets readers skip data by value ranges.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Close windows and fire timeouts as soon as the watermark moves, not with the next arrival.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
 DEFAULT_SETTINGS = {
     # Shuffled quotes take a few bytes each, so Spark's 1 MB would leave cores idle on small runs.
@@ -28,6 +33,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
 }
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[Folder]] = ContextVar("scratch folders of the enclosing scope")
 
 
 def build_session(app_name: str = "quotemill") -> SparkSession:
@@ -76,9 +82,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str, **options: object) -> None:
     """Write a new folder."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -89,6 +95,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
+    if (scope := _SCOPE.get(None)) is not None:
+        scope.append(Folder(spark, folder))
     write_parquet(rows, folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _MATERIALIZED[stored] = folder
@@ -101,6 +109,19 @@ def discard(*tables: DataFrame) -> None:
         Folder(table.sparkSession, _MATERIALIZED.pop(table)).remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard at the end all that this thread materializes inside. None of it may be read later."""
+    made = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan among all cores if it has too few splits, as well-compressed text often does."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

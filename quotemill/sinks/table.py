@@ -38,7 +38,8 @@ class TableSpec:
 
     `key` is what upserts match on. Rows go into one folder per week of column `weekly`, or per
     value of column `split`; a key must never move between folders. Within those, files cover
-    separate ranges of the `cluster` columns. Rows and adopted data may lack the `optional` columns.
+    separate ranges of the `cluster` columns, and a row group has at most `group_rows`. Rows and
+    adopted data may lack the `optional` columns.
     """
 
     schema: str
@@ -47,6 +48,7 @@ class TableSpec:
     split: str | None = None
     cluster: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    group_rows: int = 2**31 - 1
 
     @property
     def partition(self) -> str | None:
@@ -93,7 +95,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.read_commits(self._current(self.commits()))
+        return self.read_commits(self.current(self.commits()))
 
     def read_same_hours(self, rows: DataFrame) -> DataFrame:
         """The current rows of the hours that `rows` fall in; all, if the table is not weekly."""
@@ -108,7 +110,7 @@ class Table:
         monday = f"week={day - timedelta(days=day.weekday())}"
         stored = {name for names in self.folder.find("commit=*/week=*").values() for name in names}
         weeks = [name.removeprefix("week=") for name in stored if name >= monday]
-        commits = self._current(self.commits())
+        commits = self.current(self.commits())
         return self.read_commits(commits, None if commits and commits[0].mode == "adopt" else weeks)
 
     def read_commits(self, commits: Sequence[Commit], weeks: list[str] | None = None) -> DataFrame:
@@ -167,7 +169,7 @@ class Table:
         if not self.spec.key:
             raise ValueError(f"{self.folder.path} has no key to upsert on")
         rows = rows.select(*self.schema.names)
-        commits = self._current(self.commits())
+        commits = self.current(self.commits())
         if not commits:
             return self.replace(rows, label)
         if not self.spec.weekly or commits[0].mode == "adopt":
@@ -179,7 +181,7 @@ class Table:
     def last_id(self, column: str) -> int:
         """The highest id so far. It is noted in the newest commit, so no commit is read twice."""
         commits, prefix = self.commits(), f"_highest.{column}."
-        highest, unread = None, self._current(commits)
+        highest, unread = None, self.current(commits)
         for commit in reversed(commits):
             if notes := [n for n in self.folder.names(commit.name) if n.startswith(prefix)]:
                 highest = int(notes[0].removeprefix(prefix))
@@ -195,7 +197,7 @@ class Table:
     def superseded(self) -> list[str]:
         """The files and folders inside commits that are no longer read, and so may expire."""
         commits = self.commits()
-        current = set(self._folders(self._current(commits)))
+        current = set(self._folders(self.current(commits)))
         return [
             self.folder.child(f"{commit.name}/{name}")
             for commit in commits
@@ -209,7 +211,7 @@ class Table:
 
         Only the distinct periods are collected, and the calendar bounds their number.
         """
-        commits = self._current(self.commits())
+        commits = self.current(self.commits())
         if not commits or not self.spec.weekly:
             return self.read_commits(commits)
         time = f"timestamp({self.spec.weekly})"
@@ -225,7 +227,8 @@ class Table:
         )
 
     @staticmethod
-    def _current(commits: list[Commit]) -> list[Commit]:
+    def current(commits: list[Commit]) -> list[Commit]:
+        """Those of the commits that no later one of them has replaced."""
         replaced_at = [n for n, commit in enumerate(commits) if commit.mode == "replace"]
         return commits[max(replaced_at, default=0) :]
 
@@ -271,9 +274,14 @@ class Table:
         if self.spec.weekly:
             rows = rows.withColumn("week", self._week())
         if self.spec.cluster:
-            order = [*folders, *self.spec.cluster]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        write_parquet(rows, path, *folders)
+            rows = rows.repartitionByRange(*folders, *self.spec.cluster)
+        self._write_partitions(rows, path, folders)
+
+    def _write_partitions(self, rows: DataFrame, path: str, folders: list[str]) -> None:
+        if self.spec.cluster:
+            rows = rows.sortWithinPartitions(*folders, *self.spec.cluster)
+        limit = {"parquet.block.row.count.limit": self.spec.group_rows}
+        write_parquet(rows, path, *folders, **limit)
 
     def _write_commit(self, mode: str, label: str, rows: DataFrame) -> Commit:
         absent = set(self.spec.optional).difference(rows.columns)

@@ -12,6 +12,8 @@ _DAY_ORDER = ("quote_date", "instrument")
 _BY_DAY = {"key": ("instrument", "quote_date"), "weekly": "quote_date", "cluster": _DAY_ORDER}
 _QUOTES = TableSpec(schemas.QUOTES, weekly="ts", cluster=("ts", "seq"))
 _SNAPSHOTS = f"name string, {schemas.FEED_POLLS}, n_records int"
+_MESSAGE = "alert_id bigint, channel string, message string"
+_CLOSED_DAY = f"{_DAY}, closed_seq bigint, n_sells bigint, {schemas.PRICE_STATISTICS}"
 _DAY_SPANS = TableSpec("instrument string, first_day date, last_day date")
 _REJECT = (
     "instrument string, raw_buy string, raw_sell string, raw_stamp string, reject_reason string"
@@ -25,9 +27,15 @@ TABLES = {
     "newest_snapshots": TableSpec("feed_id bigint, captured_at timestamp"),
     "pages": TableSpec(
         f"{schemas.PAGE_REQUESTS}, tries int, status int, outcome string, "
-        "html string, error string",
+        "html string, error string, lane int",
         weekly="fetched_at",
+        optional=("lane",),
     ),
+    "snapshot_files": TableSpec(
+        "path string, name string, ts timestamp, state string, n_candidates bigint, "
+        "n_rejected bigint, n_added bigint, max_sell double"
+    ),
+    "exported_files": TableSpec("kind string, name string, n_bytes bigint, sha256 string"),
     "csv_archive": TableSpec(
         "name string, file_id bigint, modified_at timestamp, content string", key=("name",)
     ),
@@ -46,6 +54,10 @@ TABLES = {
     "clustered_quotes": TableSpec(
         f"{schemas.QUOTES}, quote_date date", split="quote_date", cluster=("sell", "seq")
     ),
+    "curve_quotes": TableSpec(f"{schemas.QUOTES}, curve bigint", cluster=("curve", "seq")),
+    "load_attempts": TableSpec(
+        "attempt_no int, outcome string, n_offered bigint, n_null bigint, n_too_long bigint"
+    ),
     "compacted_quotes": TableSpec(
         f"{schemas.QUOTES}, n_copies bigint, conflict boolean", weekly="ts", cluster=("ts", "seq")
     ),
@@ -58,6 +70,8 @@ TABLES = {
     # Quarantine.
     "rejected_records": TableSpec(f"poll_id bigint, item_no int, {_REJECT}"),
     "rejected_collected": TableSpec(f"poll_id bigint, item_no int, {_REJECT}"),
+    "rejected_files": TableSpec(f"path string, name string, item_no int, {_REJECT}"),
+    "refused_quotes": TableSpec(f"logged_at timestamp, {_REJECT}"),
     "rejected_raw": TableSpec(f"logged_at timestamp, {_REJECT}"),
     "rejected_csv": TableSpec(f"file_id bigint, record_no int, {_REJECT}"),
     "rejected_pages": TableSpec(
@@ -90,7 +104,11 @@ TABLES = {
         "alert_id bigint, instrument string, ts timestamp, channel string, quote_ref string, "
         "message string"
     ),
-    "delivery_log": TableSpec(schemas.DELIVERY_LOG),
+    "delivery_log": TableSpec(
+        f"{schemas.DELIVERY_LOG}, channel string, run_no int", optional=("channel", "run_no")
+    ),
+    "parked_alerts": TableSpec(f"{_MESSAGE}, parked_run int"),
+    "channel_breakers": TableSpec(f"{_MESSAGE}, since_run int, n_failures int, next_run int"),
     # What the streams keep.
     "ingested_quotes": TableSpec(
         "poll_id bigint, item_no int, instrument string, ts timestamp, buy double, sell double"
@@ -104,6 +122,23 @@ TABLES = {
         f"{_DAY}, sell double, n bigint", weekly="quote_date", cluster=(*_DAY_ORDER, "sell")
     ),
     "daily_stats": TableSpec(f"{_DAY}, n_sells bigint, {schemas.PRICE_STATISTICS}", **_BY_DAY),
+    "day_closers": TableSpec("quote_date date, closed_seq bigint"),
+    "arrived_prices": TableSpec(
+        f"{_DAY}, sell double, late boolean, n bigint, ts timestamp",
+        weekly="quote_date",
+        cluster=(*_DAY_ORDER, "sell"),
+    ),
+    "closed_days": TableSpec(_CLOSED_DAY, **_BY_DAY),
+    "corrected_days": TableSpec(_CLOSED_DAY, **_BY_DAY),
+    "quote_stretches": TableSpec(
+        "instrument string, first_tick bigint, last_tick bigint, last_seq bigint, clock bigint"
+    ),
+    "silence_alerts": TableSpec(
+        "instrument string, last_seq bigint, last_ts timestamp, state string, resumed_at timestamp",
+        key=("instrument", "last_ts"),
+        weekly="last_ts",
+        cluster=("last_ts", "instrument"),
+    ),
     "live_quotes": _QUOTES,
     "live_quotes_sell_days": _DAY_SPANS,
     "live_mart": TableSpec(
