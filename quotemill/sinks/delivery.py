@@ -13,6 +13,8 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import batched
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -20,10 +22,11 @@ from urllib.parse import quote, urlencode
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotemill.functions.times import instant
+from quotemill.lanes import run_in_lanes
 from quotemill.operators.alerts import DELIVERED, NOTICE, QUOTE_NOTICE, notices
-from quotemill.operators.incremental import loaded_keys
 from quotemill.session import ship_with_tasks
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
@@ -32,9 +35,10 @@ from quotemill.sources.transport import Reply
 # Called with alert id, channel and message; returns the reply, or only its HTTP status.
 Sender = Callable[[int, str, str], Reply | int]
 
-_ATTEMPT = pa.schema(
-    {"attempt_id": pa.int64(), "alert_id": pa.int64(), "status": pa.int32(), "error": pa.string()}
-)
+MESSAGE = ["alert_id", "channel", "message"]
+# A task has messages on their way to this many channels at a time.
+SENDING_THREADS = 16
+_ATTEMPTS_PER_BATCH = 4096
 
 
 @dataclass(frozen=True)
@@ -90,16 +94,20 @@ def _rehearsal_token(channel: str) -> str:
     return "expired" if channel.endswith("@expired.example") else f"token of {channel}"
 
 
-def _rehearsal_post(alert_id: int, channel: str, message: str, token: str | None) -> Reply:
+def _rehearsal_post(
+    alert_id: int, channel: str, message: str, token: str | None, reachable: str = "@push.example"
+) -> Reply:
     if token != f"token of {channel}":
         return Reply(401, "invalid access token")
-    if channel.endswith("@push.example"):
+    if channel.endswith(reachable):
         return Reply(DELIVERED)
     raise ConnectionError(f"cannot reach {channel}")
 
 
 # Sends nothing. Addresses at push.example answer 200, and those at expired.example 401.
 rehearsal_sender = ChannelSender(_rehearsal_post, _rehearsal_token)
+# The same after the outage of all other addresses has ended.
+recovered_rehearsal_sender = ChannelSender(partial(_rehearsal_post, reachable=""), _rehearsal_token)
 
 
 def queue_alerts(messages: DataFrame, outbox: Table, clock: datetime) -> None:
@@ -117,44 +125,77 @@ def deliver_alerts(
     """Send every notice that is not delivered yet. Returns this run's attempts, from the log."""
     queued, settled = outbox.commits(), owed.commits()
     n_queued, n_logged = map(int, settled[-1].label.split("-")) if settled else (0, 0)
-    new = _as_owed(outbox.read_commits(queued[n_queued:]), owed)
-    if 0 < n_queued < len(queued):
-        older = _as_owed(outbox.read_same_hours(new), owed).join(new, "alert_id", "left_anti")
-        new = new.join(loaded_keys(older, QUOTE_NOTICE), QUOTE_NOTICE, "left_anti")
+    new = newly_queued(outbox, n_queued, len(queued))
     unsettled = notices(owed.read().unionByName(new), log.read_commits(log.commits()[n_logged:]))
     due = with_new_ids(unsettled.where(~F.col("delivered")), log, "attempt_id", ["alert_id"])
 
-    commit = log.append(_send(due, sender).withColumn("attempted_at", instant(clock)))
+    sent = send(due.select("attempt_id", *MESSAGE), sender)
+    commit = log.append(sent.withColumn("attempted_at", instant(clock)))
     ok = F.col("status").eqNullSafe(DELIVERED)
-    attempts = log.read_commits([commit]).join(due, "alert_id")
+    attempts = log.read_commits([commit]).drop("channel").join(due, "alert_id")
     owed.replace(attempts.where(~ok), f"{len(queued)}-{commit.number}")
     return attempts.select("alert_id", *NOTICE, "status", ok.alias("ok"), "error")
 
 
-def _as_owed(queued: DataFrame, owed: Table) -> DataFrame:
-    """Rows of other writers name no quote, and are one notice per instrument, time and channel."""
-    return queued.select(*owed.schema.names).fillna({"quote_ref": ""})
+def newly_queued(outbox: Table, n_done: int, n_queued: int) -> DataFrame:
+    """The rows of commits `n_done` up to `n_queued`, but for notices that were queued before.
 
+    Rows of other writers name no quote, and are one notice per instrument, time and channel.
+    """
 
-def _send(alerts: DataFrame, sender: Sender) -> DataFrame:
-    ship_with_tasks()
+    def as_notices(queued: DataFrame) -> DataFrame:
+        return queued.select("alert_id", *QUOTE_NOTICE, "message").fillna({"quote_ref": ""})
 
-    def attempt(alert: dict) -> dict:
-        try:
-            reply = sender(alert["alert_id"], alert["channel"], alert["message"])
-        except Exception as failure:
-            return alert | {"status": None, "error": repr(failure)}
-        status, text = (reply, None) if isinstance(reply, int) else reply
-        refusal = f"HTTP status {status}" + (f": {text}" if text else "")
-        return alert | {"status": status, "error": None if status == DELIVERED else refusal}
+    commits = outbox.commits()
+    new = as_notices(outbox.read_commits(commits[n_done:n_queued]))
+    if not 0 < n_done < n_queued:
+        return new
+    copy = ["alert_id", *QUOTE_NOTICE]
+    since = as_notices(outbox.read_commits(commits[n_done:])).select(*copy)
+    older = as_notices(outbox.read_same_hours(new)).select(*copy).exceptAll(since)
+    return new.join(older, QUOTE_NOTICE, "left_anti")
+
+
+def send(messages: DataFrame, sender: Sender, in_order: bool = False) -> DataFrame:
+    """One row per attempt: the columns but for `message`, then `status` and `error`.
+
+    A task serves its channels side by side. `in_order` sends a channel its messages by ascending
+    `alert_id` and stops at its first failure; they then stream through a single task.
+    """
+    ship_with_tasks()
+    schema = messages.drop("message").schema.add("status", "integer").add("error", "string")
 
     def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([attempt(a) for a in batch.to_pylist()], _ATTEMPT)
-
-    n_tasks = alerts.sparkSession.sparkContext.defaultParallelism
-    return (
-        alerts.select("attempt_id", "alert_id", "channel", "message")
-        .repartition(n_tasks, "alert_id")
-        .mapInArrow(send_partition, "attempt_id long, alert_id long, status int, error string")
-    )
+        stopped = set()
+
+        def attempt(alert: dict) -> dict | None:
+            if alert["channel"] in stopped:
+                return None
+            status, error = _outcome(alert, sender)
+            if in_order and status != DELIVERED:
+                stopped.add(alert["channel"])
+            return alert | {"status": status, "error": error}
+
+        alerts = (a for batch in batches for a in batch.to_pylist() if a["channel"] not in stopped)
+        calls = ((alert["channel"], partial(attempt, alert)) for alert in alerts)
+        attempts = filter(None, run_in_lanes(calls, SENDING_THREADS))
+        for rows in batched(attempts, _ATTEMPTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+
+    n_tasks = messages.sparkSession.sparkContext.defaultParallelism
+    if in_order:
+        dealt = messages.repartition(n_tasks, "channel").sortWithinPartitions("alert_id")
+    else:
+        dealt = messages.repartition(n_tasks, "alert_id")
+    return dealt.mapInArrow(send_partition, schema)
+
+
+def _outcome(alert: dict, sender: Sender) -> tuple[int | None, str | None]:
+    """The status that the sender gives, if any, and what went wrong, if anything."""
+    try:
+        reply = sender(*(alert[name] for name in MESSAGE))
+    except Exception as failure:
+        return None, repr(failure)
+    status, text = (reply, None) if isinstance(reply, int) else reply
+    refusal = f"HTTP status {status}" + (f": {text}" if text else "")
+    return status, None if status == DELIVERED else refusal

@@ -1,9 +1,16 @@
-"""Fetch a table of URLs from the executors, through a transport that the caller chooses."""
+"""Fetch a table of URLs from the executors, through a transport that the caller chooses.
+
+Each host's requests are dealt into a fixed number of *lanes*, and Spark sends every lane to one
+task, which keeps one of its requests in flight. So the limit per host holds over the whole cluster
+without any coordination, and a task overlaps the waits of all the lanes that it has.
+"""
 
-import time
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -11,8 +18,10 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.lanes import Later, run_in_lanes
 from quotemill.session import ship_with_tasks
 
 FIRST_ERROR_STATUS = 400
@@ -28,7 +37,31 @@ class Reply(NamedTuple):
 
 
 # Called with a request row and the number of the try, from 1. An exception counts as a timeout.
-Transport = Callable[[Mapping[str, Any], int], Reply]
+Fetcher = Callable[[Mapping[str, Any], int], Reply]
+
+
+@dataclass(frozen=True)
+class Pooled:
+    """A transport for which each task opens one session, shared by up to `n_threads` requests.
+
+    No host gets more than `per_host` requests at a time, however many tasks there are.
+    """
+
+    open_session: Callable[[], AbstractContextManager[Fetcher]]
+    per_host: int = 4
+    n_threads: int = 32
+
+    def __post_init__(self) -> None:
+        if min(self.per_host, self.n_threads) < 1:
+            raise ValueError("fetching needs at least one connection per host and one thread")
+
+    @classmethod
+    def around(cls, fetcher: Fetcher, **limits: int) -> "Pooled":
+        """For a fetcher that keeps nothing between requests."""
+        return cls(partial(nullcontext, fetcher), **limits)
+
+
+Transport = Fetcher | Pooled
 
 
 @dataclass(frozen=True)
@@ -42,7 +75,7 @@ class RetryRule:
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """GET the request's `url`."""
+    """GET the request's `url` on a connection of its own, through the environment's proxy."""
 
     timeout_seconds: float = 10.0
 
@@ -73,10 +106,16 @@ def answered() -> Column:
     return F.col("status") < FIRST_ERROR_STATUS
 
 
+def host() -> Column:
+    """The host that `url` names, in lower case; empty if it names none."""
+    authority = r"\A[A-Za-z]+://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
+    return F.lower(F.regexp_extract("url", authority, 1)).alias("host")
+
+
 def fetch_feeds(polls: DataFrame, transport: Transport) -> DataFrame:
     """Try each poll once, giving `status`, `body` and `error`. Each use fetches anew."""
     keep = ["poll_id", "feed_id", "url", "captured_at"]
-    return _fetch(polls, transport, RetryRule(retries=0), keep).drop("tries")
+    return _fetch(polls, transport, RetryRule(retries=0), keep).drop("tries", "lane")
 
 
 def fetch_pages(pages: DataFrame, transport: Transport, rule: RetryRule = RetryRule()) -> DataFrame:
@@ -91,37 +130,40 @@ def fetch_pages(pages: DataFrame, transport: Transport, rule: RetryRule = RetryR
         outcome.alias("outcome"),
         F.when(outcome == "ok", F.col("body")).alias("html"),
         "error",
+        "lane",
     )
 
 
 def _fetch(
     requests: DataFrame, transport: Transport, rule: RetryRule, keep: Sequence[str]
 ) -> DataFrame:
-    """Spread requests by their id, the first of `keep`, so that no site fills a task of its own."""
+    """The columns in `keep`, each request's `lane`, and its result. The first column is an id."""
     ship_with_tasks()
-    schema = StructType([*requests.select(*keep).schema, *StructType.fromDDL(_RESULT)])
-    types = (pa.int32(), pa.int32(), pa.string(), pa.string())
+    pooled = transport if isinstance(transport, Pooled) else Pooled.around(transport)
+    lane = F.pmod(F.hash(keep[0]), F.lit(pooled.per_host))
+    dealt = requests.withColumns({"host": host(), "lane": lane})
+    schema = StructType([*dealt.select(*keep, "lane").schema, *StructType.fromDDL(_RESULT)])
 
     def fetch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in range(0, batch.num_rows, _REPLIES_PER_BATCH):
-                part = batch.slice(offset, _REPLIES_PER_BATCH)
-                results = [_fetch_one(request, transport, rule) for request in part.to_pylist()]
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*results), types)]
-                yield pa.record_batch([*part.select(keep).columns, *columns], names=schema.names)
+        with pooled.open_session() as session:
+            calls = (
+                ((request["host"], request["lane"]), partial(_try, request, 1, session, rule))
+                for batch in batches
+                for request in batch.to_pylist()
+            )
+            for replies in batched(run_in_lanes(calls, pooled.n_threads), _REPLIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(replies, to_arrow_schema(schema))
 
     n_tasks = requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(n_tasks, keep[0]).mapInArrow(fetch_partition, schema)
-
-
-def _fetch_one(request: Mapping[str, Any], transport: Transport, rule: RetryRule) -> tuple:
-    for try_no in range(1, rule.retries + 2):
-        if try_no > 1:
-            time.sleep(rule.first_wait_seconds * 2 ** (try_no - 2))
-        try:
-            reply, error = transport(request, try_no), None
-        except Exception as failure:
-            reply, error = Reply(None), repr(failure)
-        if reply.status is not None and reply.status not in rule.statuses:
-            break
-    return try_no, reply.status, reply.body, error
+    return dealt.repartition(n_tasks, "host", "lane").mapInArrow(fetch_partition, schema)
+
+
+def _try(request: dict[str, Any], try_no: int, fetcher: Fetcher, rule: RetryRule) -> dict | Later:
+    try:
+        reply, error = fetcher(request, try_no), None
+    except Exception as failure:
+        reply, error = Reply(None), repr(failure)
+    if try_no <= rule.retries and (reply.status is None or reply.status in rule.statuses):
+        again = partial(_try, request, try_no + 1, fetcher, rule)
+        return Later(rule.first_wait_seconds * 2 ** (try_no - 1), again)
+    return request | {"tries": try_no, "status": reply.status, "body": reply.body, "error": error}
