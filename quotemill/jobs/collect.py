@@ -1,6 +1,7 @@
-"""Collect feed replies and CSV logs, and keep them as they came."""
+"""Collect feed replies and CSV logs, keep them as they came, and give them back as files."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,15 @@ from quotemill.sinks.archive import (
     not_yet_landed,
     read_archive,
 )
+from quotemill.sinks.files import with_checksums, write_files
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.feeds import read_snapshot_files
 from quotemill.sources.transport import Transport, fetch_feeds
 
+# Each kind of exported file, with its archive and the column there that holds its text.
+_EXPORTS = {"json": ("feed_archive", "body"), "csv": ("csv_archive", "content")}
+
 
 def land_feeds(polls: DataFrame, transport: Transport, warehouse: Warehouse) -> None:
     """Fetch the polls that have not landed yet, and land the usable replies."""
@@ -82,3 +87,22 @@ def archive_csv_files(files: DataFrame, archive: Warehouse) -> DataFrame:
     archive_dataset(found, table, version)
     n_bytes = F.octet_length("content").cast("bigint").alias("n_bytes")
     return read_archive(table, version).select("name", "file_id", "content", n_bytes)
+
+
+def export_archive_files(archive: Warehouse, destination: str) -> DataFrame:
+    """Write every archived snapshot and log as a plain file `<kind>/<name>`, byte for byte.
+
+    Files of the same name are replaced, and others are left alone. The listing is stored as
+    `exported_files` and returned, with each file's `n_bytes` and `sha256` as it reads back. Both
+    are null for a name that no file can have.
+    """
+    kinds = [
+        read_archive(archive.ensure_table(table), VERSIONS[table]).select(F.lit(kind), "name", text)
+        for kind, (table, text) in _EXPORTS.items()
+    ]
+    entries = reduce(DataFrame.union, kinds).toDF("kind", "name", "content")
+    entries = entries.withColumn("path", F.concat_ws("/", "kind", "name"))
+    write_files(entries, destination)
+    listing = archive.ensure_table("exported_files")
+    listing.replace(with_checksums(entries.drop("content"), destination))
+    return listing.read()
