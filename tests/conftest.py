@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 
 from quotemill.operators import series
 from quotemill.session import prepare
+from quotemill.sinks.table import Table, TableSpec
 from quotemill.sinks.warehouse import Warehouse
+from quotemill.streaming.batches import catch_up
+from tests.builders import table
+from tests.stops import run_with_stops
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -58,3 +62,25 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 def short_slices(monkeypatch: pytest.MonkeyPatch) -> None:
     """Cut series after a few dozen rows, so that small inputs cross many cuts."""
     monkeypatch.setattr(series, "ROWS_PER_MARK", 2)
+
+
+@pytest.fixture
+def feed(spark, tmp_path, warehouse):
+    """Returns a function that delivers one batch per input of a job and lets the job catch up."""
+
+    def deliver(job, *batches: tuple[str, list], stops: bool = True, **arguments) -> None:
+        streams = []
+        for n, (schema, rows) in enumerate(batches):
+            inbox = Table(spark, str(tmp_path / f"inbox{n}"), TableSpec(schema))
+            inbox.append(table(schema, rows))
+            streams.append(inbox.read_stream())
+
+        def run() -> None:
+            catch_up(job(*streams, warehouse=warehouse, **arguments))
+
+        if stops:
+            assert run_with_stops(run)[1] > 0
+        else:
+            run()
+
+    return deliver
