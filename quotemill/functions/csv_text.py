@@ -9,6 +9,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 _NEXT_FIELD = rf',"?((?<=,"){_INSIDE_QUOTES}|[^,]*+)[^,]*+'
+_LEFT_OPEN = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def split_records(content: Column) -> Column:
@@ -16,6 +17,11 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(F.ltrim(content, F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the first line of a record opens a quoted field and does not close it."""
+    return line.contains('"') & line.rlike(_LEFT_OPEN)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, without their outer quotes. Read one with `field_text`."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD))

@@ -97,7 +97,7 @@ def reload_raw_csv(
     quotes, with each instrument's `arrival_no` and the `path` of their log.
     """
     quotes, log = warehouse.ensure_table("quotes"), warehouse.ensure_table("clean_log")
-    checked = materialize(check_quotes(filter_instruments(read_logs(files, "raw"), instruments)))
+    checked = check_quotes(filter_instruments(read_logs(files, "raw"), instruments))
     warehouse.ensure_table("rejected_csv").append_missing(rejected(checked))
     fresh = unstored(checked, LOG_ORDER, quotes)
     added = quotes.read_commits([quotes.append(fresh, _RELOAD_LABEL + secrets.token_hex(8))])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from quotemill.folders import Folder
 from quotemill.functions.csv_text import field_text, split_fields, split_records
 from quotemill.operators.rows import last_per_key, with_parsed
-from quotemill.operators.series import Running, with_row_number, with_running
 from quotemill.schemas import CSV_FILES
-from quotemill.session import materialize, prepare
+from quotemill.session import prepare
+from quotemill.sources.csv_lines import FILE, read_records
 
 # Each layout's header names, in file order, and the columns that they stand for.
 LAYOUTS = {
@@ -38,8 +38,7 @@ LAYOUTS = {
 QUOTE_COLUMNS = ("instrument", "buy", "sell", "stamp")
 # The order in which records were logged.
 LOG_ORDER = ["modified_at", "path", "record_no"]
-_ON_DISK = ("path", "modified_at")
-_FILE_COLUMNS = ("file_id", *_ON_DISK, "layout")
+_FILE_COLUMNS = ("file_id", *FILE, "layout")
 
 
 @dataclass(frozen=True)
@@ -101,16 +100,22 @@ def read_csv_folder(logs: CsvFolder) -> DataFrame:
     spark, layout = prepare(logs.spark), LAYOUTS[logs.layout]
     if not Folder(spark, logs.path).exists():
         return read_quote_csv(spark.createDataFrame([], CSV_FILES))
-    ended = F.concat("text", F.lit("\n"))
-    split = F.posexplode(F.transform(split_records(ended), split_fields)).alias("part", "fields")
-    records = _unbroken_lines(logs).select(*_ON_DISK, "place", split)
-    records = materialize(records.where(F.col("fields") != F.lit(list(layout))))
-    records = with_row_number(records, ["path"], ["place", "part"], "record_no")
+
+    def fields(text: Column) -> Column:
+        return split_fields(F.get(split_records(F.concat(text, F.lit("\n"))), 0))
+
+    def is_record(line: Column) -> Column:
+        is_header = line.contains(next(iter(layout))) & (fields(line) == F.lit(list(layout)))
+        return ~F.ltrim(line, F.lit("\N{BYTE ORDER MARK}")).isin("", "\r") & ~is_header
+
+    options = {"lineSep": "\n", "pathGlobFilter": logs.pattern, "recursiveFileLookup": True}
+    records = read_records(spark.read.text(logs.path, **options), is_record)
+    records = with_parsed(records, fields=fields(F.col("text")))
     if logs.originals is None:
-        records = records.withColumn("file_id", F.xxhash64(*_ON_DISK))
+        records = records.withColumn("file_id", F.xxhash64(*FILE))
     else:
         file_id = F.regexp_extract("path", r"/file_id=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
-        records = records.withColumn("file_id", file_id).drop(*_ON_DISK)
+        records = records.withColumn("file_id", file_id).drop(*FILE)
         records = records.join(logs.originals, "file_id")
     texts = {name: field_text(F.col("fields"), F.lit(n)) for n, name in enumerate(layout.values())}
     texts.setdefault("instrument", F.lit(logs.instrument).cast("string"))
@@ -122,34 +127,6 @@ def read_csv_folder(logs: CsvFolder) -> DataFrame:
     )
 
 
-def _unbroken_lines(logs: CsvFolder) -> DataFrame:
-    """The files' lines as `text`, in order of `place`, joined where a break lies inside quotes.
-
-    Lines with an odd number of quotes open and close such a stretch in turn. Spark's CSV reader
-    would give each file to one task, and misreads some doubled quotes next to a line break.
-    """
-    lines = logs.spark.read.text(
-        logs.path, lineSep="\n", pathGlobFilter=logs.pattern, recursiveFileLookup=True
-    ).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("text"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
-    )
-    odd_so_far = Running(F.sum, "odd")
-    lines = materialize(with_running(materialize(lines), ["path"], ["place"], n_odd=odd_so_far))
-    is_part = (F.col("odd") == 1) | (F.col("n_odd") % 2 == 1)
-    parts = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    joined = (
-        lines.where(is_part)
-        .groupBy(*_ON_DISK, F.ceil(F.col("n_odd") / 2))
-        .agg(F.min("place").alias("place"), F.array_join(parts, "\n").alias("text"))
-        .select(*_ON_DISK, "place", "text")
-    )
-    return joined.union(lines.where(~is_part).select(*joined.columns))
-
-
 def latest_versions(files: DataFrame, layout: str) -> DataFrame:
     """Of the files with this layout, each path's last listing."""
     listings = files.where(F.col("layout") == layout)

@@ -11,7 +11,7 @@ import pytest
 
 from quotemill import schemas
 from quotemill.plans.collection import scrape_page_prices
-from quotemill.sources import feeds
+from quotemill.sources import csv_lines, feeds
 from quotemill.sources.csv_logs import (
     LAYOUTS,
     QUOTE_COLUMNS,
@@ -131,6 +131,21 @@ def test_csv_reads_back_what_the_standard_writer_wrote(spark, tmp_path, line_end
     assert tuples(on_disk, "record_no", "n_fields", *QUOTE_COLUMNS) == expected
 
 
+@pytest.mark.parametrize(
+    ("stray", "closer"), [('A,1,5",x', ""), ('A,"1,5,x', ""), ('A,"1,5,x', 'B,1,5",x\n')]
+)
+def test_a_stray_quote_gathers_no_other_record(spark, tmp_path, monkeypatch, stray, closer):
+    """The quotes are misplaced on purpose: inside a field, never closed, and closed far too late."""
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 5000)
+    sound = [f"B,{n},2,20240101000000" for n in range(1000)]
+    lines = ['A,"two\nlines",2,x', *sound[:3], stray, *sound[3:], *closer.split()]
+    (tmp_path / "x.csv").write_text("\n".join([*lines, ""]))
+    in_many_splits = spark.newSession()
+    in_many_splits.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    records = csv_lines.read_records(in_many_splits.read.text(str(tmp_path)), lambda s: s != "")
+    assert tuples(records, "record_no", "text") == list(enumerate(lines, 1))
+
+
 def test_csv_files_on_disk(spark, tmp_path):
     (tmp_path / "a.csv").write_text("timestamp,sell_price,buy_price\nt,2,1", encoding="utf-8-sig")
     (tmp_path / "empty.csv").touch()
