@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.messages import fill_template
 from quotemill.functions.prices import price_changed
 from quotemill.functions.times import UNPADDED_DISPLAY_FORMAT, instant, local_display_time
-from quotemill.jobs.progress import backlog
+from quotemill.jobs.progress import backlog, backlog_in_steps
 from quotemill.operators.alerts import (
     QUOTE_NOTICE,
     Wording,
@@ -114,26 +114,27 @@ def queue_new_changes(
     """Record and queue every price change among the quotes loaded since the last call.
 
     Unlike the hourly check this misses no change between two looks. A late quote announces
-    nothing. The first call, or the first after a rewrite of the quotes, only notes their state.
+    nothing. The first call only notes the state of the quotes. So does a rewrite of them, but the
+    loads before and after it are announced.
     """
     tables = ("quotes", "announced_quotes", "price_alerts")
     quotes, announced, changes = map(warehouse.ensure_table, tables)
     if not quotes.commits():
         # Even no quotes are a state, from which the first load's changes follow.
         quotes.append(quotes.read())
-    if not (new := backlog(warehouse, "quotes", announced)):
-        return
-    if new.appended is None:
-        known = quotes.read()
-    else:
-        known = announced.read().union(new.appended)
-        moves = advancing_quotes(known).where(price_changed())
-        moves = moves.withColumn("local_time", local_display_time("ts", wording.zone))
-        alerts = materialize(render_alert(moves, instruments, wording))
-        changes.append(alerts.join(changes.read_same_hours(alerts), "seq", "left_anti"), new.label)
-        channels = subscribed_channels(subscriptions).where("both_configured")
-        _queue(fan_out(alerts, channels), "quotes", warehouse, clock)
-    announced.replace(latest_by_time(known, 1), new.label)
+    for step in backlog_in_steps(warehouse, "quotes", announced):
+        if step.appended is None:
+            known = quotes.read_commits(step.commits)
+        else:
+            known = announced.read().union(step.appended)
+            moves = advancing_quotes(known).where(price_changed())
+            moves = moves.withColumn("local_time", local_display_time("ts", wording.zone))
+            alerts = materialize(render_alert(moves, instruments, wording))
+            unrecorded = alerts.join(changes.read_same_hours(alerts), "seq", "left_anti")
+            changes.append(unrecorded, step.label)
+            channels = subscribed_channels(subscriptions).where("both_configured")
+            _queue(fan_out(alerts, channels), "quotes", warehouse, clock)
+        announced.replace(latest_by_time(known, 1), step.label)
 
 
 def _shown_time(clock: datetime) -> Column:

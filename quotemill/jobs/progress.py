@@ -5,6 +5,7 @@ newest of them. Its last write marks the batch as done; after a stop, the earlie
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -68,3 +69,22 @@ def backlog(warehouse: Warehouse, source: str, summary: Table) -> Backlog | None
     only_grew = pending != commits and all(commit.mode == "append" for commit in pending)
     appended = table.read_commits(pending) if only_grew else None
     return Backlog(label_of(source, pending[-1]), appended, pending)
+
+
+def backlog_in_steps(warehouse: Warehouse, source: str, summary: Table) -> Iterator[Backlog]:
+    """The `backlog` cut at each rewrite of the source, for a job that must see every appended row.
+
+    Where `appended` is None, the step's `commits` are the whole source as it then stood. A summary
+    that was never written starts from the source as it stands now.
+    """
+    if not (new := backlog(warehouse, source, summary)):
+        return
+    table = warehouse.ensure_table(source)
+    commits, has_begun = table.commits(), new.commits[0].number > 1
+    for grew, group in groupby(new.commits, lambda commit: has_begun and commit.mode == "append"):
+        step = list(group)
+        if grew:
+            yield Backlog(label_of(source, step[-1]), table.read_commits(step), step)
+        else:
+            whole = table.current(commits[: step[-1].number])
+            yield Backlog(label_of(source, step[-1]), None, whole)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.times import quote_date
-from quotemill.jobs.alerts import queue_new_changes, send_outbox
+from quotemill.jobs.alerts import queue_new_changes
 from quotemill.jobs.load import unstored
 from quotemill.jobs.marts import update_mart
+from quotemill.jobs.retries import retry_parked_alerts
 from quotemill.operators.alerts import Wording, notices
 from quotemill.operators.cleaning import check_feed_records, rejected
 from quotemill.operators.rows import DAY_KEY, SERIES
@@ -28,11 +29,13 @@ def stream_feed_to_alerts(
     sender: Sender,
     wording: Wording = Wording(),
     fixed_clock: datetime | None = None,
+    max_rest_batches: int = 64,
 ) -> DataStreamWriter:
     """Number and store the new quotes of arriving replies, revise the mart, and send the alerts.
 
     Each stage works from what the one before it stored, so a replayed batch finishes what is left
-    and repeats no delivery. Failed sends are tried again with every batch.
+    and repeats no delivery. Every message is tried once with its batch. One that fails is parked,
+    and its channel is probed ever more rarely, but at least every `max_rest_batches`.
     """
     quotes, rejects = warehouse.ensure_table("quotes"), warehouse.ensure_table("rejected_records")
 
@@ -46,7 +49,7 @@ def stream_feed_to_alerts(
             quotes.append(unstored(checked, ["poll_id"], quotes), label)
         update_mart(warehouse, clock)
         queue_new_changes(subscriptions, instruments, warehouse, clock, wording)
-        send_outbox(warehouse, sender, clock)
+        retry_parked_alerts(warehouse, sender, clock, max_rest_batches, try_all_new=True)
 
     records = check_feed_records(project_raw(polls, keep_broken=True), instruments)
     return for_each_batch(records, warehouse, "feed_to_alerts", write)

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from quotemill import schemas
+from quotemill.jobs.alerts import queue_new_changes
+from quotemill.jobs.maintenance import repair_quotes
 from quotemill.operators.mart import daily_mart
 from quotemill.sinks.delivery import rehearsal_sender
 from quotemill.sinks.table import Table, TableSpec
@@ -13,7 +15,7 @@ from quotemill.streaming.batches import catch_up
 from quotemill.streaming.replay import arrival_batch
 from tests.builders import at, instruments, payload, table
 from tests.comparison import assert_same_rows, tuples
-from tests.stops import run_with_stops, unreadable
+from tests.stops import unreadable
 
 ON_TIME = [
     (1, "A", at(0, 10), 1.0, 100.0),
@@ -23,28 +25,6 @@ ON_TIME = [
 LATE = [(4, "A", at(0, 11), 1.0, 200.0), (5, "A", at(9), 1.0, 7.0), (6, "A", at(30), 1.0, 60.0)]
 
 
-@pytest.fixture
-def feed(spark, tmp_path, warehouse):
-    """Returns a function that delivers one batch per input of a job and lets the job catch up."""
-
-    def deliver(job, *batches: tuple[str, list], stops: bool = True, **arguments) -> None:
-        streams = []
-        for n, (schema, rows) in enumerate(batches):
-            inbox = Table(spark, str(tmp_path / f"inbox{n}"), TableSpec(schema))
-            inbox.append(table(schema, rows))
-            streams.append(inbox.read_stream())
-
-        def run() -> None:
-            catch_up(job(*streams, warehouse=warehouse, **arguments))
-
-        if stops:
-            assert run_with_stops(run)[1] > 0
-        else:
-            run()
-
-    return deliver
-
-
 def test_late_quote_revises_its_day_and_the_next(feed, warehouse):
     feed(marts.stream_mart_refresh, (schemas.QUOTES, ON_TIME), stops=False)
     feed(marts.stream_mart_refresh, (schemas.QUOTES, LATE))
@@ -142,6 +122,27 @@ def test_replies_become_sent_messages_despite_a_stop_in_every_stage(feed, wareho
     ]
 
 
+def test_a_repair_between_load_and_queueing_loses_no_alert(warehouse):
+    def queue():
+        channels = [(1, "A", kind, kind, True) for kind in ("personal", "group")]
+        queue_new_changes(table(schemas.SUBSCRIPTIONS, channels), instruments("A"), warehouse, at())
+
+    def load(seq, sell):
+        row = (seq, "A", at(sell), 1.0, sell)
+        warehouse.ensure_table("quotes").append(table(schemas.QUOTES, [row]))
+
+    load(1, 101.0)
+    queue()
+    load(2, 101.0)
+    load(3, 151.0)
+    repair_quotes(warehouse)
+    load(4, 160.0)
+    queue()
+    changes = tuples(warehouse.ensure_table("price_alerts").read(), "prev_sell", "sell")
+    assert changes == [(101, 151), (151, 160)]
+    assert warehouse.ensure_table("alert_outbox").read().count() == 4
+
+
 def test_quotes_without_seq_stop_the_stream(warehouse):
     ingested = warehouse.ensure_table("ingested_quotes")
     ingested.append(table(ingested.spec.schema, [(1, 0, "A", at(), 1.0, 2.0)]))
