@@ -1,7 +1,7 @@
 """The command line: `python -m quotemill <command> --help`.
 
 A command is a job function. Its options follow from the names of that function's parameters, by
-way of `_PARAMETERS`; any other parameter is an option that takes text or a whole number.
+way of `_PARAMETERS`; any other parameter is a flag, or an option that takes text or a whole number.
 """
 
 import argparse
@@ -15,7 +15,18 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schemas
-from quotemill.jobs import alerts, collect, cycle, legacy, load, maintenance, marts
+from quotemill.jobs import (
+    alerts,
+    collect,
+    cycle,
+    layout,
+    legacy,
+    load,
+    maintenance,
+    marts,
+    publish,
+    retries,
+)
 from quotemill.operators.alerts import Wording
 from quotemill.plans.catalogue import all_queries
 from quotemill.session import build_session
@@ -25,24 +36,31 @@ from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources import transport
 from quotemill.sources.csv_logs import LAYOUTS, CsvFolder, list_csv_files
 from quotemill.sources.database import Database
+from quotemill.sources.http_session import HttpSession
 from quotemill.sources.parquet import read_checked
 from quotemill.streaming.alerts import stream_delivery_watch, stream_price_alerts
-from quotemill.streaming.batches import catch_up
+from quotemill.streaming.batches import catch_up, keep_running
+from quotemill.streaming.closing import stream_close_days
 from quotemill.streaming.cycle import stream_feed_to_alerts
+from quotemill.streaming.dedup import stream_dedup_bounded
 from quotemill.streaming.feeds import stream_feed_sessions
+from quotemill.streaming.files import stream_snapshot_files
 from quotemill.streaming.marts import stream_daily_stats, stream_mart_refresh
 from quotemill.streaming.quotes import stream_dedup, stream_ingest, stream_latest_prices
+from quotemill.streaming.silence import stream_silence_alerts
 
 BATCH_JOBS = (
     collect.poll_feeds,
     collect.fetch_and_land_feeds,
     collect.land_snapshot_files,
     collect.archive_csv_files,
+    collect.export_archive_files,
     load.run_etl,
     load.clean_raw_log,
     load.load_raw_log,
     load.reload_raw_csv,
     load.bulk_append,
+    publish.publish_guarded,
     legacy.collect_feed_prices,
     legacy.scrape_boards,
     legacy.scrape_page_prices,
@@ -56,11 +74,13 @@ BATCH_JOBS = (
     alerts.run_alerts_any_channel,
     alerts.run_alerts_one_channel,
     alerts.send_outbox,
+    retries.retry_parked_alerts,
     cycle.run_full_cycle,
     maintenance.ensure_tables,
     maintenance.answer_history_requests,
     maintenance.route_raw_log,
     maintenance.write_clustered,
+    layout.write_curve_clustered,
     maintenance.compact_quotes,
     maintenance.repair_quotes,
     maintenance.compact_archives,
@@ -76,9 +96,13 @@ _UNORDERED_STREAMS = (
 )
 STREAM_JOBS = (
     stream_feed_to_alerts,
+    stream_snapshot_files,
     stream_dedup,
+    stream_dedup_bounded,
+    stream_close_days,
     stream_mart_refresh,
     stream_price_alerts,
+    stream_silence_alerts,
     *_UNORDERED_STREAMS,
 )
 _STREAMED = {
@@ -130,14 +154,14 @@ def _arriving(name: str) -> _Parameter:
 
 
 def _plain(parameter: inspect.Parameter) -> _Parameter:
-    if parameter.default is parameter.empty:
-        option = {"required": True}
+    option = {"type": parameter.annotation}
+    if parameter.annotation is bool:
+        option = {"action": "store_true"}
+    elif parameter.default is parameter.empty:
+        option |= {"required": True}
     else:
-        option = {"default": parameter.default, "help": "default: %(default)r"}
-    return _Parameter(
-        {parameter.name: {"type": parameter.annotation, **option}},
-        lambda spark, args: getattr(args, parameter.name),
-    )
+        option |= {"default": parameter.default, "help": "default: %(default)r"}
+    return _Parameter({parameter.name: option}, lambda spark, args: getattr(args, parameter.name))
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -165,12 +189,15 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | CsvFold
 
 
 def _transport(spark: SparkSession, args: argparse.Namespace) -> transport.Transport:
+    limits = {"per_host": args.per_host, "n_threads": args.threads}
     if not args.recorded:
-        return transport.HttpTransport()
+        if args.proxied:
+            return transport.Pooled.around(transport.HttpTransport(), **limits)
+        return transport.Pooled(HttpSession, **limits)
     if "pages" in args:
-        return transport.recorded_page
+        return transport.Pooled.around(transport.recorded_page, **limits)
     if "polls" in args:
-        return transport.recorded_poll
+        return transport.Pooled.around(transport.recorded_poll, **limits)
     raise ValueError("this command's input holds no recorded replies")
 
 
@@ -223,7 +250,12 @@ _PARAMETERS = {
         _files,
     ),
     "transport": _Parameter(
-        {"recorded": {"action": "store_true", "help": "replay the input's replies; fetch nothing"}},
+        {
+            "recorded": {"action": "store_true", "help": "replay the input's replies instead"},
+            "proxied": {"action": "store_true", "help": "use the executors' proxy settings"},
+            "per_host": {"type": int, "default": 4, "help": "connections to a host (default: 4)"},
+            "threads": {"type": int, "default": 32, "help": "requests per task (default: 32)"},
+        },
         _transport,
     ),
     "retry": _Parameter({"retries": {"type": int, "default": 5, "help": "default: 5"}}, _retry),
@@ -277,7 +309,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job in BATCH_JOBS:
         _log.info("%s finished", args.job.__name__)
     elif args.every:
-        result.trigger(processingTime=args.every).start().awaitTermination()
+        keep_running(result, args.every)
     else:
         catch_up(result)
 

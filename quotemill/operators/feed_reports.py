@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.prices import parse_price
 from quotemill.functions.times import DAY_SECONDS, parse_local_time, seconds_between
-from quotemill.operators.rows import with_parsed
+from quotemill.operators.cleaning import filter_instruments
+from quotemill.operators.rows import for_skewed_join, last_per_key, with_parsed
 from quotemill.operators.series import collapse_runs
-from quotemill.sources.feeds import feed_records, json_type, with_records
-from quotemill.sources.transport import answered
+from quotemill.operators.statistics import count_values, describe_counts
+from quotemill.session import materialize
+from quotemill.sources.feeds import feed_records, json_type, project_raw, with_records
+from quotemill.sources.transport import RetryRule, answered, host
 
 
 def feed_health(polls: DataFrame) -> DataFrame:
@@ -114,3 +118,52 @@ def merge_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def feed_disagreement(
+    polls: DataFrame, instruments: DataFrame, min_feeds: int = 3, tolerance_pct: float = 0.5
+) -> DataFrame:
+    """Per feed and instrument, how often and how far its sell price strayed from the other feeds'.
+
+    A feed's price in an hour is its last positive one, so frequent polls gain no weight. Where at
+    least `min_feeds` have one, their median is the consensus, and a price is off if it differs
+    from that by more than `tolerance_pct`.
+    """
+    slot, order = ["instrument", "hour"], ["captured_at", "poll_id", "item_no"]
+    records = filter_instruments(project_raw(polls), instruments)
+    sells = with_parsed(records, sell=parse_price(F.col("sell"))).where(F.col("sell") > 0)
+    sells = sells.withColumn("hour", F.date_trunc("hour", "captured_at"))
+    votes = last_per_key(sells.select("feed_id", *slot, *order, "sell"), ["feed_id", *slot], order)
+    votes = materialize(votes.drop(*order))
+    consensus = describe_counts(count_values(votes, slot, "sell"), slot, "sell")
+    consensus = consensus.where(F.col("size") >= min_feeds).select(*slot, "median")
+
+    gap = F.abs(F.col("sell") - F.col("median"))
+    is_off = 100 / tolerance_pct * gap > F.col("median")
+    return (
+        votes.join(for_skewed_join(consensus), slot)
+        .groupBy("feed_id", "instrument")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.count_if(is_off).alias("n_off"),
+            F.max(F.try_divide(100 * gap, "median")).alias("max_off_pct"),
+            F.max(F.when(is_off, F.col("hour"))).alias("last_off_hour"),
+        )
+    )
+
+
+def host_traffic(fetched: DataFrame, rule: RetryRule = RetryRule()) -> DataFrame:
+    """Per host of fetched pages: the load put on it, the outcomes, and the waits that `rule` asks.
+
+    `n_connections` is the most requests that it can have had at one time.
+    """
+    outcomes = ("ok", "gave_up", "failed")
+    waited = rule.first_wait_seconds * (F.pow(2, F.col("tries") - 1) - 1)
+    return fetched.groupBy(host()).agg(
+        F.count("*").alias("n_pages"),
+        F.sum("tries").alias("n_tries"),
+        *[F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in outcomes],
+        F.zeroifnull(F.sum(F.octet_length("html"))).alias("n_bytes"),
+        F.sum(waited).alias("backoff_seconds"),
+        F.count_distinct("lane").alias("n_connections"),
+    )

@@ -1,13 +1,14 @@
 """Price changes, the messages about them, and their delivery."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import alerts as alert_jobs
+from quotemill.jobs import retries
 from quotemill.operators import alerts, thresholds
 from quotemill.plans.rehearsal import new_warehouse
-from quotemill.sinks.delivery import rehearsal_sender
+from quotemill.sinks.delivery import recovered_rehearsal_sender, rehearsal_sender
 from quotemill.sources.parquet import load
 
 # The time of the hourly check, and the operator's channel.
@@ -86,6 +87,16 @@ def deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_jobs.send_outbox(warehouse, rehearsal_sender, CHECK_CLOCK)
 
 
+def retry_parked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fate of each owed notice over five hourly runs, with an outage that ends after two."""
+    warehouse = new_warehouse(
+        spark, data_dir, alert_outbox="alert_outbox", delivery_log="delivery_log"
+    )
+    for hour, sender in enumerate([rehearsal_sender] * 2 + [recovered_rehearsal_sender] * 3):
+        retries.retry_parked_alerts(warehouse, sender, CHECK_CLOCK + timedelta(hours=hour))
+    return retries.retry_report(warehouse)
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how many alerts got through and how fast."""
     outbox = load(spark, data_dir, "alert_outbox")

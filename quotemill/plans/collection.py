@@ -6,9 +6,10 @@ from quotemill.jobs import collect, legacy
 from quotemill.operators import feed_reports
 from quotemill.operators.incremental import WHOLE_QUOTE
 from quotemill.plans.rehearsal import new_warehouse
+from quotemill.session import work_folder
 from quotemill.sources import csv_logs, feeds, pages
 from quotemill.sources.parquet import load, load_for_parsing
-from quotemill.sources.transport import RetryRule, recorded_page, recorded_poll
+from quotemill.sources.transport import Pooled, RetryRule, recorded_page, recorded_poll
 
 _WITHOUT_WAITING = RetryRule(first_wait_seconds=0)
 
@@ -25,6 +26,14 @@ def archive_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.archive_csv_files(load(spark, data_dir, "csv_files"), new_warehouse(spark))
 
 
+def export_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and checksum of each file that exporting the filled archives writes."""
+    archive, polls = new_warehouse(spark), load(spark, data_dir, "feed_polls")
+    collect.fetch_and_land_feeds(polls, recorded_poll, new_warehouse(spark), archive)
+    collect.archive_csv_files(load(spark, data_dir, "csv_files"), archive)
+    return collect.export_archive_files(archive, work_folder(spark, "export"))
+
+
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed record with all of its fields, and a marker row for each broken payload."""
     polls = load_for_parsing(spark, data_dir, "feed_polls")
@@ -60,6 +69,13 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("fetch_id", "url", "tries", "status", "outcome", "html")
 
 
+def fetch_pages_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What fetching every page asks of each host, when none may have more than two connections."""
+    fetches, polite = load(spark, data_dir, "page_fetches"), Pooled.around(recorded_page, per_host=2)
+    stored = legacy.store_pages(fetches, polite, new_warehouse(spark), _WITHOUT_WAITING)
+    return feed_reports.host_traffic(stored)
+
+
 def extract_html_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two prices on every recorded page, or the reason why it gives none."""
     fetches = load_for_parsing(spark, data_dir, "page_fetches")
@@ -102,3 +118,9 @@ def feed_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each feed's prices already were when they were captured."""
     polls = load_for_parsing(spark, data_dir, "feed_polls")
     return feed_reports.feed_staleness(polls)
+
+
+def feed_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feed's price for a shared instrument strayed from the other feeds'."""
+    polls = load_for_parsing(spark, data_dir, "feed_polls")
+    return feed_reports.feed_disagreement(polls, load(spark, data_dir, "instruments"))

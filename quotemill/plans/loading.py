@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import quote_date
-from quotemill.jobs import cycle, legacy, maintenance
+from quotemill.jobs import cycle, layout, legacy, maintenance, publish
 from quotemill.jobs import load as loads
 from quotemill.operators import cleaning, quality
 from quotemill.operators.incremental import WHOLE_QUOTE
@@ -84,6 +84,12 @@ def load_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_raw_log(raw, instruments, warehouse)
 
 
+def publish_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attempt to load the raw log under the table's rules, and the table's size after it."""
+    raw = load_for_parsing(spark, data_dir, "raw_quotes")
+    return publish.publish_guarded(raw, new_warehouse(spark, data_dir, quotes="stored_quotes"))
+
+
 def reload_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that the raw CSV logs add to the stored ones, numbered in log order."""
     logs = logs_on_disk(load(spark, data_dir, "csv_files"), "raw")
@@ -109,6 +115,17 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.write_clustered(load(spark, data_dir, "stored_quotes"), new_warehouse(spark))
 
 
+def write_curve_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored quotes, read back from a copy laid out for lookups by hour and by price band."""
+    quotes = load(spark, data_dir, "stored_quotes")
+    return layout.write_curve_clustered(quotes, new_warehouse(spark))
+
+
+def lookup_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many row groups of that copy a lookup of each hour and of each price band must read."""
+    return layout.lookup_costs(write_curve_clustered(spark, data_dir))
+
+
 def compact_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quotes rewritten without copies, with conflicting prices flagged."""
     return maintenance.compact_quotes(load(spark, data_dir, "stored_quotes"), new_warehouse(spark))
