@@ -9,6 +9,10 @@ Equal passages get equal symbols except near their ends, where the words outside
 symbol keeps its support: the stretch of words that decided it. Wherever those words occur, the
 same symbol forms with the same support. A window's anchor is the longest symbol whose support
 lies inside it, and hence equal windows always have equal anchors.
+
+The highest symbols whose support lies inside a window spell out all of it, mostly in a dozen or so.
+Two windows are equal exactly if they have the same such symbols in the same places, so the window's
+content is named by a sum over those.
 """
 
 from collections.abc import Iterator
@@ -22,6 +26,7 @@ from quotemill.llm import arrays
 ROUNDS = 24
 _WINDOWS_PER_BLOCK = 1 << 17
 _RUN_TAG = np.uint64(1 << 63)
+_PLACE_FACTOR = int(arrays.GOLDEN)
 
 
 class Symbols(NamedTuple):
@@ -37,22 +42,30 @@ class Symbols(NamedTuple):
         return Symbols(*(column[index] for column in self))
 
 
-def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of every `width` consecutive words: the symbol's length, then its name."""
+def parse_windows(words: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` consecutive words (columns): the anchor, and the name of the content.
+
+    An anchor holds its symbol's length, then its name.
+    """
     starts = range(0, max(len(words) - width + 1, 1), _WINDOWS_PER_BLOCK)
     blocks = (words[start : start + _WINDOWS_PER_BLOCK + width - 1] for start in starts)
-    return np.concatenate([_block_anchors(block, width) for block in blocks])
+    return np.concatenate([_parse_block(block, width) for block in blocks], axis=1)
 
 
-def _block_anchors(words: np.ndarray, width: int) -> np.ndarray:
+def _parse_block(words: np.ndarray, width: int) -> np.ndarray:
     n_windows = max(len(words) - width + 1, 0)
     # Row k holds the best symbol that serves all 2 ** k windows from each position on.
     best = np.zeros((width.bit_length(), n_windows), np.uint64)
-    for symbols in new_symbols(words):
+    # A symbol counts with a factor for its place. Each window starts as the sum of its words.
+    factors = _powers(_PLACE_FACTOR, len(words))
+    word_sums, change = _prefix_sums(words * factors), np.zeros(n_windows + 1, np.uint64)
+    for symbols, gain in new_symbols(words, factors):
         first = np.maximum(symbols.right - width, 0)
         stop = np.minimum(symbols.left + 1, n_windows)
         fits = np.flatnonzero(first < stop)
         first, stop = first[fits], stop[fits]
+        np.add.at(change, first, gain[fits])
+        np.subtract.at(change, stop, gain[fits])
         length = np.minimum(symbols.length[fits], 127).astype(np.uint64)
         rank = length << 56 | symbols.name[fits] >> 8
         row = np.frexp(stop - first)[1].astype(np.int64) - 1
@@ -63,20 +76,34 @@ def _block_anchors(words: np.ndarray, width: int) -> np.ndarray:
         np.maximum(lower, best[row], out=lower)
         np.maximum(lower[half:], best[row, :-half], out=lower[half:])
     # A window inside one long run supports no new symbol, and is anchored by its first word.
-    return np.where(best[0] > 0, best[0], words[:n_windows] >> 8)
+    anchors = np.where(best[0] > 0, best[0], words[:n_windows] >> 8)
+    sums = word_sums[width:] - word_sums[:n_windows] + np.cumsum(change[:-1])
+    return np.array([anchors, sums * _powers(pow(_PLACE_FACTOR, -1, 1 << 64), n_windows)])
 
 
-def new_symbols(words: np.ndarray) -> Iterator[Symbols]:
-    """The symbols that each step of each round creates."""
+def new_symbols(words: np.ndarray, factors: np.ndarray) -> Iterator[tuple[Symbols, np.ndarray]]:
+    """The symbols that each step creates, and what a sum gains by each in place of its parts."""
     start = np.arange(len(words), dtype=np.int32)
-    symbols = Symbols(words, start, np.ones_like(start), start, start + 1)
-    for number in range(ROUNDS):
+    symbols, terms = Symbols(words, start, np.ones_like(start), start, start + 1), words * factors
+    for step in range(2 * ROUNDS):
         if len(symbols.name) < 2:
             return
-        symbols, created = _merge_runs(symbols, words)
-        yield symbols.take(created)
-        symbols, created = _merge_pairs(symbols, number, len(words))
-        yield symbols.take(created)
+        if step % 2:
+            symbols, bounds = _merge_pairs(symbols, step // 2, len(words))
+        else:
+            symbols, bounds = _merge_runs(symbols, words)
+        terms, created = np.diff(_prefix_sums(terms)[bounds]), np.flatnonzero(np.diff(bounds) > 1)
+        new, parts = symbols.take(created), terms[created]
+        terms[created] = new.name * factors[new.start]
+        yield new, terms[created] - parts
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
+
+
+def _prefix_sums(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
 
 
 def _merge_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarray]:
@@ -97,7 +124,7 @@ def _merge_runs(symbols: Symbols, words: np.ndarray) -> tuple[Symbols, np.ndarra
     merged = _merged(Symbols(name, start, length, outer_left, outer_right), first, last, created)
     repeats = (last - first)[created].astype(np.uint64)
     merged.name[created] = arrays.combine(merged.name[created], repeats | _RUN_TAG)
-    return merged, created
+    return merged, bounds
 
 
 def _merge_pairs(symbols: Symbols, number: int, n_words: int) -> tuple[Symbols, np.ndarray]:
@@ -114,7 +141,7 @@ def _merge_pairs(symbols: Symbols, number: int, n_words: int) -> tuple[Symbols,
     created = np.flatnonzero(last > first)
     merged = _merged(Symbols(name, start, length, outer_left, outer_right), first, last, created)
     merged.name[created] = arrays.combine(merged.name[created], name[last[created]])
-    return merged, created
+    return merged, bounds
 
 
 def _merged(symbols: Symbols, first: np.ndarray, last: np.ndarray, created: np.ndarray) -> Symbols:

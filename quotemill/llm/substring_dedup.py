@@ -3,7 +3,7 @@
 Recompression gives every window of words an anchor that depends on those words alone.
 Neighbouring windows mostly share it, so Spark shuffles one row for each such stretch of windows
 and not one for each word. Only anchors that several documents share can belong to a repeat. They
-are verified in two steps: stretches with equal words are settled whole, and the remaining
+are verified by their symbols in two steps: equal stretches are settled whole, and the remaining
 variants of an anchor are compared window by window. Each step takes a minimum over ids, so a
 passage that a third of the corpus shares never yields pairs of documents.
 """
@@ -25,7 +25,7 @@ from quotemill.llm.documents import (
     text_bytes,
     with_findings,
 )
-from quotemill.llm.recompression import window_anchors
+from quotemill.llm.recompression import parse_windows
 from quotemill.operators.rows import for_skewed_join
 from quotemill.session import discard, materialize
 
@@ -153,15 +153,14 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     """
     for batch in arrays.portioned(batches, arrays.PORTION_BYTES // 2):
         found = arrays.split_words(batch["text"])
-        names = found.names()
         n_windows = np.maximum(np.diff(found.bounds) - width + 1, 0)
         at = arrays.ranges(found.bounds[:-1], n_windows)
         doc = np.repeat(np.arange(len(batch)), n_windows)
-        anchors = window_anchors(names, width)[at]
+        anchors, contents = parse_windows(found.names(), width)[:, at]
         bounds = arrays.run_bounds(anchors, doc)
         heads, counts = bounds[:-1], np.diff(bounds)
         place = np.arange(len(at)) - np.repeat(heads, counts)
-        placed = arrays.combine(arrays.window_names(names, width)[at], place)
+        placed = arrays.combine(contents, place)
         yield arrays.sparse_batch(
             _STRETCHES,
             **{name: batch[name].take(doc[heads]) for name in DOC_KEY},
@@ -177,8 +176,12 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
     for batch in arrays.portioned(batches):
         found = arrays.split_words(batch["text"])
         doc, first, count, anchor = _flat_spans(batch["spans"])
+        # Nothing outside a window bears on its symbols, so only the spans are recompressed again.
+        n_words = count + width - 1
+        words = found.names()[arrays.ranges(found.bounds[doc] + first, n_words)]
+        starts = arrays.ranges(arrays.bounds_of(n_words)[:-1], count)
+        contents = parse_windows(words, width)[1, starts]
         doc, at = doc.repeat(count), arrays.ranges(first, count)
-        contents = arrays.window_names(found.names(), width)[found.bounds[doc] + at]
         bounds = np.searchsorted(doc, np.arange(len(batch) + 1)).astype(np.int32)
         listed = {
             "places": at.astype(np.int32),

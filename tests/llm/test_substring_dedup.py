@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm import arrays, recompression, substring_dedup
-from quotemill.llm.recompression import window_anchors
+from quotemill.llm.recompression import parse_windows
 from quotemill.llm.substring_dedup import remove_repeats
 from tests.comparison import tuples
 from tests.llm.corpus import documents, edited
@@ -18,20 +18,23 @@ SEQUENCES = st.lists(
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(SEQUENCES.filter(len), SEQUENCES, SEQUENCES)
-def test_an_anchor_depends_on_its_window_alone(window, before, after):
-    def anchors(words: list[int]) -> np.ndarray:
-        return window_anchors(arrays.mix(np.array(words, np.uint64)), len(window))
+def test_anchor_and_content_depend_on_the_window_alone(window, before, after):
+    def parsed(words: list[int]) -> list:
+        return parse_windows(arrays.mix(np.array(words, np.uint64)), len(window)).T.tolist()
 
-    assert anchors(before + window + after)[len(before)] == anchors(window)[0]
+    words, (alone,) = before + window + after, parsed(window)
+    assert parsed(words)[len(before)] == alone
+    for at, (_, content) in enumerate(parsed(words)):
+        assert (content == alone[1]) == (words[at : at + len(window)] == window)
 
 
 def test_anchors_are_long_and_shared_by_many_windows(monkeypatch):
     words = arrays.mix(np.random.default_rng(0).zipf(1.2, 20_000).astype(np.uint64))
-    anchors = window_anchors(words, 50)
+    anchors, contents = parse_windows(words, 50)
     assert len(arrays.run_bounds(anchors)) < len(words) / 8
     assert np.median(anchors >> 56) >= 10
     monkeypatch.setattr(recompression, "_WINDOWS_PER_BLOCK", 999)
-    assert np.array_equal(window_anchors(words, 50), anchors)
+    assert np.array_equal(parse_windows(words, 50), [anchors, contents])
 
 
 def test_spans_equal_a_comparison_of_all_windows():
