@@ -1,20 +1,10 @@
 import os
 from collections.abc import Iterator
-from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from quotemill.llm.documents import CORPUS_SETTINGS
-from tests.builders import arrow_table
-from tests.llm.corpus import DOCUMENTS, awkward_corpus
-
-# Names that the operators use for columns of their own.
-CLASHING = (
-    *("version", "row", "words", "content", "score", "size", "spans", "matches", "shard"),
-    *("runs", "found", "digest", "variant", "sha256", "terms", "rank"),
-)
+from tests.llm.corpus import awkward_corpus, write_tables
 
 
 @pytest.fixture(scope="package", autouse=True)
@@ -25,28 +15,14 @@ def corpus_settings(spark) -> Iterator[None]:
         spark.conf.unset(name)
 
 
-def _write(folder: Path, docs: list, benchmark: list, labels: list) -> str:
-    documents = arrow_table(DOCUMENTS, docs)
-    for name in CLASHING:
-        documents = documents.append_column(name, pa.array([name] * len(docs), pa.string()))
-    tables = {
-        "documents": documents,
-        "benchmark": arrow_table("item_id bigint, text string", benchmark),
-        "labels": arrow_table("doc_id bigint, quality int, toxic int", labels),
-    }
-    for name, rows in tables.items():
-        pq.write_table(rows, folder / f"{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return _write(tmp_path_factory.mktemp("corpus"), *awkward_corpus())
+    return write_tables(tmp_path_factory.mktemp("corpus"), *awkward_corpus())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return _write(tmp_path_factory.mktemp("no-corpus"), [], [], [])
+    return write_tables(tmp_path_factory.mktemp("no-corpus"), [], [], [])
 
 
 @pytest.fixture(scope="session")

@@ -1,14 +1,21 @@
 """Small corpora for tests. Every text in them is made up, and the odd ones are odd on purpose."""
 
 from collections.abc import Iterable
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tests.builders import table
+from tests.builders import arrow_table, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+# Names that the operators use for columns of their own.
+CLASHING = (
+    *("version", "row", "words", "content", "score", "size", "spans", "matches", "shard"),
+    *("runs", "found", "digest", "variant", "sha256", "terms", "rank"),
+)
 SYLLABLES = {
     "ka": ["ka", "ri", "to", "mu", "shi", "no", "ya", "ke"],
     "el": ["ελ", "λη", "νι", "κά", "το", "μα"],
@@ -75,3 +82,17 @@ def awkward_corpus() -> tuple[list[tuple], list[tuple], list[tuple]]:
     benchmark = [*enumerate(items), (4, items[4]), (None, items[3]), (7, None), (8, "?!")]
     labels = [(row[0], random.choice([0, 1, None]), None) for row in docs]
     return docs, benchmark, labels
+
+
+def write_tables(folder: Path, docs: list, benchmark: list, labels: list) -> str:
+    documents = arrow_table(DOCUMENTS, docs)
+    for name in CLASHING:
+        documents = documents.append_column(name, pa.array([name] * len(docs), pa.string()))
+    tables = {
+        "documents": documents,
+        "benchmark": arrow_table("item_id bigint, text string", benchmark),
+        "labels": arrow_table("doc_id bigint, quality int, toxic int", labels),
+    }
+    for name, rows in tables.items():
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)

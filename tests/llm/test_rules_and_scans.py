@@ -1,5 +1,6 @@
 """The operators that use only Spark SQL. The notices and test items are made up for the tests."""
 
+import math
 import re
 from collections import Counter
 from random import Random
@@ -41,6 +42,22 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases():
         scan_licenses(documents(texts), [Template("none", "no braces")])
 
 
+def test_matches_equal_a_comparison_at_every_place():
+    random, own = Random(4), "you may share this if kind".split()
+    notice = Template("tea", "you may {share this} if kind", slack=1)
+    texts = [random.choices([*own, "or"], k=random.randrange(25)) for _ in range(150)]
+    idf = {word: 1 + math.log(151 / (1 + sum(word in text for text in texts))) for word in own}
+    expected = []
+    for doc_id, words in enumerate(texts):
+        for at in (at for at in range(len(words)) if words[at : at + 2] == ["share", "this"]):
+            nearby = set(words[max(at - 3, 0) : at + 5]) & set(own)
+            share = sum(map(idf.get, nearby)) / sum(idf.values())
+            expected.append((doc_id, max(at - 2, 0), pytest.approx(notice.confidence * share)))
+    scanned = scan_licenses(documents(map(" ".join, texts)), [notice])
+    found = [(n, m["first_word"], m["score"]) for n, _, matches in tuples(scanned) for m in matches]
+    assert len(expected) > 20 and found == expected
+
+
 def test_a_filter_on_the_matches_does_not_repeat_the_scan(spark, tmp_path):
     documents(["some words " * 20_000 + "MIT License"]).write.parquet(str(tmp_path / "docs"))
     found = scan_licenses(spark.read.parquet(str(tmp_path / "docs"))).where("size(matches) > 0")
@@ -69,6 +86,34 @@ def test_each_rule_rejects_its_kind_of_junk():
     assert tuples(keep_passing(docs.withColumn("words", F.lit(1)))) == [(0, clean, 1)]
 
 
+def test_verdicts_equal_the_rules_spelled_out():
+    def passes(text: str) -> bool:
+        words, lines = text.split(), [line for line in text.split("\n") if line.split()]
+        n, chars = len(words), len("".join(words))
+        windows = [tuple(words[at : at + 5]) for at in range(n - 4)]
+        twice = [at for at, window in enumerate(windows) if windows.count(window) > 1]
+        shares = [
+            (len({at + i for at in twice for i in range(5)}), 20, n),
+            (len(lines) - len(set(lines)), 50, len(lines)),
+            (sum(a == b for a, b in zip(words, words[1:])), 30, n),
+            (sum(map(text.count, "#*$%&|<>")), 25, n),
+            (sum(map(str.isupper, text)), 50, chars),
+            (sum(map(str.isdigit, text)), 50, chars),
+            (sum(line.endswith(("...", "…")) for line in lines), 30, len(lines)),
+        ]
+        within = all(100 * count <= percent * whole for count, percent, whole in shares)
+        return n >= 10 and 2 * n <= chars <= 15 * n and within
+
+    random, texts = Random(3), []
+    flaws = ["#", "LOUDLY", "1234567", "a", "w" * 60, "…\n", "\nmenu\n", "so so", "go on and on, x"]
+    for flaw in flaws * 30:
+        words, share = prose(random, random.randrange(5, 40)).split(), random.random() * 0.7
+        texts.append(" ".join(flaw if random.random() < share else word for word in words))
+    expected = [(n,) for n, text in enumerate(texts) if passes(text)]
+    assert 50 < len(expected) < 220
+    assert tuples(keep_passing(documents(texts)), "doc_id") == expected
+
+
 def test_a_rejected_row_never_reaches_later_rules(monkeypatch):
     def fussy(content, _):
         return F.when(content == "short", F.raise_error("evaluated")).otherwise(0)

@@ -111,7 +111,7 @@ def test_windows_are_filled_as_scoring_every_unused_text_would_fill_them():
 
     def score(seed: int, doc: int) -> float:
         damping = 1.2 * (0.25 + 0.75 * lengths[doc] / 100)
-        return sum(2.2 * n / (n + damping) for word, n in counts[doc].items() if word in counts[seed])
+        return sum(2.2 * counts[doc][word] / (counts[doc][word] + damping) for word in counts[seed])
 
     expected, seed, placed = [], 0, 0
     while unused := [doc for doc in range(len(texts)) if doc not in expected]:
