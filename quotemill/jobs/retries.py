@@ -24,7 +24,6 @@ from quotemill.operators.alerts import DELIVERED, notices
 from quotemill.operators.rows import first_per_key
 from quotemill.session import materialize, scratch_scope
 from quotemill.sinks.delivery import MESSAGE, Sender, newly_queued, send
-from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Commit, Table
 from quotemill.sinks.warehouse import Warehouse
 
@@ -70,39 +69,38 @@ def retry_parked_alerts(
     run = next(begun, Run(last.number + 1, len(outbox.commits())))
 
     def attempt(messages: DataFrame, label: str, in_order: bool) -> DataFrame:
-        """Send and log, unless the label shows that done. Returns those tried, and their status."""
-        numbered = with_new_ids(messages.select(*MESSAGE), log, "attempt_id", ["alert_id"])
+        """Send and log, unless the label shows that this was done. Returns what was logged."""
+        sent = send(messages, sender, in_order, log.last_id("attempt_id"))
         stamp = {"attempted_at": instant(clock), "run_no": F.lit(run.number)}
-        commit = log.append(send(numbered, sender, in_order).withColumns(stamp), label)
-        statuses = log.read_commits([commit]).select("alert_id", "status")
-        return numbered.select(*MESSAGE).join(statuses, "alert_id")
+        return log.read_commits([log.append(sent.withColumns(stamp), label)])
 
     with scratch_scope():
         tripped, elsewhere = breakers.read(), _attempts_of_other_jobs(log, run)
         due = tripped.where(F.col("next_run") <= run.number)
-        queued = notices(newly_queued(outbox, last.n_queued, run.n_queued), elsewhere)
-        new = materialize(queued.where(~F.col("delivered")).select(*MESSAGE))
+        new = notices(newly_queued(outbox, last.n_queued, run.n_queued), elsewhere)
+        agenda = materialize(_agenda(new, tripped, due, elsewhere))
 
-        unhindered = new if try_all_new else new.join(tripped, "channel", "left_anti")
-        probes = _undelivered(due.select(*MESSAGE), elsewhere)
-        tried = attempt(unhindered.unionByName(probes), run.label, in_order=not try_all_new)
+        ready = agenda.where(~F.col("delivered") & (~F.col("is_held") | try_all_new))
+        agenda = _with_outcome(agenda, attempt(ready, run.label, in_order=not try_all_new))
         if run.n_queued > last.n_queued:
-            left = _undelivered(new, tried).withColumn("parked_run", F.lit(run.number))
-            parked.append(left, run.label)
+            left = agenda.where("NOT is_probe AND NOT delivered")
+            parked.append(left.withColumn("parked_run", F.lit(run.number)), run.label)
 
-        recovered = due.join(_undelivered(probes, tried), "channel", "left_anti")
+        failed = agenda.where("failed AND NOT is_held").select(*MESSAGE)
+        recovered = agenda.where("is_probe AND delivered")
         if since_run := recovered.agg(F.min("since_run")).first()[0]:
-            backlog = _backlog(recovered, since_run, parked, log)
-            tried = tried.union(attempt(backlog, f"{run.label}-backlog", in_order=True))
+            backlog = materialize(_backlog(recovered, since_run, parked, log))
+            sent = _with_outcome(backlog, attempt(backlog, f"{run.label}-backlog", in_order=True))
+            failed = failed.union(sent.where("failed").select(*MESSAGE))
 
-        failing = _tripped_by(_undelivered(tried, tried), due, run.number, max_rest_runs)
         resting = tripped.where(F.col("next_run") > run.number)
+        failing = _tripped_by(failed, due, run.number, max_rest_runs)
         breakers.replace(resting.unionByName(failing), run.label)
     return run.number
 
 
 def retry_report(warehouse: Warehouse) -> DataFrame:
-    """For each notice that the runs took up: its attempts, and the run that delivered it or is next."""
+    """Each notice of the runs: its attempts, and when it was delivered or is next due."""
     _, log, parked, breakers = map(warehouse.ensure_table, _TABLES)
     attempts = log.read_commits([commit for commit in log.commits() if Run.of(commit)])
     schedule = breakers.read().select("channel", "next_run")
@@ -120,15 +118,32 @@ def retry_report(warehouse: Warehouse) -> DataFrame:
 
 
 def _got_through() -> Column:
-    return F.col("status") == DELIVERED
+    return F.col("status").eqNullSafe(DELIVERED)
 
 
-def _undelivered(messages: DataFrame, attempts: DataFrame) -> DataFrame:
-    return messages.join(attempts.where(_got_through()).select("alert_id"), "alert_id", "left_anti")
+def _agenda(new: DataFrame, tripped: DataFrame, due: DataFrame, elsewhere: DataFrame) -> DataFrame:
+    """The owed new notices, held if their channel is tripped, and each due channel's probe."""
+    held = tripped.select("channel", F.lit(True).alias("is_held"))
+    settled = elsewhere.where(_got_through()).select("alert_id", F.lit(True).alias("delivered"))
+    probes = due.join(settled.distinct(), "alert_id", "left").withColumn("is_probe", F.lit(True))
+    return (
+        new.where(~F.col("delivered"))
+        .join(held, "channel", "left")
+        .unionByName(probes, allowMissingColumns=True)
+        .select(*MESSAGE, "since_run", "is_held", "is_probe", "delivered")
+        .fillna(False)
+    )
+
+
+def _with_outcome(messages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Mark the messages that are `delivered` now, and those that were tried and `failed`."""
+    outcomes = attempts.select("alert_id", _got_through().alias("ok"))
+    marks = {"delivered": F.coalesce("ok", "delivered"), "failed": F.col("ok").eqNullSafe(False)}
+    return materialize(messages.join(outcomes, "alert_id", "left").withColumns(marks))
 
 
 def _attempts_of_other_jobs(log: Table, run: Run) -> DataFrame:
-    """What others logged. All that came before the first run is settled by it, and not read again."""
+    """What others logged. The first run settles all that came before it, once and for all."""
     commits = log.commits() if run.number == 1 else _commits_since(log, 1)
     return log.read_commits([commit for commit in commits if not Run.of(commit)])
 
@@ -146,11 +161,12 @@ def _backlog(channels: DataFrame, since_run: int, parked: Table, log: Table) ->
         .join(channels.select("channel", "since_run"), "channel")
         .where(F.col("parked_run") >= F.col("since_run"))
     )
-    return _undelivered(held, log.read_commits(_commits_since(log, since_run)))
+    delivered = log.read_commits(_commits_since(log, since_run)).where(_got_through())
+    return held.join(delivered, "alert_id", "left_anti").withColumn("delivered", F.lit(False))
 
 
 def _tripped_by(failed: DataFrame, due: DataFrame, run_no: int, max_rest_runs: int) -> DataFrame:
-    """The breakers of the channels that failed. A streak goes on only if the probe itself failed."""
+    """The breakers of the channels that failed. A streak goes on only if the probe did."""
     before = due.select("channel", "since_run", "n_failures", F.col("alert_id").alias("probe_id"))
     streak = F.when(F.col("alert_id") <= F.col("probe_id"), F.col("n_failures") + 1).otherwise(1)
     rest = F.least(F.pow(2, streak - 1), F.lit(max_rest_runs)).cast("int")

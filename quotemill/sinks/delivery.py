@@ -14,21 +14,23 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import batched
+from itertools import batched, count
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quotemill.functions.times import instant
 from quotemill.lanes import run_in_lanes
 from quotemill.operators.alerts import DELIVERED, NOTICE, QUOTE_NOTICE, notices
 from quotemill.operators.incremental import loaded_keys
-from quotemill.session import ship_with_tasks
+from quotemill.session import materialize, ship_with_tasks
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
 from quotemill.sources.transport import Reply
@@ -39,6 +41,7 @@ Sender = Callable[[int, str, str], Reply | int]
 MESSAGE = ["alert_id", "channel", "message"]
 # A task has messages on their way to this many channels at a time.
 SENDING_THREADS = 16
+_ATTEMPT = "attempt_id long, alert_id long, channel string, status int, error string"
 _ATTEMPTS_PER_BATCH = 4096
 
 
@@ -128,9 +131,9 @@ def deliver_alerts(
     n_queued, n_logged = map(int, settled[-1].label.split("-")) if settled else (0, 0)
     new = newly_queued(outbox, n_queued, len(queued))
     unsettled = notices(owed.read().unionByName(new), log.read_commits(log.commits()[n_logged:]))
-    due = with_new_ids(unsettled.where(~F.col("delivered")), log, "attempt_id", ["alert_id"])
+    due = materialize(unsettled.where(~F.col("delivered")))
 
-    sent = send(due.select("attempt_id", *MESSAGE), sender)
+    sent = send(due, sender, last_id=log.last_id("attempt_id"))
     commit = log.append(sent.withColumn("attempted_at", instant(clock)))
     ok = F.col("status").eqNullSafe(DELIVERED)
     attempts = log.read_commits([commit]).drop("channel").join(due, "alert_id")
@@ -157,17 +160,20 @@ def newly_queued(outbox: Table, n_done: int, n_queued: int) -> DataFrame:
     return new.join(older, QUOTE_NOTICE, "left_anti")
 
 
-def send(messages: DataFrame, sender: Sender, in_order: bool = False) -> DataFrame:
-    """One row per attempt: the columns but for `message`, then `status` and `error`.
+def send(
+    messages: DataFrame, sender: Sender, in_order: bool = False, last_id: int = 0
+) -> DataFrame:
+    """One row per attempt, with its `status`, its `error` and an `attempt_id` above `last_id`.
 
     A task serves its channels side by side. `in_order` sends a channel its messages by ascending
     `alert_id` and stops at its first failure; they then stream through a single task.
     """
     ship_with_tasks()
-    schema = messages.drop("message").schema.add("status", "integer").add("error", "string")
+    schema = StructType.fromDDL(_ATTEMPT)
+    n_tasks = messages.sparkSession.sparkContext.defaultParallelism
 
     def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stopped = set()
+        stopped, own_ids = set(), count(last_id + 1 + TaskContext.get().partitionId(), n_tasks)
 
         def attempt(alert: dict) -> dict | None:
             if alert["channel"] in stopped:
@@ -180,15 +186,12 @@ def send(messages: DataFrame, sender: Sender, in_order: bool = False) -> DataFra
         alerts = (a for batch in batches for a in batch.to_pylist() if a["channel"] not in stopped)
         calls = ((alert["channel"], partial(attempt, alert)) for alert in alerts)
         attempts = filter(None, run_in_lanes(calls, SENDING_THREADS))
-        for rows in batched(attempts, _ATTEMPTS_PER_BATCH):
+        numbered = (row | {"attempt_id": n} for row, n in zip(attempts, own_ids))
+        for rows in batched(numbered, _ATTEMPTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    n_tasks = messages.sparkSession.sparkContext.defaultParallelism
-    if in_order:
-        dealt = messages.repartition(n_tasks, "channel").sortWithinPartitions("alert_id")
-    else:
-        dealt = messages.repartition(n_tasks, "alert_id")
-    return dealt.mapInArrow(send_partition, schema)
+    dealt = messages.select(*MESSAGE).repartition(n_tasks, "channel" if in_order else "alert_id")
+    return dealt.sortWithinPartitions("alert_id").mapInArrow(send_partition, schema)
 
 
 def _outcome(alert: dict, sender: Sender) -> tuple[int | None, str | None]:

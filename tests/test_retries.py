@@ -99,7 +99,11 @@ def test_new_messages_can_be_let_past_a_tripped_breaker(warehouse):
     queue(warehouse, (1, "a"), (2, "a"), (3, "a"))
     retry_parked_alerts(warehouse, refusing(1, 3), at(), try_all_new=True)
     queue(warehouse, (4, "a"))
-    retry_parked_alerts(warehouse, refusing(1), at(), max_rest_runs=1, try_all_new=True)
+    retry_parked_alerts(warehouse, refusing(1), at(), try_all_new=True)
+    queue(warehouse, (5, "a"))
+    retry_parked_alerts(warehouse, refusing(5), at(), try_all_new=True)
+    breakers = warehouse.ensure_table("channel_breakers").read()
+    assert tuples(breakers, "alert_id", "n_failures", "next_run") == [(1, 2, 4)]
     retry_parked_alerts(warehouse, refusing(), at(), try_all_new=True)
     report = tuples(retry_report(warehouse), "alert_id", "n_attempts", "delivered_run")
-    assert report == [(1, 3, 3), (2, 1, 1), (3, 2, 3), (4, 1, 2)]
+    assert report == [(1, 3, 4), (2, 1, 1), (3, 2, 4), (4, 1, 2), (5, 2, 4)]
