@@ -105,13 +105,15 @@ def update_alerts(
 
 
 def queue_new_changes(
-    subscriptions: DataFrame,
+    channels: DataFrame,
     instruments: DataFrame,
     warehouse: Warehouse,
     clock: datetime,
     wording: Wording = Wording(),
 ) -> None:
-    """Record and queue every price change among the quotes loaded since the last call.
+    """Record each price change among the quotes loaded since the last call, and queue it.
+
+    `channels` has each `instrument` and `channel` to tell, once.
 
     Unlike the hourly check this misses no change between two looks. A late quote announces
     nothing. The first call only notes the state of the quotes. So does a rewrite of them, but the
@@ -130,10 +132,10 @@ def queue_new_changes(
             moves = advancing_quotes(known).where(price_changed())
             moves = moves.withColumn("local_time", local_display_time("ts", wording.zone))
             alerts = materialize(render_alert(moves, instruments, wording))
-            unrecorded = alerts.join(changes.read_same_hours(alerts), "seq", "left_anti")
-            changes.append(unrecorded, step.label)
-            channels = subscribed_channels(subscriptions).where("both_configured")
-            _queue(fan_out(alerts, channels), "quotes", warehouse, clock)
+            if not alerts.isEmpty():
+                unrecorded = alerts.join(changes.read_same_hours(alerts), "seq", "left_anti")
+                changes.append(unrecorded, step.label)
+                _queue(fan_out(alerts, channels), "quotes", warehouse, clock)
         announced.replace(latest_by_time(known, 1), step.label)
 
 

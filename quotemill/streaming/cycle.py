@@ -1,7 +1,9 @@
 """One stream from feed reply to sent message."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,10 +13,10 @@ from quotemill.jobs.alerts import queue_new_changes
 from quotemill.jobs.load import unstored
 from quotemill.jobs.marts import update_mart
 from quotemill.jobs.retries import retry_parked_alerts
-from quotemill.operators.alerts import Wording, notices
+from quotemill.operators.alerts import Wording, notices, subscribed_channels
 from quotemill.operators.cleaning import check_feed_records, rejected
 from quotemill.operators.rows import DAY_KEY, SERIES
-from quotemill.session import materialize
+from quotemill.session import materialize, scratch_scope
 from quotemill.sinks.delivery import Sender
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.sources.feeds import project_raw
@@ -36,20 +38,26 @@ def stream_feed_to_alerts(
     Each stage works from what the one before it stored, so a replayed batch finishes what is left
     and repeats no delivery. Every message is tried once with its batch. One that fails is parked,
     and its channel is probed ever more rarely, but at least every `max_rest_batches`.
+    Subscriptions count as they stand when the stream starts.
     """
     quotes, rejects = warehouse.ensure_table("quotes"), warehouse.ensure_table("rejected_records")
+    channels = materialize(subscribed_channels(subscriptions).where("both_configured"))
 
     def write(batch: DataFrame, label: str) -> None:
         clock = fixed_clock or datetime.now(UTC).replace(microsecond=0)
         # The batch is compared with the quotes as they stand, whoever loaded them.
-        queue_new_changes(subscriptions, instruments, warehouse, clock, wording)
+        queue_new_changes(channels, instruments, warehouse, clock, wording)
         if label not in quotes.labels():
             checked = materialize(batch)
             rejects.append(rejected(checked), label)
             quotes.append(unstored(checked, ["poll_id"], quotes), label)
-        update_mart(warehouse, clock)
-        queue_new_changes(subscriptions, instruments, warehouse, clock, wording)
-        retry_parked_alerts(warehouse, sender, clock, max_rest_batches, try_all_new=True)
+        # Alerts need nothing from the mart, so they do not wait for it.
+        revise = inheritable_thread_target(warehouse.spark)(scratch_scope()(update_mart))
+        with ThreadPoolExecutor(1) as beside:
+            revised = beside.submit(revise, warehouse, clock)
+            queue_new_changes(channels, instruments, warehouse, clock, wording)
+            retry_parked_alerts(warehouse, sender, clock, max_rest_batches, try_all_new=True)
+            revised.result()
 
     records = check_feed_records(project_raw(polls, keep_broken=True), instruments)
     return for_each_batch(records, warehouse, "feed_to_alerts", write)

@@ -114,7 +114,8 @@ def test_replies_become_sent_messages_despite_a_stop_in_every_stage(feed, wareho
     assert stored("price_alerts", "prev_sell", "sell") == [(50, 60), (60, 90)]
     assert stored("rejected_records", "poll_id", "reject_reason") == [(5, "bad_sell")]
     attempts = stored("delivery_log", "alert_id", "status")
-    assert attempts == [(1, 200), (2, 401), (2, 401), (2, 401), (3, 200), (4, 401)]
+    # The expired channel is probed once in the second batch, and never by a replay of the first.
+    assert attempts == [(1, 200), (2, 401), (2, 401), (3, 200), (4, 401)]
     assert tuples(cycle.daily_activity(warehouse)) == [
         ("A", at(0).date(), 2, 0, 0, 0, 75),
         ("A", at(1).date(), 2, 0, 0, 0, 60),
@@ -124,8 +125,8 @@ def test_replies_become_sent_messages_despite_a_stop_in_every_stage(feed, wareho
 
 def test_a_repair_between_load_and_queueing_loses_no_alert(warehouse):
     def queue():
-        channels = [(1, "A", kind, kind, True) for kind in ("personal", "group")]
-        queue_new_changes(table(schemas.SUBSCRIPTIONS, channels), instruments("A"), warehouse, at())
+        channels = table("instrument string, channel string", [("A", "one"), ("A", "team")])
+        queue_new_changes(channels, instruments("A"), warehouse, at())
 
     def load(seq, sell):
         row = (seq, "A", at(sell), 1.0, sell)
