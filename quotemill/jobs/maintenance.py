@@ -1,14 +1,18 @@
 """Jobs that set up or rewrite whole tables. An old version is readable until the new is done."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from quotemill.functions.times import quote_date
 from quotemill.operators.cleaning import route_by_instrument
-from quotemill.operators.history import history_json
+from quotemill.operators.history import failure_replies, history_json
 from quotemill.operators.incremental import combine_histories, compact_repeated_loads
 from quotemill.sinks.archive import VERSIONS, read_archive
 from quotemill.sinks.warehouse import Warehouse
 
+UNREADABLE_HISTORY = "The price history could not be read"
+
 
 def ensure_tables(
     warehouse: Warehouse, tables: str = "quotes,legacy_quotes,daily_mart"
@@ -67,5 +71,13 @@ def migrate_legacy_quotes(quotes: DataFrame, legacy: DataFrame, warehouse: Wareh
 def answer_history_requests(
     requests: DataFrame, legacy: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Store the JSON reply to every requested instrument and day."""
-    return _rewrite(warehouse, "history_replies", history_json(requests, legacy))
+    """Store the JSON reply to every requested instrument and day.
+
+    If the history cannot be read, the job fails, but first stores an error reply for each, so that
+    no caller is left with an outdated one.
+    """
+    try:
+        return _rewrite(warehouse, "history_replies", history_json(requests, legacy))
+    except (Py4JJavaError, PySparkException):
+        _rewrite(warehouse, "history_replies", failure_replies(requests, UNREADABLE_HISTORY))
+        raise

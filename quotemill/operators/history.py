@@ -96,6 +96,13 @@ def history_json(requests: DataFrame, legacy: DataFrame) -> DataFrame:
     )
 
 
+def failure_replies(requests: DataFrame, message: str) -> DataFrame:
+    """What `history_json` gives in place of each reply when the history cannot be read."""
+    reply = F.struct(F.lit("error").alias("status"), F.lit(message).alias("message"))
+    values = {"status": reply["status"], "n_rows": F.lit(0).cast("bigint")}
+    return _requested_days(requests).withColumns(values | {"document": F.to_json(reply)})
+
+
 def history_pages(requests: DataFrame, legacy: DataFrame, page_size: int = 100) -> DataFrame:
     """The requested days' quotes as JSON replies of at most `page_size`, all pages included."""
     quotes = _with_recency(_quotes_of(_requested_days(requests), legacy))

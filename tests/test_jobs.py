@@ -373,3 +373,15 @@ def test_operator_alerts_without_a_working_channel(warehouse, channel, outcome,
     assert tuples(result, "outcome") == [(outcome,)]
     errors = contents(warehouse, "delivery_log", "error")
     assert errors == [("HTTP status 401: invalid access token",)] * n_attempts
+
+
+def test_an_unreadable_history_fails_the_job_but_answers_every_request(warehouse):
+    stored = warehouse.ensure_table("legacy_quotes")
+    stored.append(table(schemas.LEGACY_QUOTES, [(1, "A", at(), 2, 1)]))
+    requests = table(schemas.HISTORY_REQUESTS, [(n, "A", at().date(), at()) for n in (1, 2)])
+    with unreadable(Path(warehouse.root).rglob("*.parquet")):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            maintenance.answer_history_requests(requests, stored.read(), warehouse)
+    reply = '{"status":"error","message":"The price history could not be read"}'
+    replies = warehouse.ensure_table("history_replies").read()
+    assert tuples(replies) == [("A", at().date(), "error", 0, reply)]
