@@ -1,8 +1,7 @@
 """Lay quotes out for lookups by time and by price alike, and measure what lookups can skip."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
-from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -13,13 +12,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.functions.times import hour_number
 from quotemill.operators.curve import with_curve
-from quotemill.session import ship_with_tasks, spread
+from quotemill.session import materialize, ship_with_tasks, spread
 from quotemill.sinks.files import open_location
 from quotemill.sinks.warehouse import Warehouse
 
 # A table gets about this many row groups, and more only once they would grow too large.
 _WANTED_GROUPS = 1024
-_GROUP_ROWS = range(32, 2**21)
+_FEWEST_ROWS, _MOST_ROWS = 32, 2**21
 # Each price band ends this factor above where it starts.
 BAND_RATIO = 1.01
 _RANGES = pa.schema(
@@ -32,7 +31,9 @@ _RANGES = pa.schema(
 )
 
 
-def write_curve_clustered(quotes: DataFrame, warehouse: Warehouse, group_rows: int = 0) -> DataFrame:
+def write_curve_clustered(
+    quotes: DataFrame, warehouse: Warehouse, group_rows: int = 0
+) -> DataFrame:
     """Store quotes along a Hilbert curve through time and sell price, so lookups by either skip.
 
     This replaces `curve_quotes`. A plain filter on `ts`, on `sell` or on both then reads only the
@@ -40,7 +41,7 @@ def write_curve_clustered(quotes: DataFrame, warehouse: Warehouse, group_rows: i
     row group follows that of the table.
     """
     if not group_rows:
-        group_rows = min(max(quotes.count() // _WANTED_GROUPS, _GROUP_ROWS.start), _GROUP_ROWS.stop)
+        group_rows = min(max(quotes.count() // _WANTED_GROUPS, _FEWEST_ROWS), _MOST_ROWS)
     table = warehouse.ensure_table("curve_quotes")
     table.spec = replace(table.spec, group_rows=group_rows)
     table.replace(with_curve(spread(quotes), F.unix_seconds("ts"), F.col("sell")))
@@ -53,32 +54,31 @@ def lookup_costs(stored: DataFrame) -> DataFrame:
     `stored` is any scan of Parquet quotes. A `lookup` is by "hour" or by "price"; its `cell` counts
     hours from 1970, or bands from a price of 1, and is null for all prices that are not positive.
     """
-    cells = {"hour": ("ts", hour_number), "price": ("sell", _price_band)}
-    groups, events = row_group_ranges(stored), []
-    for lookup, (name, cell_of) in cells.items():
-        kinds = [(stored, name, "quote"), (groups, f"min_{name}", "in"), (groups, f"max_{name}", "out")]
-        events += [
-            rows.select(F.lit(lookup), cell_of(value), F.lit(kind), F.isnotnull(value))
-            for rows, value, kind in kinds
-        ]
-
-    def count(kind: str) -> Column:
-        return F.count_if((F.col("kind") == kind) & F.col("is_known"))
-
-    # The calendar bounds the hours, and the range of a double the bands.
-    whole = Window.partitionBy("lookup")
-    spanning = F.sum(count("in") - count("out")).over(whole.orderBy("cell")) + count("out")
-    return (
-        reduce(DataFrame.union, events)
-        .toDF("lookup", "cell", "kind", "is_known")
-        .groupBy("lookup", "cell")
-        .agg(
-            count("quote").alias("n_quotes"),
-            spanning.alias("n_groups_read"),
-            F.sum(F.count_if(F.col("kind") == "in")).over(whole).alias("n_groups"),
-        )
-        .where(F.col("n_quotes") > 0)
-    )
+    groups = materialize(row_group_ranges(stored))
+    by_hour = _costs_by_cell(stored, groups, "ts", hour_number).select(F.lit("hour"), "*")
+    by_price = _costs_by_cell(stored, groups, "sell", _price_band).select(F.lit("price"), "*")
+    return by_hour.union(by_price).toDF("lookup", "cell", "n_quotes", "n_groups_read", "n_groups")
+
+
+def _costs_by_cell(
+    stored: DataFrame, groups: DataFrame, column: str, cell_of: Callable[[str], Column]
+) -> DataFrame:
+    """Sweep over the cells, counting the row groups that have begun and not yet ended.
+
+    The calendar bounds the hours, and the range of a double the bands.
+    """
+
+    def counted(rows: DataFrame, value: str) -> DataFrame:
+        known = rows.where(F.isnotnull(value))
+        return known.groupBy(cell_of(value).alias("cell")).agg(F.count("*").alias(value))
+
+    begun, ended = f"min_{column}", f"max_{column}"
+    events = counted(stored, column)
+    for edge in (begun, ended):
+        events = events.unionByName(counted(groups, edge), allowMissingColumns=True)
+    spanning = F.sum(F.sum(begun) - F.sum(ended)).over(Window.orderBy("cell")) + F.sum(ended)
+    cells = events.fillna(0, [column, begun, ended]).groupBy("cell")
+    return cells.agg(F.sum(column).alias("n"), spanning, F.lit(groups.count())).where("n > 0")
 
 
 def row_group_ranges(stored: DataFrame) -> DataFrame:

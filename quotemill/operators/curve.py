@@ -21,7 +21,7 @@ def with_curve(rows: DataFrame, x: Column, y: Column, name: str = "curve") -> Da
     """Add each row's place on the curve through the ranks of two numbers. Nulls rank lowest."""
     x, y = x.cast("double"), y.cast("double")
     shares = _array([n / 2**RANK_BITS for n in range(2**RANK_BITS)], "double")
-    x_cuts, y_cuts = rows.agg(F.percentile_approx(x, shares), F.percentile_approx(y, shares)).first()
+    x_cuts, y_cuts = rows.agg(*[F.percentile_approx(axis, shares) for axis in (x, y)]).first()
     ranked = _with_rank(_with_rank(rows, x, x_cuts or [], "_x"), y, y_cuts or [], "_y")
     return with_hilbert_index(ranked, "_x", "_y", RANK_BITS, name).drop("_x", "_y")
 

@@ -71,7 +71,8 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_pages_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """What fetching every page asks of each host, when none may have more than two connections."""
-    fetches, polite = load(spark, data_dir, "page_fetches"), Pooled.around(recorded_page, per_host=2)
+    fetches = load(spark, data_dir, "page_fetches")
+    polite = Pooled.around(recorded_page, per_host=2)
     stored = legacy.store_pages(fetches, polite, new_warehouse(spark), _WITHOUT_WAITING)
     return feed_reports.host_traffic(stored)
 

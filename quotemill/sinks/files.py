@@ -8,6 +8,8 @@ mounted folders, HDFS and the common object stores.
 import hashlib
 import posixpath
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +22,8 @@ from quotemill.folders import Folder
 from quotemill.session import ship_with_tasks
 
 MAX_NAME_BYTES = 255
+# A small file costs mostly waiting, so a task has several open.
+FILES_AT_ONCE = 8
 # Hadoop's names for the schemes that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READ_BYTES = 1 << 20
@@ -45,19 +49,14 @@ def write_files(files: DataFrame, destination: str) -> None:
     uri = _located(files, destination)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, root), made = open_location(uri), set()
-        attempt = TaskContext.get().attemptNumber()
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                folder, name = posixpath.split(f"{root}/{path}")
-                if folder not in made:
+        system, root = open_location(uri)
+        write = partial(_write_whole, system, TaskContext.get().attemptNumber())
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            for batch in batches:
+                paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+                for folder in set(map(posixpath.dirname, paths)):
                     system.create_dir(folder)
-                    made.add(folder)
-                hidden = f"{folder}/.{hashlib.sha256(name.encode()).hexdigest()}.{attempt}.part"
-                with system.open_output_stream(hidden, compression=None) as file:
-                    file.write(content.as_buffer())
-                system.move(hidden, f"{folder}/{name}")
-            yield batch.select(["path"])
+                yield pa.record_batch({"path": list(pool.map(write, paths, batch["content"]))})
 
     wanted = files.where(is_writable(F.col("path"))).select("path", F.col("content").cast("binary"))
     wanted.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
@@ -70,7 +69,8 @@ def with_checksums(files: DataFrame, folder: str) -> DataFrame:
     @F.arrow_udf("n_bytes bigint, sha256 string")
     def measured(paths: pa.Array) -> pa.Array:
         system, root = open_location(uri)
-        found = [path and _measure(system, f"{root}/{path}") for path in paths.to_pylist()]
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            found = list(pool.map(partial(_measure, system, root), paths.to_pylist()))
         return pa.array(found, pa.struct({"n_bytes": pa.int64(), "sha256": pa.string()}))
 
     path = F.when(is_writable(F.col("path")), F.col("path"))
@@ -93,9 +93,20 @@ def open_location(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
-def _measure(system: FileSystem, path: str) -> tuple[int, str]:
+def _write_whole(system: FileSystem, attempt: int, path: str, content: pa.BinaryScalar) -> str:
+    folder, name = posixpath.split(path)
+    hidden = f"{folder}/.{hashlib.sha256(name.encode()).hexdigest()}.{attempt}.part"
+    with system.open_output_stream(hidden, compression=None) as file:
+        file.write(content.as_buffer())
+    system.move(hidden, path)
+    return path
+
+
+def _measure(system: FileSystem, root: str, path: str | None) -> tuple[int, str] | None:
+    if path is None:
+        return None
     digest, n_bytes = hashlib.sha256(), 0
-    with system.open_input_stream(path, compression=None) as file:
+    with system.open_input_stream(f"{root}/{path}", compression=None) as file:
         while part := file.read(_READ_BYTES):
             digest.update(part)
             n_bytes += len(part)

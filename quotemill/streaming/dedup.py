@@ -62,7 +62,7 @@ def _recent_counts(rows: DataFrame, memory_seconds: int) -> DataFrame:
     Copies are added up before the shuffle. A stamp that lies well after its own logging is counted
     too, but may not move the watermark, or one wrong clock would make every later row late.
     """
-    is_plausible = seconds_between("logged_at", "ts") <= HOUR_SECONDS
+    is_plausible = (seconds_between("logged_at", "ts") <= HOUR_SECONDS).eqNullSafe(True)
     paced = rows.where(is_plausible).withWatermark("ts", f"{memory_seconds} seconds")
     keys = paced.select(*QUOTE_KEY).union(rows.where(~is_plausible).select(*QUOTE_KEY))
     return keys.groupBy(*QUOTE_KEY).agg(F.count("*").alias("n_so_far"))

@@ -40,7 +40,8 @@ def test_a_lane_keeps_its_order_and_a_blocked_one_holds_up_no_other():
 
 
 def test_a_pause_takes_up_neither_its_lane_nor_a_thread():
-    calls = [("a", lambda: Later(0.3, time.monotonic)), ("a", lambda: "same"), ("b", lambda: "other")]
+    calls = [("a", partial(Later, 0.3, time.monotonic))]
+    calls += [("a", lambda: "same"), ("b", lambda: "other")]
     started = time.monotonic()
     *meanwhile, retried_at = run_in_lanes(calls, n_threads=1)
     assert sorted(meanwhile) == ["other", "same"] and retried_at >= started + 0.3

@@ -135,7 +135,7 @@ def test_csv_reads_back_what_the_standard_writer_wrote(spark, tmp_path, line_end
     ("stray", "closer"), [('A,1,5",x', ""), ('A,"1,5,x', ""), ('A,"1,5,x', 'B,1,5",x\n')]
 )
 def test_a_stray_quote_gathers_no_other_record(spark, tmp_path, monkeypatch, stray, closer):
-    """The quotes are misplaced on purpose: inside a field, never closed, and closed far too late."""
+    """Quotes misplaced on purpose: inside a field, never closed, and closed far too late."""
     monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 5000)
     sound = [f"B,{n},2,20240101000000" for n in range(1000)]
     lines = ['A,"two\nlines",2,x', *sound[:3], stray, *sound[3:], *closer.split()]

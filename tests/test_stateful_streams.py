@@ -15,6 +15,7 @@ from tests.comparison import tuples
 from tests.stops import unreadable
 
 YEAR_1900 = at(-45290)
+FIRST_DAYS = [pytest.param(0, id="2024"), pytest.param(-45290, id="1900", marks=pytest.mark.slow)]
 
 
 def logged(hour: float, *rows: tuple) -> tuple[str, list]:
@@ -71,7 +72,7 @@ def test_a_new_checkpoint_does_not_trust_its_empty_state(feed, warehouse):
     assert tuples(seen.read(), "buy") == [("new",), ("stored",)]
 
 
-@pytest.mark.parametrize("day_0", [0, -45290], ids=["2024", "1900"])
+@pytest.mark.parametrize("day_0", FIRST_DAYS)
 def test_a_silence_raises_one_alert_that_quotes_end_or_withdraw(day_0, feed, warehouse):
     def stored() -> list[tuple]:
         return tuples(alerts.read(), "instrument", "last_seq", "state")
@@ -108,7 +109,7 @@ def test_a_hot_instrument_reaches_its_state_as_a_few_rows(feed, warehouse, short
     assert tuples(read_silences(warehouse), "last_seq", "silent_seconds") == [(1999, 90_060)]
 
 
-@pytest.mark.parametrize("day_0", [0, -45290], ids=["2024", "1900"])
+@pytest.mark.parametrize("day_0", FIRST_DAYS)
 def test_a_day_is_published_once_and_late_sells_only_correct_it(day_0, feed, warehouse):
     def editions() -> list[tuple]:
         figures = ("instrument", "edition", "closed_seq", "n_sells", "median_price")
