@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables, and works on all
 that the stage before it kept. All but the last return the columns that they were given. Every
-stage accepts an empty table, nulls in any column and repeated rows.
+stage accepts an empty table, nulls in any column and repeated rows, and takes a text of any length
+whole. Extra columns pass through unchanged whatever their names, until the last stage drops them.
 
     spark-submit corpus_pipeline.py <folder of tables> <new folder for the pieces>
 """
@@ -24,17 +25,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop texts that are null, have no letter, or have no main language among the learned ones.
 
     Languages are learned from the documents' own `lang`. If it is null throughout, none stays.
+    A text that is split evenly between two languages does, and so does each repeat of a kept row.
     """
     return keep_identified(docs, train_language_model(docs.where(~held_out(5, 0))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: the one with the smallest id."""
+    """Keep one row of each group of copies and near copies: the one with the smallest id.
+
+    Repeats of a row are copies. A null or wordless text is a copy of nothing, and stays.
+    """
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that a smaller id has, and drop texts that this empties."""
+    """Cut passages of 50 words or more that a smaller id has, and drop texts that this empties.
+
+    `n_chars`, if there is such a column, becomes the length of what is left. Rows with one id cut
+    nothing from each other, and a null text or a row without an id stays as it is.
+    """
     left = without_repeats(docs)
     if "n_chars" not in left.columns:
         return left
@@ -42,12 +51,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the table `benchmark`."""
+    """Drop documents that contain an item of the table `benchmark`, with all their repeats.
+
+    A null or empty text contains none, and a null or empty item is in no text.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, with its token ids, for each piece of a document in a sequence of 2,048 tokens."""
+    """One row, with its token ids, for each piece of a document in a sequence of 2,048 tokens.
+
+    A null or empty text is one end token, and a repeated row is packed each time.
+    """
     return pack_with_checksums(docs)
 
 
