@@ -10,6 +10,8 @@ docstring says otherwise:
 - Other columns are ignored, whatever their names. Functions that filter or rewrite documents
   return all of them unchanged.
 
-Operators that run NumPy in their tasks compare words and word sequences by 64-bit fingerprints.
+Operators that run NumPy in their tasks compare words and word sequences by 64-bit fingerprints,
+except for those that say that they compare bytes.
+
 Nothing else in the library depends on this package.
 """

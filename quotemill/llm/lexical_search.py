@@ -92,8 +92,9 @@ def build_index(
 ) -> LexicalIndex:
     """Index every term of every document in the new folder `path`, with A to Z lower-cased.
 
-    A null, empty or termless text is left out, also of the corpus statistics. A repeated row is a
-    document each time, and so is a row without an id. A text above `shard_bytes` is its own shard.
+    Terms compare by their bytes. A null, empty or termless text is left out, also of the corpus
+    statistics. A repeated row is a document each time, and so is a row without an id. A text above
+    `shard_bytes` is a shard of its own.
     """
     spark, texts = prepare_for_corpus(docs.sparkSession), docs.select(doc_id(), text_bytes())
 
