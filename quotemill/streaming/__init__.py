@@ -1,7 +1,8 @@
 """Structured Streaming jobs.
 
-Each function takes a stream and a warehouse and returns a writer, ready for a trigger and
-`start()`. Quotes arrive up to weeks late and none may be dropped, so no job uses a watermark.
-State that would then grow with the history lives in tables, pruned by week, instead of the state
-store; there a hot instrument can also be shared among tasks.
+Each function takes a stream and a warehouse and returns a writer, or a chain of them, which
+`batches.catch_up` or `batches.keep_running` runs. Quotes arrive up to weeks late and none may be
+dropped. So state that would grow with the history lives in tables, pruned by week, where a hot
+instrument can also be shared among tasks. The jobs that use a watermark and the state store give
+late rows a way around both.
 """
