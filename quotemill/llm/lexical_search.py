@@ -150,9 +150,10 @@ class _Block(NamedTuple):
 
 
 def _search_block(index: LexicalIndex, queries: DataFrame, k: int) -> DataFrame:
-    block = queries.sparkSession.sparkContext.broadcast(_weighted(index, queries))
+    # As a plain tuple, since a broadcast would name a class that the workers cannot import.
+    block = queries.sparkSession.sparkContext.broadcast(tuple(_weighted(index, queries)))
     hits = index.shards.mapInArrow(
-        lambda shards: _best_of_shards(shards, block.value, k),
+        lambda shards: _best_of_shards(shards, _Block(*block.value), k),
         "query long, doc_id long, score long",
     )
     best = top_per_key(hits, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
