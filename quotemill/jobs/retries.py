@@ -86,15 +86,15 @@ def retry_parked_alerts(
             left = agenda.where("NOT is_probe AND NOT delivered")
             parked.append(left.withColumn("parked_run", F.lit(run.number)), run.label)
 
-        failed = agenda.where("failed AND NOT is_held").select(*MESSAGE)
+        stuck = agenda.where("NOT delivered AND NOT is_held").select(*MESSAGE)
         recovered = agenda.where("is_probe AND delivered")
         if since_run := recovered.agg(F.min("since_run")).first()[0]:
             backlog = materialize(_backlog(recovered, since_run, parked, log))
             sent = _with_outcome(backlog, attempt(backlog, f"{run.label}-backlog", in_order=True))
-            failed = failed.union(sent.where("failed").select(*MESSAGE))
+            stuck = stuck.union(sent.where("NOT delivered").select(*MESSAGE))
 
         resting = tripped.where(F.col("next_run") > run.number)
-        failing = _tripped_by(failed, due, run.number, max_rest_runs)
+        failing = _tripped_by(stuck, due, run.number, max_rest_runs)
         breakers.replace(resting.unionByName(failing), run.label)
     return run.number
 
@@ -136,10 +136,9 @@ def _agenda(new: DataFrame, tripped: DataFrame, due: DataFrame, elsewhere: DataF
 
 
 def _with_outcome(messages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Mark the messages that are `delivered` now, and those that were tried and `failed`."""
-    outcomes = attempts.select("alert_id", _got_through().alias("ok"))
-    marks = {"delivered": F.coalesce("ok", "delivered"), "failed": F.col("ok").eqNullSafe(False)}
-    return materialize(messages.join(outcomes, "alert_id", "left").withColumns(marks))
+    """Mark as `delivered` also the messages that these attempts got through."""
+    tried = messages.join(attempts.select("alert_id", "status"), "alert_id", "left")
+    return materialize(tried.withColumn("delivered", F.col("delivered") | _got_through()))
 
 
 def _attempts_of_other_jobs(log: Table, run: Run) -> DataFrame:
@@ -165,13 +164,13 @@ def _backlog(channels: DataFrame, since_run: int, parked: Table, log: Table) ->
     return held.join(delivered, "alert_id", "left_anti").withColumn("delivered", F.lit(False))
 
 
-def _tripped_by(failed: DataFrame, due: DataFrame, run_no: int, max_rest_runs: int) -> DataFrame:
-    """The breakers of the channels that failed. A streak goes on only if the probe did."""
+def _tripped_by(stuck: DataFrame, due: DataFrame, run_no: int, max_rest_runs: int) -> DataFrame:
+    """A breaker for each channel with `stuck` messages. Only a failed probe extends a streak."""
     before = due.select("channel", "since_run", "n_failures", F.col("alert_id").alias("probe_id"))
     streak = F.when(F.col("alert_id") <= F.col("probe_id"), F.col("n_failures") + 1).otherwise(1)
     rest = F.least(F.pow(2, streak - 1), F.lit(max_rest_runs)).cast("int")
     return (
-        first_per_key(failed.select(*MESSAGE), ["channel"], ["alert_id"])
+        first_per_key(stuck, ["channel"], ["alert_id"])
         .join(before, "channel", "left")
         .select(
             *MESSAGE,

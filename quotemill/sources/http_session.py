@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Mapping
 from http.client import HTTPConnection, HTTPResponse, HTTPSConnection
+from ssl import SSLError
 from typing import Any, Self
 from urllib.parse import urljoin, urlsplit
 
@@ -19,6 +20,7 @@ class HttpSession:
 
     A connection serves one request at a time, and a host gets another only while all that it has
     are busy. `connection_types` makes them for each scheme, from the host and a `timeout`.
+    A redirected request still counts toward the limit of the host that it was addressed to.
     """
 
     def __init__(
@@ -55,7 +57,7 @@ class HttpSession:
         if kept := self._take_idle(site):
             try:
                 return self._exchange(site, kept, target)
-            except ConnectionError:
+            except (ConnectionError, SSLError):
                 # Sites close idle connections without notice, which must not use up a retry.
                 pass
         fresh = self._connection_types[scheme](host, timeout=self._timeout)
@@ -70,7 +72,7 @@ class HttpSession:
         self, site: tuple[str, str], connection: HTTPConnection, target: str
     ) -> tuple[HTTPResponse, bytes]:
         try:
-            connection.request("GET", target)
+            connection.request("GET", target, headers={"User-Agent": "quotemill"})
             response = connection.getresponse()
             content = response.read()
         except Exception:

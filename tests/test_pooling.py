@@ -111,7 +111,7 @@ class Connection:
         self.host, self.targets, self.is_open = host, [], True
         made.append(self)
 
-    def request(self, method: str, target: str) -> None:
+    def request(self, method: str, target: str, headers: dict) -> None:
         if not self.is_open:
             raise ConnectionResetError
         self.targets.append(target)
