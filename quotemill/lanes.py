@@ -1,15 +1,21 @@
-"""Overlap the network calls of one task, so that a slow peer holds up no other."""
+"""Share network calls among tasks and overlap them there, so that a slow peer holds up no other.
+
+A *lane* is a series of calls to one peer that are made one at a time, all by the same task.
+"""
 
 import heapq
 import time
 from collections import deque
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count, islice
 from queue import Empty, SimpleQueue
 from typing import Any, NamedTuple
 
-# A task reads this many calls ahead. Only a longer queue for slow peers makes others wait.
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# A task holds at most this many calls that are not done yet.
 LOOKAHEAD = 10_000
 
 
@@ -20,6 +26,17 @@ class Later(NamedTuple):
     call: Callable[[], Any]
 
 
+def deal_lanes(rows: DataFrame, n_tasks: int, lane: Sequence[str], order: str) -> DataFrame:
+    """Give each lane to one task, where the lanes take turns and each keeps its `order`.
+
+    So the backlog of a long, slow lane comes last, and does not fill the `LOOKAHEAD` before the
+    short lanes have been seen.
+    """
+    turn = F.row_number().over(Window.partitionBy(*lane).orderBy(order))
+    dealt = rows.repartition(n_tasks, *lane).withColumn("_turn", turn)
+    return dealt.sortWithinPartitions("_turn").drop("_turn")
+
+
 def run_in_lanes(calls: Iterable[tuple[Hashable, Callable[[], Any]]], n_threads: int) -> Iterator:
     """The results of (lane, call) pairs, as they come.
 

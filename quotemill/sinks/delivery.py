@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.functions.times import instant
-from quotemill.lanes import run_in_lanes
+from quotemill.lanes import deal_lanes, run_in_lanes
 from quotemill.operators.alerts import DELIVERED, NOTICE, QUOTE_NOTICE, notices
 from quotemill.operators.incremental import loaded_keys
 from quotemill.session import materialize, ship_with_tasks
@@ -190,8 +190,9 @@ def send(
         for rows in batched(numbered, _ATTEMPTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    dealt = messages.select(*MESSAGE).repartition(n_tasks, "channel" if in_order else "alert_id")
-    return dealt.sortWithinPartitions("alert_id").mapInArrow(send_partition, schema)
+    lane = F.pmod(F.hash("alert_id"), F.lit(1 if in_order else n_tasks)).alias("lane")
+    dealt = deal_lanes(messages.select(*MESSAGE, lane), n_tasks, ["channel", "lane"], "alert_id")
+    return dealt.mapInArrow(send_partition, schema)
 
 
 def _outcome(alert: dict, sender: Sender) -> tuple[int | None, str | None]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotemill.lanes import Later, run_in_lanes
+from quotemill.lanes import Later, deal_lanes, run_in_lanes
 from quotemill.session import ship_with_tasks
 
 FIRST_ERROR_STATUS = 400
@@ -155,7 +155,7 @@ def _fetch(
                 yield pa.RecordBatch.from_pylist(replies, to_arrow_schema(schema))
 
     n_tasks = requests.sparkSession.sparkContext.defaultParallelism
-    return dealt.repartition(n_tasks, "host", "lane").mapInArrow(fetch_partition, schema)
+    return deal_lanes(dealt, n_tasks, ["host", "lane"], keep[0]).mapInArrow(fetch_partition, schema)
 
 
 def _try(request: dict[str, Any], try_no: int, fetcher: Fetcher, rule: RetryRule) -> dict | Later:

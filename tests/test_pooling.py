@@ -11,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from quotemill import lanes, schemas
-from quotemill.lanes import Later, run_in_lanes
+from quotemill.lanes import Later, deal_lanes, run_in_lanes
 from quotemill.sinks.delivery import send
 from quotemill.sources import http_session
 from quotemill.sources.http_session import HttpSession
@@ -54,6 +54,12 @@ def test_calls_are_read_only_a_bounded_way_ahead(monkeypatch):
     assert (next(results), next(numbers)) == (0, 5)
 
 
+def test_a_long_lane_does_not_stand_in_front_of_short_ones():
+    calls = table("id int, peer string", enumerate(["hot"] * 500 + ["a", "b", "a"]))
+    dealt = [row.id for row in deal_lanes(calls, 1, ["peer"], "id").collect()]
+    assert sorted(dealt[:5]) == [0, 1, 500, 501, 502] and dealt[5:] == list(range(2, 500))
+
+
 def test_host_limits_hold_across_tasks_that_each_open_one_session(spark, tmp_path):
     @contextmanager
     def slow_session():
