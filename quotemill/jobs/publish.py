@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import TEXT_LIMITS, accepted, check_quotes, rejected
 from quotemill.operators.incremental import loaded_keys, new_quotes
-from quotemill.operators.rows import QUOTE_KEY
+from quotemill.operators.rows import QUOTE_KEY, for_skewed_join
 from quotemill.session import materialize, scratch_scope
 from quotemill.sinks.guarded import GuardedTable, RefusedLoad, Rules
 from quotemill.sinks.numbered import with_new_ids
@@ -37,10 +37,11 @@ def publish_guarded(raw: DataFrame, warehouse: Warehouse, strict: bool = False)
         reports.append(_with_size(row.to(attempts.schema), quotes.read()))
 
     with scratch_scope():
-        parsed = materialize(check_quotes(raw))
+        # A number of its own lets the copies of one row be sorted into different tasks.
+        parsed = materialize(check_quotes(raw).withColumn("place", F.monotonically_increasing_id()))
         stored = loaded_keys(quotes.read_same_hours(parsed.dropna(subset=QUOTE_KEY)))
-        arrival = ["logged_at", "ts", "instrument", "buy", "sell"]
-        offered = with_new_ids(new_quotes(parsed, stored), quotes, "seq", arrival)
+        unstored = new_quotes(parsed, for_skewed_join(stored))
+        offered = with_new_ids(unstored, quotes, "seq", ["logged_at", "ts", "instrument", "place"])
         try:
             quotes.append(offered)
         except RefusedLoad:

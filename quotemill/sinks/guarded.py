@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quotemill.folders import Folder
 from quotemill.sinks.table import Table
 
 
@@ -65,6 +64,4 @@ class GuardedTable(Table):
         super()._write_partitions(observed, path, folders)
         self.tally = Tally(**seen.get)
         if self.tally.n_null or self.tally.n_too_long:
-            # This is the hidden staging folder that this write made.
-            Folder(self.spark, path).remove()
             raise RefusedLoad(f"{self.folder.path} refused a load: {self.tally}")

@@ -5,7 +5,7 @@ Here Spark writes to a hidden folder, and one rename publishes it as a *commit*,
 `commit=<number>.<token>.<mode>.<label>`. A write whose label is already there is skipped, which
 makes a replayed step harmless.
 
-Nothing is deleted: a later commit hides the folders that it replaces, and `superseded` lists those
+No commit is deleted: a later one hides the folders that it replaces, and `superseded` lists those
 for a retention job. A table has one writer at a time and needs atomic folder renames.
 """
 
@@ -298,7 +298,11 @@ class Table:
         number = commits[-1].number + 1 if commits else 1
         commit = Commit(number, secrets.token_hex(8), mode, label)
         staging = f"_staging-{commit.token}"
-        fill(staging)
+        try:
+            fill(staging)
+        except Exception:
+            Folder(self.spark, self.folder.child(staging)).remove()
+            raise
         if self.commits() != commits:
             raise OSError(f"{self.folder.path} was changed by another writer; run the job again")
         self.folder.rename(staging, commit.name)

@@ -48,7 +48,7 @@ def stream_silence_alerts(
     stretches, alerts = map(warehouse.ensure_table, ("quote_stretches", "silence_alerts"))
     stretches.create()
 
-    def reduce(batch: DataFrame, label: str) -> None:
+    def condense(batch: DataFrame, label: str) -> None:
         newest = batch.agg(F.max(_tick("ts"))).first()[0]
         if newest is not None:
             clock = F.lit(max(newest, stretches.last_id("clock")))
@@ -77,7 +77,7 @@ def stream_silence_alerts(
         )
     )
     return [
-        for_each_batch(quotes, warehouse, "quote_stretches", reduce),
+        for_each_batch(quotes, warehouse, "quote_stretches", condense),
         for_each_batch(changes, warehouse, "silence_alerts", store),
     ]
 

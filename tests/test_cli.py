@@ -95,3 +95,30 @@ def test_query_writes_its_result(spark, small_data, tmp_path):
     run("query", "audit_mart", data=small_data, output=tmp_path / "audit")
     written = spark.read.parquet(str(tmp_path / "audit"))
     assert_same_rows(written, marts.audit_mart(spark, small_data))
+
+
+@pytest.mark.slow
+def test_from_a_guarded_load_to_closed_days_silences_and_exports(tmp_path, warehouse):
+    logged = [("A", "1", "2", f"2024010{day}000000", at(5)) for day in "14x"]
+    table(schemas.RAW_QUOTES, logged).write.parquet(str(tmp_path / "raw"))
+    listed = [(1, "logs/a.csv", "raw", None, at(), "text")]
+    table(schemas.CSV_FILES, listed).write.parquet(str(tmp_path / "files"))
+    for command in ("publish-guarded", "stream-dedup-bounded"):
+        run(command, raw=tmp_path / "raw", warehouse=warehouse.root)
+    for command in ("stream-close-days", "stream-silence-alerts"):
+        run(command, quotes=f"{warehouse.root}/quotes", warehouse=warehouse.root)
+    run("write-curve-clustered", warehouse=warehouse.root, group_rows=1)
+    run("retry-parked-alerts", "--try-all-new", warehouse=warehouse.root, webhook="rehearsal")
+    run("archive-csv-files", files=tmp_path / "files", archive=warehouse.root)
+    run("export-archive-files", archive=warehouse.root, destination=tmp_path / "out")
+    sizes = {"first_seen": 2, "closed_days": 1, "silence_alerts": 1, "curve_quotes": 2}
+    assert {name: warehouse.ensure_table(name).read().count() for name in sizes} == sizes
+    assert (tmp_path / "out/csv/a.csv").read_text() == "text"
+
+
+def test_a_failing_query_stops_its_whole_chain(spark, tmp_path, warehouse):
+    table(schemas.QUOTES, [(None, "A", at(), 1.0, 2.0)]).write.parquet(str(tmp_path / "quotes"))
+    options = {"quotes": tmp_path / "quotes", "warehouse": warehouse.root, "every": "1 second"}
+    with pytest.raises(Exception, match="seq is missing"):
+        run("stream-close-days", **options)
+    assert not spark.streams.active

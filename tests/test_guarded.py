@@ -36,7 +36,7 @@ def test_the_rules_cost_no_second_pass(spark, tmp_path):
     n_read = spark.sparkContext.accumulator(0)
 
     @F.udf("string")
-    def counted(number: int) -> str:
+    def counted(number):
         n_read.add(1)
         return str(number)
 
