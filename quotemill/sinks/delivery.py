@@ -30,7 +30,7 @@ from quotemill.functions.times import instant
 from quotemill.lanes import deal_lanes, run_in_lanes
 from quotemill.operators.alerts import DELIVERED, NOTICE, QUOTE_NOTICE, notices
 from quotemill.operators.incremental import loaded_keys
-from quotemill.session import materialize, ship_with_tasks
+from quotemill.session import ship_with_tasks
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
 from quotemill.sources.transport import Reply
@@ -131,10 +131,9 @@ def deliver_alerts(
     n_queued, n_logged = map(int, settled[-1].label.split("-")) if settled else (0, 0)
     new = newly_queued(outbox, n_queued, len(queued))
     unsettled = notices(owed.read().unionByName(new), log.read_commits(log.commits()[n_logged:]))
-    due = materialize(unsettled.where(~F.col("delivered")))
+    due = with_new_ids(unsettled.where(~F.col("delivered")), log, "attempt_id", ["alert_id"])
 
-    sent = send(due, sender, last_id=log.last_id("attempt_id"))
-    commit = log.append(sent.withColumn("attempted_at", instant(clock)))
+    commit = log.append(send(due, sender).withColumn("attempted_at", instant(clock)))
     ok = F.col("status").eqNullSafe(DELIVERED)
     attempts = log.read_commits([commit]).drop("channel").join(due, "alert_id")
     owed.replace(attempts.where(~ok), f"{len(queued)}-{commit.number}")
@@ -163,7 +162,7 @@ def newly_queued(outbox: Table, n_done: int, n_queued: int) -> DataFrame:
 def send(
     messages: DataFrame, sender: Sender, in_order: bool = False, last_id: int = 0
 ) -> DataFrame:
-    """One row per attempt, with its `status`, its `error` and an `attempt_id` above `last_id`.
+    """One row per attempt: `status`, `error`, and the `attempt_id` given or one above `last_id`.
 
     A task serves its channels side by side. `in_order` sends a channel its messages by ascending
     `alert_id` and stops at its first failure; they then stream through a single task.
@@ -186,12 +185,12 @@ def send(
         alerts = (a for batch in batches for a in batch.to_pylist() if a["channel"] not in stopped)
         calls = ((alert["channel"], partial(attempt, alert)) for alert in alerts)
         attempts = filter(None, run_in_lanes(calls, SENDING_THREADS))
-        numbered = (row | {"attempt_id": n} for row, n in zip(attempts, own_ids))
+        numbered = ({"attempt_id": n} | row for row, n in zip(attempts, own_ids))
         for rows in batched(numbered, _ATTEMPTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    lane = F.pmod(F.hash("alert_id"), F.lit(1 if in_order else n_tasks)).alias("lane")
-    dealt = deal_lanes(messages.select(*MESSAGE, lane), n_tasks, ["channel", "lane"], "alert_id")
+    lane = F.pmod(F.hash("alert_id"), F.lit(1 if in_order else n_tasks))
+    dealt = deal_lanes(messages.withColumn("lane", lane), n_tasks, ["channel", "lane"], "alert_id")
     return dealt.mapInArrow(send_partition, schema)
 
 
