@@ -3,8 +3,6 @@
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
-import pytest
-
 import corpus_pipeline
 from quotemill.llm.__main__ import QUERIES
 from tests.llm.corpus import prose, write_tables
@@ -12,7 +10,6 @@ from tests.llm.corpus import prose, write_tables
 HUGE = 21
 
 
-@pytest.mark.slow
 def test_nothing_of_a_huge_text_is_left_out(spark, tokenizer_dir, tmp_path):
     random = Random(9)
     passage, item = prose(random, 60), prose(random, 20)
