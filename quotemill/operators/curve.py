@@ -5,10 +5,8 @@ plane instead, so of n row groups a narrow range of either column meets about th
 """
 
 import json
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,16 +55,15 @@ def _with_rank(rows: DataFrame, value: Column, cuts: list[float], name: str) ->
     A value so frequent that it is several cuts is dealt over all of their ranks. Piled on one, its
     rows would fill many row groups, and each of those would also take in a few neighbours.
     """
-    n_equal, first = Counter(cuts), partial(bisect_left, cuts)
-    shares = _array([(rank - first(cut)) / n_equal[cut] for rank, cut in enumerate(cuts)], "double")
-    lot, table = F.col("_lot"), _array(cuts, "double")
-    rows = rows.withColumns({"_lot": F.hash("*") / 2**32 + 0.5, name: F.lit(0)})
+    n_equal, table, rank = Counter(cuts), _array(cuts, "double"), F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(RANK_BITS)):
-        further = F.col(name) + (1 << bit)
-        cut = F.get(table, further)
-        is_reached = (cut < value) | (cut == value) & (F.get(shares, further) <= lot)
-        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(F.col(name)))
-    return rows.drop("_lot")
+        further = rank.bitwiseOR(1 << bit)
+        is_reached = F.get(table, further) <= value
+        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(rank))
+    n_ranks = F.get(_array([n_equal[cut] for cut in cuts], "int"), rank)
+    dealt = F.when(F.get(table, rank) == value, rank - F.pmod(F.hash("*"), n_ranks))
+    return rows.withColumn(name, dealt.otherwise(rank))
 
 
 def _array(values: Sequence[float], kind: str) -> Column:
