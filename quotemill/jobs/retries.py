@@ -16,18 +16,18 @@ import re
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import instant
-from quotemill.operators.alerts import DELIVERED, notices
+from quotemill.operators.alerts import notices
 from quotemill.operators.rows import first_per_key
 from quotemill.session import materialize, scratch_scope
-from quotemill.sinks.delivery import MESSAGE, Sender, newly_queued, send
+from quotemill.sinks.courier import WAVE_MARK, Courier, got_through
+from quotemill.sinks.delivery import MESSAGE, Sender, newly_queued
 from quotemill.sinks.table import Commit, Table
 from quotemill.sinks.warehouse import Warehouse
 
-_LABEL = re.compile(r"run-(\d+)-(\d+)(?:-backlog)?")
+_LABEL = re.compile(rf"run-(\d+)-(\d+)(?:-backlog)?(?:{WAVE_MARK}\d+)?")
 _TABLES = ("alert_outbox", "delivery_log", "parked_alerts", "channel_breakers")
 
 
@@ -54,35 +54,42 @@ def retry_parked_alerts(
     clock: datetime,
     max_rest_runs: int = 2**20,
     try_all_new: bool = False,
+    wave_size: int = 10_000,
 ) -> int:
     """Send each due channel what it is owed, oldest first, and park the rest at its first failure.
 
     After its nth failure in a row a channel is next due 2 ** (n - 1) runs later, or after
     `max_rest_runs`. With `try_all_new`, every new message gets one attempt whatever the state of
-    its channel, and only retries wait for the breaker. Returns the number of the run.
+    its channel, and only retries wait for the breaker. A channel's attempts are logged after every
+    `wave_size` messages that it is sent in order. Returns the number of the run.
     """
     if max_rest_runs < 1:
         raise ValueError("a failing channel rests for at least one run")
+    if wave_size < 1:
+        raise ValueError("a wave holds at least one message")
     outbox, log, parked, breakers = map(warehouse.ensure_table, _TABLES)
     last = Run.of(breakers.commits()[-1]) if breakers.commits() else Run(0, 0)
     begun = (run for run in map(Run.of, log.commits()) if run and run.number > last.number)
     run = next(begun, Run(last.number + 1, len(outbox.commits())))
-
-    def attempt(messages: DataFrame, label: str, in_order: bool) -> DataFrame:
-        """Send and log, unless the label shows that this was done. Returns what was logged."""
-        sent = send(messages, sender, in_order, log.last_id("attempt_id"))
-        stamp = {"attempted_at": instant(clock), "run_no": F.lit(run.number)}
-        return log.read_commits([log.append(sent.withColumns(stamp), label)])
+    courier, has_new = Courier(log, sender, clock, run.number), run.n_queued > last.n_queued
+    tripped = breakers.read()
+    due = tripped.where(F.col("next_run") <= run.number)
+    # The first run must leave its mark in the log even if it has nothing to send.
+    if last.number and not has_new and due.isEmpty():
+        breakers.replace(tripped, run.label)
+        return run.number
 
     with scratch_scope():
-        tripped, elsewhere = breakers.read(), _attempts_of_other_jobs(log, run)
-        due = tripped.where(F.col("next_run") <= run.number)
+        elsewhere = _attempts_of_other_jobs(log, run)
         new = notices(newly_queued(outbox, last.n_queued, run.n_queued), elsewhere)
         agenda = materialize(_agenda(new, tripped, due, elsewhere))
 
         ready = agenda.where(~F.col("delivered") & (~F.col("is_held") | try_all_new))
-        agenda = _with_outcome(agenda, attempt(ready, run.label, in_order=not try_all_new))
-        if run.n_queued > last.n_queued:
+        if has_new and not try_all_new:
+            agenda = _with_outcome(agenda, courier.send_in_order(ready, run.label, wave_size))
+        else:
+            agenda = _with_outcome(agenda, courier.send_all(ready, run.label))
+        if has_new:
             left = agenda.where("NOT is_probe AND NOT delivered")
             parked.append(left.withColumn("parked_run", F.lit(run.number)), run.label)
 
@@ -90,7 +97,8 @@ def retry_parked_alerts(
         recovered = agenda.where("is_probe AND delivered")
         if since_run := recovered.agg(F.min("since_run")).first()[0]:
             backlog = materialize(_backlog(recovered, since_run, parked, log))
-            sent = _with_outcome(backlog, attempt(backlog, f"{run.label}-backlog", in_order=True))
+            attempts = courier.send_in_order(backlog, f"{run.label}-backlog", wave_size)
+            sent = _with_outcome(backlog, attempts)
             stuck = stuck.union(sent.where("NOT delivered").select(*MESSAGE))
 
         resting = tripped.where(F.col("next_run") > run.number)
@@ -109,7 +117,7 @@ def retry_report(warehouse: Warehouse) -> DataFrame:
         .groupBy("alert_id", "channel")
         .agg(
             F.count("run_no").alias("n_attempts"),
-            F.min(F.when(_got_through(), F.col("run_no"))).alias("delivered_run"),
+            F.min(F.when(got_through(), F.col("run_no"))).alias("delivered_run"),
         )
         .join(schedule, "channel", "left")
         .withColumn("next_run", F.when(F.isnull("delivered_run"), F.col("next_run")))
@@ -117,14 +125,10 @@ def retry_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _got_through() -> Column:
-    return F.col("status").eqNullSafe(DELIVERED)
-
-
 def _agenda(new: DataFrame, tripped: DataFrame, due: DataFrame, elsewhere: DataFrame) -> DataFrame:
     """The owed new notices, held if their channel is tripped, and each due channel's probe."""
     held = tripped.select("channel", F.lit(True).alias("is_held"))
-    settled = elsewhere.where(_got_through()).select("alert_id", F.lit(True).alias("delivered"))
+    settled = elsewhere.where(got_through()).select("alert_id", F.lit(True).alias("delivered"))
     probes = due.join(settled.distinct(), "alert_id", "left").withColumn("is_probe", F.lit(True))
     return (
         new.where(~F.col("delivered"))
@@ -138,7 +142,7 @@ def _agenda(new: DataFrame, tripped: DataFrame, due: DataFrame, elsewhere: DataF
 def _with_outcome(messages: DataFrame, attempts: DataFrame) -> DataFrame:
     """Mark as `delivered` also the messages that these attempts got through."""
     tried = messages.join(attempts.select("alert_id", "status"), "alert_id", "left")
-    return materialize(tried.withColumn("delivered", F.col("delivered") | _got_through()))
+    return materialize(tried.withColumn("delivered", F.col("delivered") | got_through()))
 
 
 def _attempts_of_other_jobs(log: Table, run: Run) -> DataFrame:
@@ -160,7 +164,7 @@ def _backlog(channels: DataFrame, since_run: int, parked: Table, log: Table) ->
         .join(channels.select("channel", "since_run"), "channel")
         .where(F.col("parked_run") >= F.col("since_run"))
     )
-    delivered = log.read_commits(_commits_since(log, since_run)).where(_got_through())
+    delivered = log.read_commits(_commits_since(log, since_run)).where(got_through())
     return held.join(delivered, "alert_id", "left_anti").withColumn("delivered", F.lit(False))
 
 

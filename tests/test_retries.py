@@ -9,6 +9,7 @@ import pytest
 from quotemill import schemas
 from quotemill.jobs.alerts import send_outbox
 from quotemill.jobs.retries import retry_parked_alerts, retry_report
+from quotemill.sinks.table import Table
 from tests.builders import at, table
 from tests.comparison import tuples
 from tests.stops import run_with_stops, unreadable
@@ -62,6 +63,48 @@ def test_runs_follow_the_rule_while_new_alerts_arrive(warehouse):
     assert waiting and len(set(attempt_ids)) == len(expected)
 
 
+def waves(warehouse) -> list[list[int]]:
+    log = warehouse.ensure_table("delivery_log")
+    sent = [tuples(log.read_commits([commit]), "alert_id") for commit in log.commits()]
+    return [[alert_id for (alert_id,) in wave] for wave in sent if wave]
+
+
+def test_a_long_backlog_goes_in_waves_that_end_at_a_failure(warehouse, short_slices):
+    queue(warehouse, *[(n, "hot") for n in range(1, 131)], (200, "quiet"))
+    retry_parked_alerts(warehouse, refusing(80), at(), wave_size=40)
+    assert waves(warehouse) == [[*range(1, 41), 200], [*range(41, 81)]]
+    retry_parked_alerts(warehouse, refusing(), at(), wave_size=40)
+    assert waves(warehouse)[2:] == [[80], [*range(81, 121)], [*range(121, 131)]]
+
+
+def test_a_stop_between_waves_repeats_no_logged_attempt(warehouse, monkeypatch):
+    append = Table.append
+
+    def append_or_stop(stored, rows, label=""):
+        if label.endswith("wave-1"):
+            raise InterruptedError
+        return append(stored, rows, label)
+
+    queue(warehouse, *[(n, "sound") for n in range(1, 6)], *[(n, "dead") for n in range(6, 10)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_or_stop)
+        retry_parked_alerts(warehouse, refusing(7), at(), wave_size=2)
+    assert retry_parked_alerts(warehouse, refusing(), at(), wave_size=4) == 1
+    assert waves(warehouse) == [[1, 2, 6, 7], [3, 4, 5]]
+    waiting = retry_report(warehouse).where("delivered_run IS NULL")
+    assert tuples(waiting, "alert_id", "n_attempts") == [(7, 1), (8, 0), (9, 0)]
+
+
+def test_a_run_with_nothing_due_only_moves_the_schedule_on(warehouse):
+    log = warehouse.ensure_table("delivery_log")
+    assert [retry_parked_alerts(warehouse, refusing(), at()) for _ in range(3)] == [1, 2, 3]
+    assert len(log.commits()) == 1
+    queue(warehouse, (1, "a"), (2, "a"))
+    send_outbox(warehouse, refusing(2), at())
+    retry_parked_alerts(warehouse, refusing(), at())
+    assert logged(warehouse)[2:] == [(4, 2, True)]
+
+
 def test_a_dead_channel_costs_one_probe_and_no_look_at_its_backlog(warehouse):
     queue(warehouse, *[(n, "dead") for n in range(1, 200)])
     retry_parked_alerts(warehouse, refusing(1), at())
