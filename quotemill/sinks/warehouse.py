@@ -118,6 +118,7 @@ TABLES = {
         weekly="ts",
         cluster=("ts", "instrument"),
     ),
+    "early_hours": TableSpec("hour bigint"),
     "price_counts": TableSpec(
         f"{_DAY}, sell double, n bigint", weekly="quote_date", cluster=(*_DAY_ORDER, "sell")
     ),

@@ -8,14 +8,24 @@ batch, the store's answer for a key tells what to do:
 * It counts more: the key was passed on before.
 * It gives no count: the key is behind the watermark, and is looked up in the table's own hours.
 
+A stamp that lies well after its own logging is *early*. In the store it would either drag the
+watermark along or stay until its time came, which for a clock set to another era is never. So early
+rows are looked up too, and their hours are noted, since the store cannot vouch for those.
+
 An orderly stream thus never reads its table, and the store holds only the keys of the last hours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.functions.times import HOUR_SECONDS, normalize_stamp, parse_stamp, seconds_between
+from quotemill.functions.times import (
+    HOUR_SECONDS,
+    hour_number,
+    normalize_stamp,
+    parse_stamp,
+    seconds_between,
+)
 from quotemill.operators.incremental import new_quotes
 from quotemill.operators.rows import QUOTE_KEY, with_parsed
 from quotemill.session import materialize
@@ -33,19 +43,20 @@ def stream_dedup_bounded(
     Keys are kept for `memory_seconds` behind the newest stamp. That decides only how many rows
     need a lookup; the result is the same for any setting and any order of the stamps.
     """
-    seen = warehouse.ensure_table("first_seen")
+    seen, early_hours = map(warehouse.ensure_table, ("first_seen", "early_hours"))
 
     def write(batch: DataFrame, label: str) -> None:
-        row = F.when(F.isnull("n_so_far"), F.struct(*_PREFERENCE))
-        verdicts = batch.groupBy(*QUOTE_KEY).agg(
-            F.min(row).alias("first"), (F.max("n_so_far") == F.count(row)).alias("is_new")
-        )
-        firsts = verdicts.where("is_new IS NOT FALSE").select(*QUOTE_KEY, "first.*", "is_new")
-        firsts = materialize(firsts)
-        if firsts.isEmpty():
+        firsts = materialize(_candidates(batch))
+        n_keys, n_early = firsts.agg(F.count("*"), F.count_if("is_early")).first()
+        if not n_keys:
             return
+        if n_early:
+            hours = firsts.where("is_early").select("hour")
+            early_hours.replace(early_hours.read().union(hours).distinct(), label)
+        firsts = firsts.join(early_hours.read().withColumn("noted", F.lit(True)), "hour", "left")
         # The store knows nothing of rows that were written before its checkpoint began.
-        is_sure = F.isnotnull("is_new") & (set(map(writer_of, seen.labels())) <= {writer_of(label)})
+        knows_table = set(map(writer_of, seen.labels())) <= {writer_of(label)}
+        is_sure = F.isnotnull("is_new") & F.isnull("noted") & knows_table
         doubtful = firsts.where(~is_sure)
         unseen = new_quotes(doubtful, seen.read_same_hours(doubtful))
         seen.append(firsts.where(is_sure).unionByName(unseen), label)
@@ -56,13 +67,27 @@ def stream_dedup_bounded(
     return for_each_batch(both, warehouse, "dedup_bounded", write).outputMode("update")
 
 
+def _is_early() -> Column:
+    return ~(seconds_between("logged_at", "ts") <= HOUR_SECONDS).eqNullSafe(True)
+
+
 def _recent_counts(rows: DataFrame, memory_seconds: int) -> DataFrame:
-    """`n_so_far` for the keys of each batch that are ahead of the watermark.
+    """`n_so_far` for the keys of each batch that are ahead of the watermark, without early rows.
 
-    Copies are added up before the shuffle. A stamp that lies well after its own logging is counted
-    too, but may not move the watermark, or one wrong clock would make every later row late.
+    Copies are added up before the shuffle.
     """
-    is_plausible = (seconds_between("logged_at", "ts") <= HOUR_SECONDS).eqNullSafe(True)
-    paced = rows.where(is_plausible).withWatermark("ts", f"{memory_seconds} seconds")
-    keys = paced.select(*QUOTE_KEY).union(rows.where(~is_plausible).select(*QUOTE_KEY))
-    return keys.groupBy(*QUOTE_KEY).agg(F.count("*").alias("n_so_far"))
+    paced = rows.where(~_is_early()).withWatermark("ts", f"{memory_seconds} seconds")
+    return paced.groupBy(*QUOTE_KEY).agg(F.count("*").alias("n_so_far"))
+
+
+def _candidates(batch: DataFrame) -> DataFrame:
+    """The first row of each key that the store does not know as old. `is_new` is true or null."""
+    is_row = F.isnull("n_so_far")
+    verdicts = batch.groupBy(*QUOTE_KEY).agg(
+        F.min(F.when(is_row, F.struct(*_PREFERENCE))).alias("first"),
+        (F.max("n_so_far") == F.count_if(is_row & ~_is_early())).alias("is_new"),
+        F.bool_or(is_row & _is_early()).alias("is_early"),
+    )
+    return verdicts.where("is_new IS NOT FALSE").select(
+        *QUOTE_KEY, "first.*", "is_new", "is_early", hour_number("ts").alias("hour")
+    )

@@ -49,6 +49,21 @@ def test_dedup_state_stays_flat_and_orderly_rows_need_no_lookup(spark, tmp_path,
     assert set(Path(shared_folder(spark)).glob("step-*")) <= scratch
 
 
+def test_a_feed_that_stamps_another_era_adds_nothing_to_the_state(spark, feed, warehouse):
+    ahead = [("A", at(543 * 365, second=n), "1") for n in range(300)]
+    feed(stream_dedup_bounded, logged(0, *ahead[:200], ("B", at(), "1")), stops=False)
+    feed(stream_dedup_bounded, logged(1, *ahead[100:]), stops=False)
+    state = spark.read.format("statestore").load(f"{warehouse.root}/checkpoints/dedup_bounded")
+    assert tuples(state.select("key.instrument")) == [("B",)]
+    assert warehouse.ensure_table("first_seen").read().count() == 301
+
+
+def test_a_key_that_is_both_early_and_on_time_in_one_batch_is_kept_once(feed, warehouse):
+    rows = [row for hour in (0, 5) for row in logged(hour, ("A", at(0, 5), str(hour)))[1]]
+    feed(stream_dedup_bounded, (schemas.RAW_QUOTES, rows), stops=False)
+    assert tuples(warehouse.ensure_table("first_seen").read(), "buy") == [("0",)]
+
+
 def test_rows_behind_the_watermark_are_neither_lost_nor_doubled(feed, warehouse):
     first = [("A", at(), "2"), ("A", at(), "1"), ("A", at(0, 30), "early"), ("A", YEAR_1900, "old")]
     feed(stream_dedup_bounded, logged(0, *first))
