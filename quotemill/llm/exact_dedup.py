@@ -8,6 +8,9 @@ joined with the exact buckets, and the texts behind a match are compared byte by
 within the load are grouped separately, by their bytes too. A digest thus only says where to look:
 a text that is unique is not copied, and texts that merely share a digest stay apart, as its
 `variant` 0, 1 and so on in the order of their bytes.
+
+A bucket names for each text a *witness*, the smallest id that has it. Stored texts are fetched by
+those ids, so a load hashes only the old documents that it matches, and opens no snapshot in vain.
 """
 
 import json
@@ -30,11 +33,13 @@ from quotemill.session import discard, materialize, work_folder, write_parquet
 DIGEST_BITS = 64
 # A task builds or probes a filter with about this many digests, whatever the size of a load.
 BUCKET_DIGESTS = 1 << 20
+# Up to this many witnesses are asked for by id, which lets a reader skip the pages between them.
+LISTED_WITNESSES = 1 << 10
 # A text is known by its place in the snapshot that first had it.
 _TEXT_ID = ["digest", "origin", "variant"]
 _PARTS = {
     "members": "doc_id long, row_no long, sha256 binary, digest long, origin int, variant int",
-    "buckets": "bucket long, digest long, variant int",
+    "buckets": "bucket long, digest long, origin int, variant int, doc_id long",
     "filters": "bucket long, seed long, segment_bits long, cells binary",
 }
 _SEAL = "_sealed"
@@ -65,9 +70,13 @@ class Snapshot:
         return cls(docs, folder.path, Seal(**json.loads(folder.read_note(_SEAL))))
 
     def read(self, part: str) -> DataFrame:
-        """`members` has each row, `buckets` each new text, and `filters` each bucket's filter."""
+        """`members` has each row, `buckets` each text, and `filters` each bucket's filter."""
         return self.docs.sparkSession.read.schema(_PARTS[part]).parquet(f"{self.path}/{part}")
 
+    def new_texts(self) -> DataFrame:
+        """The rows of `buckets` for the texts that no earlier snapshot has."""
+        return self.read("buckets").where(F.col("origin") == self.seal.generation)
+
 
 def seal_snapshot(docs: DataFrame, path: str, earlier: Sequence[Snapshot] = ()) -> Snapshot:
     """Compare a load with itself and with all `earlier` ones, and index it in the new `path`.
@@ -80,15 +89,13 @@ def seal_snapshot(docs: DataFrame, path: str, earlier: Sequence[Snapshot] = ())
     digests = materialize(entries.groupBy("digest").agg((F.count("*") > 1).alias("repeated")))
     n_buckets = max(ceil(digests.count() / BUCKET_DIGESTS), 1)
 
-    lookups = [_look_up(digests, n_buckets, snapshot) for snapshot in earlier]
-    no_ids = digests.select("digest", F.lit(0).alias("origin"), F.lit(0).alias("variant")).limit(0)
-    listed = materialize(reduce(DataFrame.unionByName, lookups, no_ids))
-    doubtful = digests.where("repeated").select("digest").union(listed.select("digest"))
-    variants = materialize(_variants(docs, doubtful))
+    matches = [materialize(_look_up(digests, n_buckets, snapshot)) for snapshot in earlier]
+    doubtful = [rows.select("digest") for rows in (digests.where("repeated"), *matches)]
+    variants = materialize(_variants(docs, reduce(DataFrame.union, doubtful)))
 
     own = variants.withColumnRenamed("variant", "own")
-    stored = [_stored_texts(snapshot, listed) for snapshot in earlier]
-    stored = reduce(DataFrame.unionByName, stored, no_ids.withColumn("text", F.lit("")))
+    no_texts = variants.withColumn("origin", F.lit(0)).limit(0)
+    stored = reduce(DataFrame.unionByName, map(_stored_texts, earlier, matches), no_texts)
     known = own.join(stored.hint("merge"), ["digest", "text"]).drop("text")
     members = (
         _with_own_variant(entries, docs, own)
@@ -99,7 +106,7 @@ def seal_snapshot(docs: DataFrame, path: str, earlier: Sequence[Snapshot] = ())
     )
     snapshot = Snapshot(docs, path.rstrip("/"), Seal(generation, n_buckets))
     write_parquet(members.drop("own"), f"{snapshot.path}/members")
-    discard(entries, digests, listed, variants)
+    discard(entries, digests, variants, *matches)
     _write_buckets(snapshot)
     Folder(spark, path).write_note(_SEAL, json.dumps(asdict(snapshot.seal)))
     return snapshot
@@ -152,7 +159,7 @@ def new_documents(snapshot: Snapshot) -> DataFrame:
         .groupBy("digest", "text")
         .agg(F.max_by("row", F.struct("doc_id")).alias("row"))
         .withColumn("variant", variant)
-        .join(snapshot.read("buckets"), ["digest", "variant"], "left_semi")
+        .join(snapshot.new_texts(), ["digest", "variant"], "left_semi")
     )
     return chosen.select("row.*").union(cannot_match(rows, shared, "digest").select("row.*"))
 
@@ -171,10 +178,9 @@ def _bucket(snapshot: Snapshot) -> Column:
 
 
 def _look_up(digests: DataFrame, n_buckets: int, snapshot: Snapshot) -> DataFrame:
-    """The ids of the snapshot's texts that have one of these digests, which fill `n_buckets`."""
+    """The rows of the snapshot's buckets that have one of these digests, which fill `n_buckets`."""
     positives = screen(digests, snapshot, ceil(n_buckets / snapshot.seal.n_buckets))
-    listed = snapshot.read("buckets").join(positives, "digest", "left_semi")
-    return listed.withColumn("origin", F.lit(snapshot.seal.generation)).select(*_TEXT_ID)
+    return snapshot.read("buckets").join(positives, "digest", "left_semi").drop("bucket")
 
 
 def screen(digests: DataFrame, snapshot: Snapshot, n_lanes: int = 1) -> DataFrame:
@@ -212,10 +218,24 @@ def _variants(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _stored_texts(snapshot: Snapshot, listed: DataFrame) -> DataFrame:
-    """The `text` behind each listed id that stems from this snapshot."""
-    own = listed.where(F.col("origin") == snapshot.seal.generation)
-    return _variants(snapshot.docs, own.select("digest")).join(own, ["digest", "variant"])
+def _stored_texts(snapshot: Snapshot, matches: DataFrame) -> DataFrame:
+    """The `text` behind each match that stems from this snapshot.
+
+    The witnesses of a digest's older texts are fetched too, as they count in its variants.
+    """
+    own = matches.where(F.col("origin") == snapshot.seal.generation).select(*_TEXT_ID)
+    texts = _variants(_witnesses(snapshot.docs, matches), own.select("digest"))
+    return texts.join(own, ["digest", "variant"])
+
+
+def _witnesses(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """All documents with the id of a match, and perhaps a few more."""
+    docs = docs.select(doc_id(), "text")
+    ids = [row.doc_id for row in matches.select("doc_id").take(LISTED_WITNESSES + 1)]
+    if len(ids) > LISTED_WITNESSES:
+        return may_match(docs, matches, "doc_id")
+    named = F.col("doc_id").isin([number for number in ids if number is not None])
+    return docs.where(named | F.isnull("doc_id") if None in ids else named)
 
 
 def _with_own_variant(entries: DataFrame, docs: DataFrame, variants: DataFrame) -> DataFrame:
@@ -233,8 +253,7 @@ def _write_buckets(snapshot: Snapshot) -> None:
         fuse = FuseFilter.build(bucket["digest"].to_numpy())
         return pa.Table.from_pylist([{"bucket": bucket["bucket"][0].as_py(), **fuse._asdict()}])
 
-    new = snapshot.read("members").where(F.col("origin") == snapshot.seal.generation)
-    texts = new.select(_bucket(snapshot), "digest", "variant").distinct()
-    write_parquet(texts, f"{snapshot.path}/buckets")
-    filters = snapshot.read("buckets").groupBy("bucket").applyInArrow(solve, _PARTS["filters"])
-    write_parquet(filters, f"{snapshot.path}/filters")
+    texts = snapshot.read("members").groupBy(*_TEXT_ID).agg(F.min("doc_id").alias("doc_id"))
+    write_parquet(texts.select(_bucket(snapshot), "*"), f"{snapshot.path}/buckets")
+    buckets = snapshot.new_texts().select("bucket", "digest").groupBy("bucket")
+    write_parquet(buckets.applyInArrow(solve, _PARTS["filters"]), f"{snapshot.path}/filters")

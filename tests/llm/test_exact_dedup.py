@@ -19,6 +19,7 @@ from quotemill.llm.fuse_filter import FuseFilter
 from tests.builders import table
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.stops import unreadable
 
 
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 3, 50, 11_500, 300_000])
@@ -30,9 +31,12 @@ def test_a_filter_holds_all_of_its_keys_and_few_others(n_keys):
     assert n_keys < 300_000 or 8 * len(fuse.cells) / n_keys < 9.5
 
 
-@pytest.mark.parametrize("digest_bits", [64, 4])
-def test_loads_are_grouped_by_their_bytes_whatever_the_digests(digest_bits, monkeypatch, tmp_path):
+@pytest.mark.parametrize("digest_bits, n_listed", [(64, 1000), (4, 1000), (4, 2)])
+def test_loads_are_grouped_by_their_bytes_whatever_the_digests(
+    digest_bits, n_listed, monkeypatch, tmp_path
+):
     monkeypatch.setattr(exact_dedup, "DIGEST_BITS", digest_bits)
+    monkeypatch.setattr(exact_dedup, "LISTED_WITNESSES", n_listed)
     monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 7)
     random = Random(5)
     texts = [*ODD_TEXTS, *(prose(random, 3) for _ in range(60))]
@@ -69,6 +73,21 @@ def test_filters_stop_nearly_all_new_digests_and_a_snapshot_can_be_reopened(spar
     assert screen(spark.range(10_000).toDF("digest"), snapshot).count() < 100
 
 
+def test_a_load_reads_only_the_old_documents_that_it_matches(spark, tmp_path):
+    def stored(name: str, rows: list[tuple], earlier: list[Snapshot]) -> Snapshot:
+        folder, schema = str(tmp_path / name), "doc_id bigint, text string"
+        table(schema, rows).write.partitionBy("doc_id").parquet(folder)
+        return seal_snapshot(spark.read.schema(schema).parquet(folder), f"{folder}-index", earlier)
+
+    april = stored("april", [(1, "unmatched")], [])
+    may = stored("may", [(2, "twice"), (3, "twice"), (4, "other"), (None, "nameless")], [april])
+    idle = [*tmp_path.glob("april/*/*.parquet"), *tmp_path.glob("may/doc_id=[34]/*.parquet")]
+    with unreadable(idle):
+        june = stored("june", [(5, "twice"), (6, "nameless"), (7, "new")], [april, may])
+    groups = duplicate_groups([april, may, june]).where("doc_id >= 5")
+    assert tuples(groups, "doc_id", "group_size") == [(5, 3), (6, 2), (7, 1)]
+
+
 def test_huge_texts_that_differ_only_at_the_end_stay_apart(tmp_path):
     huge = "many words " * 400_000
     old = seal_snapshot(documents([huge + "a"]), str(tmp_path / "old"))
