@@ -7,18 +7,23 @@ this way a frequent term soon has its cells to itself, which keeps their maxima
 
 Queries go to all shards in blocks of a bounded size. Only term counts and each task's best
 documents are shuffled, so neither a frequent term nor a group of copies can gather anywhere.
+
+A large index is searched in growing *waves*. Each query's kth score so far is the floor of the next
+wave, so its tasks give up more ranges, and send a few hits between them instead of k each.
 """
 
 import json
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +39,8 @@ from quotemill.session import discard, materialize
 BLOCK_TERMS = 1 << 18
 # One descent takes as many queries as keep their terms times a shard's documents below this.
 DESCENT_CELLS = 1 << 23
+# Each wave multiplies the part of the index that has been searched by this.
+WAVE_GROWTH = 4
 # A term is a run of ASCII letters, digits and any characters beyond ASCII.
 _TERM = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _SEPARATORS = bytes(n for n in range(128) if not chr(n).isalnum())
@@ -86,6 +93,15 @@ class LexicalIndex:
         totals = json.loads(Folder(prepare_for_corpus(spark), path).read_note(_TOTALS))
         return cls(spark.read.schema(_SHARDS).parquet(path), totals["n_docs"])
 
+    def waves(self) -> list[DataFrame]:
+        """All shards, dealt by file into growing parts. The first is about enough for all cores."""
+        cores = self.shards.sparkSession.sparkContext.defaultParallelism
+        ends = [max(self.shards.rdd.getNumPartitions(), 1)]
+        while ends[0] >= WAVE_GROWTH * cores:
+            ends.insert(0, ends[0] // WAVE_GROWTH)
+        draw = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(ends[-1]))
+        return [self.shards.where(draw.between(low, end - 1)) for low, end in pairwise([0, *ends])]
+
 
 def build_index(
     docs: DataFrame, path: str, scoring: Scoring = Scoring(), shard_bytes: int = 6 << 20
@@ -150,17 +166,29 @@ class _Block(NamedTuple):
 
 
 def _search_block(index: LexicalIndex, queries: DataFrame, k: int) -> DataFrame:
+    block, best = _weighted(index, queries), []
     # As a plain tuple, since a broadcast would name a class that the workers cannot import.
-    block = queries.sparkSession.sparkContext.broadcast(tuple(_weighted(index, queries)))
-    hits = index.shards.mapInArrow(
-        lambda shards: _best_of_shards(shards, _Block(*block.value), k),
-        "query long, doc_id long, score long",
-    )
-    best = top_per_key(hits, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
-    named = best.join(F.broadcast(queries.select("query", "item_id")), "query")
-    ranked = materialize(named.select("item_id", F.col("place").alias("rank"), "doc_id", "score"))
-    block.unpersist()
-    return ranked
+    shared = queries.sparkSession.sparkContext.broadcast(tuple(block))
+    for shards in index.waves():
+        floors = _floors(block, best[-1], k) if best else np.ones(len(block.numbers), np.int64)
+        hits = shards.mapInArrow(
+            partial(_best_of_shards, shared, k, floors), "query long, doc_id long, score long"
+        )
+        if best:
+            hits = hits.union(best[-1].select(*_HITS.names))
+        top = top_per_key(hits, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
+        best.append(materialize(top.join(F.broadcast(queries.select("query", "item_id")), "query")))
+    shared.unpersist()
+    discard(*best[:-1])
+    return best[-1].select("item_id", F.col("place").alias("rank"), "doc_id", "score")
+
+
+def _floors(block: _Block, best: DataFrame, k: int) -> np.ndarray:
+    """For each query of the block, the least score that can still rank among its `best`."""
+    last = best.where(F.col("place") == k).select("query", "score").toArrow()
+    floors = np.ones(len(block.numbers), np.int64)
+    floors[block.numbers.searchsorted(last["query"].to_numpy())] = last["score"].to_numpy()
+    return floors
 
 
 def _weighted(index: LexicalIndex, queries: DataFrame) -> _Block:
@@ -219,10 +247,10 @@ def _shard(doc_ids: pa.Array, found: arrays.Words, damping: np.ndarray) -> pa.Re
 
 
 def _best_of_shards(
-    batches: Iterator[pa.RecordBatch], block: _Block, k: int
+    shared: Broadcast, k: int, floors: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's best hits. The kth score so far is the floor for its next shard."""
-    best, floors = _HITS.empty_table(), np.ones(len(block.numbers), np.int64)
+    """A task's best hits from the `floors` up. Its own kth score raises them for its next shard."""
+    block, best, floors = _Block(*shared.value), _HITS.empty_table(), floors.copy()
     order = [("query", "ascending"), ("score", "descending"), ("doc_id", "ascending")]
     for shard in (row for batch in batches for row in batch.to_struct_array()):
         best = pa.concat_tables([best, *_hits(shard, block, k, floors)]).sort_by(order)

@@ -104,6 +104,37 @@ def test_many_shards_and_blocks_rank_like_one_pass(spark, scoring, monkeypatch,
     assert tuples(found) == expected
 
 
+def test_later_waves_keep_ties_at_the_floor_and_send_few_hits(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(lexical_search, "WAVE_GROWTH", 2)
+    random, n_files = Random(9), 5 * spark.sparkContext.defaultParallelism
+    texts = [prose(random, 30) for _ in range(20 * n_files)] + ["tied copies"] * n_files + ["lone"]
+    docs = list(zip(random.sample(range(len(texts)), len(texts)), texts))
+    path = str(tmp_path / "index")
+    build_index(table("doc_id bigint, text string", docs).repartition(n_files), path)
+    # With such small splits, every file of the index is read by a task of its own.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    index = LexicalIndex.open(session, path)
+    assert len(index.waves()) == 3
+    assert sum(wave.rdd.getNumPartitions() for wave in index.waves()) == n_files
+
+    n_sent, best_of_shards = spark.sparkContext.accumulator(0), lexical_search._best_of_shards
+
+    def counting(*arguments):
+        for hits in best_of_shards(*arguments):
+            n_sent.add(len(hits))
+            yield hits
+
+    monkeypatch.setattr(lexical_search, "_best_of_shards", counting)
+    items = list(enumerate(["tied", "lone", *texts[:10]]))
+    assert tuples(search(index, session.createDataFrame(items, ITEMS), k=5)) == [
+        (item, rank, *hit)
+        for item, query in items
+        for rank, hit in enumerate(ranked_one_by_one(docs, query, Scoring())[:5], 1)
+    ]
+    assert n_sent.value < 0.7 * n_files * 10 * 5
+
+
 def test_the_last_term_of_a_huge_text_or_item_counts(tmp_path):
     filler = " ".join(f"w{n}" for n in range(600_000))
     index = build_index(documents([f"{filler} needle", "hay", "more"]), str(tmp_path / "index"))
