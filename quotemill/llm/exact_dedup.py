@@ -9,16 +9,22 @@ within the load are grouped separately, by their bytes too. A digest thus only s
 a text that is unique is not copied, and texts that merely share a digest stay apart, as its
 `variant` 0, 1 and so on in the order of their bytes.
 
+Bucket counts are powers of two, so snapshots of similar size deal their digests alike. A load is
+shuffled once for all of those together, and one join then serves the buckets of every snapshot.
+
 A bucket names for each text a *witness*, the smallest id that has it. Stored texts are fetched by
 those ids, so a load hashes only the old documents that it matches, and opens no snapshot in vain.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import batched
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +37,10 @@ from quotemill.operators.rows import for_skewed_join
 from quotemill.session import discard, materialize, work_folder, write_parquet
 
 DIGEST_BITS = 64
-# A task builds or probes a filter with about this many digests, whatever the size of a load.
+# A task builds or probes a filter with up to about this many digests, whatever the size of a load.
 BUCKET_DIGESTS = 1 << 20
+# A task holds one filter, of about a megabyte, from each of at most this many snapshots.
+SNAPSHOTS_PER_PASS = 32
 # Up to this many witnesses are asked for by id, which lets a reader skip the pages between them.
 LISTED_WITNESSES = 1 << 10
 # A text is known by its place in the snapshot that first had it.
@@ -84,18 +92,25 @@ def seal_snapshot(docs: DataFrame, path: str, earlier: Sequence[Snapshot] = ())
     Texts are equal if their bytes are, at any length; a null text equals an empty one.
     """
     spark = prepare_for_corpus(docs.sparkSession)
-    generation = max((snapshot.seal.generation for snapshot in earlier), default=0) + 1
+    generations = {snapshot.seal.generation for snapshot in earlier}
+    if len(generations) < len(earlier):
+        raise ValueError("each earlier snapshot must have been sealed against those before it")
+    generation = max(generations, default=0) + 1
     entries = materialize(_digested(docs).drop("text"))
     digests = materialize(entries.groupBy("digest").agg((F.count("*") > 1).alias("repeated")))
-    n_buckets = max(ceil(digests.count() / BUCKET_DIGESTS), 1)
+    n_buckets = 1 << (digests.count() // BUCKET_DIGESTS).bit_length()
 
-    matches = [materialize(_look_up(digests, n_buckets, snapshot)) for snapshot in earlier]
-    doubtful = [rows.select("digest") for rows in (digests.where("repeated"), *matches)]
-    variants = materialize(_variants(docs, reduce(DataFrame.union, doubtful)))
+    scratch, old_texts = [entries, digests], []
+    doubtful = digests.where("repeated").select("digest")
+    if earlier:
+        scratch.append(matches := materialize(_look_up(digests, n_buckets, earlier)))
+        doubtful = doubtful.union(matches.select("digest"))
+        old_texts = _matched_texts(earlier, matches)
+    variants = materialize(_variants(docs, doubtful))
 
     own = variants.withColumnRenamed("variant", "own")
     no_texts = variants.withColumn("origin", F.lit(0)).limit(0)
-    stored = reduce(DataFrame.unionByName, map(_stored_texts, earlier, matches), no_texts)
+    stored = reduce(DataFrame.unionByName, old_texts, no_texts)
     known = own.join(stored.hint("merge"), ["digest", "text"]).drop("text")
     members = (
         _with_own_variant(entries, docs, own)
@@ -106,7 +121,7 @@ def seal_snapshot(docs: DataFrame, path: str, earlier: Sequence[Snapshot] = ())
     )
     snapshot = Snapshot(docs, path.rstrip("/"), Seal(generation, n_buckets))
     write_parquet(members.drop("own"), f"{snapshot.path}/members")
-    discard(entries, digests, variants, *matches)
+    discard(*scratch, variants)
     _write_buckets(snapshot)
     Folder(spark, path).write_note(_SEAL, json.dumps(asdict(snapshot.seal)))
     return snapshot
@@ -132,11 +147,7 @@ def duplicate_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
     Of equal texts exactly one row is kept: that with the largest id, where a null id is the
     smallest, and of repeats of that row the last one sealed. Only the indexes are read.
     """
-    parts = [
-        snapshot.read("members").withColumn("generation", F.lit(snapshot.seal.generation))
-        for snapshot in snapshots
-    ]
-    members, row = reduce(DataFrame.unionByName, parts), F.struct("doc_id", "generation", "row_no")
+    members, row = _stacked(snapshots, "members"), F.struct("doc_id", "generation", "row_no")
     groups = members.groupBy(*_TEXT_ID).agg(F.max(row).alias("keeper"), F.count("*").alias("size"))
     return members.join(for_skewed_join(groups), _TEXT_ID).select(
         "doc_id",
@@ -177,31 +188,57 @@ def _bucket(snapshot: Snapshot) -> Column:
     return F.pmod("digest", F.lit(snapshot.seal.n_buckets)).alias("bucket")
 
 
-def _look_up(digests: DataFrame, n_buckets: int, snapshot: Snapshot) -> DataFrame:
-    """The rows of the snapshot's buckets that have one of these digests, which fill `n_buckets`."""
-    positives = screen(digests, snapshot, ceil(n_buckets / snapshot.seal.n_buckets))
-    return snapshot.read("buckets").join(positives, "digest", "left_semi").drop("bucket")
+def _stacked(snapshots: Sequence[Snapshot], part: str) -> DataFrame:
+    """One part of all these snapshots, each row with the fields of its `Seal`."""
+    parts = [
+        snapshot.read(part).withColumns({k: F.lit(v) for k, v in asdict(snapshot.seal).items()})
+        for snapshot in snapshots
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _look_up(digests: DataFrame, n_buckets: int, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The rows of the snapshots' buckets that have one of these digests, which fill `n_buckets`."""
+    positives = screen(digests, snapshots, n_buckets)
+    buckets = _stacked(snapshots, "buckets").select("generation", *_TEXT_ID, "doc_id")
+    # Spark would copy a semi join, and the screening with it, into each branch of the union.
+    return buckets.join(positives, ["generation", "digest"])
 
 
-def screen(digests: DataFrame, snapshot: Snapshot, n_lanes: int = 1) -> DataFrame:
-    """Each distinct `digest` that the snapshot's filters do not rule out.
+def screen(digests: DataFrame, snapshots: Sequence[Snapshot], n_lanes: int = 1) -> DataFrame:
+    """Each distinct `digest` with the `generation` of each snapshot whose filters let it through.
 
-    Filters grow with the corpus and are never broadcast: digests go to their bucket's filter. A
-    load that outweighs the snapshot shares each filter among `n_lanes` tasks.
+    Filters grow with the corpus and are never broadcast. Digests are dealt into `n_lanes` or more
+    lanes, so that a lane lies within one bucket of a snapshot, and that bucket's filter goes there.
     """
+    alike = defaultdict(list)
+    for snapshot in snapshots:
+        alike[ceil(n_lanes / snapshot.seal.n_buckets) * snapshot.seal.n_buckets].append(snapshot)
+    passes = [
+        _screen_together(digests, together, lanes)
+        for lanes, group in alike.items()
+        for together in batched(group, SNAPSHOTS_PER_PASS)
+    ]
+    return reduce(DataFrame.union, passes)
+
+
+def _screen_together(digests: DataFrame, snapshots: Sequence[Snapshot], n_lanes: int) -> DataFrame:
+    """One shuffle of the digests. `n_lanes` is a multiple of each snapshot's bucket count."""
 
     def probe(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        asked = asked.select(["digest"])
-        if not len(stored) or not len(asked):
-            return asked[:0]
-        fuse = FuseFilter(*(stored[field][0].as_py() for field in FuseFilter._fields))
-        return asked.filter(fuse.may_contain(asked["digest"].to_numpy()))
+        keys, positives = asked["digest"].to_numpy(), []
+        for row in stored.to_struct_array():
+            fuse = FuseFilter(*(row[field].as_py() for field in FuseFilter._fields))
+            positives.append(keys[fuse.may_contain(keys)])
+        generation = stored["generation"].to_numpy().repeat([len(own) for own in positives])
+        digest = np.concatenate([keys[:0], *positives])
+        return pa.table({"generation": generation, "digest": digest})
 
-    lane = F.pmod(F.hash("digest"), F.lit(n_lanes)).alias("lane")
-    asked = digests.select("digest", _bucket(snapshot), lane).groupBy("bucket", "lane")
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
-    filters = snapshot.read("filters").withColumn("lane", lanes).groupBy("bucket", "lane")
-    return asked.cogroup(filters).applyInArrow(probe, "digest long")
+    asked = digests.select("digest", F.pmod("digest", F.lit(n_lanes)).alias("lane"))
+    lanes = F.explode(F.sequence("bucket", F.lit(n_lanes - 1), "n_buckets"))
+    filters = _stacked(snapshots, "filters").withColumn("lane", lanes)
+    paired = asked.groupBy("lane").cogroup(filters.groupBy("lane"))
+    return paired.applyInArrow(probe, "generation int, digest long")
 
 
 def _variants(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -218,6 +255,16 @@ def _variants(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
+def _matched_texts(snapshots: Sequence[Snapshot], matches: DataFrame) -> list[DataFrame]:
+    """The `_stored_texts` of only those snapshots that a match stems from."""
+    origins = {row.origin for row in matches.select("origin").distinct().collect()}
+    return [
+        _stored_texts(snapshot, matches.where(F.col("generation") == snapshot.seal.generation))
+        for snapshot in snapshots
+        if snapshot.seal.generation in origins
+    ]
+
+
 def _stored_texts(snapshot: Snapshot, matches: DataFrame) -> DataFrame:
     """The `text` behind each match that stems from this snapshot.
 

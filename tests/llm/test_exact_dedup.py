@@ -69,8 +69,33 @@ def test_filters_stop_nearly_all_new_digests_and_a_snapshot_can_be_reopened(spar
         Snapshot.open(docs, path)
     seal_snapshot(docs, path)
     snapshot = Snapshot.open(docs, path)
-    assert screen(snapshot.read("buckets"), snapshot, n_lanes=3).count() == 3000
-    assert screen(spark.range(10_000).toDF("digest"), snapshot).count() < 100
+    assert screen(snapshot.read("buckets"), [snapshot], n_lanes=3).count() == 3000
+    assert screen(spark.range(10_000).toDF("digest"), [snapshot]).count() < 100
+    with pytest.raises(ValueError, match="sealed against"):
+        seal_snapshot(docs, str(tmp_path / "next"), [snapshot, snapshot])
+
+
+def test_snapshots_of_any_sizes_share_the_shuffles_of_a_load(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(exact_dedup, "BUCKET_DIGESTS", 16)
+    snapshots = []
+    for size in (10, 0, 40, 200):
+        docs = documents(f"text {n} of {size}" for n in range(size))
+        snapshots.append(seal_snapshot(docs, str(tmp_path / str(size)), snapshots))
+    assert [snapshot.seal.n_buckets for snapshot in snapshots] == [1, 1, 4, 16]
+    stored = {row for one in snapshots for row in tuples(one.new_texts(), "origin", "digest")}
+    digests = table("digest bigint", [(digest,) for _, digest in stored])
+
+    def screened(n_lanes: int) -> tuple[int, list[tuple]]:
+        positives = screen(digests, snapshots, n_lanes)
+        plan = positives._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("FlatMapCoGroupsInArrow"), tuples(positives)
+
+    n_passes, positives = screened(16)
+    assert n_passes == 1 and stored <= set(positives)
+    assert len(set(positives)) == len(positives) < len(stored) + 15
+    assert screened(4) == (2, positives)
+    monkeypatch.setattr(exact_dedup, "SNAPSHOTS_PER_PASS", 1)
+    assert screened(3) == (4, positives)
 
 
 def test_a_load_reads_only_the_old_documents_that_it_matches(spark, tmp_path):
