@@ -10,7 +10,8 @@ batch, the store's answer for a key tells what to do:
 
 A stamp that lies well after its own logging is *early*. In the store it would either drag the
 watermark along or stay until its time came, which for a clock set to another era is never. So early
-rows are looked up too, and their hours are noted, since the store cannot vouch for those.
+rows are looked up too, and their hours are noted, since the store cannot vouch for those. Nor can it
+for the hours of rows that another job or an earlier checkpoint stored, so those are noted as well.
 
 An orderly stream thus never reads its table, and the store holds only the keys of the last hours.
 """
@@ -29,6 +30,7 @@ from quotemill.functions.times import (
 from quotemill.operators.incremental import new_quotes
 from quotemill.operators.rows import QUOTE_KEY, with_parsed
 from quotemill.session import materialize
+from quotemill.sinks.table import Table
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.streaming.batches import for_each_batch, writer_of
 
@@ -53,10 +55,9 @@ def stream_dedup_bounded(
         if n_early:
             hours = firsts.where("is_early").select("hour")
             early_hours.replace(early_hours.read().union(hours).distinct(), label)
+        _note_foreign_hours(seen, early_hours, writer_of(label))
         firsts = firsts.join(early_hours.read().withColumn("noted", F.lit(True)), "hour", "left")
-        # The store knows nothing of rows that were written before its checkpoint began.
-        knows_table = set(map(writer_of, seen.labels())) <= {writer_of(label)}
-        is_sure = F.isnotnull("is_new") & F.isnull("noted") & knows_table
+        is_sure = F.isnotnull("is_new") & F.isnull("noted")
         doubtful = firsts.where(~is_sure)
         unseen = new_quotes(doubtful, seen.read_same_hours(doubtful))
         seen.append(firsts.where(is_sure).unionByName(unseen), label)
@@ -67,6 +68,16 @@ def stream_dedup_bounded(
     return for_each_batch(both, warehouse, "dedup_bounded", write).outputMode("update")
 
 
+def _note_foreign_hours(seen: Table, noted: Table, writer: str) -> None:
+    """Add the hours of the rows that others wrote to `seen`, reading each of their commits once."""
+    foreign = [c for c in seen.current(seen.commits()) if writer_of(c.label) != writer]
+    done, labels = noted.labels(), [f"{writer}-after-{commit.token}" for commit in foreign]
+    n_noted = max((n for n, label in enumerate(labels, 1) if label in done), default=0)
+    if unnoted := foreign[n_noted:]:
+        hours = seen.read_commits(unnoted).select(hour_number("ts"))
+        noted.replace(noted.read().union(hours).distinct(), labels[-1])
+
+
 def _is_early() -> Column:
     return ~(seconds_between("logged_at", "ts") <= HOUR_SECONDS).eqNullSafe(True)
 

@@ -87,6 +87,17 @@ def test_a_new_checkpoint_does_not_trust_its_empty_state(feed, warehouse):
     assert tuples(seen.read(), "buy") == [("new",), ("stored",)]
 
 
+def test_only_the_hours_that_others_wrote_to_are_looked_up(feed, warehouse):
+    seen = warehouse.ensure_table("first_seen")
+    seen.append(table(seen.spec.schema, [("A", at(), at(), "stored", None)]))
+    feed(stream_dedup_bounded, logged(0, ("A", at(), "repeat")), stops=False)
+    with unreadable(Path(warehouse.root).glob("first_seen/*/*/*.parquet")):
+        feed(stream_dedup_bounded, logged(1, ("A", at(0, 1), "new")), stops=False)
+    seen.append(table(seen.spec.schema, [("A", at(0, 2), at(), "meanwhile", None)]))
+    feed(stream_dedup_bounded, logged(2, ("A", at(0, 2), "repeat")))
+    assert tuples(seen.read(), "buy") == [("meanwhile",), ("new",), ("stored",)]
+
+
 @pytest.mark.parametrize("day_0", FIRST_DAYS)
 def test_a_silence_raises_one_alert_that_quotes_end_or_withdraw(day_0, feed, warehouse):
     def stored() -> list[tuple]:
