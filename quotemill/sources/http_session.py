@@ -4,10 +4,11 @@ import threading
 from collections.abc import Callable, Mapping
 from http.client import HTTPConnection, HTTPResponse, HTTPSConnection
 from ssl import SSLError
+from string import punctuation
 from typing import Any, Self
-from urllib.parse import urljoin, urlsplit
+from urllib.parse import quote, urljoin, urlsplit
 
-from quotemill.sources.transport import Reply
+from quotemill.sources.transport import Busy, Reply, http_reply
 
 MAX_IDLE_CONNECTIONS = 256
 MAX_REDIRECTS = 10
@@ -39,13 +40,12 @@ class HttpSession:
         while self._idle:
             self._idle.pop()[1].close()
 
-    def __call__(self, request: Mapping[str, Any], try_no: int) -> Reply:
+    def __call__(self, request: Mapping[str, Any], try_no: int) -> Reply | Busy:
         url = request["url"]
         for _ in range(MAX_REDIRECTS + 1):
             response, content = self._get(url)
             if response.status not in _REDIRECTS or "Location" not in response.headers:
-                charset = response.headers.get_content_charset("utf-8")
-                return Reply(response.status, content.decode(charset, "replace"))
+                return http_reply(response.status, response.headers, content)
             url = urljoin(url, response.headers["Location"])
         raise ConnectionError(f"more than {MAX_REDIRECTS} redirects")
 
@@ -53,7 +53,8 @@ class HttpSession:
         scheme, host, path, query, _ = urlsplit(url)
         if scheme not in self._connection_types:
             raise ValueError("only http and https URLs are fetched")
-        site, target = (scheme, host.lower()), (path or "/") + (query and f"?{query}")
+        site = scheme, host.lower()
+        target = quote((path or "/") + (query and f"?{query}"), safe=punctuation)
         if kept := self._take_idle(site):
             try:
                 return self._exchange(site, kept, target)

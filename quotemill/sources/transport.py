@@ -3,12 +3,19 @@
 Each host's requests are dealt into a fixed number of *lanes*, and Spark sends every lane to one
 task, which keeps one of its requests in flight. So the limit per host holds over the whole cluster
 without any coordination, and a task overlaps the waits of all the lanes that it has.
+
+Every try at a host that is down would take its whole timeout. So a task can let such a host *rest*:
+its requests are then given up untried, but for an occasional probe.
 """
 
+import threading
+import time
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from email.message import Message
+from email.utils import mktime_tz, parsedate_tz
 from functools import partial
 from itertools import batched
 from typing import Any, NamedTuple
@@ -25,6 +32,7 @@ from quotemill.lanes import Later, deal_lanes, run_in_lanes
 from quotemill.session import ship_with_tasks
 
 FIRST_ERROR_STATUS = 400
+RESTING = "not tried: the host keeps failing"
 _RESULT = "tries int, status int, body string, error string"
 _REPLIES_PER_BATCH = 256
 
@@ -36,27 +44,39 @@ class Reply(NamedTuple):
     body: str | None = None
 
 
+class Busy(NamedTuple):
+    """An error reply that asks for a pause before the next try."""
+
+    status: int
+    body: str | None
+    wait_seconds: float
+
+
 # Called with a request row and the number of the try, from 1. An exception counts as a timeout.
-Fetcher = Callable[[Mapping[str, Any], int], Reply]
+Fetcher = Callable[[Mapping[str, Any], int], Reply | Busy]
 
 
 @dataclass(frozen=True)
 class Pooled:
     """A transport for which each task opens one session, shared by up to `n_threads` requests.
 
-    No host gets more than `per_host` requests at a time, however many tasks there are.
+    No host gets more than `per_host` requests at a time, however many tasks there are. With
+    `max_failures`, a host that fails that many of a task's tries in a row is only probed, once in
+    `rest_seconds`, until it answers.
     """
 
     open_session: Callable[[], AbstractContextManager[Fetcher]]
     per_host: int = 4
     n_threads: int = 32
+    max_failures: int = 0
+    rest_seconds: float = 60.0
 
     def __post_init__(self) -> None:
         if min(self.per_host, self.n_threads) < 1:
             raise ValueError("fetching needs at least one connection per host and one thread")
 
     @classmethod
-    def around(cls, fetcher: Fetcher, **limits: int) -> "Pooled":
+    def around(cls, fetcher: Fetcher, **limits: float) -> "Pooled":
         """For a fetcher that keeps nothing between requests."""
         return cls(partial(nullcontext, fetcher), **limits)
 
@@ -66,11 +86,50 @@ Transport = Fetcher | Pooled
 
 @dataclass(frozen=True)
 class RetryRule:
-    """Retry timeouts and `statuses` up to `retries` times, doubling the wait each time."""
+    """Retry timeouts and `statuses` up to `retries` times, doubling the wait each time.
+
+    A site that asks for a longer pause gets it, up to `max_asked_seconds`.
+    """
 
     retries: int = 5
     first_wait_seconds: float = 1.0
     statuses: tuple[int, ...] = (500, 502, 503, 504)
+    max_asked_seconds: float = 300.0
+
+    def is_failure(self, reply: Reply | Busy) -> bool:
+        return reply.status is None or reply.status in self.statuses
+
+    def wait_seconds(self, reply: Reply | Busy, try_no: int) -> float:
+        asked = min(reply.wait_seconds, self.max_asked_seconds) if isinstance(reply, Busy) else 0
+        return max(self.first_wait_seconds * 2 ** (try_no - 1), asked)
+
+
+class HostBreakers:
+    """Which hosts one task has found to be down. The task's threads share it."""
+
+    def __init__(self, max_failures: int, rest_seconds: float):
+        self._max_failures, self._rest_seconds = max_failures, rest_seconds
+        self._n_failures: dict[str, int] = {}
+        self._probe_at: dict[str, float] = {}
+        self._lock = threading.Lock()
+
+    def admit(self, host: str) -> bool:
+        """Whether to make a try now. A try at a resting host is its probe, and renews the rest."""
+        with self._lock:
+            if host in self._probe_at:
+                if time.monotonic() < self._probe_at[host]:
+                    return False
+                self._probe_at[host] = time.monotonic() + self._rest_seconds
+            return True
+
+    def note(self, host: str, failed: bool) -> None:
+        with self._lock:
+            streak = self._n_failures.pop(host, 0) + 1
+            self._probe_at.pop(host, None)
+            if failed and self._max_failures:
+                self._n_failures[host] = streak
+                if streak >= self._max_failures:
+                    self._probe_at[host] = time.monotonic() + self._rest_seconds
 
 
 @dataclass(frozen=True)
@@ -79,15 +138,33 @@ class HttpTransport:
 
     timeout_seconds: float = 10.0
 
-    def __call__(self, request: Mapping[str, Any], try_no: int) -> Reply:
+    def __call__(self, request: Mapping[str, Any], try_no: int) -> Reply | Busy:
         if urlsplit(request["url"]).scheme not in ("http", "https"):
             raise ValueError("only http and https URLs are fetched")
         try:
             with urllib.request.urlopen(request["url"], timeout=self.timeout_seconds) as response:
-                charset = response.headers.get_content_charset("utf-8")
-                return Reply(response.status, response.read().decode(charset, "replace"))
+                return http_reply(response.status, response.headers, response.read())
         except HTTPError as error:
-            return Reply(error.code)
+            return http_reply(error.code, error.headers)
+
+
+def http_reply(status: int, headers: Message, content: bytes | None = None) -> Reply | Busy:
+    """An answer with its text, and the pause that `Retry-After` names in seconds or as a date."""
+    body = None if content is None else _decoded(content, headers.get_content_charset("utf-8"))
+    asked = str(headers.get("Retry-After", "")).strip() if status >= FIRST_ERROR_STATUS else ""
+    if asked.isdecimal():
+        return Busy(status, body, float(asked))
+    if date := parsedate_tz(asked):
+        return Busy(status, body, mktime_tz(date) - time.time())
+    return Reply(status, body)
+
+
+def _decoded(content: bytes, charset: str) -> str:
+    """An unknown charset is read as UTF-8. Python knows the Thai "windows-874" only as "cp874"."""
+    try:
+        return content.decode(charset.replace("windows-", "cp"), "replace")
+    except LookupError:
+        return content.decode("utf-8", "replace")
 
 
 def recorded_poll(request: Mapping[str, Any], try_no: int) -> Reply:
@@ -146,8 +223,9 @@ def _fetch(
 
     def fetch_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with pooled.open_session() as session:
+            hosts = HostBreakers(pooled.max_failures, pooled.rest_seconds)
             calls = (
-                ((request["host"], request["lane"]), partial(_try, request, 1, session, rule))
+                ((request["host"], request["lane"]), partial(_try, request, session, rule, hosts))
                 for batch in batches
                 for request in batch.to_pylist()
             )
@@ -158,12 +236,25 @@ def _fetch(
     return deal_lanes(dealt, n_tasks, ["host", "lane"], keep[0]).mapInArrow(fetch_partition, schema)
 
 
-def _try(request: dict[str, Any], try_no: int, fetcher: Fetcher, rule: RetryRule) -> dict | Later:
+def _try(
+    request: dict[str, Any],
+    fetcher: Fetcher,
+    rule: RetryRule,
+    hosts: HostBreakers,
+    so_far: dict[str, Any] | None = None,
+) -> dict | Later:
+    """Make a request's next try. If its host rests, it ends with the result that it has so far."""
+    so_far = so_far or {"tries": 0, "status": None, "body": None, "error": RESTING}
+    if not hosts.admit(request["host"]):
+        return request | so_far
+    try_no = so_far["tries"] + 1
     try:
         reply, error = fetcher(request, try_no), None
     except Exception as failure:
         reply, error = Reply(None), repr(failure)
-    if try_no <= rule.retries and (reply.status is None or reply.status in rule.statuses):
-        again = partial(_try, request, try_no + 1, fetcher, rule)
-        return Later(rule.first_wait_seconds * 2 ** (try_no - 1), again)
-    return request | {"tries": try_no, "status": reply.status, "body": reply.body, "error": error}
+    hosts.note(request["host"], rule.is_failure(reply))
+    result = {"tries": try_no, "status": reply.status, "body": reply.body, "error": error}
+    if try_no <= rule.retries and rule.is_failure(reply):
+        again = partial(_try, request, fetcher, rule, hosts, result)
+        return Later(rule.wait_seconds(reply, try_no), again)
+    return request | result

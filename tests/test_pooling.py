@@ -4,6 +4,7 @@ import threading
 import time
 from contextlib import contextmanager
 from email.message import Message
+from email.utils import formatdate
 from functools import partial
 from itertools import accumulate
 from types import SimpleNamespace
@@ -15,7 +16,17 @@ from quotemill.lanes import Later, deal_lanes, run_in_lanes
 from quotemill.sinks.delivery import send
 from quotemill.sources import http_session
 from quotemill.sources.http_session import HttpSession
-from quotemill.sources.transport import Pooled, Reply, RetryRule, fetch_pages, host
+from quotemill.sources.transport import (
+    RESTING,
+    Busy,
+    HostBreakers,
+    Pooled,
+    Reply,
+    RetryRule,
+    fetch_pages,
+    host,
+    http_reply,
+)
 from tests.builders import at, table
 from tests.comparison import tuples
 
@@ -96,6 +107,61 @@ def test_a_retrying_site_delays_no_other():
     assert sorted(tries for _, tries in in_order) == [1] * 40 + [3] * 40
 
 
+def test_a_host_that_is_down_costs_a_few_tries_and_every_request_keeps_its_row():
+    def fetch(request, try_no):
+        return Reply(None if "down" in request["url"] else 404)
+
+    urls = ["http://down.example/", "http://empty.example/"] * 500
+    pooled = Pooled.around(fetch, per_host=1, max_failures=5)
+    fetched = fetch_pages(pages_at(*urls), pooled, RetryRule(first_wait_seconds=0.2))
+    assert tuples(fetched.groupBy(host(), "tries", "outcome", "error").count()) == [
+        ("down.example", 0, "gave_up", RESTING, 495),
+        ("down.example", 1, "gave_up", None, 5),
+        ("empty.example", 1, "failed", None, 500),
+    ]
+
+
+def test_a_resting_host_gets_one_probe_and_all_tries_once_it_answers():
+    hosts = HostBreakers(max_failures=2, rest_seconds=0.5)
+    for failed in (True, False, True):
+        hosts.note("a", failed)
+    assert hosts.admit("a")
+    hosts.note("a", True)
+    assert not hosts.admit("a") and hosts.admit("b")
+    time.sleep(0.6)
+    assert [hosts.admit("a"), hosts.admit("a")] == [True, False]
+    hosts.note("a", False)
+    assert [hosts.admit("a"), hosts.admit("a")] == [True, True]
+
+
+def headers_with(name: str, value: str) -> Message:
+    headers = Message()
+    headers[name] = value
+    return headers
+
+
+def test_a_site_gets_the_pause_that_it_asks_for_within_a_limit():
+    def wait(asked: str) -> float:
+        return RetryRule().wait_seconds(http_reply(503, headers_with("Retry-After", asked)), 3)
+
+    asked = ["30", "1", "9" * 400, "-5", "soon", "", formatdate(0, usegmt=True)]
+    assert list(map(wait, asked)) == [30, 4, 300, 4, 4, 4, 4]
+    assert wait(formatdate(time.time() + 100, usegmt=True)) == pytest.approx(100, abs=5)
+
+    def fetch(request, try_no):
+        first_at = request.setdefault("first_at", time.monotonic())
+        return Busy(503, None, 0.4) if try_no == 1 else Reply(200, str(time.monotonic() - first_at))
+
+    fetched = fetch_pages(pages_at("http://busy.example/"), fetch, RetryRule(first_wait_seconds=0))
+    assert float(fetched.first().html) >= 0.4
+
+
+@pytest.mark.parametrize("declared, actual", [("windows-874", "cp874"), ("no-such", "utf-8")])
+def test_a_page_is_read_whatever_charset_it_declares(declared, actual):
+    headers = headers_with("Content-Type", f"text/html; charset={declared}")
+    assert http_reply(200, headers, "ทอง".encode(actual)) == Reply(200, "ทอง")
+
+
 def test_a_hanging_channel_delays_no_other():
     def sender(alert_id, channel, message):
         time.sleep(1.0 if channel == "hanging" else 0)
@@ -145,6 +211,7 @@ def test_a_session_reuses_replaces_and_closes_its_connections(monkeypatch):
         assert get("a.example?q=1") == Reply(200, "ทอง /?q=1")
         assert get("A.example/to/https://b.example/moved") == Reply(200, "ทอง /moved")
         assert [len(connection.targets) for connection in made] == [2, 1]
+        assert get("a.example/ท%20 ?q=[1]").body == "ทอง /%E0%B8%97%20%20?q=[1]"
 
         made[0].close()
         assert get("a.example/again").status == get("c.example/").status == 200
