@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotemill.functions.times import hour_number
+from quotemill.jobs.progress import backlog
 from quotemill.operators.curve import with_curve
 from quotemill.session import materialize, ship_with_tasks, spread
 from quotemill.sinks.files import open_location
+from quotemill.sinks.table import Table
 from quotemill.sinks.warehouse import Warehouse
 
 # A table gets about this many row groups, and more only once they would grow too large.
@@ -40,12 +42,41 @@ def write_curve_clustered(
     row groups whose Parquet statistics allow a match. Unless `group_rows` is given, the size of a
     row group follows that of the table.
     """
+    table = _sized_for(quotes, warehouse, group_rows)
+    table.replace(_along_curve(quotes))
+    return table.read().drop("curve")
+
+
+def update_curve_layout(warehouse: Warehouse, group_rows: int = 0) -> DataFrame:
+    """Bring `curve_quotes` up to the warehouse's quotes, laying out only those loaded since.
+
+    They are appended along a curve through their own ranks, so neither later times nor drifting
+    prices pile up at an edge, and no old file is read. The first call lays out all quotes. So does
+    one that has more to add after a repair of the quotes or after `write_curve_clustered`, which
+    is the way to merge many small updates.
+    """
+    quotes, copy = map(warehouse.ensure_table, ("quotes", "curve_quotes"))
+    if new := backlog(warehouse, "quotes", copy):
+        # A write without a label does not say which loads it covers.
+        if new.appended is None or not copy.commits()[-1].label:
+            covered = quotes.current(quotes.commits()[: new.commits[-1].number])
+            rows, write = quotes.read_commits(covered), Table.replace
+        else:
+            rows, write = new.appended, Table.append
+        write(_sized_for(rows, warehouse, group_rows), _along_curve(rows), new.label)
+    return copy.read().drop("curve")
+
+
+def _sized_for(quotes: DataFrame, warehouse: Warehouse, group_rows: int) -> Table:
     if not group_rows:
         group_rows = min(max(quotes.count() // _WANTED_GROUPS, _FEWEST_ROWS), _MOST_ROWS)
     table = warehouse.ensure_table("curve_quotes")
     table.spec = replace(table.spec, group_rows=group_rows)
-    table.replace(with_curve(spread(quotes), F.unix_seconds("ts"), F.col("sell")))
-    return table.read().drop("curve")
+    return table
+
+
+def _along_curve(quotes: DataFrame) -> DataFrame:
+    return with_curve(spread(quotes), F.unix_seconds("ts"), F.col("sell"))
 
 
 def lookup_costs(stored: DataFrame) -> DataFrame:

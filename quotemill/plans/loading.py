@@ -121,8 +121,17 @@ def write_curve_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.write_curve_clustered(quotes, new_warehouse(spark))
 
 
+def update_curve_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Such a copy after a load from the raw log, of which only the new quotes were laid out."""
+    warehouse = new_warehouse(spark, data_dir, quotes="stored_quotes")
+    layout.update_curve_layout(warehouse)
+    raw = load_for_parsing(spark, data_dir, "raw_quotes")
+    loads.load_raw_log(raw, load(spark, data_dir, "instruments"), warehouse)
+    return layout.update_curve_layout(warehouse)
+
+
 def lookup_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many row groups of that copy a lookup of each hour and of each price band must read."""
+    """How many row groups of the curve layout a lookup of each hour and price band must read."""
     return layout.lookup_costs(write_curve_clustered(spark, data_dir))
 
 

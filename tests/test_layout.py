@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.jobs.layout import lookup_costs, write_curve_clustered
+from quotemill.jobs.layout import lookup_costs, update_curve_layout, write_curve_clustered
 from quotemill.operators.curve import with_hilbert_index
 from quotemill.sinks.warehouse import Warehouse
+from tests import builders
 from tests.builders import START, at
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, tuples
+from tests.stops import run_with_stops, unreadable
 
 N_QUOTES, GROUP_ROWS = 100_000, 200
 
@@ -57,6 +59,30 @@ def test_spark_reads_little_for_an_hour_for_a_price_band_and_least_for_both(stor
     assert rows_scanned(stored.where(hour & band)) < N_QUOTES / 100
 
 
+def test_a_load_is_laid_out_alone_and_skips_as_well_though_prices_have_moved(stored, warehouse):
+    quotes = warehouse.ensure_table("quotes")
+    quotes.append(builders.quotes(("A", at(-30), 0.1, 0.2)))
+    update_curve_layout(warehouse)
+    old_files = list(Path(warehouse.root).rglob("*.parquet"))
+    quotes.append(stored)
+    with unreadable(old_files):
+        copy, _ = run_with_stops(lambda: update_curve_layout(warehouse, GROUP_ROWS))
+    assert_same_rows(update_curve_layout(warehouse), quotes.read())
+    assert rows_scanned(copy.where(F.col("ts").between(at(5, 10), at(5, 11)))) < N_QUOTES / 10
+    assert rows_scanned(copy.where(F.col("sell").between(100, 110))) < N_QUOTES / 10
+
+
+def test_an_update_after_a_rewrite_of_either_table_doubles_no_quote(warehouse):
+    quotes, rows = warehouse.ensure_table("quotes"), builders.quotes(*[("A", at(), 1.0, 2.0)] * 2)
+    quotes.append(rows.where("seq = 1"))
+    update_curve_layout(warehouse)
+    quotes.append(rows.where("seq = 2"))
+    write_curve_clustered(quotes.read(), warehouse)
+    assert tuples(update_curve_layout(warehouse), "seq") == [(1,), (2,)]
+    quotes.replace(rows.where("seq = 2"))
+    assert tuples(update_curve_layout(warehouse), "seq") == [(2,)]
+
+
 def test_reported_costs_are_those_of_the_parquet_statistics(stored, root):
     footers = [pq.read_metadata(path) for path in root.rglob("*.parquet")]
     groups = [footer.row_group(n) for footer in footers for n in range(footer.num_row_groups)]
