@@ -8,6 +8,9 @@ So the cost of a dead channel does not grow with its backlog. A message is parke
 rewritten, the breaker's own row holds the probe, and parked messages are read only in a run in
 which their channel has recovered.
 
+A message that the service refuses for its own content would fail every probe. It can be set aside
+as a *dead letter* instead, so that it does not hold up its channel; `recovery` sends those again.
+
 Every write is labelled with its run, and the breakers come last. A run that was stopped is thus
 finished by the next call, from the attempts that it had logged.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.alerts import notices
 from quotemill.operators.rows import first_per_key
 from quotemill.session import materialize, scratch_scope
-from quotemill.sinks.courier import WAVE_MARK, Courier, got_through
+from quotemill.sinks.courier import WAVE_MARK, Courier, got_through, settles
 from quotemill.sinks.delivery import MESSAGE, Sender, newly_queued
 from quotemill.sinks.table import Commit, Table
 from quotemill.sinks.warehouse import Warehouse
@@ -47,6 +50,11 @@ class Run(NamedTuple):
         match = _LABEL.fullmatch(commit.label)
         return match and cls(*map(int, match.groups()))
 
+    @classmethod
+    def latest(cls, table: Table) -> "Run":
+        """The last run that wrote to a table; run 0 if none has."""
+        return next(filter(None, map(cls.of, reversed(table.commits()))), cls(0, 0))
+
 
 def retry_parked_alerts(
     warehouse: Warehouse,
@@ -55,6 +63,7 @@ def retry_parked_alerts(
     max_rest_runs: int = 2**20,
     try_all_new: bool = False,
     wave_size: int = 10_000,
+    max_refusals: int = 0,
 ) -> int:
     """Send each due channel what it is owed, oldest first, and park the rest at its first failure.
 
@@ -62,17 +71,22 @@ def retry_parked_alerts(
     `max_rest_runs`. With `try_all_new`, every new message gets one attempt whatever the state of
     its channel, and only retries wait for the breaker. A channel's attempts are logged after every
     `wave_size` messages that it is sent in order. Returns the number of the run.
+
+    Up to `max_refusals` messages in a row that are refused for their content go to `dead_letters`.
+    One more in the same wave trips the breaker, so a channel that refuses all keeps its backlog.
     """
     if max_rest_runs < 1:
         raise ValueError("a failing channel rests for at least one run")
     if wave_size < 1:
         raise ValueError("a wave holds at least one message")
+    if not 0 <= max_refusals < wave_size:
+        raise ValueError("max_refusals must be from 0 to below wave_size")
     outbox, log, parked, breakers = map(warehouse.ensure_table, _TABLES)
-    last = Run.of(breakers.commits()[-1]) if breakers.commits() else Run(0, 0)
-    begun = (run for run in map(Run.of, log.commits()) if run and run.number > last.number)
-    run = next(begun, Run(last.number + 1, len(outbox.commits())))
-    courier, has_new = Courier(log, sender, clock, run.number), run.n_queued > last.n_queued
-    tripped = breakers.read()
+    dead_letters = warehouse.ensure_table("dead_letters")
+    last, begun = Run.latest(breakers), Run.latest(log)
+    run = begun if begun.number > last.number else Run(last.number + 1, len(outbox.commits()))
+    courier = Courier(log, sender, clock, run.number, max_refusals)
+    tripped, has_new = breakers.read(), run.n_queued > last.n_queued
     due = tripped.where(F.col("next_run") <= run.number)
     # The first run must leave its mark in the log even if it has nothing to send.
     if last.number and not has_new and due.isEmpty():
@@ -84,22 +98,28 @@ def retry_parked_alerts(
         new = notices(newly_queued(outbox, last.n_queued, run.n_queued), elsewhere)
         agenda = materialize(_agenda(new, tripped, due, elsewhere))
 
-        ready = agenda.where(~F.col("delivered") & (~F.col("is_held") | try_all_new))
+        ready = agenda.where(~F.col("settled") & (~F.col("is_held") | try_all_new))
         if has_new and not try_all_new:
             agenda = _with_outcome(agenda, courier.send_in_order(ready, run.label, wave_size))
         else:
             agenda = _with_outcome(agenda, courier.send_all(ready, run.label))
         if has_new:
-            left = agenda.where("NOT is_probe AND NOT delivered")
+            left = agenda.where("NOT is_probe AND NOT settled")
             parked.append(left.withColumn("parked_run", F.lit(run.number)), run.label)
 
-        stuck = agenda.where("NOT delivered AND NOT is_held").select(*MESSAGE)
-        recovered = agenda.where("is_probe AND delivered")
-        if since_run := recovered.agg(F.min("since_run")).first()[0]:
-            backlog = materialize(_backlog(recovered, since_run, parked, log))
-            attempts = courier.send_in_order(backlog, f"{run.label}-backlog", wave_size)
-            sent = _with_outcome(backlog, attempts)
-            stuck = stuck.union(sent.where("NOT delivered").select(*MESSAGE))
+        stuck = agenda.where("NOT settled AND NOT is_held").select(*MESSAGE)
+        answered = F.col("is_probe") & F.col("settled")
+        tally = F.min(F.when(answered, F.col("since_run"))), F.count_if("set_aside")
+        since_run, n_refused = agenda.agg(*tally).first()
+        if n_refused:
+            dead_letters.append(_refused(agenda, run), run.label)
+        if since_run:
+            label = f"{run.label}-backlog"
+            backlog = materialize(_backlog(agenda.where(answered), since_run, parked, log))
+            sent = _with_outcome(backlog, courier.send_in_order(backlog, label, wave_size))
+            stuck = stuck.union(sent.where("NOT settled").select(*MESSAGE))
+            if not _refused(sent, run).isEmpty():
+                dead_letters.append(_refused(sent, run), label)
 
         resting = tripped.where(F.col("next_run") > run.number)
         failing = _tripped_by(stuck, due, run.number, max_rest_runs)
@@ -108,7 +128,10 @@ def retry_parked_alerts(
 
 
 def retry_report(warehouse: Warehouse) -> DataFrame:
-    """Each notice of the runs: its attempts, and when it was delivered or is next due."""
+    """Each notice of the runs: its attempts, and when it was delivered or is next due.
+
+    A dead letter is due in no run.
+    """
     _, log, parked, breakers = map(warehouse.ensure_table, _TABLES)
     attempts = log.read_commits([commit for commit in log.commits() if Run.of(commit)])
     schedule = breakers.read().select("channel", "next_run")
@@ -118,9 +141,10 @@ def retry_report(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.count("run_no").alias("n_attempts"),
             F.min(F.when(got_through(), F.col("run_no"))).alias("delivered_run"),
+            F.bool_or(settles()).alias("settled"),
         )
         .join(schedule, "channel", "left")
-        .withColumn("next_run", F.when(F.isnull("delivered_run"), F.col("next_run")))
+        .withColumn("next_run", F.when(~F.col("settled"), F.col("next_run")))
         .select("alert_id", "channel", "n_attempts", "delivered_run", "next_run")
     )
 
@@ -128,30 +152,36 @@ def retry_report(warehouse: Warehouse) -> DataFrame:
 def _agenda(new: DataFrame, tripped: DataFrame, due: DataFrame, elsewhere: DataFrame) -> DataFrame:
     """The owed new notices, held if their channel is tripped, and each due channel's probe."""
     held = tripped.select("channel", F.lit(True).alias("is_held"))
-    settled = elsewhere.where(got_through()).select("alert_id", F.lit(True).alias("delivered"))
+    settled = elsewhere.where(got_through()).select("alert_id", F.lit(True).alias("settled"))
     probes = due.join(settled.distinct(), "alert_id", "left").withColumn("is_probe", F.lit(True))
     return (
         new.where(~F.col("delivered"))
         .join(held, "channel", "left")
         .unionByName(probes, allowMissingColumns=True)
-        .select(*MESSAGE, "since_run", "is_held", "is_probe", "delivered")
+        .select(*MESSAGE, "since_run", "is_held", "is_probe", "settled")
         .fillna(False)
     )
 
 
 def _with_outcome(messages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Mark as `delivered` also the messages that these attempts got through."""
-    tried = messages.join(attempts.select("alert_id", "status"), "alert_id", "left")
-    return materialize(tried.withColumn("delivered", F.col("delivered") | got_through()))
+    """Mark as `settled` also the messages that these attempts got through or set aside."""
+    outcomes = attempts.select("alert_id", "status", "error", "set_aside")
+    tried = messages.join(outcomes, "alert_id", "left")
+    return materialize(tried.withColumn("settled", F.col("settled") | settles()))
+
+
+def _refused(tried: DataFrame, run: Run) -> DataFrame:
+    return tried.where("set_aside").withColumn("refused_run", F.lit(run.number))
 
 
 def _attempts_of_other_jobs(log: Table, run: Run) -> DataFrame:
     """What others logged. The first run settles all that came before it, once and for all."""
-    commits = log.commits() if run.number == 1 else _commits_since(log, 1)
+    commits = log.commits() if run.number == 1 else commits_since(log, 1)
     return log.read_commits([commit for commit in commits if not Run.of(commit)])
 
 
-def _commits_since(table: Table, run_no: int) -> list[Commit]:
+def commits_since(table: Table, run_no: int) -> list[Commit]:
+    """The commits of any job, from the first that this run or a later one wrote."""
     commits = table.commits()
     own = (n for n, run in enumerate(map(Run.of, commits)) if run and run.number >= run_no)
     return commits[next(own, len(commits)) :]
@@ -160,12 +190,12 @@ def _commits_since(table: Table, run_no: int) -> list[Commit]:
 def _backlog(channels: DataFrame, since_run: int, parked: Table, log: Table) -> DataFrame:
     """What these channels are still owed, from only the runs since the first of them tripped."""
     held = (
-        parked.read_commits(_commits_since(parked, since_run))
+        parked.read_commits(commits_since(parked, since_run))
         .join(channels.select("channel", "since_run"), "channel")
         .where(F.col("parked_run") >= F.col("since_run"))
     )
-    delivered = log.read_commits(_commits_since(log, since_run)).where(got_through())
-    return held.join(delivered, "alert_id", "left_anti").withColumn("delivered", F.lit(False))
+    settled = log.read_commits(commits_since(log, since_run)).where(settles())
+    return held.join(settled, "alert_id", "left_anti").withColumn("settled", F.lit(False))
 
 
 def _tripped_by(stuck: DataFrame, due: DataFrame, run_no: int, max_rest_runs: int) -> DataFrame:

@@ -5,10 +5,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import alerts as alert_jobs
-from quotemill.jobs import retries
+from quotemill.jobs import recovery, retries
 from quotemill.operators import alerts, thresholds
 from quotemill.plans.rehearsal import new_warehouse
-from quotemill.sinks.delivery import recovered_rehearsal_sender, rehearsal_sender
+from quotemill.sinks.delivery import (
+    recovered_rehearsal_sender,
+    rehearsal_sender,
+    strict_rehearsal_sender,
+)
 from quotemill.sources.parquet import load
 
 # The time of the hourly check, and the operator's channel.
@@ -97,6 +101,15 @@ def retry_parked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retries.retry_report(warehouse)
 
 
+def dead_letter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each owed notice stands after one run against a service that refuses long messages."""
+    warehouse = new_warehouse(
+        spark, data_dir, alert_outbox="alert_outbox", delivery_log="delivery_log"
+    )
+    retries.retry_parked_alerts(warehouse, strict_rehearsal_sender, CHECK_CLOCK, max_refusals=3)
+    return recovery.alert_states(warehouse)
+
+
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, how many alerts got through and how fast."""
     outbox = load(spark, data_dir, "alert_outbox")

@@ -30,6 +30,11 @@ def got_through() -> Column:
     return F.col("status").eqNullSafe(DELIVERED)
 
 
+def settles() -> Column:
+    """Whether an attempt took its message off the channel's queue, delivered or set aside."""
+    return got_through() | F.col("set_aside").eqNullSafe(True)
+
+
 @dataclass(frozen=True)
 class Courier:
     """Sends through `sender`, and appends to `log` with the time and number of one run."""
@@ -37,7 +42,8 @@ class Courier:
     log: Table
     sender: Sender
     clock: datetime
-    run_no: int
+    run_no: int | None = None
+    max_refusals: int = 0
 
     def send_all(self, messages: DataFrame, label: str) -> DataFrame:
         """Try every message once, unless the label shows that this was done. Returns the log."""
@@ -57,19 +63,20 @@ class Courier:
         for n_before in count(0, wave_size):
             wave = open_queue.where(F.col("turn").between(n_before + 1, n_before + wave_size))
             waves.append(self._attempt(wave, f"{prefix}{len(waves)}", in_order=True))
-            unbroken = _channels(self.log.read_commits(waves[-1:]), _delivered() == wave_size)
+            unbroken = _channels(self.log.read_commits(waves[-1:]), _n_settled() == wave_size)
             if unbroken.isEmpty():
                 return self.log.read_commits(waves)
             open_queue = queue.join(unbroken, "channel", "left_semi")
 
     def _attempt(self, messages: DataFrame, label: str, in_order: bool) -> Commit:
-        sent = send(messages, self.sender, in_order, self.log.last_id("attempt_id"))
+        last_id = self.log.last_id("attempt_id")
+        sent = send(messages, self.sender, in_order, last_id, self.max_refusals)
         stamp = {"attempted_at": instant(self.clock), "run_no": F.lit(self.run_no)}
         return self.log.append(sent.withColumns(stamp), label)
 
 
-def _delivered() -> Column:
-    return F.count_if(got_through())
+def _n_settled() -> Column:
+    return F.count_if(settles())
 
 
 def _channels(attempts: DataFrame, condition: Column) -> DataFrame:
@@ -79,5 +86,5 @@ def _channels(attempts: DataFrame, condition: Column) -> DataFrame:
 
 def _untried(messages: DataFrame, attempts: DataFrame) -> DataFrame:
     """The messages without an attempt, of the channels without a failed one."""
-    failed = for_skewed_join(_channels(attempts, _delivered() < F.count("*")))
+    failed = for_skewed_join(_channels(attempts, _n_settled() < F.count("*")))
     return messages.join(attempts, "alert_id", "left_anti").join(failed, "channel", "left_anti")

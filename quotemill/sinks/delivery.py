@@ -10,11 +10,13 @@ outbox and of the log it accounts for. A run reads that table and the commits si
 
 import os
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from itertools import batched, count
+from math import inf
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -41,7 +43,11 @@ Sender = Callable[[int, str, str], Reply | int]
 MESSAGE = ["alert_id", "channel", "message"]
 # A task has messages on their way to this many channels at a time.
 SENDING_THREADS = 16
-_ATTEMPT = "attempt_id long, alert_id long, channel string, status int, error string"
+# The HTTP statuses that find fault with the message itself: malformed, too large, unprocessable.
+REFUSALS = (400, 413, 422)
+_ATTEMPT = (
+    "attempt_id long, alert_id long, channel string, status int, error string, set_aside boolean"
+)
 _ATTEMPTS_PER_BATCH = 4096
 
 
@@ -99,12 +105,17 @@ def _rehearsal_token(channel: str) -> str:
 
 
 def _rehearsal_post(
-    alert_id: int, channel: str, message: str, token: str | None, reachable: str = "@push.example"
+    alert_id: int,
+    channel: str,
+    message: str,
+    token: str | None,
+    reachable: str = "@push.example",
+    max_length: float = inf,
 ) -> Reply:
     if token != f"token of {channel}":
         return Reply(401, "invalid access token")
     if channel.endswith(reachable):
-        return Reply(DELIVERED)
+        return Reply(413, "message too long") if len(message) > max_length else Reply(DELIVERED)
     raise ConnectionError(f"cannot reach {channel}")
 
 
@@ -112,6 +123,8 @@ def _rehearsal_post(
 rehearsal_sender = ChannelSender(_rehearsal_post, _rehearsal_token)
 # The same after the outage of all other addresses has ended.
 recovered_rehearsal_sender = ChannelSender(partial(_rehearsal_post, reachable=""), _rehearsal_token)
+# Like the first, for a service that takes at most 1,000 characters in a message.
+strict_rehearsal_sender = ChannelSender(partial(_rehearsal_post, max_length=1000), _rehearsal_token)
 
 
 def queue_alerts(messages: DataFrame, outbox: Table, clock: datetime) -> None:
@@ -160,12 +173,19 @@ def newly_queued(outbox: Table, n_done: int, n_queued: int) -> DataFrame:
 
 
 def send(
-    messages: DataFrame, sender: Sender, in_order: bool = False, last_id: int = 0
+    messages: DataFrame,
+    sender: Sender,
+    in_order: bool = False,
+    last_id: int = 0,
+    max_refusals: int = 0,
 ) -> DataFrame:
     """One row per attempt: `status`, `error`, and the `attempt_id` given or one above `last_id`.
 
     A task serves its channels side by side. `in_order` sends a channel its messages by ascending
     `alert_id` and stops at its first failure; they then stream through a single task.
+
+    With `max_refusals`, a message that meets one of the `REFUSALS` is `set_aside`, and its channel
+    goes on. In order, that holds for so many in a row, and the next is a failure of the channel.
     """
     ship_with_tasks()
     schema = StructType.fromDDL(_ATTEMPT)
@@ -173,14 +193,18 @@ def send(
 
     def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stopped, own_ids = set(), count(last_id + 1 + TaskContext.get().partitionId(), n_tasks)
+        refused_in_a_row = Counter()
 
         def attempt(alert: dict) -> dict | None:
-            if alert["channel"] in stopped:
+            if (channel := alert["channel"]) in stopped:
                 return None
             status, error = _outcome(alert, sender)
-            if in_order and status != DELIVERED:
-                stopped.add(alert["channel"])
-            return alert | {"status": status, "error": error}
+            set_aside = status in REFUSALS and refused_in_a_row[channel] < max_refusals
+            if in_order:
+                refused_in_a_row[channel] = refused_in_a_row[channel] + 1 if set_aside else 0
+                if status != DELIVERED and not set_aside:
+                    stopped.add(channel)
+            return alert | {"status": status, "error": error, "set_aside": set_aside}
 
         alerts = (a for batch in batches for a in batch.to_pylist() if a["channel"] not in stopped)
         calls = ((alert["channel"], partial(attempt, alert)) for alert in alerts)

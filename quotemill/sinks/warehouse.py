@@ -105,9 +105,11 @@ TABLES = {
         "message string"
     ),
     "delivery_log": TableSpec(
-        f"{schemas.DELIVERY_LOG}, channel string, run_no int", optional=("channel", "run_no")
+        f"{schemas.DELIVERY_LOG}, channel string, run_no int, set_aside boolean",
+        optional=("channel", "run_no", "set_aside"),
     ),
     "parked_alerts": TableSpec(f"{_MESSAGE}, parked_run int"),
+    "dead_letters": TableSpec(f"{_MESSAGE}, refused_run int, status int, error string"),
     "channel_breakers": TableSpec(f"{_MESSAGE}, since_run int, n_failures int, next_run int"),
     # What the streams keep.
     "ingested_quotes": TableSpec(

@@ -92,6 +92,7 @@ def _rows(random: Random) -> dict[str, list[tuple]]:
         (n, pick(CODES), at(pick([1, 2])), pick(channels), at(pick([6, 7]), 0, pick([-1, 1])), "m")
         for n in ids(90)
     ]
+    outbox = [(*row[:-1], "ท" * (1000 + min(n % 4, 1))) for n, row in enumerate(outbox)]
     logged = [(pick(outbox), pick([-601, -600, 0, 5, 600, 601, 9e5])) for _ in range(120)]
     days = sorted({(pick(CODES), at(random.randrange(24, 37)).date()) for _ in range(60)})
     wholes = [0, 100, 101, -3]
