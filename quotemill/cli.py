@@ -25,6 +25,7 @@ from quotemill.jobs import (
     maintenance,
     marts,
     publish,
+    recovery,
     retries,
 )
 from quotemill.operators.alerts import Wording
@@ -75,12 +76,15 @@ BATCH_JOBS = (
     alerts.run_alerts_one_channel,
     alerts.send_outbox,
     retries.retry_parked_alerts,
+    recovery.reopen_channels,
+    recovery.resend_dead_letters,
     cycle.run_full_cycle,
     maintenance.ensure_tables,
     maintenance.answer_history_requests,
     maintenance.route_raw_log,
     maintenance.write_clustered,
     layout.write_curve_clustered,
+    layout.update_curve_layout,
     maintenance.compact_quotes,
     maintenance.repair_quotes,
     maintenance.compact_archives,
@@ -191,6 +195,7 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | CsvFold
 def _transport(spark: SparkSession, args: argparse.Namespace) -> transport.Transport:
     limits = {"per_host": args.per_host, "n_threads": args.threads}
     if not args.recorded:
+        limits["max_failures"] = args.max_failures
         if args.proxied:
             return transport.Pooled.around(transport.HttpTransport(), **limits)
         return transport.Pooled(HttpSession, **limits)
@@ -255,6 +260,11 @@ _PARAMETERS = {
             "proxied": {"action": "store_true", "help": "use the executors' proxy settings"},
             "per_host": {"type": int, "default": 4, "help": "connections to a host (default: 4)"},
             "threads": {"type": int, "default": 32, "help": "requests per task (default: 32)"},
+            "max_failures": {
+                "type": int,
+                "default": 0,
+                "help": "only probe a host after so many failed tries in a row (default: never)",
+            },
         },
         _transport,
     ),
