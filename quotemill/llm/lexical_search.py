@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from quotemill.folders import Folder
 from quotemill.llm import arrays
+from quotemill.llm.bloom import may_match
 from quotemill.llm.documents import doc_id, fold_case, prepare_for_corpus, text, text_bytes, words
 from quotemill.llm.k2_treap import PackedTreap, Treap, pack_treap
 from quotemill.operators.rows import top_per_key
@@ -151,8 +152,9 @@ def search(index: LexicalIndex, items: DataFrame, k: int = 50) -> DataFrame:
     numbered = with_running(wanted, [], ["item_id"], query=Running(F.sum, F.size("terms")))
     queries = materialize(numbered.withColumn("block", F.floor(F.col("query") / BLOCK_TERMS)))
     blocks = [row.block for row in queries.select("block").distinct().collect()] or [0]
-    ranked = [_search_block(index, queries.where(F.col("block") == block), k) for block in blocks]
-    discard(wanted, queries)
+    weights = materialize(_term_weights(index, wanted.select(F.explode("terms").alias("term"))))
+    ranked = [_search_block(index, queries.where(F.col("block") == n), weights, k) for n in blocks]
+    discard(wanted, queries, weights)
     return reduce(DataFrame.unionByName, ranked)
 
 
@@ -165,8 +167,8 @@ class _Block(NamedTuple):
     weights: np.ndarray
 
 
-def _search_block(index: LexicalIndex, queries: DataFrame, k: int) -> DataFrame:
-    block, best = _weighted(index, queries), []
+def _search_block(index: LexicalIndex, queries: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    block, best = _weighted(queries, weights), []
     # As a plain tuple, since a broadcast would name a class that the workers cannot import.
     shared = queries.sparkSession.sparkContext.broadcast(tuple(block))
     for shards in index.waves():
@@ -191,17 +193,20 @@ def _floors(block: _Block, best: DataFrame, k: int) -> np.ndarray:
     return floors
 
 
-def _weighted(index: LexicalIndex, queries: DataFrame) -> _Block:
-    """The terms of a block that can add to a score, weighted by their holders in all shards."""
-    asked = queries.select("query", F.explode("terms").alias("term"))
+def _term_weights(index: LexicalIndex, asked: DataFrame) -> DataFrame:
+    """The `weight` of each asked `term` that can add to a score, and of a few others.
+
+    One scan of the shards' term lists serves all blocks, however many there are.
+    """
     listed = index.shards.select(F.inline(F.arrays_zip("terms", "holders")).alias("term", "n"))
     weight = F.floor(1000 * F.log(F.lit(2 * index.n_docs + 2) / (2 * F.sum("n") + 1)))
-    weights = (
-        listed.join(F.broadcast(asked), "term", "left_semi")
-        .groupBy("term")
-        .agg(weight.alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+    weights = may_match(listed, asked, "term").groupBy("term").agg(weight.alias("weight"))
+    return weights.where(F.col("weight") > 0)
+
+
+def _weighted(queries: DataFrame, weights: DataFrame) -> _Block:
+    """The terms of one block that have a weight."""
+    asked = queries.select("query", F.explode("terms").alias("term"))
     table = weights.join(F.broadcast(asked), "term").toArrow().sort_by("query")
     query = table["query"].to_numpy()
     bounds = arrays.run_bounds(query)

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -94,7 +95,10 @@ def test_many_shards_and_blocks_rank_like_one_pass(spark, scoring, monkeypatch,
     index = LexicalIndex.open(spark, str(tmp_path / "index"))
     assert index.shards.count() > 9
 
+    for step in ("_term_weights", "_search_block"):
+        monkeypatch.setattr(lexical_search, step, Mock(wraps=getattr(lexical_search, step)))
     found = search(index, table(ITEMS, [*items.items(), (5, items[5]), (4, "tock")]), k=7)
+    assert lexical_search._term_weights.call_count == 1 < lexical_search._search_block.call_count
     items[4] += " tock"
     expected = [
         (item, rank, *hit)
