@@ -8,6 +8,7 @@ so a timeout set at that quote's time fires just when the instrument is overdue.
 """
 
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from functools import partial
 
 import pandas as pd
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quotemill.functions.times import DAY_SECONDS, DAYS_BEFORE_1970
+from quotemill.functions.times import DAY_SECONDS, DAYS_BEFORE_1970, local_display_time
 from quotemill.operators.alerts import advancing_quotes
 from quotemill.operators.rows import SERIES
 from quotemill.session import materialize, ship_with_tasks
+from quotemill.sinks.delivery import queue_alerts
 from quotemill.sinks.warehouse import Warehouse
 from quotemill.streaming.batches import for_each_batch
 
@@ -33,19 +35,20 @@ _ALERT_TYPES = "instrument string, last_seq long, last_tick long, state string,
 
 
 def stream_silence_alerts(
-    quotes: DataFrame, warehouse: Warehouse, silence_seconds: int = DAY_SECONDS
+    quotes: DataFrame, warehouse: Warehouse, silence_seconds: int = DAY_SECONDS, channel: str = ""
 ) -> list[DataStreamWriter]:
     """Keep in `silence_alerts` one alert for each time that an instrument fell silent.
 
     The clock is the latest time of any quote so far. An alert is "open" once the clock is more
     than `silence_seconds` past the instrument's last quote. The next quote makes it "ended", or
     "withdrawn" if that was only delayed and leaves no such gap. Late and repeated quotes are
-    ignored.
+    ignored. With a `channel`, each state that an alert takes is also queued in the outbox, once.
     """
     if silence_seconds < 1:
         raise ValueError("a silence lasts at least a second")
     ship_with_tasks()
     stretches, alerts = map(warehouse.ensure_table, ("quote_stretches", "silence_alerts"))
+    outbox = warehouse.ensure_table("alert_outbox")
     stretches.create()
 
     def condense(batch: DataFrame, label: str) -> None:
@@ -61,6 +64,9 @@ def stream_silence_alerts(
         )
         if not changes.isEmpty():
             alerts.upsert(changes, label)
+            if channel:
+                now = datetime.now(UTC).replace(microsecond=0)
+                queue_alerts(_messages(changes, channel), outbox, now)
 
     # A stretch counts as arriving at its batch's clock, so none is behind the watermark.
     changes = (
@@ -90,6 +96,23 @@ def read_silences(warehouse: Warehouse) -> DataFrame:
     return standing.drop("state").withColumn("silent_seconds", silent_seconds)
 
 
+def _messages(changes: DataFrame, channel: str) -> DataFrame:
+    """A message is known by its alert and state, so a replayed batch queues it no second time."""
+    state = F.col("state")
+    news = (
+        F.when(state == OPEN, " has been silent since ")
+        .when(state == ENDED, " quotes again after a silence since ")
+        .otherwise(" was only delayed, not silent, since ")
+    )
+    return changes.select(
+        *SERIES,
+        F.col("last_ts").alias("ts"),
+        F.lit(channel).alias("channel"),
+        F.concat_ws(":", F.lit("silence"), "last_seq", state).alias("quote_ref"),
+        F.concat("instrument", news, local_display_time("last_ts")).alias("message"),
+    )
+
+
 def _tick(time: str) -> Column:
     return F.unix_seconds(time) + _FIRST_TICK
 

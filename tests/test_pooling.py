@@ -113,7 +113,7 @@ def test_a_host_that_is_down_costs_a_few_tries_and_every_request_keeps_its_row()
 
     urls = ["http://down.example/", "http://empty.example/"] * 500
     pooled = Pooled.around(fetch, per_host=1, max_failures=5)
-    fetched = fetch_pages(pages_at(*urls), pooled, RetryRule(first_wait_seconds=0.2))
+    fetched = fetch_pages(pages_at(*urls), pooled, RetryRule(first_wait_seconds=1))
     assert tuples(fetched.groupBy(host(), "tries", "outcome", "error").count()) == [
         ("down.example", 0, "gave_up", RESTING, 495),
         ("down.example", 1, "gave_up", None, 5),

@@ -128,6 +128,20 @@ def test_a_silence_raises_one_alert_that_quotes_end_or_withdraw(day_0, feed, war
     ]
 
 
+def test_a_channel_is_told_once_of_each_turn_of_a_silence(feed, warehouse):
+    silent = [(1, "A", at(), 1.0), (2, "B", at(), 1.0), (3, "C", at(1, 1), 1.0)]
+    feed(stream_silence_alerts, arriving(*silent), channel="desk")
+    back = [(4, "A", at(1, 2), 1.0), (5, "B", at(1), 1.0)]
+    feed(stream_silence_alerts, arriving(*back), stops=False, channel="desk")
+    queued = tuples(warehouse.ensure_table("alert_outbox").read(), "alert_id", "channel", "message")
+    assert [(n, channel, text.partition(" since ")[0]) for n, channel, text in queued] == [
+        (1, "desk", "A has been silent"),
+        (2, "desk", "B has been silent"),
+        (3, "desk", "A quotes again after a silence"),
+        (4, "desk", "B was only delayed, not silent,"),
+    ]
+
+
 def test_a_hot_instrument_reaches_its_state_as_a_few_rows(feed, warehouse, short_slices):
     dense = [(n, "REF", at(second=60 * n + 90_000 * (n >= 2000)), 1.0) for n in range(3000)]
     feed(stream_silence_alerts, arriving(*dense), stops=False)
