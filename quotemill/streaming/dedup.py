@@ -10,8 +10,8 @@ batch, the store's answer for a key tells what to do:
 
 A stamp that lies well after its own logging is *early*. In the store it would either drag the
 watermark along or stay until its time came, which for a clock set to another era is never. So early
-rows are looked up too, and their hours are noted, since the store cannot vouch for those. Nor can it
-for the hours of rows that another job or an earlier checkpoint stored, so those are noted as well.
+rows are looked up too, and their hours are noted, since the store cannot vouch for those.
+The same goes for the hours of rows that another job or an earlier checkpoint stored.
 
 An orderly stream thus never reads its table, and the store holds only the keys of the last hours.
 """
