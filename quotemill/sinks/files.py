@@ -7,7 +7,8 @@ mounted folders, HDFS and the common object stores.
 
 import hashlib
 import posixpath
-from collections.abc import Iterable, Iterator
+import time
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import quote
@@ -22,8 +23,11 @@ from quotemill.folders import Folder
 from quotemill.session import ship_with_tasks
 
 MAX_NAME_BYTES = 255
-# A small file costs mostly waiting, so a task has several open.
+# In a remote store a small file costs mostly waiting, so a task has several open.
 FILES_AT_ONCE = 8
+# Threads pay once a task has waited this long for each file, beyond an allowance for hiccups.
+_SLOW_FILE_SECONDS = 0.0005
+_HICCUP_SECONDS = 0.05
 # Hadoop's names for the schemes that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _READ_BYTES = 1 << 20
@@ -51,12 +55,11 @@ def write_files(files: DataFrame, destination: str) -> None:
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_location(uri)
         write = partial(_write_whole, system, TaskContext.get().attemptNumber())
-        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
-            for batch in batches:
-                paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
-                for folder in set(map(posixpath.dirname, paths)):
-                    system.create_dir(folder)
-                yield pa.record_batch({"path": list(pool.map(write, paths, batch["content"]))})
+        for batch in batches:
+            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+            for folder in set(map(posixpath.dirname, paths)):
+                system.create_dir(folder)
+            yield pa.record_batch({"path": map_files(write, paths, batch["content"])})
 
     wanted = files.where(is_writable(F.col("path"))).select("path", F.col("content").cast("binary"))
     wanted.mapInArrow(write_partition, "path string").write.format("noop").mode("append").save()
@@ -69,8 +72,7 @@ def with_checksums(files: DataFrame, folder: str) -> DataFrame:
     @F.arrow_udf("n_bytes bigint, sha256 string")
     def measured(paths: pa.Array) -> pa.Array:
         system, root = open_location(uri)
-        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
-            found = list(pool.map(partial(_measure, system, root), paths.to_pylist()))
+        found = map_files(partial(_measure, system, root), paths.to_pylist())
         return pa.array(found, pa.struct({"n_bytes": pa.int64(), "sha256": pa.string()}))
 
     path = F.when(is_writable(F.col("path")), F.col("path"))
@@ -79,6 +81,19 @@ def with_checksums(files: DataFrame, folder: str) -> DataFrame:
     return read.select(*files.columns, "_file.*")
 
 
+def map_files(action: Callable, *columns: Iterable) -> list:
+    """Like `map`, for an action on files. It goes on in threads if the store makes it wait."""
+    calls, results = zip(*columns), []
+    idle_before = time.monotonic() - time.thread_time()
+    for arguments in calls:
+        results.append(action(*arguments))
+        waited = time.monotonic() - time.thread_time() - idle_before
+        if waited > _HICCUP_SECONDS + _SLOW_FILE_SECONDS * len(results):
+            with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+                results.extend(pool.map(lambda later: action(*later), calls))
+    return results
+
+
 def _located(rows: DataFrame, folder: str) -> str:
     if not folder:
         raise ValueError("no folder was given for the files")

@@ -2,22 +2,28 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from quotemill.folders import Folder
 from quotemill.jobs.load import unstored
 from quotemill.operators.cleaning import accepted, check_quotes, rejected, with_tracked
 from quotemill.operators.rows import QUOTE_KEY, first_per_key
 from quotemill.session import materialize
 from quotemill.sinks.warehouse import Warehouse
-from quotemill.sources.snapshot_files import BROKEN, file_records, watch_snapshot_files
-from quotemill.streaming.batches import for_each_batch
+from quotemill.sources.landed_files import LandedFiles, is_listable
+from quotemill.sources.snapshot_files import (
+    BROKEN,
+    file_records,
+    stamped_by_name,
+    watch_snapshot_files,
+)
+from quotemill.streaming.batches import Stream, for_each_batch
 
 _ARRIVAL = ["poll_id", "path"]
 
 
 def stream_snapshot_files(
     folder: str, instruments: DataFrame, warehouse: Warehouse, max_batch_files: int = 0
-) -> DataStreamWriter:
+) -> Stream:
     """Store the new quotes of the `<poll>_<stamp>.json` files that appear under a folder.
 
     A quote has the time in its file's name. Of several for one instrument and time, the lowest
@@ -35,8 +41,29 @@ def stream_snapshot_files(
         stored = stored or [quotes.append(unstored(_valid(checked), _ARRIVAL, quotes), label)]
         accounts.append(_accounts(checked, quotes.read_commits(stored)), label)
 
-    files = watch_snapshot_files(warehouse.spark, folder, max_batch_files)
-    return for_each_batch(_checked(file_records(files), instruments), warehouse, "files", write)
+    upstream, files = _arriving(folder, warehouse, max_batch_files)
+    records = _checked(file_records(files), instruments)
+    return [*upstream, for_each_batch(records, warehouse, "files", write)]
+
+
+def _arriving(folder: str, warehouse: Warehouse, max_batch_files: int) -> tuple[Stream, DataFrame]:
+    """The query that looks for new files at every trigger, and the stream of those files.
+
+    Spark's file source does both where tasks cannot list the folder. A checkpoint stays with the
+    source that it began with, since the other would take every file again.
+    """
+    spark = warehouse.spark
+    begun = Folder(spark, f"{warehouse.root}/checkpoints")
+    if not begun.exists("file_lists") and (begun.exists("files") or not is_listable(spark, folder)):
+        return [], watch_snapshot_files(spark, folder, max_batch_files)
+    landed = LandedFiles(spark, folder, ".json", begun.child("file_lists"))
+
+    def look(tick: DataFrame, label: str) -> None:
+        landed.note_arrivals(max_batch_files)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    files = stamped_by_name(landed.read_stream(list_by_list=bool(max_batch_files)))
+    return [for_each_batch(ticks, warehouse, "file_listing", look)], files
 
 
 def _checked(records: DataFrame, instruments: DataFrame) -> DataFrame:
