@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import parse_decimal
-from quotemill.functions.times import calendar_parts, format_stamp, parse_stamp
+from quotemill.functions.times import calendar_parts, format_stamp, parse_stamp, quote_date
 from quotemill.jobs.progress import unprocessed
 from quotemill.operators.cleaning import (
     TEXT_LIMITS,
@@ -20,7 +20,7 @@ from quotemill.operators.cleaning import (
     rejected,
 )
 from quotemill.operators.incremental import loaded_keys, new_quotes
-from quotemill.operators.rows import QUOTE_KEY, SERIES, first_per_key
+from quotemill.operators.rows import QUOTE_KEY, SERIES, first_per_key, screened_by
 from quotemill.operators.series import with_row_number
 from quotemill.session import materialize
 from quotemill.sinks.numbered import with_new_ids
@@ -36,7 +36,7 @@ def unstored(checked: DataFrame, arrival: Sequence[str], quotes: Table) -> DataF
     """The first accepted row of each instrument and time that `quotes` lacks, with its `seq`."""
     preference = [*arrival, "buy", "sell"]
     valid = accepted(checked).select(*QUOTE_KEY, *preference)
-    loaded = loaded_keys(quotes.read_same_hours(valid))
+    loaded = loaded_keys(screened_by(quotes.read_same_hours(valid), valid, [*SERIES, quote_date()]))
     fresh = new_quotes(first_per_key(valid, QUOTE_KEY, preference), loaded)
     return with_new_ids(fresh, quotes, "seq", [*arrival, "ts", "instrument"])
 

@@ -7,9 +7,9 @@ import heapq
 import time
 from collections import deque
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import count, islice
 from queue import Empty, SimpleQueue
+from threading import Event, Thread
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -42,12 +42,27 @@ def run_in_lanes(calls: Iterable[tuple[Hashable, Callable[[], Any]]], n_threads:
 
     A lane makes one call at a time, in the order given. A pause takes up neither lane nor thread.
     """
+    if n_threads < 1:
+        raise ValueError("calls need at least one thread")
     calls, ties = iter(calls), count()
     waiting, paused, finished, n_open = {}, [], SimpleQueue(), 0
-    pool = ThreadPoolExecutor(n_threads)
+    # Plain queues, because a future for each call would cost more than a quick call itself.
+    ready, threads, closed = SimpleQueue(), [], Event()
+
+    def serve() -> None:
+        for lane, call in iter(ready.get, None):
+            if closed.is_set():
+                return
+            try:
+                finished.put((lane, call(), None))
+            except BaseException as failure:
+                finished.put((lane, None, failure))
 
     def start(lane: Hashable) -> None:
-        pool.submit(waiting[lane][0]).add_done_callback(lambda call: finished.put((lane, call)))
+        ready.put((lane, waiting[lane][0]))
+        if len(threads) < min(n_threads, len(waiting)):
+            threads.append(Thread(target=serve, daemon=True))
+            threads[-1].start()
 
     def enqueue(lane: Hashable, call: Callable[[], Any]) -> None:
         waiting.setdefault(lane, deque()).append(call)
@@ -65,19 +80,25 @@ def run_in_lanes(calls: Iterable[tuple[Hashable, Callable[[], Any]]], n_threads:
             while paused and paused[0][0] <= now:
                 enqueue(*heapq.heappop(paused)[2:])
             try:
-                lane, call = finished.get(timeout=paused[0][0] - now if paused else None)
+                lane, result, failure = finished.get(timeout=paused[0][0] - now if paused else None)
             except Empty:
                 continue
+            if failure is not None:
+                raise failure
             waiting[lane].popleft()
             if waiting[lane]:
                 start(lane)
             else:
                 del waiting[lane]
-            if isinstance(result := call.result(), Later):
+            if isinstance(result, Later):
                 due = time.monotonic() + result.seconds
                 heapq.heappush(paused, (due, next(ties), lane, result.call))
             else:
                 n_open -= 1
                 yield result
     finally:
-        pool.shutdown(cancel_futures=True)
+        closed.set()
+        for _ in threads:
+            ready.put(None)
+        for thread in threads:
+            thread.join()

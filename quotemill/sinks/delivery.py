@@ -32,6 +32,7 @@ from quotemill.functions.times import instant
 from quotemill.lanes import deal_lanes, run_in_lanes
 from quotemill.operators.alerts import DELIVERED, NOTICE, QUOTE_NOTICE, notices
 from quotemill.operators.incremental import loaded_keys
+from quotemill.operators.rows import QUOTE_KEY, screened_by
 from quotemill.session import ship_with_tasks
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
@@ -129,7 +130,9 @@ strict_rehearsal_sender = ChannelSender(partial(_rehearsal_post, max_length=1000
 
 def queue_alerts(messages: DataFrame, outbox: Table, clock: datetime) -> None:
     """Add to the outbox each `QUOTE_NOTICE` that it does not hold yet. `messages` is read twice."""
-    known = loaded_keys(outbox.read_same_hours(messages), QUOTE_NOTICE)
+    quotes = messages.select(*[F.col(n).cast(outbox.schema[n].dataType) for n in QUOTE_KEY])
+    nearby = screened_by(outbox.read_same_hours(messages), quotes, QUOTE_KEY)
+    known = loaded_keys(nearby, QUOTE_NOTICE)
     unqueued = messages.join(known, QUOTE_NOTICE, "left_anti")
     queued = unqueued.select(*QUOTE_NOTICE, "message", instant(clock).alias("queued_at"))
     order = ["ts", "instrument", "channel", "quote_ref"]
@@ -166,10 +169,8 @@ def newly_queued(outbox: Table, n_done: int, n_queued: int) -> DataFrame:
     new = as_notices(outbox.read_commits(commits[n_done:n_queued]))
     if not 0 < n_done < n_queued:
         return new
-    copy = ["alert_id", *QUOTE_NOTICE]
-    since = as_notices(outbox.read_commits(commits[n_done:])).select(*copy)
-    older = as_notices(outbox.read_same_hours(new)).select(*copy).exceptAll(since)
-    return new.join(older, QUOTE_NOTICE, "left_anti")
+    older = as_notices(outbox.read_same_hours(new, without=commits[n_done:]))
+    return new.join(screened_by(older, new, QUOTE_KEY), QUOTE_NOTICE, "left_anti")
 
 
 def send(
@@ -215,7 +216,8 @@ def send(
 
     lane = F.pmod(F.hash("alert_id"), F.lit(1 if in_order else n_tasks))
     dealt = deal_lanes(messages.withColumn("lane", lane), n_tasks, ["channel", "lane"], "alert_id")
-    return dealt.mapInArrow(send_partition, schema)
+    needed = [name for name in dealt.columns if name in ("attempt_id", *MESSAGE)]
+    return dealt.select(*needed).mapInArrow(send_partition, schema)
 
 
 def _outcome(alert: dict, sender: Sender) -> tuple[int | None, str | None]:
