@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.messages import fill_template
 from quotemill.functions.prices import price_changed
-from quotemill.functions.times import UNPADDED_DISPLAY_FORMAT, instant, local_display_time
+from quotemill.functions.times import (
+    UNPADDED_DISPLAY_FORMAT,
+    instant,
+    local_display_time,
+    quote_date,
+)
 from quotemill.jobs.progress import backlog, backlog_in_steps
 from quotemill.operators.alerts import (
     QUOTE_NOTICE,
@@ -24,7 +29,7 @@ from quotemill.operators.alerts import (
     with_deltas,
 )
 from quotemill.operators.history import latest_by_time, latest_legacy_pair, latest_pair
-from quotemill.operators.rows import SERIES, for_skewed_join
+from quotemill.operators.rows import SERIES, for_skewed_join, screened_by, top_per_key
 from quotemill.session import materialize
 from quotemill.sinks.delivery import Sender, deliver_alerts, queue_alerts
 from quotemill.sinks.warehouse import Warehouse
@@ -82,11 +87,21 @@ def run_alerts(
     )
 
 
+def _of_last_days(quotes: DataFrame, n: int) -> DataFrame:
+    """A small part of a history that holds each instrument's `n` newest quotes."""
+    days = quotes.select(*SERIES, quote_date()).distinct()
+    last = top_per_key(days, SERIES, [F.desc("quote_date")], n)
+    return screened_by(quotes, last.withColumnRenamed("quote_date", "ts"), [*SERIES, quote_date()])
+
+
 def newest_quotes(warehouse: Warehouse) -> DataFrame:
     """Each instrument's two newest stored quotes, kept up to date from only the latest loads."""
     quotes, newest = warehouse.ensure_table("quotes"), warehouse.ensure_table("newest_quotes")
     if new := backlog(warehouse, "quotes", newest):
-        candidates = quotes.read() if new.appended is None else newest.read().union(new.appended)
+        if new.appended is None:
+            candidates = _of_last_days(quotes.read(), 2)
+        else:
+            candidates = newest.read().union(new.appended)
         newest.replace(latest_by_time(candidates), new.label)
     return newest.read()
 
@@ -126,7 +141,7 @@ def queue_new_changes(
         quotes.append(quotes.read())
     for step in backlog_in_steps(warehouse, "quotes", announced):
         if step.appended is None:
-            known = quotes.read_commits(step.commits)
+            known = _of_last_days(quotes.read_commits(step.commits), 1)
         else:
             known = announced.read().union(step.appended)
             moves = advancing_quotes(known).where(price_changed())

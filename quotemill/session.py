@@ -8,10 +8,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from math import ceil
 from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.folders import Folder
 
@@ -32,6 +34,9 @@ DEFAULT_SETTINGS = {
     # Among few partitions, a key with a third of the rows stays below Spark's factor of 5.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
 }
+# About how much `tasks_for` gives one task to sort, and what a field takes besides its text.
+TASK_BYTES = 64 << 20
+_FIELD_BYTES = 16
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[Folder]] = ContextVar("scratch folders of the enclosing scope")
 
@@ -126,3 +131,16 @@ def spread(scan: DataFrame) -> DataFrame:
     """Share a scan among all cores if it has too few splits, as well-compressed text often does."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks share these rows at `TASK_BYTES` each, in whole rounds of all cores.
+
+    This scans the rows. Spark knows only their compressed size, which says little about text.
+    """
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    totals = [F.sum(F.octet_length(f"`{name.replace('`', '``')}`")) for name in texts]
+    n_rows, *text_bytes = rows.agg(F.count("*"), *totals).first()
+    n_bytes = n_rows * _FIELD_BYTES * len(rows.columns) + sum(filter(None, text_bytes))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, ceil(n_bytes / (cores * TASK_BYTES)))

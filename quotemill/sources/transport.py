@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.lanes import Later, deal_lanes, run_in_lanes
-from quotemill.session import ship_with_tasks
+from quotemill.session import ship_with_tasks, tasks_for
 
 FIRST_ERROR_STATUS = 400
 RESTING = "not tried: the host keeps failing"
@@ -232,7 +232,7 @@ def _fetch(
             for replies in batched(run_in_lanes(calls, pooled.n_threads), _REPLIES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(replies, to_arrow_schema(schema))
 
-    n_tasks = requests.sparkSession.sparkContext.defaultParallelism
+    n_tasks = tasks_for(requests)
     return deal_lanes(dealt, n_tasks, ["host", "lane"], keep[0]).mapInArrow(fetch_partition, schema)
 
 

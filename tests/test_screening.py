@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.jobs import load, marts
+from quotemill.jobs import alerts, load, marts
 from quotemill.operators import rows
 from tests.builders import at, quotes
 from tests.comparison import tuples
@@ -34,3 +34,12 @@ def test_a_late_quote_leaves_the_other_instruments_of_its_hour_alone(warehouse,
     mart = marts.update_mart(warehouse, at())
     assert tuples(mart.where("avg_sell <> 2"), "instrument", "avg_sell") == [("7", 3.0)]
     assert sizes == [1, 2]
+
+
+def test_the_newest_quotes_are_found_without_sorting_the_history(warehouse, monkeypatch):
+    sizes, pick = [], alerts.latest_by_time
+    monkeypatch.setattr(alerts, "latest_by_time", lambda q: sizes.append(q.count()) or pick(q))
+    history = [("A", at(day), 1.0, float(day)) for day in (*range(12), 20)]
+    warehouse.ensure_table("quotes").append(quotes(*history, ("B", at(), 1.0, 5.0)))
+    newest = tuples(alerts.newest_quotes(warehouse), "instrument", "sell")
+    assert newest == [("A", 11), ("A", 20), ("B", 5)] and sizes == [3]
