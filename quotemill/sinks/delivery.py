@@ -33,7 +33,7 @@ from quotemill.lanes import deal_lanes, run_in_lanes
 from quotemill.operators.alerts import DELIVERED, NOTICE, QUOTE_NOTICE, notices
 from quotemill.operators.incremental import loaded_keys
 from quotemill.operators.rows import QUOTE_KEY, screened_by
-from quotemill.session import ship_with_tasks
+from quotemill.session import ship_with_tasks, tasks_for
 from quotemill.sinks.numbered import with_new_ids
 from quotemill.sinks.table import Table
 from quotemill.sources.transport import Reply
@@ -190,7 +190,7 @@ def send(
     """
     ship_with_tasks()
     schema = StructType.fromDDL(_ATTEMPT)
-    n_tasks = messages.sparkSession.sparkContext.defaultParallelism
+    cores, n_tasks = messages.sparkSession.sparkContext.defaultParallelism, tasks_for(messages)
 
     def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stopped, own_ids = set(), count(last_id + 1 + TaskContext.get().partitionId(), n_tasks)
@@ -214,7 +214,7 @@ def send(
         for rows in batched(numbered, _ATTEMPTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
-    lane = F.pmod(F.hash("alert_id"), F.lit(1 if in_order else n_tasks))
+    lane = F.pmod(F.hash("alert_id"), F.lit(1 if in_order else cores))
     dealt = deal_lanes(messages.withColumn("lane", lane), n_tasks, ["channel", "lane"], "alert_id")
     needed = [name for name in dealt.columns if name in ("attempt_id", *MESSAGE)]
     return dealt.select(*needed).mapInArrow(send_partition, schema)

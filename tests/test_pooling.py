@@ -23,9 +23,11 @@ from quotemill.sources.transport import (
     Pooled,
     Reply,
     RetryRule,
+    fetch_feeds,
     fetch_pages,
     host,
     http_reply,
+    recorded_poll,
 )
 from tests.builders import at, table
 from tests.comparison import tuples
@@ -93,6 +95,20 @@ def test_host_limits_hold_across_tasks_that_each_open_one_session(spark, tmp_pat
     assert most_at_once(sum(spans.values(), [])) > n_tasks >= len(list(tmp_path.iterdir())) > 0
 
 
+def test_more_calls_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("quotemill.session.TASK_BYTES", 100_000)
+    n_calls = 200 * spark.sparkContext.defaultParallelism
+    calls = spark.range(n_calls).selectExpr(
+        "id", "'http://site' || id || '.example/' AS peer", "repeat('x', 1000) AS text"
+    )
+    times = ["1L AS feed_id", "timestamp_seconds(id) AS captured_at", "200 AS status"]
+    polls = calls.selectExpr("id AS poll_id", "peer AS url", "text AS body", *times)
+    sent = send(calls.toDF("alert_id", "channel", "message"), lambda *message: 200)
+    for rows, key in [(fetch_feeds(polls, recorded_poll), "poll_id"), (sent, "attempt_id")]:
+        tasks, ids = zip(*rows.selectExpr("spark_partition_id()", key).collect())
+        assert len(ids) == len(set(ids)) == n_calls and max(map(tasks.count, set(tasks))) < 130
+
+
 def test_a_retrying_site_delays_no_other():
     def fetch(request, try_no):
         is_down = "down" in request["url"] and try_no < 3
