@@ -7,16 +7,20 @@ import heapq
 import time
 from collections import deque
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from itertools import count, islice
+from itertools import count
 from queue import Empty, SimpleQueue
 from threading import Event, Thread
 from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A task holds at most this many calls that are not done yet.
 LOOKAHEAD = 10_000
+# It also stops reading ahead once their rows hold this much.
+LOOKAHEAD_BYTES = 4 << 20
+_ROWS_AT_ONCE = 128
 
 
 class Later(NamedTuple):
@@ -37,15 +41,25 @@ def deal_lanes(rows: DataFrame, n_tasks: int, lane: Sequence[str], order: str) -
     return dealt.sortWithinPartitions("_turn").drop("_turn")
 
 
-def run_in_lanes(calls: Iterable[tuple[Hashable, Callable[[], Any]]], n_threads: int) -> Iterator:
-    """The results of (lane, call) pairs, as they come.
+def sized_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
+    """Each row, and about how many bytes it holds. Only a few are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            part = batch.slice(start, _ROWS_AT_ONCE)
+            n_bytes = part.nbytes // len(part)
+            for row in part.to_pylist():
+                yield row, n_bytes
+
+
+def run_in_lanes(calls: Iterable[tuple], n_threads: int) -> Iterator:
+    """The results of (lane, call) or (lane, call, bytes that it holds), as they come.
 
     A lane makes one call at a time, in the order given. A pause takes up neither lane nor thread.
     """
     if n_threads < 1:
         raise ValueError("calls need at least one thread")
     calls, ties = iter(calls), count()
-    waiting, paused, finished, n_open = {}, [], SimpleQueue(), 0
+    waiting, paused, finished, n_open, open_bytes = {}, [], SimpleQueue(), 0, 0
     # Plain queues, because a future for each call would cost more than a quick call itself.
     ready, threads, closed = SimpleQueue(), [], Event()
 
@@ -59,21 +73,23 @@ def run_in_lanes(calls: Iterable[tuple[Hashable, Callable[[], Any]]], n_threads:
                 finished.put((lane, None, failure))
 
     def start(lane: Hashable) -> None:
-        ready.put((lane, waiting[lane][0]))
+        call, _ = waiting[lane][0]
+        ready.put((lane, call))
         if len(threads) < min(n_threads, len(waiting)):
             threads.append(Thread(target=serve, daemon=True))
             threads[-1].start()
 
-    def enqueue(lane: Hashable, call: Callable[[], Any]) -> None:
-        waiting.setdefault(lane, deque()).append(call)
+    def enqueue(lane: Hashable, call: Callable[[], Any], n_bytes: int = 0) -> None:
+        waiting.setdefault(lane, deque()).append((call, n_bytes))
         if len(waiting[lane]) == 1:
             start(lane)
 
     try:
         while True:
-            for lane, call in islice(calls, LOOKAHEAD - n_open):
-                enqueue(lane, call)
+            while n_open < LOOKAHEAD and open_bytes < LOOKAHEAD_BYTES and (new := next(calls, ())):
+                enqueue(*new)
                 n_open += 1
+                open_bytes += sum(new[2:])
             if not n_open:
                 return
             now = time.monotonic()
@@ -85,16 +101,17 @@ def run_in_lanes(calls: Iterable[tuple[Hashable, Callable[[], Any]]], n_threads:
                 continue
             if failure is not None:
                 raise failure
-            waiting[lane].popleft()
+            _, n_bytes = waiting[lane].popleft()
             if waiting[lane]:
                 start(lane)
             else:
                 del waiting[lane]
             if isinstance(result, Later):
                 due = time.monotonic() + result.seconds
-                heapq.heappush(paused, (due, next(ties), lane, result.call))
+                heapq.heappush(paused, (due, next(ties), lane, result.call, n_bytes))
             else:
                 n_open -= 1
+                open_bytes -= n_bytes
                 yield result
     finally:
         closed.set()

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from email.message import Message
 from email.utils import mktime_tz, parsedate_tz
 from functools import partial
-from itertools import batched
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -28,13 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotemill.lanes import Later, deal_lanes, run_in_lanes
+from quotemill.lanes import Later, deal_lanes, run_in_lanes, sized_rows
 from quotemill.session import ship_with_tasks, tasks_for
 
 FIRST_ERROR_STATUS = 400
 RESTING = "not tried: the host keeps failing"
 _RESULT = "tries int, status int, body string, error string"
 _REPLIES_PER_BATCH = 256
+_CHARACTERS_PER_BATCH = 1 << 20
 
 
 class Reply(NamedTuple):
@@ -225,17 +225,29 @@ def _fetch(
         with pooled.open_session() as session:
             hosts = HostBreakers(pooled.max_failures, pooled.rest_seconds)
             calls = (
-                ((request["host"], request["lane"]), partial(_try, request, session, rule, hosts))
-                for batch in batches
-                for request in batch.to_pylist()
+                ((row["host"], row["lane"]), partial(_try, row, session, rule, hosts), n_bytes)
+                for row, n_bytes in sized_rows(batches)
             )
-            for replies in batched(run_in_lanes(calls, pooled.n_threads), _REPLIES_PER_BATCH):
+            for replies in _in_batches(run_in_lanes(calls, pooled.n_threads)):
                 yield pa.RecordBatch.from_pylist(replies, to_arrow_schema(schema))
 
     n_tasks = tasks_for(requests)
     return deal_lanes(dealt, n_tasks, ["host", "lane"], keep[0]).mapInArrow(fetch_partition, schema)
 
 
+def _in_batches(replies: Iterable[dict]) -> Iterator[list[dict]]:
+    """Hand replies on by the few hundred, or sooner if their bodies are long."""
+    batch, n_characters = [], 0
+    for reply in replies:
+        batch.append(reply)
+        n_characters += len(reply["body"] or "")
+        if len(batch) == _REPLIES_PER_BATCH or n_characters >= _CHARACTERS_PER_BATCH:
+            yield batch
+            batch, n_characters = [], 0
+    if batch:
+        yield batch
+
+
 def _try(
     request: dict[str, Any],
     fetcher: Fetcher,

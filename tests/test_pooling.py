@@ -9,6 +9,7 @@ from functools import partial
 from itertools import accumulate
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from quotemill import lanes, schemas
@@ -67,6 +68,19 @@ def test_calls_are_read_only_a_bounded_way_ahead(monkeypatch):
     assert (next(results), next(numbers)) == (0, 5)
 
 
+def test_long_pages_are_read_ahead_by_their_size_and_none_is_lost(monkeypatch):
+    def calls():
+        for row, n_bytes in lanes.sized_rows([pages]):
+            taken.append(row["id"])
+            yield "lane", partial(Later, 0, partial(row.get, "id")), n_bytes
+
+    monkeypatch.setattr(lanes, "LOOKAHEAD_BYTES", 50_000)
+    pages, taken = pa.record_batch({"id": range(300), "html": ["x" * 10_000] * 300}), []
+    results = run_in_lanes(calls(), n_threads=4)
+    assert (next(results), len(taken)) == (0, 5)
+    assert list(results) == list(range(1, 300))
+
+
 def test_a_long_lane_does_not_stand_in_front_of_short_ones():
     calls = table("id int, peer string", enumerate(["hot"] * 500 + ["a", "b", "a"]))
     dealt = [row.id for row in deal_lanes(calls, 1, ["peer"], "id").collect()]
