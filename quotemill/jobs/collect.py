@@ -10,6 +10,7 @@ from quotemill.functions.names import base_name
 from quotemill.functions.times import instant
 from quotemill.jobs.progress import unprocessed
 from quotemill.operators.rows import last_per_key
+from quotemill.session import tasks_for
 from quotemill.sinks.archive import (
     VERSIONS,
     archive_dataset,
@@ -45,7 +46,7 @@ def archive_feeds(warehouse: Warehouse, archive: Warehouse) -> DataFrame:
     payloads = archive.ensure_table("feed_archive")
     newest = archive.ensure_table("newest_snapshots")
     for label, landed in unprocessed(warehouse, "landing", begun_in=payloads, done_in=newest):
-        payloads.append(landed, label)
+        payloads.append(landed.repartition(tasks_for(landed), "name"), label)
         times = newest.read().unionByName(landed.select("feed_id", "captured_at"))
         newest.replace(last_per_key(times, ["feed_id"], ["captured_at"]), label)
     latest = newest.read().withColumnRenamed("captured_at", "newest_at")

@@ -50,6 +50,23 @@ def screened_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]
     This thins a large table before an exact join. Each wanted key sets three bits in one word of a
     Bloom filter. The keys must have the same types on both sides.
     """
+    return rows.join(*_screen(wanted, keys), "left_semi")
+
+
+def last_per_mostly_unique_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Like `last_per_key`, for long rows: only those whose key may repeat are sorted and shuffled.
+
+    `rows` is read more than once.
+    """
+    screen = _screen(rows.groupBy(*keys).count().where("count > 1"), keys)
+    picked = last_per_key(rows.join(*screen, "left_semi"), keys, order)
+    return rows.join(*screen, "left_anti").union(picked)
+
+
+def _screen(wanted: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, Column]:
+    """The filter's words, and the condition on which a row that may be wanted joins one."""
     digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
     word, bits = F.pmod(digest, F.lit(SCREEN_WORDS)), F.lit(0)
     for shift in (32, 40, 48):
@@ -57,7 +74,7 @@ def screened_by(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]
         bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
     screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(screen), passes, "left_semi")
+    return F.broadcast(screen), passes
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import snapshot_name
-from quotemill.operators.rows import last_per_key
+from quotemill.operators.rows import last_per_key, last_per_mostly_unique_key
+from quotemill.session import materialize, scratch_scope, tasks_for
 from quotemill.sinks.table import Commit, Table
 from quotemill.sources.feeds import drop_empty_snapshots
 
@@ -37,7 +38,11 @@ def land_snapshots(replies: DataFrame, landing: Table) -> Commit:
     """Land each usable reply whole. Of several under one name, the highest `poll_id` wins."""
     snapshots = drop_empty_snapshots(replies).drop("records")
     named = snapshots.withColumn("name", snapshot_name("feed_id", "captured_at"))
-    return landing.append(last_per_key(named, ["name"], ["poll_id"]))
+    with scratch_scope():
+        # How long the replies are is known only once they have been fetched.
+        named = materialize(named)
+        latest = last_per_mostly_unique_key(named, ["name"], ["poll_id"])
+        return landing.append(latest.repartition(tasks_for(named), "name"))
 
 
 def archive_dataset(files: DataFrame, archive: Table, version: Sequence[str]) -> Commit:
@@ -50,4 +55,4 @@ def archive_dataset(files: DataFrame, archive: Table, version: Sequence[str]) ->
 
 def read_archive(archive: Table, version: Sequence[str]) -> DataFrame:
     """The latest `version` of every archived name."""
-    return last_per_key(archive.read(), archive.spec.key, version)
+    return last_per_mostly_unique_key(archive.read(), archive.spec.key, version)
