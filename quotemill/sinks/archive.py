@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import snapshot_name
-from quotemill.operators.rows import last_per_key, last_per_mostly_unique_key
+from quotemill.operators.rows import last_per_key, last_per_mostly_unique_key, screened_by
 from quotemill.session import materialize, scratch_scope, tasks_for
 from quotemill.sinks.table import Commit, Table
 from quotemill.sources.feeds import drop_empty_snapshots
@@ -47,10 +47,13 @@ def land_snapshots(replies: DataFrame, landing: Table) -> Commit:
 
 def archive_dataset(files: DataFrame, archive: Table, version: Sequence[str]) -> Commit:
     """Store the latest `version` of each name, unless the archive has it or a later one."""
-    files = files.select(*archive.schema.names)
+    files, keys = files.select(*archive.schema.names), archive.spec.key
     if archive.commits():
-        files = newer_than_stored(files, archive, archive.spec.key, version)
-    return archive.append(last_per_key(files, archive.spec.key, version))
+        files = newer_than_stored(files, archive, keys, version)
+    # Versions are compared without their contents, so that outdated ones are not shuffled.
+    edition = [*keys, *version]
+    latest = screened_by(files, last_per_key(files.select(edition), keys, version), edition)
+    return archive.append(last_per_key(latest.repartition(tasks_for(latest), *keys), keys, version))
 
 
 def read_archive(archive: Table, version: Sequence[str]) -> DataFrame:

@@ -35,3 +35,17 @@ def test_snapshots_land_and_are_archived_in_bounded_shares(payloads, warehouse):
     assert tuples(archived, "poll_id") == tuples(payloads.where("id >= 9"), "id")
     for name in ("landing", "feed_archive"):
         assert most_in_one_file(warehouse.ensure_table(name)) < 130
+
+
+def test_logs_are_archived_in_bounded_shares_and_all_exported(payloads, warehouse, tmp_path):
+    files = payloads.selectExpr(
+        "id AS file_id",
+        "'logs/' || greatest(id, 9) AS path",
+        "timestamp_seconds(if(id = 3, 1, 0)) AS modified_at",
+        "if(id = 3, 'newest', text) AS content",
+    )
+    collect.archive_csv_files(files, warehouse)
+    listing = collect.export_archive_files(warehouse, str(tmp_path / "out"))
+    assert listing.count() == payloads.count() - 9
+    assert (tmp_path / "out/csv/9").read_text() == "newest"
+    assert most_in_one_file(warehouse.ensure_table("csv_archive")) < 130
